@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cofre.operators.frames import union_all
-from cofre.operators.skew import splittable
+from cofre.operators.skew import lookup
 from cofre.runtime import stash
 
 
@@ -24,27 +24,27 @@ def connected_components(links: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _forms_stars(edges):
-        edges = stash(_small_star(_large_star(edges)).distinct())
+        edges = stash(_small_star(stash(_large_star(edges))))
     return edges
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
     """Each node's smallest neighbour, for the nodes that have one below themselves."""
-    return splittable(edges.groupBy("node").agg(F.min("root").alias("smallest")))
+    return edges.groupBy("node").agg(F.min("root").alias("smallest"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of every edge on to that node's own smallest neighbour."""
     lower_ends = _smallest_neighbours(edges).withColumnRenamed("node", "root")
-    moved = edges.join(lower_ends, "root", "left")
+    moved = lookup(edges, lower_ends, ["root"], spread_by="node")
     return moved.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node, and its neighbours below it, to the smallest of them."""
-    joined = edges.join(_smallest_neighbours(edges), "node")
+    joined = lookup(edges, _smallest_neighbours(edges), ["node"], spread_by="root")
     upper_end = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    return joined.select(upper_end.alias("node"), F.col("smallest").alias("root"))
+    return joined.select(upper_end.alias("node"), F.col("smallest").alias("root")).distinct()
 
 
 def _forms_stars(edges: DataFrame) -> bool:

@@ -7,14 +7,14 @@ comes from a table with one row per slice. The rows are shuffled once, and the s
 only the balance of the tasks: results are exact.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cofre.operators.skew import join_null_safe, planning_sample
+from cofre.operators.skew import HOT_SAMPLES, join_null_safe, planning_sample
 
 # A hash of the keys under which a group's cuts are found; null in groups without cuts.
 _GROUP = "_group"
@@ -23,105 +23,114 @@ _SLICE = "_slice"
 # Whether the row ties with a cut. Such rows form a slice of their own and all get the same
 # result, so they need no window and can go to any task, however many they are.
 _AT_CUT = "_at_cut"
+# The part of its group with which a row is sent to a task: its slice, or a negative hash at a cut.
+_SHARD = "_shard"
 
 _ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-class Measure(Protocol):
-    """A window function in three steps, so that it can be computed slice by slice."""
+@dataclass(frozen=True)
+class Measure(ABC):
+    """A window function over ``value``, stated so that it can be computed slice by slice."""
+
+    value: Column | str
 
+    @abstractmethod
+    def within(self, rows: WindowSpec) -> Column:
+        """What a row gets from its own slice."""
+
+    @abstractmethod
     def summarise(self, position: Column) -> Column:
         """Aggregate: all that other slices need to know about one slice."""
 
+    @abstractmethod
     def carry(self, summary: Column, slices: WindowSpec) -> Column:
         """What a slice takes over from the summaries of its group's slices."""
 
-    def finish(self, carried: Column, rows: WindowSpec) -> Column:
-        """A row's result from its own slice and from what was carried into it."""
+    @abstractmethod
+    def combine(self, within: Column, carried: Column) -> Column:
+        """A row's result. Nothing is carried, so ``carried`` is null, in a group without cuts."""
 
 
-@dataclass(frozen=True)
-class RunningSum:
+class RunningSum(Measure):
     """The sum over this row, its ties and all earlier rows; 0 if they hold only nulls."""
 
-    value: Column | str
+    def within(self, rows):
+        return F.sum(self.value).over(rows)
 
-    def summarise(self, position: Column) -> Column:
+    def summarise(self, position):
         return F.zeroifnull(F.sum(self.value))
 
-    def carry(self, summary: Column, slices: WindowSpec) -> Column:
+    def carry(self, summary, slices):
         return F.sum(summary).over(slices) - F.when(F.col(_AT_CUT), 0).otherwise(summary)
 
-    def finish(self, carried: Column, rows: WindowSpec) -> Column:
-        within_slice = F.when(~F.col(_AT_CUT), F.sum(self.value).over(rows))
-        return F.zeroifnull(carried) + F.zeroifnull(within_slice)
+    def combine(self, within, carried):
+        total = F.coalesce(carried + within, carried, within, F.lit(0))
+        return F.when(F.col(_AT_CUT), carried).otherwise(total)
 
 
-@dataclass(frozen=True)
-class GroupSum:
+class GroupSum(Measure):
     """The sum over all rows of the group."""
 
-    value: Column | str
+    def within(self, rows):
+        return F.sum(self.value).over(rows.rowsBetween(*_ALL_ROWS))
 
-    def summarise(self, position: Column) -> Column:
+    def summarise(self, position):
         return F.sum(self.value)
 
-    def carry(self, summary: Column, slices: WindowSpec) -> Column:
+    def carry(self, summary, slices):
         return F.sum(summary).over(slices.rowsBetween(*_ALL_ROWS))
 
-    def finish(self, carried: Column, rows: WindowSpec) -> Column:
-        return F.coalesce(carried, F.sum(self.value).over(rows.rowsBetween(*_ALL_ROWS)))
+    def combine(self, within, carried):
+        return F.coalesce(carried, within)
 
 
-@dataclass(frozen=True)
-class RunningMax:
+class RunningMax(Measure):
     """The greatest value in this row, its ties and all earlier rows."""
 
-    value: Column | str
+    def within(self, rows):
+        return F.max(self.value).over(rows)
 
-    def summarise(self, position: Column) -> Column:
+    def summarise(self, position):
         return F.max(self.value)
 
-    def carry(self, summary: Column, slices: WindowSpec) -> Column:
+    def carry(self, summary, slices):
         earlier = F.max(summary).over(slices.rowsBetween(Window.unboundedPreceding, -1))
         return F.greatest(earlier, F.when(F.col(_AT_CUT), summary))
 
-    def finish(self, carried: Column, rows: WindowSpec) -> Column:
-        return F.greatest(carried, F.max(self.value).over(rows))
+    def combine(self, within, carried):
+        return F.greatest(carried, within)
 
 
-@dataclass(frozen=True)
-class Previous:
-    """The value in the row before, null in a group's first row. The order must have no ties."""
+class _Neighbour(Measure):
+    """The value ``step`` rows on. As an array it tells a null value from a missing row."""
 
-    value: Column | str
+    step: int
 
-    def summarise(self, position: Column) -> Column:
-        return F.max_by(self.value, position)
+    def within(self, rows):
+        return F.lead(F.array(self.value), self.step).over(rows)
 
-    def carry(self, summary: Column, slices: WindowSpec) -> Column:
-        return F.lag(summary).over(slices)
+    def summarise(self, position):
+        nearest = F.min_by if self.step > 0 else F.max_by
+        return nearest(self.value, position)
 
-    def finish(self, carried: Column, rows: WindowSpec) -> Column:
-        has_neighbour = F.lag(_AT_CUT).over(rows).isNotNull()
-        return F.when(has_neighbour, F.lag(self.value).over(rows)).otherwise(carried)
+    def carry(self, summary, slices):
+        return F.lead(summary, self.step).over(slices)
 
+    def combine(self, within, carried):
+        return F.when(within.isNull(), carried).otherwise(within[0])
 
-@dataclass(frozen=True)
-class Next:
-    """The value in the row after, null in a group's last row. The order must have no ties."""
 
-    value: Column | str
+class Previous(_Neighbour):
+    """The value in the row before, null in a group's first row. The order must have no ties."""
 
-    def summarise(self, position: Column) -> Column:
-        return F.min_by(self.value, position)
+    step = -1
 
-    def carry(self, summary: Column, slices: WindowSpec) -> Column:
-        return F.lead(summary).over(slices)
 
-    def finish(self, carried: Column, rows: WindowSpec) -> Column:
-        has_neighbour = F.lead(_AT_CUT).over(rows).isNotNull()
-        return F.when(has_neighbour, F.lead(self.value).over(rows)).otherwise(carried)
+class Next(_Neighbour):
+    """The value in the row after, null in a group's last row. The order must have no ties."""
+
+    step = 1
 
 
 @dataclass(frozen=True)
@@ -147,38 +156,28 @@ class OrderedGroups:
         """
         group, position = F.xxhash64(F.lit(0), *keys), F.struct(*order)
         cuts, most_cuts = _choose_cuts(rows, group, position)
-        sliced = rows.join(F.broadcast(cuts), group == F.col(_GROUP), "left")
-        sliced = sliced.withColumn(_SLICE, F.lit(0))
+        if keys:
+            sliced = rows.join(F.broadcast(cuts), group == F.col(_GROUP), "left")
+        else:
+            sliced = rows.withColumns({name: cuts.select(name).scalar() for name in cuts.columns})
+        sliced = sliced.withColumns({"_position": position, _SLICE: F.lit(0)})
         # A binary search among the group's cuts, with one projection per step.
         for bit in reversed(range(most_cuts.bit_length())):
-            further = F.col(_SLICE) + 2**bit
-            passes = F.get("_cuts", further - 1) < position
-            sliced = sliced.withColumn(_SLICE, F.when(passes, further).otherwise(F.col(_SLICE)))
-        sliced = sliced.withColumn(_AT_CUT, F.get("_cuts", F.col(_SLICE)).eqNullSafe(position))
-        return cls(sliced.drop("_cuts"), keys, order)
+            step = f"if(get(_cuts, {_SLICE} + {2**bit - 1}) < _position, {2**bit}, 0)"
+            sliced = sliced.withColumn(_SLICE, F.expr(f"{_SLICE} + {step}"))
+        sliced = sliced.withColumn(_AT_CUT, F.expr(f"get(_cuts, {_SLICE}) <=> _position"))
+        shard = F.when(F.col(_AT_CUT), F.xxhash64(*rows.columns).bitwiseOR(-(2**63)))
+        sliced = sliced.withColumn(_SHARD, shard.otherwise(F.col(_SLICE)))
+        return cls(sliced.drop("_cuts", "_position"), keys, order)
 
     def measure(self, **measures: Measure) -> "OrderedGroups":
         """Add a column for each measure."""
-        slice_keys = [*self.keys, _SLICE, _AT_CUT]
-        position = F.struct(*self.order)
-        summaries = (
-            self.sliced.where(F.col(_GROUP).isNotNull())
-            .groupBy(_GROUP, *slice_keys)
-            .agg(*(m.summarise(position).alias(f"_{name}") for name, m in measures.items()))
-        )
-        slices = Window.partitionBy(_GROUP, *self.keys).orderBy(_SLICE, _AT_CUT)
-        # At most three rows for each row of the planning sample.
-        carried = summaries.withColumns(
-            {f"_{name}": m.carry(F.col(f"_{name}"), slices) for name, m in measures.items()}
-        ).drop(_GROUP)
-        spread = F.when(F.col(_AT_CUT), F.xxhash64(*self.sliced.columns))
-        rows = Window.partitionBy(*self.keys, _SLICE, spread).orderBy(*self.order)
-        measured = (
-            join_null_safe(self.sliced, F.broadcast(carried), slice_keys, "left")
-            .withColumns({name: m.finish(F.col(f"_{name}"), rows) for name, m in measures.items()})
-            .drop(*(f"_{name}" for name in measures))
-        )
-        return replace(self, sliced=measured)
+        rows = Window.partitionBy(*self.keys, _SHARD).orderBy(*self.order)
+        partial = self.sliced.withColumns({name: m.within(rows) for name, m in measures.items()})
+        carried = F.broadcast(self._carried(measures))
+        results = {name: m.combine(F.col(name), F.col(f"_{name}")) for name, m in measures.items()}
+        measured = join_null_safe(partial, carried, [*self.keys, _SLICE, _AT_CUT], "left")
+        return replace(self, sliced=measured.withColumns(results).select(partial.columns))
 
     def where(self, condition: Column) -> "OrderedGroups":
         """Keep some rows, to measure among them without slicing again."""
@@ -186,11 +185,22 @@ class OrderedGroups:
 
     def rows(self) -> DataFrame:
         """The rows with all measures added so far."""
-        return self.sliced.drop(_GROUP, _SLICE, _AT_CUT)
+        return self.sliced.drop(_GROUP, _SLICE, _AT_CUT, _SHARD)
+
+    def _carried(self, measures: dict[str, Measure]) -> DataFrame:
+        """What each slice takes over, as ``_NAME``: at most three rows per row of the sample."""
+        position = F.struct(*self.order)
+        slices = Window.partitionBy(_GROUP, *self.keys).orderBy(_SLICE, _AT_CUT)
+        carried = (
+            measure.carry(measure.summarise(position), slices).alias(f"_{name}")
+            for name, measure in measures.items()
+        )
+        in_cut_groups = self.sliced.where(F.isnotnull(_GROUP))
+        return in_cut_groups.groupBy(_GROUP, *self.keys, _SLICE, _AT_CUT).agg(*carried).drop(_GROUP)
 
 
 def _choose_cuts(rows: DataFrame, group: Column, position: Column) -> tuple[DataFrame, int]:
-    """The sampled positions of each group that was sampled repeatedly, and their greatest number.
+    """The sampled positions of each hot group, and the greatest number of them in one group.
 
     They are fetched, so that every scan and every retried task cuts at the same places.
     """
@@ -198,7 +208,7 @@ def _choose_cuts(rows: DataFrame, group: Column, position: Column) -> tuple[Data
         planning_sample(rows)
         .groupBy(group.alias(_GROUP))
         .agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
-        .where(F.size("_cuts") > 1)
+        .where(F.size("_cuts") >= HOT_SAMPLES)
     )
     fetched = cuts.toArrow()
     most_cuts = max(map(len, fetched["_cuts"]), default=0)

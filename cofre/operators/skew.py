@@ -6,8 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cofre.runtime import fits_broadcast, shuffle_partitions
+
 SAMPLES_PER_PARTITION = 32
 MAX_SAMPLE_ROWS = 200_000
+# A key is hot if it would fill a quarter of a shuffle partition.
+HOT_SAMPLES = SAMPLES_PER_PARTITION // 4
 
 
 def planning_sample(rows: DataFrame) -> DataFrame:
@@ -15,8 +19,7 @@ def planning_sample(rows: DataFrame) -> DataFrame:
 
     It only ever decides how rows are spread over tasks, never what a result holds.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    size = min(partitions * SAMPLES_PER_PARTITION, MAX_SAMPLE_ROWS)
+    size = min(shuffle_partitions(rows.sparkSession) * SAMPLES_PER_PARTITION, MAX_SAMPLE_ROWS)
     return rows.sample(fraction=size / max(rows.count(), size), seed=0)
 
 
@@ -24,53 +27,51 @@ def lookup(
     facts: DataFrame,
     dimension: DataFrame,
     keys: Sequence[str],
+    *,
     spread_by: str,
     how: str = "left",
     match_nulls: bool = False,
 ) -> DataFrame:
-    """Join many facts to a dimension, spreading the facts of each hot key over several tasks.
+    """Join many facts to a dimension without leaving a hot key's facts to one task.
 
-    A key is hot if it would fill a quarter of a shuffle partition. Its facts are salted by their
-    ``spread_by`` column, and only its dimension rows are copied, once per salt. This also covers
-    aggregated dimensions, which Spark's adaptive skew join leaves alone. Nothing is forced to be
-    broadcast: Spark still does that by itself when it knows the dimension to be small.
+    A dimension within the session's broadcast threshold is joined as it is, so that the facts are
+    not shuffled at all. Otherwise the hot keys are found by sampling and salted. Unlike Spark's
+    adaptive skew join, this also works when the dimension is an aggregate.
 
     Args:
+        spread_by: A column of the facts that varies within a key, such as their id.
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         match_nulls: Whether a null key matches a null key.
     """
-    key_hash = F.xxhash64(*keys)
-    sampled = Counter(row[0] for row in planning_sample(facts).select(key_hash).collect())
-    hot_threshold = SAMPLES_PER_PARTITION // 4
-    hot = [key for key, count in sampled.items() if count >= hot_threshold]
-    if hot:
-        salts = 2 * max(sampled.values()) // hot_threshold
-        is_hot = key_hash.isin(hot)
-        # Equal keys hash alike only if their types are the same.
-        dimension = dimension.withColumns(
-            {key: F.col(key).cast(facts.schema[key].dataType) for key in keys}
-        )
-        every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-        own_salt = F.when(is_hot, F.pmod(F.xxhash64(spread_by), salts).cast("int")).otherwise(0)
-        dimension = dimension.withColumn("_salt", F.explode(every_salt))
-        facts = facts.withColumn("_salt", own_salt)
-        keys = [*keys, "_salt"]
+    if not fits_broadcast(dimension):
+        facts, dimension = _salt_hot_keys(facts, dimension, keys, spread_by)
+    keys = [*keys, "_salt"] if "_salt" in facts.columns else list(keys)
     if match_nulls:
         return join_null_safe(facts, dimension, keys, how).drop("_salt")
-    return facts.join(dimension, list(keys), how).drop("_salt")
-
-
-def splittable(aggregated: DataFrame) -> DataFrame:
-    """Prepare an aggregate for a join with facts that are too costly to sample for `lookup`.
-
-    Spark's adaptive skew join splits a hot key only if both sides are shuffled for the join,
-    which an aggregate that is already partitioned by the key would not be.
-    """
-    return aggregated.hint("rebalance")
+    return facts.join(dimension, keys, how).drop("_salt")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A join on the named columns in which null matches null, keeping the left side's keys."""
     renamed = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    matches = [F.equal_null(key, other) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def _salt_hot_keys(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], spread_by: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give each fact of a hot key one ``_salt``, and copy its dimension rows for every salt."""
+    key_hash = F.xxhash64(*keys)
+    sampled = Counter(row[0] for row in planning_sample(facts).select(key_hash).collect())
+    hot = [key for key, count in sampled.items() if count >= HOT_SAMPLES]
+    if not hot:
+        return facts, dimension
+    salts = F.when(key_hash.isin(hot), max(sampled.values())).otherwise(1)
+    # Equal keys hash alike only if their types are the same.
+    same_types = {key: F.col(key).cast(facts.schema[key].dataType) for key in keys}
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    return (
+        facts.withColumn("_salt", F.pmod(F.hash(spread_by), salts)),
+        dimension.withColumns(same_types).withColumn("_salt", every_salt),
+    )

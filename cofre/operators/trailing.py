@@ -1,9 +1,4 @@
-"""Sums over a trailing period of time, for each row.
-
-Every row enters a running sum at its time and leaves it one period later. The cost is thus the
-same however many rows a period holds, whereas Spark's sliding frame adds up the whole period
-again for every row.
-"""
+"""Sums over a trailing period of time, for each row."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -14,29 +9,20 @@ from pyspark.sql import functions as F
 from cofre.functions.times import shift
 from cofre.operators.ordered import OrderedGroups, RunningSum
 
-_ENTERS = "_enters"
-
 
 def trailing_sums(
     rows: DataFrame, keys: Sequence[str], time: str, period: timedelta, **values: Column
 ) -> DataFrame:
     """Add, for each named value, its sum over the group's rows in ``(time - period, time]``.
 
-    Times must not be null.
+    Every row enters a running sum at its time and leaves it one period later. The cost is thus
+    the same however many rows a period holds, whereas Spark's sliding frame adds up the whole
+    period again for every row. Times must not be null.
     """
-    sums = {name: RunningSum(signed(value)) for name, value in values.items()}
-    events = OrderedGroups.of(entries_and_exits(rows, time, period), keys, [time])
-    return events.measure(**sums).rows().where(_ENTERS).drop(_ENTERS)
-
-
-def entries_and_exits(rows: DataFrame, time: str, period: timedelta) -> DataFrame:
-    """Every row twice: entering at its own time, and leaving one period later."""
-    doubled = rows.withColumn(_ENTERS, F.explode(F.lit([True, False])))
-    return doubled.withColumn(
-        time, F.when(F.col(_ENTERS), F.col(time)).otherwise(shift(time, period))
+    enters = F.col("_enters")
+    events = rows.withColumn("_enters", F.explode(F.lit([True, False]))).withColumn(
+        time, F.when(enters, F.col(time)).otherwise(shift(time, period))
     )
-
-
-def signed(value: Column) -> Column:
-    """The value for an entering row, its negative for a leaving one, and null for any other."""
-    return F.when(F.col(_ENTERS), value).when(~F.col(_ENTERS), -value)
+    sums = {name: RunningSum(F.when(enters, v).otherwise(-v)) for name, v in values.items()}
+    measured = OrderedGroups.of(events, keys, [time]).measure(**sums)
+    return measured.rows().where(enters).drop("_enters")

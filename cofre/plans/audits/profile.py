@@ -1,53 +1,77 @@
 """What the columns of the source tables hold: nulls, repeats and stray spellings."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cofre.functions.money import money_sum
 from cofre.functions.text import fold_text
-from cofre.operators.frames import aggregate_to_rows, union_all
+from cofre.operators.frames import union_all
 from cofre.plans.marts.activity import activity
 from cofre.settings import BANK_TABLES
 from cofre.sources.extract import Extract
 
 
-def profile_columns(rows: DataFrame) -> DataFrame:
-    """One row of exact counts for each column, from one scan of the table.
+def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row of exact counts for each column of each table, from one scan of each.
 
-    Each column is a grouping set of its own, so values are counted in their own type, and a
-    frequent value is reduced to one count within every task.
+    All cells pass through one aggregation, in which a frequent value is reduced to one count
+    within every task.
     """
-    columns = rows.columns
-    owner = F.coalesce(*(F.when(F.grouping(column) == 0, column) for column in columns))
-    frequencies = rows.groupingSets([[column] for column in columns], *columns).agg(
-        owner.alias("_column"), F.count("*").alias("_rows")
+    columns = [(name, field) for name, rows in tables.items() for field in rows.schema]
+
+    def cells(table: str) -> DataFrame:
+        own = [_cell(at, field) for at, (name, field) in enumerate(columns) if name == table]
+        return tables[table].select(F.inline(F.array(*own)))
+
+    rows_of_value = F.when(F.isnotnull("number") | F.isnotnull("text"), F.col("count"))
+    counts = {
+        "row_count": F.sum("count"),
+        "null_count": F.sum(F.when(rows_of_value.isNull(), F.col("count"))),
+        "distinct_count": F.count(rows_of_value),
+        "repeated_values": F.count_if(rows_of_value > 1),
+        "top_count": F.zeroifnull(F.max(rows_of_value)),
+        "max_length": F.max(F.length("text")),
+    }
+    # A null that occurs in no row gives every column a result, also those of an empty table.
+    spark = next(iter(tables.values())).sparkSession
+    blanks = spark.range(len(columns), numPartitions=1).toDF("column").withColumn("count", F.lit(0))
+    frequencies = union_all(map(cells, tables)).groupBy("column", "number", "text").count()
+    return (
+        union_all([frequencies, blanks])
+        .groupBy(
+            F.lit([name for name, _ in columns])[F.col("column")].alias("table_name"),
+            F.lit([field.name for _, field in columns])[F.col("column")].alias("column_name"),
+        )
+        .agg(*(count.alias(name) for name, count in counts.items()))
     )
 
-    def statistics(field: T.StructField):
-        rows_of_column = F.when(F.col("_column") == field.name, F.col("_rows"))
-        rows_of_value = F.when(F.isnotnull(field.name), F.col("_rows"))
-        is_text = isinstance(field.dataType, T.StringType)
-        return {
-            "column_name": F.lit(field.name),
-            "row_count": F.zeroifnull(F.sum(rows_of_column)),
-            "null_count": F.zeroifnull(F.sum(F.when(F.isnull(field.name), rows_of_column))),
-            "distinct_count": F.count(field.name),
-            "repeated_values": F.count_if(rows_of_value > 1),
-            "top_count": F.zeroifnull(F.max(rows_of_value)),
-            "max_length": F.max(F.length(field.name)) if is_text else F.lit(None).cast("int"),
-        }
 
-    return aggregate_to_rows(frequencies, map(statistics, rows.schema))
+def _cell(column: int, field: T.StructField) -> Column:
+    """A column's value without loss: as a whole number, which is cheap to group by, or as text."""
+    value, kind = F.col(field.name), field.dataType
+    number = text = F.lit(None)
+    if isinstance(kind, T.IntegralType):
+        number = value
+    elif isinstance(kind, T.TimestampType):
+        number = F.unix_micros(value)
+    elif isinstance(kind, T.DecimalType) and kind.precision <= 18:
+        number = value * 10**kind.scale
+    else:
+        text = value
+    return F.struct(
+        F.lit(column).alias("column"),
+        number.cast("long").alias("number"),
+        text.cast("string").alias("text"),
+    )
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count nulls, distinct and repeated values in every column of the four source tables."""
     extract = Extract(spark, data_dir)
-    return union_all(
-        profile_columns(extract.table(spec.name)).select(F.lit(spec.name).alias("table_name"), "*")
-        for spec in BANK_TABLES
-    )
+    return profile_columns({spec.name: extract.table(spec.name) for spec in BANK_TABLES})
 
 
 def label_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ def _purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_card_charges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find purchases that repeat the account, amount and category of one at most a minute before."""
+    """Find purchases that repeat another's account, amount and category within a minute."""
     purchases = (
         _purchases(spark, data_dir)
         .dropna(subset=["user_id", "data_transacao"])
@@ -53,7 +53,7 @@ def card_spend_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     # Once stored, the bounds have a known size, and if it is small the purchases are not shuffled.
     bounds = stash(quartiles.select("categoria", upper_bound.alias("upper_bound")))
     return (
-        lookup(purchases, bounds, ["categoria"], "transaction_id", "inner", match_nulls=True)
+        lookup(purchases, bounds, ["categoria"], spread_by="transaction_id", match_nulls=True)
         .where(F.col("amount") > F.col("upper_bound"))
         .select("transaction_id", "user_id", "categoria", "amount", "upper_bound")
     )

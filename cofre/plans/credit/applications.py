@@ -9,64 +9,70 @@ from cofre.functions.money import money
 from cofre.functions.times import DAY, MICROSECOND, shift, utc_date, utc_midnight
 from cofre.operators.frames import union_all
 from cofre.operators.ordered import OrderedGroups, RunningMax, RunningSum
-from cofre.operators.trailing import entries_and_exits, signed
 from cofre.plans.marts.staging import Staging
 
 CARD_PERIOD = timedelta(days=90)
-FEATURES = ("invested_before", "earlier_loans", "card_count_90d", "card_spend_90d", "last_card_at")
 
+# The kinds of row on an account's timeline: three that add to its totals, and two that read them.
+_INVESTMENT, _LOAN, _PAYMENT, _PERIOD_START, _APPLICATION = range(5)
 
-def with_application_features(staging: Staging) -> DataFrame:
-    """The staged loans with `FEATURES`, to which nothing dated at or after a loan contributes.
+
+def application_features(staging: Staging) -> DataFrame:
+    """For each ``loan_id``, figures to which nothing dated at or after the loan contributes.
 
     Joining loans to their account's history would multiply the two for a busy account. Instead
-    all rows are laid on one timeline per account, each at the first moment from which it counts,
-    and every loan reads off the running totals at its own moment.
+    every loan reads its account's running totals, at its own moment and at the start of the card
+    period; the difference between the two readings is what happened within the period.
     """
 
-    def known_from(rows: DataFrame, moment: Column, **values: Column) -> DataFrame:
-        named = (value.alias(name) for name, value in values.items())
-        return rows.select("user_id", moment.alias("at"), *named).dropna(subset=["user_id", "at"])
+    def of_kind(kind: int, value: Column) -> Column:
+        return F.when(F.col("kind") == kind, value)
 
-    investments = known_from(
-        staging.investments,
-        shift(utc_midnight(utc_date("data_investimento")), DAY),
-        event_id=F.col("investment_id"),
-        invested=F.col("valor_investido"),
-    )
-    borrowings = known_from(
-        staging.loans,
-        shift("data_solicitacao", MICROSECOND),
-        event_id=F.col("loan_id"),
-        borrowed=F.lit(1),
-    )
-    payments = known_from(
-        staging.cards,
-        shift("data_transacao", MICROSECOND),
-        event_id=F.col("transaction_id"),
-        paid=F.col("valor_transacao"),
-        paid_at=F.col("data_transacao"),
-    )
-    applications = staging.loans.withColumn("at", F.col("data_solicitacao"))
-    timeline = union_all(
-        [applications, investments, borrowings, entries_and_exits(payments, "at", CARD_PERIOD)]
-    )
-    measured = OrderedGroups.of(timeline, ["user_id"], ["at"]).measure(
-        invested_before=RunningSum("invested"),
-        earlier_loans=RunningSum("borrowed"),
-        card_count_90d=RunningSum(signed(F.lit(1))),
-        card_spend_90d=RunningSum(signed(F.col("paid"))),
-        last_card_at=RunningMax("paid_at"),
+    def at_application(total: str) -> Column:
+        return F.max(of_kind(_APPLICATION, F.col(total)))
+
+    def within_period(total: str) -> Column:
+        return at_application(total) - F.max(of_kind(_PERIOD_START, F.col(total)))
+
+    totals = OrderedGroups.of(_timeline(staging), ["user_id"], ["at"]).measure(
+        invested=RunningSum(of_kind(_INVESTMENT, F.col("amount"))),
+        loans=RunningSum(of_kind(_LOAN, F.lit(1))),
+        payments=RunningSum(of_kind(_PAYMENT, F.lit(1))),
+        spend=RunningSum(of_kind(_PAYMENT, F.col("amount"))),
+        last_payment=RunningMax(of_kind(_PAYMENT, shift("at", -MICROSECOND))),
     )
-    return (
-        measured.rows()
-        .where(F.isnotnull("loan_id"))
-        .select(*staging.loans.columns, *FEATURES)
-        .withColumns({total: money(total) for total in ("invested_before", "card_spend_90d")})
+    readings = totals.rows().where(F.col("kind").isin(_PERIOD_START, _APPLICATION))
+    return readings.groupBy(F.col("id").alias("loan_id")).agg(
+        money(at_application("invested")).alias("invested_before"),
+        at_application("loans").alias("earlier_loans"),
+        within_period("payments").alias("card_count_90d"),
+        money(within_period("spend")).alias("card_spend_90d"),
+        at_application("last_payment").alias("last_card_at"),
     )
 
 
+def _timeline(staging: Staging) -> DataFrame:
+    """All activity, each row at the moment from which it counts, and the loans' readings."""
+
+    def entries(rows: DataFrame, kind: int, key: str, at: Column, amount: str) -> DataFrame:
+        columns = {"kind": F.lit(kind), "id": F.col(key), "at": at, "amount": F.col(amount)}
+        return rows.select("user_id", *(value.alias(name) for name, value in columns.items()))
+
+    def loan_entries(kind: int, offset: timedelta) -> DataFrame:
+        at = shift("data_solicitacao", offset)
+        return entries(staging.loans, kind, "loan_id", at, "valor_emprestimo")
+
+    next_day = shift(utc_midnight(utc_date("data_investimento")), DAY)
+    once_paid = shift("data_transacao", MICROSECOND)
+    activity = [
+        entries(staging.investments, _INVESTMENT, "investment_id", next_day, "valor_investido"),
+        entries(staging.cards, _PAYMENT, "transaction_id", once_paid, "valor_transacao"),
+        loan_entries(_LOAN, MICROSECOND),
+    ]
+    readings = [loan_entries(_PERIOD_START, -CARD_PERIOD), loan_entries(_APPLICATION, timedelta(0))]
+    return union_all([union_all(activity).dropna(subset=["user_id", "at"]), *readings])
+
+
 def loan_application_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich each loan with its applicant's investments, loans and card use when they applied."""
-    loans = with_application_features(Staging.of_extract(spark, data_dir))
-    return loans.select("loan_id", *FEATURES)
+    return application_features(Staging.of_extract(spark, data_dir))

@@ -1,6 +1,6 @@
 """The loan book by segment, status, vintage and defaulting customer."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cofre.functions.money import money, money_sum, ratio
@@ -23,34 +23,59 @@ _CUBE_DIMENSIONS = {
 
 
 def credit_portfolio_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the loan book by customer segment, status and year, with every subtotal.
+    """Summarise the loan book by customer segment, status and year, with every subtotal."""
+    all_statuses, all_years = F.grouping("status") == 1, F.grouping("loan_year") == 1
+    borrowers = (
+        F.when(all_statuses & all_years, F.sum("first_overall"))
+        .when(all_statuses, F.sum("first_in_year"))
+        .when(all_years, F.sum("first_in_status"))
+        .otherwise(F.sum("in_cell"))
+    )
+    measures = {
+        "loan_count": F.sum("loans"),
+        "borrowers": borrowers,
+        "principal": money_sum("amount"),
+        "weighted_rate": ratio(F.sum("weighted_rates"), F.sum("weight")),
+    }
+    cells = _finest_cells(Staging.of_extract(spark, data_dir))
+    cube = cells.cube(*_CUBE_DIMENSIONS).agg(
+        *((F.grouping(column) == 1).alias(flag) for column, flag in _CUBE_DIMENSIONS.items()),
+        *(measure.alias(name) for name, measure in measures.items()),
+    )
+    return cube.select(*_CUBE_DIMENSIONS.values(), *_CUBE_DIMENSIONS, *measures)
 
-    Loans are first summed per borrower, so a busy one brings few rows to the join and the cube.
+
+def _finest_cells(staging: Staging) -> DataFrame:
+    """Per segment, status and year, figures that simply add up to every subtotal.
+
+    Distinct borrowers add up if each is counted in only one of their cells: the first overall, the
+    first of each year or the first of each status. That spares shuffling all borrowers once per
+    subtotal. Loans are summed per borrower first, so a busy one brings few rows to the windows.
     """
-    staging = Staging.of_extract(spark, data_dir)
+
+    def first_of_borrower(*within: str) -> Column:
+        cells = Window.partitionBy("user_id", *within).orderBy("status", "loan_year")
+        return F.isnotnull("user_id") & (F.row_number().over(cells) == 1)
+
     amount, rate = F.col("valor_emprestimo"), F.col("taxa_juros")
     weight = F.when(rate.isNotNull() & (amount > 0), amount)
+    sums = {"loans": F.lit(1), "amount": amount, "weight": weight, "weighted_rates": weight * rate}
+    flags = {
+        "in_cell": F.isnotnull("user_id"),
+        "first_overall": first_of_borrower(),
+        "first_in_status": first_of_borrower("status"),
+        "first_in_year": first_of_borrower("loan_year"),
+    }
     loan_year = F.year(utc_date("data_solicitacao")).alias("loan_year")
-    per_borrower = (
+    return (
         staging.loans.groupBy("user_id", "status", loan_year)
-        .agg(
-            F.count("*").alias("loans"),
-            F.sum(amount).alias("amount"),
-            F.sum(weight).alias("weight"),
-            F.sum(weight * rate).alias("weighted_rates"),
-        )
+        .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
         .join(customer_segments(staging), "user_id", "left")
         .fillna({"segmento_cliente": "unknown"})
+        .withColumns(flags)
+        .groupBy(*_CUBE_DIMENSIONS)
+        .agg(*(F.sum(name).alias(name) for name in sums), *(F.count_if(f).alias(f) for f in flags))
     )
-    cube = per_borrower.cube(*_CUBE_DIMENSIONS).agg(
-        *((F.grouping(column) == 1).alias(flag) for column, flag in _CUBE_DIMENSIONS.items()),
-        F.sum("loans").alias("loan_count"),
-        F.count_distinct("user_id").alias("borrowers"),
-        money_sum("amount").alias("principal"),
-        ratio(F.sum("weighted_rates"), F.sum("weight")).alias("weighted_rate"),
-    )
-    measures = ["loan_count", "borrowers", "principal", "weighted_rate"]
-    return cube.select(*_CUBE_DIMENSIONS.values(), *_CUBE_DIMENSIONS, *measures)
 
 
 def default_rate_by_vintage(spark: SparkSession, data_dir: str) -> DataFrame:

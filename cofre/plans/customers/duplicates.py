@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cofre.functions.money import money_sum
+from cofre.functions.money import money
 from cofre.functions.text import fold_text
 from cofre.functions.times import utc_date
 from cofre.operators.components import connected_components
-from cofre.operators.skew import lookup, splittable
+from cofre.operators.skew import lookup
 from cofre.plans.marts.models import active_debt_totals, with_totals
 from cofre.plans.marts.staging import Staging
 from cofre.runtime import stash
 
 
-def group_customers(users: DataFrame) -> DataFrame:
-    """Each ``user_id`` with the smallest id linked to it by any chain of matches, as ``group_id``.
+def link_customers(users: DataFrame) -> DataFrame:
+    """For each record that matches another, the smallest id that a chain of matches leads to.
 
     Records match on their email, or on their name and signup date. Those that share a value are
     never paired up: each is tied to the first holder of the value. Only a record that shares both
@@ -29,35 +29,37 @@ def group_customers(users: DataFrame) -> DataFrame:
     )
     kinds = traits.columns[1:]
     holders = traits.unpivot("user_id", kinds, "kind", "value").where(F.isnotnull("value"))
-    shared = (
+    shared = stash(
         holders.groupBy("kind", "value")
         .agg(F.min("user_id").alias("first_holder"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )
     matched = stash(
-        holders.join(splittable(shared), ["kind", "value"])
+        lookup(holders, shared, ["kind", "value"], spread_by="user_id", how="inner")
         .groupBy("user_id")
         .agg(*(F.min(F.when(F.col("kind") == k, F.col("first_holder"))).alias(k) for k in kinds))
     )
     roots = connected_components(matched.select(kinds).dropna())
-    groups = (
-        matched.select("user_id", F.coalesce(*kinds).alias("node"))
-        .join(roots, "node", "left")
-        .select("user_id", F.coalesce("root", "node").alias("group_id"))
-    )
-    return users.join(groups, "user_id", "left").select(
-        "user_id", F.coalesce("group_id", "user_id").alias("group_id")
-    )
+    nodes = matched.select("user_id", F.coalesce(*kinds).alias("node"))
+    grouped = lookup(nodes, roots, ["node"], spread_by="user_id")
+    return grouped.select("user_id", F.coalesce("root", "node").alias("group_id"))
 
 
 def duplicate_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the customer records of one person, and total each group's active debt."""
     staging = Staging.of_extract(spark, data_dir)
-    members = stash(with_totals(group_customers(staging.users), active_debt_totals(staging.loans)))
-    groups = members.groupBy("group_id").agg(
-        F.count("*").alias("group_size"),
-        money_sum("total_divida_ativa").alias("group_active_debt"),
+    members = stash(
+        with_totals(staging.users.select("user_id"), active_debt_totals(staging.loans))
+        .join(link_customers(staging.users), "user_id", "left")
+    )
+    groups = (
+        members.where(F.isnotnull("group_id"))
+        .groupBy("group_id")
+        .agg(F.count("*").alias("size"), F.sum("total_divida_ativa").alias("debt"))
     )
     return lookup(members, groups, ["group_id"], spread_by="user_id").select(
-        "user_id", *groups.columns
+        "user_id",
+        F.coalesce("group_id", "user_id").alias("group_id"),
+        F.coalesce("size", F.lit(1)).alias("group_size"),
+        money(F.coalesce("debt", "total_divida_ativa")).alias("group_active_debt"),
     )

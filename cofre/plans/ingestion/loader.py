@@ -14,7 +14,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cofre.operators.checks import check_required_columns
+from cofre.operators.checks import breaks_any, check_required_columns
 from cofre.operators.merge import PreparedMerge, prepare_merge
 from cofre.operators.timestamps import (
     coerce_timestamps,
@@ -104,6 +104,20 @@ def ingest(
     return loaded
 
 
+def stage_batch(warehouse: Warehouse, rows: DataFrame, spec: TableSpec) -> Batch:
+    """Write a batch for its landing table, and warn about each business rule that it breaks.
+
+    Broken rules and null times are counted during the write, without another scan.
+    """
+    broken = {rule: F.count_if(breaks_any([rule])) for rule in spec.business_rules}
+    landing = warehouse.table(f"landing.{spec.name}")
+    batch = landing.stage(rows, null_time_counts(rows, spec.date_columns) | broken)
+    for rule in spec.business_rules:
+        if count := batch.metrics[rule]:
+            logger.warning("%d rows of the batch of %s break the rule: %s", count, spec.name, rule)
+    return batch
+
+
 def warn_about_null_times(table: str, null_counts: Mapping[str, int]) -> None:
     """Warn once for each date column with nulls, whose rows incremental loads never take."""
     for column, nulls in null_counts.items():
@@ -130,12 +144,11 @@ def _prepare(warehouse: Warehouse, source: Source, spec: TableSpec) -> _Prepared
     cutoff = mark and mark - spec.lookback
 
     new_rows = incremental_filter(rows, spec.timestamp_column, cutoff)
-    new_rows = coerce_timestamps(new_rows, spec.date_columns)
-    landing = warehouse.table(f"landing.{spec.name}")
-    batch = landing.stage(new_rows, **null_time_counts(new_rows, spec.date_columns))
+    batch = stage_batch(warehouse, coerce_timestamps(new_rows, spec.date_columns), spec)
     extraction_seconds = time.monotonic() - started
 
-    source_rows, null_counts = None if cutoff else batch.row_count, batch.metrics
+    source_rows = None if cutoff else batch.row_count
+    null_counts = {column: batch.metrics.get(column) for column in spec.date_columns}
     if cutoff and spec.audit_source:
         source_rows, null_counts = _audit(rows, spec)
     warn_about_null_times(spec.name, null_counts)

@@ -114,11 +114,13 @@ def ingest_first_load(
     """Load whole source tables into an empty warehouse, creating landing, raw and log tables."""
     warehouse = Warehouse.open(spark, warehouse_dir)
     results = ingest(warehouse, Extract(spark, data_dir).as_delivered, specs)
-    logged = latest_runs(warehouse.read_table(LOAD_LOG))
+    logged = latest_runs(warehouse.read_table(LOAD_LOG)).select(
+        "table_name", F.col("last_count").alias("rows_extracted")
+    )
     return (
         load_summary(warehouse, specs, results)
         .drop("rows_extracted")
-        .join(logged.select("table_name", F.col("last_count").alias("rows_extracted")), "table_name")
+        .join(logged, "table_name")
         .select("table_name", "rows_extracted", "raw_rows", "null_times", "max_ts", "amount_total")
     )
 
@@ -194,7 +196,8 @@ def ingest_with_lookback(
     def summary(spec: TableSpec, result: LoadResult) -> DataFrame:
         key, before = spec.primary_key, raw_before[spec.name]
         batch = warehouse.read_table(f"landing.{spec.name}").select(before.columns)
-        changed = diff_snapshots(before, batch, key).dropna(subset=["before", "after"])
+        on_both_sides = F.isnotnull("before") & F.isnotnull("after")
+        changed = diff_snapshots(before, batch, key).where(on_both_sides)
         missing = extract.as_delivered(spec.name).join(warehouse.read_raw(spec.name), key, "anti")
         return _table_summary(warehouse, spec, result).select(
             "table_name",

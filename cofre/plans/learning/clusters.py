@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cofre.operators.skew import lookup
 from cofre.plans.marts.staging import Staging
 from cofre.runtime import stash
 
@@ -63,7 +64,7 @@ def distances_to_means(members: DataFrame) -> DataFrame:
     norms = means.groupBy("cluster_id").agg(F.sum(mean * mean).alias("norm"))
     distance = F.greatest(F.col("own_part") + F.col("norm"), F.lit(0.0))
     return (
-        members.join(means, ["cluster_id", "categoria"])
+        lookup(members, means, ["cluster_id", "categoria"], spread_by="user_id")
         .groupBy("user_id", "transactions", "cluster_id")
         .agg(F.sum(share * (share - 2 * mean)).alias("own_part"))
         .join(F.broadcast(norms), "cluster_id")
@@ -72,6 +73,6 @@ def distances_to_means(members: DataFrame) -> DataFrame:
 
 
 def customer_clusters(spark: SparkSession, data_dir: str, clusters: int = 5) -> DataFrame:
-    """Learn behavioural segments from card categories, and how typical each customer is of theirs."""
+    """Learn behavioural segments from card categories, and how typical each customer is."""
     profiles = stash(category_profiles(Staging.of_extract(spark, data_dir)))
     return distances_to_means(profiles.join(assign_clusters(profiles, clusters), "user_id"))

@@ -3,13 +3,13 @@
 from datetime import UTC, datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cofre.functions.times import instant, utc_date
-from cofre.plans.credit.applications import with_application_features
-from cofre.plans.learning.features import feature_vector, log_size
+from cofre.operators.skew import lookup
+from cofre.plans.credit.applications import application_features
+from cofre.plans.learning.features import feature_array, fit_linear_score, log_size
 from cofre.plans.marts.models import is_defaulted
 from cofre.plans.marts.staging import Staging
 from cofre.runtime import stash
@@ -22,21 +22,20 @@ HIGHEST_REAL_RATE = 100
 def application_vectors(staging: Staging) -> DataFrame:
     """Each loan's ``features``, its time, and its ``outcome``: null unless the loan is closed."""
     signups = staging.users.select("user_id", "data_cadastro")
-    loans = with_application_features(staging).join(signups, "user_id", "left")
+    loans = lookup(staging.loans, signups, ["user_id"], spread_by="loan_id")
+    loans = loans.join(application_features(staging), "loan_id")
     amount = F.when(F.col("valor_emprestimo") > 0, F.col("valor_emprestimo"))
     rate = F.col("taxa_juros")
     rate = F.when((rate > 0) & (rate <= HIGHEST_REAL_RATE), rate)
     tenure = F.datediff(utc_date("data_solicitacao"), utc_date("data_cadastro"))
     invested = F.when(F.col("invested_before") > 0, F.col("invested_before"))
     may_be_missing = (amount, rate, tenure, invested)
-    features = feature_vector(
+    features = feature_array(
         *map(log_size, (*may_be_missing, "card_count_90d", "card_spend_90d")),
         *map(F.isnull, may_be_missing),
     )
     outcome = F.when(F.col("status").isin("defaulted", "paid"), is_defaulted())
-    return loans.select(
-        "loan_id", "data_solicitacao", features.alias("features"), outcome.alias("outcome")
-    )
+    return loans.select("loan_id", "data_solicitacao", features, outcome.alias("outcome"))
 
 
 def default_risk_scores(
@@ -51,11 +50,10 @@ def default_risk_scores(
     is_scored = F.col("data_solicitacao") >= instant(scored_from)
     closed = loans.where(~is_scored & F.isnotnull("outcome"))
     examples, defaults = closed.agg(F.count("*"), F.count_if("outcome")).collect()[0]
-    scored = loans.where(is_scored)
     if 0 < defaults < examples:
         learner = LogisticRegression(regParam=1 / examples, tol=1e-4)
-        model = learner.fit(closed.withColumn("label", F.col("outcome").cast("double")))
-        scored, probability = model.transform(scored), vector_to_array(F.col("probability"))[1]
+        probability = 1 / (1 + F.exp(-fit_linear_score(learner, closed, F.col("outcome"))))
     else:
         probability = F.lit((defaults + 1) / (examples + 2))
+    scored = loans.where(is_scored)
     return scored.select("loan_id", probability.alias("default_probability"), "outcome")

@@ -1,15 +1,31 @@
-"""Feature expressions that the models share."""
+"""Feature expressions and linear scoring that the models share."""
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def log_size(value: Column | str) -> Column:
     """``ln(1 + value)``, with null and negative values counting as 0."""
-    return F.log1p(F.greatest(value, F.lit(0)))
+    return F.log1p(F.greatest(value, F.lit(0)).cast("double"))
 
 
-def feature_vector(*features: Column) -> Column:
-    """Numbers and flags as an MLlib vector, with 0 for each that is null."""
-    return array_to_vector(F.array(*(F.zeroifnull(value.cast("double")) for value in features)))
+def feature_array(*features: Column) -> Column:
+    """Numbers and flags as the array column ``features``."""
+    return F.array(*(value.cast("double") for value in features)).alias("features")
+
+
+def fit_linear_score(
+    learner: LinearRegression | LogisticRegression, examples: DataFrame, label: Column
+) -> Column:
+    """Fit a linear model and return its score for a row's ``features`` as a plain expression.
+
+    That is compiled with the rest of the query. ``transform`` would ship the model to the tasks
+    with its training summary, which Spark cannot serialise in a session that observes metrics.
+    """
+    vectors = array_to_vector(F.col("features")).alias("features")
+    model = learner.fit(examples.select(vectors, label.cast("double").alias("label")))
+    terms = (F.col("features")[at] * float(weight) for at, weight in enumerate(model.coefficients))
+    return sum(terms, F.lit(model.intercept))

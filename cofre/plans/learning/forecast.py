@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cofre.functions.money import money
 from cofre.functions.times import utc_date
-from cofre.plans.learning.features import feature_vector, log_size
+from cofre.plans.learning.features import feature_array, fit_linear_score, log_size
 from cofre.plans.marts.staging import Staging
 from cofre.runtime import stash
 
@@ -50,7 +50,7 @@ def spend_examples(staging: Staging, quarter_start: date) -> DataFrame:
     return customers.join(purchases, ["user_id", "is_past"], "left").select(
         "user_id",
         "is_past",
-        feature_vector(*map(log_size, [*history, *spans])).alias("features"),
+        feature_array(*map(log_size, [*history, *spans])),
         money("actual_spend").alias("actual_spend"),
     )
 
@@ -65,10 +65,9 @@ def card_spend_forecast(
     """
     examples = stash(spend_examples(Staging.of_extract(spark, data_dir), quarter_start))
     past, coming = examples.where("is_past"), examples.where(~F.col("is_past"))
-    if past.isEmpty():
-        coming = coming.withColumn("prediction", F.lit(0.0))
-    else:
+    log_spend = F.lit(0.0)
+    if not past.isEmpty():
         learner = LinearRegression(solver="normal", regParam=0.01)
-        coming = learner.fit(past.withColumn("label", log_size("actual_spend"))).transform(coming)
-    log_spend = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_LOG_OF_HIGHEST_FORECAST))
+        score = fit_linear_score(learner, past, log_size("actual_spend"))
+        log_spend = F.least(F.greatest(score, F.lit(0.0)), F.lit(_LOG_OF_HIGHEST_FORECAST))
     return coming.select("user_id", F.expm1(log_spend).alias("predicted_spend"), "actual_spend")

@@ -5,18 +5,19 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cofre.operators.ordered import OrderedGroups, Previous
 from cofre.operators.skew import lookup
-from cofre.operators.trailing import trailing_sums
 from cofre.plans.marts.staging import Staging
 from cofre.runtime import stash
 
-PACE_PERIOD = timedelta(hours=1)
+# A payment this long after the one before has a usual pace; shorter gaps count as faster.
+CALM_GAP = timedelta(hours=1)
 # What is usual in the whole bank counts as this many payments in every account's profile, so
 # that accounts with little history are judged by the bank's norms.
 PRIOR_PAYMENTS = 5.0
-# The least spread assumed of log amounts in a category, and the usual spread of log pace.
+# The least spread assumed of log amounts in a category, and of a signal within an account.
 MIN_AMOUNT_SPREAD = 0.25
-USUAL_PACE_SPREAD = 0.3
+MIN_ACCOUNT_SPREAD = 0.5
 # The total surprise at which the score reaches one half.
 HALF_SCORE_SURPRISE = 8.0
 
@@ -26,8 +27,8 @@ _SIGNALS = ("size", "pace")
 def with_signals(cards: DataFrame) -> DataFrame:
     """Payments with signals scaled so that 0 is usual in the bank and 1 is a usual deviation.
 
-    ``size`` compares the amount with those of its category, and ``pace`` grows with the account's
-    payments in the last hour. Each is null if the payment lacks what it takes.
+    ``size`` compares the amount with those of its category, and ``pace`` grows as the time since
+    the account's last payment shrinks. Each is null if the payment lacks what it takes.
     """
     log_amount = F.log1p(F.abs("valor_transacao"))
     norms = stash(
@@ -37,15 +38,18 @@ def with_signals(cards: DataFrame) -> DataFrame:
             F.greatest(F.stddev(log_amount), F.lit(MIN_AMOUNT_SPREAD)).alias("spread"),
         )
     )
-    paced = stash(
-        trailing_sums(cards, ["user_id"], "data_transacao", PACE_PERIOD, recent_payments=F.lit(1))
-    )
-    has_pace = F.isnotnull("user_id") & F.isnotnull("data_transacao")
+    seconds = F.unix_seconds("data_transacao")
+    in_order = OrderedGroups.of(cards, ["user_id"], ["data_transacao", "transaction_id"])
+    paced = in_order.measure(previous=Previous(seconds)).rows()
+    minutes = (seconds - F.col("previous")) / 60
+    pace = F.greatest(F.log((CALM_GAP / timedelta(minutes=1) + 1) / (minutes + 1)), F.lit(0.0))
     all_payments = norms.agg(F.sum("category_payments")).scalar()
-    return lookup(paced, norms, ["categoria"], "transaction_id", match_nulls=True).select(
-        *cards.columns,
+    return lookup(paced, norms, ["categoria"], spread_by="transaction_id", match_nulls=True).select(
+        "transaction_id",
+        "user_id",
+        "categoria",
         ((log_amount - F.col("usual")) / F.col("spread")).alias("size"),
-        F.when(has_pace, F.log("recent_payments") / USUAL_PACE_SPREAD).alias("pace"),
+        F.when(F.isnotnull("user_id") & minutes.isNotNull(), pace).alias("pace"),
         (F.col("category_payments") / all_payments).alias("category_share"),
     )
 
@@ -75,7 +79,7 @@ def _surprise(signal: str) -> Column:
     mean = total / weight
     variance = (squares + PRIOR_PAYMENTS) / weight - mean * mean
     excess = F.greatest(F.col(signal) - mean, F.lit(0.0))
-    return excess * excess / F.greatest(variance, F.lit(0.25)) / 2
+    return excess * excess / F.greatest(variance, F.lit(MIN_ACCOUNT_SPREAD**2)) / 2
 
 
 def _category_surprise() -> Column:
@@ -90,8 +94,8 @@ def card_fraud_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     The score rises with the sum of three surprises, which are returned too so that an analyst
     can see why: an unusually large amount, an unfamiliar category and an unusually fast pace.
     """
-    payments = with_signals(Staging.of_extract(spark, data_dir).cards)
-    keys = ["user_id", "categoria"]
+    payments = stash(with_signals(Staging.of_extract(spark, data_dir).cards))
+    profiles, keys = account_profiles(payments), ["user_id", "categoria"]
     surprises = {
         "amount": _surprise("size"),
         "category": _category_surprise(),
@@ -101,7 +105,7 @@ def card_fraud_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     total = sum(map(F.col, columns.values()))
     ranked = (F.struct(F.col(c).alias("by"), F.lit(r).alias("reason")) for r, c in columns.items())
     return (
-        lookup(payments, account_profiles(payments), keys, "transaction_id", match_nulls=True)
+        lookup(payments, profiles, keys, spread_by="transaction_id", match_nulls=True)
         .withColumns({columns[reason]: surprise for reason, surprise in surprises.items()})
         .select(
             "transaction_id",

@@ -40,11 +40,9 @@ def predict_categories(training: DataFrame, payments: DataFrame) -> DataFrame:
         return F.max(F.struct(score.alias("score"), "categoria"))
 
     habits = training.groupBy("user_id", "categoria").agg(F.count("*").alias("uses"))
+    options = payments.select("user_id", "band").distinct().join(habits, "user_id")
     own_choices = (
-        payments.select("user_id", "band")
-        .distinct()
-        .join(habits, "user_id")
-        .join(bands, ["categoria", "band"])
+        lookup(options, bands, ["categoria", "band"], spread_by="user_id", how="inner")
         .groupBy("user_id", "band")
         .agg(best(F.col("uses") * F.col("likelihood") + F.col("prior")).alias("own"))
     )

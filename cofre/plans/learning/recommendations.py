@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cofre.functions.times import instant
-from cofre.operators.skew import join_null_safe
+from cofre.operators.skew import lookup
 from cofre.plans.marts.staging import Staging
 from cofre.runtime import stash
 
@@ -41,8 +41,9 @@ def recommend_types(positions: DataFrame, offers: int) -> DataFrame:
         .withColumn("peer_group", peer_group)
         .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("types") + offers)))
     )
+    keys = ["peer_group", "place"]
     return (
-        join_null_safe(places, rankings, ["peer_group", "place"], "inner")
+        lookup(places, rankings, keys, spread_by="user_id", how="inner", match_nulls=True)
         .groupBy("user_id", "tipo_investimento")
         .agg(F.min(F.struct(F.isnull("peer_group"), "place")).alias("preference"))
         .join(holdings, ["user_id", "tipo_investimento"], "left_anti")

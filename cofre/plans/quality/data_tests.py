@@ -105,7 +105,7 @@ def run_data_tests(warehouse: Warehouse, staging: Staging) -> QualityReport:
     )
     failure = F.format_string("%s.%s fails %s %d times", *results.columns[:4])
     table = warehouse.table("meta.data_tests")
-    batch = table.stage(results, failed=F.collect_list(F.when(~F.col("passed"), failure)))
+    batch = table.stage(results, {"failed": F.collect_list(F.when(~F.col("passed"), failure))})
     table.replace(batch)
     for message in batch.metrics["failed"]:
         logger.warning("Data test failed: %s", message)

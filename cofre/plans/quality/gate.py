@@ -3,8 +3,6 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +12,8 @@ from cofre.operators.frames import union_all
 from cofre.operators.skew import lookup
 from cofre.plans.marts.models import credit_facts, customer_dimension
 from cofre.plans.marts.staging import Staging
-from cofre.plans.quality.data_tests import LOAN_TESTS, USER_TESTS, DataTest
-from cofre.runtime import concurrently
+from cofre.plans.quality.data_tests import LOAN_TESTS, USER_TESTS, DataTest, count_failures
+from cofre.runtime import concurrently, stash
 from cofre.sources.extract import Extract
 from cofre.warehouse import Warehouse
 
@@ -44,16 +42,20 @@ class Attempt:
 
 
 def screen(rows: DataFrame, tests: Sequence[DataTest], key: str) -> Screening:
-    """Judge each row by the tests. All holders of a repeated value fail a uniqueness test."""
-    fails_alone = reduce(or_, (test.fails() for test in tests if test.is_row_check), F.lit(False))
-    judged = rows.withColumn("_fails", fails_alone)
-    for test in tests:
-        if not test.is_row_check:
-            judged = lookup(judged, check_unique(rows, test.column), [test.column], spread_by=key)
-            judged = judged.withColumn("_fails", F.col("_fails") | F.isnotnull("n_records"))
-            judged = judged.drop("n_records")
-    offered, failing = judged.agg(F.count("*"), F.count_if("_fails")).collect()[0]
-    return Screening(offered, failing, judged.where(~F.col("_fails")).select(rows.columns))
+    """Run the tests, and take out the rows behind the failed ones.
+
+    All holders of a repeated value fail a uniqueness test.
+    """
+    offered, passing = rows.count(), rows
+    failed = count_failures(rows, tests).where(~F.col("passed")).collect()
+    for test in (DataTest(row.model, row.column_name, row.check_name) for row in failed):
+        if test.is_row_check:
+            passing = passing.where(~test.fails())
+        else:
+            repeated = stash(check_unique(rows, test.column))
+            passing = lookup(passing, repeated, [test.column], spread_by=key, how="left_anti")
+    failing = offered - passing.count() if failed else 0
+    return Screening(offered, failing, passing.select(rows.columns))
 
 
 def publish_credit_marts(warehouse: Warehouse, users: DataFrame, loans: DataFrame) -> None:

@@ -9,8 +9,8 @@ from cofre.functions.times import utc_date
 from cofre.plans.marts.staging import Staging
 from cofre.warehouse import Warehouse
 
-# 2**15 HyperLogLog registers take 16 KB and give a standard error of about 0.6%.
-SKETCH_PRECISION = 15
+# 2**14 HyperLogLog registers take 16 KB and give a standard error of about 0.8%.
+SKETCH_PRECISION = 14
 TRAILING_DAYS = 30
 
 

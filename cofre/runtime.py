@@ -41,6 +41,19 @@ def stash(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions into which a shuffle divides rows, before any are coalesced."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's planner puts the rows within ``spark.sql.autoBroadcastJoinThreshold``."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return int(str(estimate)) <= settings.autoBroadcastJoinThreshold()
+
+
 @contextmanager
 def concurrently(spark: SparkSession) -> Iterator[Callable[..., Future]]:
     """Yield ``start(work, *args)``, which runs an independent Spark action beside the caller's.

@@ -67,6 +67,6 @@ def add_to_totals(
         updated = stash(updated)
         affected = totals.read().join(updated, list(key), "left_semi")
         updated = summed(union_all([affected, updated]), key)
-    batch = totals.stage(updated, emptied=F.count_if(F.col(count) == 0))
+    batch = totals.stage(updated, {"emptied": F.count_if(F.col(count) == 0)})
     remaining = batch.rows.where(F.col(count) != 0) if batch.metrics["emptied"] else batch
     totals.upsert(remaining, key, removing=batch, micro_batch=micro_batch)

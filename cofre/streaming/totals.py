@@ -7,10 +7,10 @@ after a restart does no harm.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cofre.functions.money import money, money_sum
+from cofre.functions.money import money_sum
 from cofre.functions.times import utc_date
 from cofre.plans.marts.activity import KPI_OF_TABLE, activity, amount_from
-from cofre.plans.marts.models import KPI_TOTALS, with_balance_and_segment
+from cofre.plans.marts.models import with_balance_and_segment, with_totals
 from cofre.plans.marts.staging import Staging, staged
 from cofre.runtime import stash
 from cofre.sources.extract import Extract
@@ -31,13 +31,14 @@ def stream_kpi_totals(
         .agg(*(money_sum(amount_from(table)).alias(total) for table, total in KPI_OF_TABLE.items()))
     )
     table = warehouse.table("mart.kpi_live")
-    if not table.exists():
-        zeros = customers.withColumns({total: money(F.lit(0)) for total in KPI_TOTALS})
-        table.replace(with_balance_and_segment(zeros))
 
     def apply(updated: DataFrame, micro_batch: MicroBatch) -> None:
-        known = customers.join(stash(updated), "user_id")
-        table.upsert(with_balance_and_segment(known), ["user_id"])
+        # Storing the batch commits all of its state and lets a small one be joined unshuffled.
+        updated = stash(updated)
+        if table.exists():
+            table.upsert(with_balance_and_segment(customers.join(updated, "user_id")), ["user_id"])
+        else:
+            table.replace(with_balance_and_segment(with_totals(customers, updated)))
 
     run_stream(warehouse, "kpi_totals", totals, apply, pace)
     return table.read()

@@ -8,7 +8,7 @@ place, and each table expects one writer at a time.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, NamedTuple
 from uuid import uuid4
@@ -87,11 +87,11 @@ class Table:
         """Whether a write for this micro-batch, or a later one of its stream, was published."""
         return self._current().last_micro_batch.get(micro_batch.stream, -1) >= micro_batch.number
 
-    def stage(self, rows: DataFrame, **metrics: Column) -> Batch:
+    def stage(self, rows: DataFrame, metrics: Mapping[str, Column] | None = None) -> Batch:
         """Write the rows without publishing them, computing the given aggregates on the way."""
         folder = f"data/{self.name}/{uuid4().hex}"
         observation = Observation()
-        named = [metric.alias(name) for name, metric in metrics.items()]
+        named = [metric.alias(name) for name, metric in (metrics or {}).items()]
         observed = rows.observe(observation, F.count("*").alias("row_count"), *named)
         writer = observed.write.format(self._format).option("ignoreNullFields", "false")
         writer.save(f"{self._root}/{folder}")
@@ -146,12 +146,13 @@ class Table:
         parts = list(version.parts)
         if parts and removed and removed.row_count:
             parts.append(_Part(removed.folder, removed.row_count, removes=True))
-        if added.row_count or not parts:
-            parts.append(_Part(added.folder, added.row_count))
         progress = version.last_micro_batch | dict([micro_batch] if micro_batch else [])
         version = _Version(version.number + 1, schema, version.key, parts, progress)
-        version = replace(version, parts=self._compacted(version))
-        self._versions.create_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
+        parts = self._compacted(version)
+        if added.row_count or not parts:
+            parts.append(_Part(added.folder, added.row_count))
+        listing = json.dumps(asdict(replace(version, parts=parts)))
+        self._versions.create_text(f"{version.number:010d}.json", listing)
 
     def _check_types(self, stored: T.StructType, offered: T.StructType) -> None:
         types = {column.name: column.dataType for column in offered}

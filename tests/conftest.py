@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from cofre.warehouse import Warehouse
+from tests.awkward import awkward_tables
+from tests.support import write_extract
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +35,18 @@ def sample_data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_extract(tmp_path_factory) -> str:
+    """A small extract full of nulls, ties, boundary values and hot keys."""
+    return write_extract(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_extract(tmp_path_factory) -> str:
+    """An extract whose tables have no rows."""
+    return write_extract(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     """An empty warehouse."""

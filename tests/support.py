@@ -1,9 +1,11 @@
 """Helpers for building small inputs and comparing results."""
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -11,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -20,6 +23,10 @@ from cofre.sources.schemas import SCHEMAS
 PRIOR_TABLES = ("users_prior", "loans_prior", "investments_prior", "card_transactions_prior")
 TABLE_NAMES = (*SCHEMAS, *PRIOR_TABLES)
 
+# Settings under which small inputs are joined and partitioned as large ones would be.
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def utc(text: str) -> datetime:
     """A zone-aware time from ISO text that means UTC."""
@@ -43,12 +50,9 @@ def _arrow_table(schema: T.StructType, rows: Iterable[tuple]) -> pa.Table:
 
 
 def _with_time_zone(table: pa.Table, zone: str | None) -> pa.Table:
-    return table.cast(
-        pa.schema(
-            (field.name, pa.timestamp("us", zone) if pa.types.is_timestamp(field.type) else field.type)
-            for field in table.schema
-        )
-    )
+    time = pa.timestamp("us", zone)
+    types = (time if pa.types.is_timestamp(kind) else kind for kind in table.schema.types)
+    return table.cast(pa.schema(zip(table.schema.names, types, strict=True)))
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
@@ -108,6 +112,19 @@ def assert_matches_sql(result: DataFrame, job: Job, data_dir: str | Path) -> Non
             )
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
+def largest_task_share(result: DataFrame) -> float:
+    """The share of a result's rows that its fullest task produces."""
+    tasks = Counter(result.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
+    return max(tasks.values()) / tasks.total()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for the duration of a block."""
