@@ -118,9 +118,9 @@ def _report(options: argparse.Namespace) -> None:
 
 
 def _unused(options: argparse.Namespace) -> None:
-    """List the data folders that no table needs any more."""
-    for folder in _warehouse(options).unused_folders():
-        print(folder)
+    """List the files and folders that no table needs any more."""
+    for path in _warehouse(options).unused_paths():
+        print(path)
 
 
 def _jobs(options: argparse.Namespace) -> None:

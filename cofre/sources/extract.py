@@ -49,7 +49,10 @@ class Extract:
         check_required_columns(delivered, SCHEMAS[name].names, name)
         # The braces make the path a pattern, which a stream accepts for a single file as well.
         pattern = f"{self.folder}/{{{name}{self.suffix}.parquet}}"
-        reader = self.spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
+        # By default Spark would skip a file that is dated a week before the newest one.
+        reader = self.spark.readStream.options(
+            maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d"
+        )
         return _dates_as_times(reader.schema(SCHEMAS[name]).parquet(pattern))
 
     def _path(self, name: str) -> str:

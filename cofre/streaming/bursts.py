@@ -10,7 +10,6 @@ from cofre.functions.money import money_sum
 from cofre.functions.times import shift, time_slot
 from cofre.operators.frames import union_all
 from cofre.plans.marts.staging import staged
-from cofre.runtime import stash
 from cofre.sources.extract import Extract
 from cofre.streaming.runner import CATCH_UP, Pace, run_stream
 from cofre.warehouse import MicroBatch, Table, Warehouse
@@ -60,7 +59,7 @@ def extend_sessions(sessions: Table, cards: DataFrame, micro_batch: MicroBatch)
     if not sessions.exists():
         sessions.replace(unite_spans(payment_spans(cards)), micro_batch)
         return
-    spans = stash(payment_spans(cards))
+    spans = sessions.stage(payment_spans(cards)).rows
     reach = spans.groupBy("user_id").agg(
         shift(F.min("first_at"), -SESSION_GAP).alias("reach_from"),
         shift(F.max("last_at"), SESSION_GAP).alias("reach_to"),

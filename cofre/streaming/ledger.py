@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cofre.operators.changes import latest_messages
 from cofre.operators.frames import union_all
-from cofre.runtime import stash
 from cofre.warehouse import Batch, MicroBatch, Table, Warehouse
 
 
@@ -64,7 +63,7 @@ def add_to_totals(
         return
     updated = summed(increments, key)
     if totals.exists():
-        updated = stash(updated)
+        updated = totals.stage(updated).rows
         affected = totals.read().join(updated, list(key), "left_semi")
         updated = summed(union_all([affected, updated]), key)
     batch = totals.stage(updated, {"emptied": F.count_if(F.col(count) == 0)})

@@ -12,7 +12,6 @@ from cofre.functions.times import utc_date
 from cofre.plans.marts.activity import KPI_OF_TABLE, activity, amount_from
 from cofre.plans.marts.models import with_balance_and_segment, with_totals
 from cofre.plans.marts.staging import Staging, staged
-from cofre.runtime import stash
 from cofre.sources.extract import Extract
 from cofre.streaming.runner import CATCH_UP, Pace, run_stream
 from cofre.warehouse import MicroBatch, Warehouse
@@ -34,7 +33,7 @@ def stream_kpi_totals(
 
     def apply(updated: DataFrame, micro_batch: MicroBatch) -> None:
         # Storing the batch commits all of its state and lets a small one be joined unshuffled.
-        updated = stash(updated)
+        updated = table.stage(updated).rows
         if table.exists():
             table.upsert(with_balance_and_segment(customers.join(updated, "user_id")), ["user_id"])
         else:

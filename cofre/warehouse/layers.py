@@ -58,12 +58,14 @@ class Warehouse:
         """Where a stream keeps its progress: beside its tables, so that they stay in step."""
         return f"{self.root}/streams/{stream}"
 
-    def unused_folders(self) -> list[str]:
-        """Data folders that no table needs any more, for a retention job to remove.
+    def unused_paths(self) -> list[str]:
+        """Old version files, and data folders that no table needs, for a retention job to remove.
 
-        Folders of writes in progress and of versions still being read are among them, so only
-        those older than the longest job are safe to remove.
+        Writes in progress and versions still being read are among them. A path is safe to remove
+        if it is listed twice, further apart than the longest job takes.
         """
-        used = {folder for name in self.table_names() for folder in self.table(name).folders()}
-        stored = (f"{self.root}/{path}" for path in Folder(self.spark, self.root).find("data/*/*"))
-        return [folder for folder in stored if folder not in used]
+        tables = [self.table(name) for name in self.table_names()]
+        used = {path for table in tables for path in (table.version_file(), *table.folders())}
+        root = Folder(self.spark, self.root)
+        stored = (*root.find("data/*/*"), *root.find("tables/*/*.json"))
+        return [path for found in stored if (path := f"{self.root}/{found}") not in used]

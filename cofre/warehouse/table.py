@@ -57,6 +57,10 @@ class _Version:
     parts: Sequence[_Part] = ()
     last_micro_batch: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def file_name(self) -> str:
+        return f"{self.number:010d}.json"
+
 
 class Table:
     """One table of a `Warehouse`."""
@@ -70,7 +74,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether anything was published under this name."""
-        return self._current().number > 0
+        return self._versions.last_name("*.json") is not None
 
     def read(self) -> DataFrame:
         """The rows as they are now; later writes do not affect the returned DataFrame."""
@@ -83,6 +87,10 @@ class Table:
         """The folders that make up the table; just one after `replace`."""
         return [f"{self._root}/{part.folder}" for part in self._current().parts]
 
+    def version_file(self) -> str:
+        """The file that lists those folders."""
+        return f"{self._versions.path}/{self._current().file_name}"
+
     def has_applied(self, micro_batch: MicroBatch) -> bool:
         """Whether a write for this micro-batch, or a later one of its stream, was published."""
         return self._current().last_micro_batch.get(micro_batch.stream, -1) >= micro_batch.number
@@ -152,7 +160,7 @@ class Table:
         if added.row_count or not parts:
             parts.append(_Part(added.folder, added.row_count))
         listing = json.dumps(asdict(replace(version, parts=parts)))
-        self._versions.create_text(f"{version.number:010d}.json", listing)
+        self._versions.create_text(version.file_name, listing)
 
     def _check_types(self, stored: T.StructType, offered: T.StructType) -> None:
         types = {column.name: column.dataType for column in offered}

@@ -103,13 +103,11 @@ def assert_matches_sql(result: DataFrame, job: Job, data_dir: str | Path) -> Non
     actual = _with_time_zone(result.toArrow(), None)
     expected = _with_time_zone(query_extract(data_dir, equivalent_sql(job)), None)
     assert actual.schema == expected.schema
-    assert actual.num_rows == expected.num_rows
+    assert actual.num_rows == expected.num_rows, data_dir
     for found, wanted in zip(rows_of(actual), rows_of(expected), strict=True):
         if found != wanted:
-            assert found == tuple(
-                pytest.approx(value, rel=1e-9) if isinstance(value, float) else value
-                for value in wanted
-            )
+            nearly = (pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in wanted)
+            assert found == tuple(nearly), data_dir
 
 
 def plan_of(result: DataFrame) -> str:

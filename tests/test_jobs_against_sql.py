@@ -1,28 +1,38 @@
 """Every job with a fixed result returns what its SQL file states, through a plan that scales."""
 
 import pytest
+from pyspark.sql import SparkSession
 
-from cofre.jobs import all_jobs, equivalent_sql
-from tests.support import NO_BROADCAST, assert_matches_sql, plan_of, settings
+from cofre.jobs import Job, all_jobs, equivalent_sql
+from cofre.runtime import concurrently
+from tests.support import NO_BROADCAST, assert_matches_sql, plan_of
 
-JOBS = [pytest.param(job, id=name) for name, job in all_jobs().items() if equivalent_sql(job)]
+JOBS = [job for job in all_jobs().values() if equivalent_sql(job)]
+UNSCALABLE_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas")
 
 
-@pytest.mark.parametrize("job", JOBS)
-def test_on_the_sample_extract(spark, sample_data, job):
-    data_dir = str(sample_data / "sf0.001")
-    result = job(spark, data_dir)
-    assert_matches_sql(result, job, data_dir)
-    for operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas"):
-        assert operator not in plan_of(result)
+@pytest.fixture(scope="module")
+def cases(spark, sample_data, awkward_extract, empty_extract) -> dict[str, SparkSession]:
+    """Three extracts, each with a session of its own so that they can run side by side.
 
+    The awkward one is joined as a large extract would be.
+    """
+    extracts = (str(sample_data / "sf0.001"), awkward_extract, empty_extract)
+    sessions = {data_dir: spark.newSession() for data_dir in extracts}
+    for key, value in NO_BROADCAST.items():
+        sessions[awkward_extract].conf.set(key, value)
+    return sessions
 
-@pytest.mark.parametrize("job", JOBS)
-def test_on_awkward_rows_with_the_joins_of_a_large_extract(spark, awkward_extract, job):
-    with settings(spark, NO_BROADCAST):
-        assert_matches_sql(job(spark, awkward_extract), job, awkward_extract)
+
+def check(job: Job, session: SparkSession, data_dir: str) -> None:
+    result = job(session, data_dir)
+    assert_matches_sql(result, job, data_dir)
+    plan = plan_of(result)
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_on_empty_tables(spark, empty_extract, job):
-    assert_matches_sql(job(spark, empty_extract), job, empty_extract)
+def test_on_sample_awkward_and_empty_extracts(spark, cases, job):
+    with concurrently(spark) as start:
+        for data_dir, session in cases.items():
+            start(check, job, session, data_dir)

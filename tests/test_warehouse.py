@@ -31,11 +31,11 @@ def test_a_table_exists_once_it_is_published(spark, warehouse):
 def test_replacing_changes_rows_and_schema_but_not_what_earlier_readers_see(spark, warehouse):
     table = warehouse.table("mart.things")
     table.replace(frame(spark, PAIRS, [(1, "a")]))
-    earlier, earlier_folders = table.read(), table.folders()
+    earlier, earlier_paths = table.read(), [*table.folders(), table.version_file()]
     table.replace(frame(spark, "other int", []))
     assert (table.read().columns, rows_of(table.read())) == (["other"], [])
     assert rows_of(earlier) == [(1, "a")]
-    assert warehouse.unused_folders() == earlier_folders
+    assert warehouse.unused_paths() == earlier_paths
 
 
 def test_a_write_that_fails_midway_changes_no_table(spark, warehouse):
