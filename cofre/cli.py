@@ -53,6 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     report = add("report", _report)
     report.add_argument("--table", default="mart.kpi_performance_geral", help="the KPI table")
     report.add_argument("--size", type=int, default=REPORT_SIZE, help="how many customers")
+    add("sql", _sql).add_argument("query", help="a Spark SQL query")
     add("unused", _unused)
     add("jobs", _jobs, needs_warehouse=False)
     run = add("run", _run, needs_warehouse=False)
@@ -117,6 +118,13 @@ def _report(options: argparse.Namespace) -> None:
         print(line)
 
 
+def _sql(options: argparse.Namespace) -> None:
+    """Query the warehouse, naming tables like raw_loans or mart_dim_clientes."""
+    warehouse = _warehouse(options)
+    warehouse.create_views()
+    warehouse.spark.sql(options.query).show(truncate=False)
+
+
 def _unused(options: argparse.Namespace) -> None:
     """List the files and folders that no table needs any more."""
     for path in _warehouse(options).unused_paths():

@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cofre.operators.checks import check_required_columns
+from cofre.operators.checks import check_required_columns, check_unique
+from cofre.operators.frames import union_all
 from cofre.warehouse import Batch, Table
 
 
@@ -33,26 +34,26 @@ class PreparedMerge:
 
 
 def prepare_merge(target: Table, batch: Batch, key: str) -> PreparedMerge:
-    """Validate a written batch and find the stored rows that it replaces.
+    """Validate a written batch and find the stored rows that it replaces, in one job.
 
-    Of the target, only the key column is read, and only within the range of the batch's keys.
+    Of the target, only the key column is read.
 
     Raises:
         MissingColumnsError: The batch lacks a column of the target.
         DuplicateKeyError: The batch repeats a non-null key.
     """
-    stored = target.read()
-    check_required_columns(batch.rows, stored.columns, target.name)
-    if not set(stored.dtypes) <= set(batch.rows.dtypes):
-        batch = target.stage(batch.rows.select([F.col(c).cast(kind) for c, kind in stored.dtypes]))
-    keys = batch.rows.where(F.col(key).isNotNull()).groupBy(key).count()
-    lowest, highest, repeated = keys.agg(
-        F.min(key), F.max(key), F.min(F.when(F.col("count") > 1, F.col(key)))
-    ).collect()[0]
-    if repeated is not None:
+    types = dict(target.read().dtypes)
+    check_required_columns(batch.rows, list(types), target.name)
+    if not types.items() <= set(batch.rows.dtypes):
+        batch = target.stage(batch.rows.select([F.col(c).cast(kind) for c, kind in types.items()]))
+    matched = target.read(matching=batch.rows.select(key)).select(key)
+    repeated_key = F.min(F.when(F.isnotnull("n_records"), F.col(key)))
+    found = target.stage(
+        union_all([matched, check_unique(batch.rows, key)]), {"repeated_key": repeated_key}
+    )
+    if (repeated := found.metrics["repeated_key"]) is not None:
         raise DuplicateKeyError(f"The batch for {target.name} repeats {key} {repeated}")
-    in_range = stored.select(key).where(F.col(key).between(lowest, highest))
-    return PreparedMerge(target, key, batch, target.stage(in_range.join(batch.rows, key, "semi")))
+    return PreparedMerge(target, key, batch, found)
 
 
 def merge_upsert(target: Table, rows: DataFrame, key: str) -> None:

@@ -160,15 +160,9 @@ class OrderedGroups:
             sliced = rows.join(F.broadcast(cuts), group == F.col(_GROUP), "left")
         else:
             sliced = rows.withColumns({name: cuts.select(name).scalar() for name in cuts.columns})
-        sliced = sliced.withColumns({"_position": position, _SLICE: F.lit(0)})
-        # A binary search among the group's cuts, with one projection per step.
-        for bit in reversed(range(most_cuts.bit_length())):
-            step = f"if(get(_cuts, {_SLICE} + {2**bit - 1}) < _position, {2**bit}, 0)"
-            sliced = sliced.withColumn(_SLICE, F.expr(f"{_SLICE} + {step}"))
-        sliced = sliced.withColumn(_AT_CUT, F.expr(f"get(_cuts, {_SLICE}) <=> _position"))
+        sliced = _locate(sliced, position, most_cuts)
         shard = F.when(F.col(_AT_CUT), F.xxhash64(*rows.columns).bitwiseOR(-(2**63)))
-        sliced = sliced.withColumn(_SHARD, shard.otherwise(F.col(_SLICE)))
-        return cls(sliced.drop("_cuts", "_position"), keys, order)
+        return cls(sliced.withColumn(_SHARD, shard.otherwise(F.col(_SLICE))), keys, order)
 
     def measure(self, **measures: Measure) -> "OrderedGroups":
         """Add a column for each measure."""
@@ -213,3 +207,16 @@ def _choose_cuts(rows: DataFrame, group: Column, position: Column) -> tuple[Data
     fetched = cuts.toArrow()
     most_cuts = max(map(len, fetched["_cuts"]), default=0)
     return rows.sparkSession.createDataFrame(fetched, cuts.schema), most_cuts
+
+
+def _locate(rows: DataFrame, position: Column, most_cuts: int) -> DataFrame:
+    """Exchange each row's ``_cuts`` for its place among them, by an unrolled binary search."""
+    rows = rows.withColumns({"_position": position, "_passed": F.lit(0)})
+    for bit in reversed(range(most_cuts.bit_length())):
+        step = f"if(get(_cuts, _passed + {2**bit - 1}) < _position, {2**bit}, 0)"
+        rows = rows.withColumn("_passed", F.expr(f"_passed + {step}"))
+    at_cut = F.expr("get(_cuts, _passed) <=> _position")
+    # Passing the result through a generator keeps the optimizer from inlining the steps into one
+    # another, which would double its work with every step.
+    place = F.inline(F.array(F.struct(F.col("_passed").alias(_SLICE), at_cut.alias(_AT_CUT))))
+    return rows.select("*", place).drop("_cuts", "_position", "_passed")

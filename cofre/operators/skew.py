@@ -1,6 +1,5 @@
 """Joins that stay balanced when a single key holds a large share of the rows."""
 
-from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -15,12 +14,12 @@ HOT_SAMPLES = SAMPLES_PER_PARTITION // 4
 
 
 def planning_sample(rows: DataFrame) -> DataFrame:
-    """A uniform sample, of about ``MAX_SAMPLE_ROWS`` at most, to find where to split work.
+    """A uniform sample, never above twice ``MAX_SAMPLE_ROWS``, to find where to split work.
 
     It only ever decides how rows are spread over tasks, never what a result holds.
     """
     size = min(shuffle_partitions(rows.sparkSession) * SAMPLES_PER_PARTITION, MAX_SAMPLE_ROWS)
-    return rows.sample(fraction=size / max(rows.count(), size), seed=0)
+    return rows.sample(fraction=size / max(rows.count(), size), seed=0).limit(2 * size)
 
 
 def lookup(
@@ -63,11 +62,11 @@ def _salt_hot_keys(
 ) -> tuple[DataFrame, DataFrame]:
     """Give each fact of a hot key one ``_salt``, and copy its dimension rows for every salt."""
     key_hash = F.xxhash64(*keys)
-    sampled = Counter(row[0] for row in planning_sample(facts).select(key_hash).collect())
-    hot = [key for key, count in sampled.items() if count >= HOT_SAMPLES]
+    sampled = planning_sample(facts).groupBy(key_hash).count()
+    hot = dict(sampled.where(F.col("count") >= HOT_SAMPLES).collect())
     if not hot:
         return facts, dimension
-    salts = F.when(key_hash.isin(hot), max(sampled.values())).otherwise(1)
+    salts = F.when(key_hash.isin(list(hot)), max(hot.values())).otherwise(1)
     # Equal keys hash alike only if their types are the same.
     same_types = {key: F.col(key).cast(facts.schema[key].dataType) for key in keys}
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))

@@ -85,7 +85,7 @@ def ingest(
     """Load the tables in order, and warn about undated rows and unusual batch sizes.
 
     Raises:
-        LoadError: A table failed. It and the tables after it are untouched.
+        LoadError: A table failed. It is not left half written, and later tables are untouched.
     """
     if not specs:
         raise ValueError("There are no tables to load")

@@ -1,17 +1,18 @@
 """Behavioural segments, from the categories in which customers use their cards."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cofre.operators.skew import lookup
 from cofre.plans.marts.staging import Staging
-from cofre.runtime import stash
+from cofre.runtime import concurrently, stash
 
 MIN_TRANSACTIONS = 10
 # The most used categories get an axis each, and all rarer ones share a last axis.
 CATEGORY_AXES = 128
+RESTARTS = 4
 
 
 def category_profiles(staging: Staging) -> DataFrame:
@@ -37,15 +38,25 @@ def assign_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
     axis = F.array_position(F.lit(sorted(row.categoria for row in common)), F.col("categoria"))
     axes = F.sequence(F.lit(0), F.lit(len(common)))
     dense = F.transform(axes, lambda number: F.zeroifnull(F.col("shares")[number]))
-    vectors = (
+    points = stash(
         profiles.groupBy("user_id", axis.cast("int").alias("axis"))
         .agg(F.sum("share").alias("share"))
         .groupBy("user_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("axis", "share"))).alias("shares"))
+        .select("user_id", array_to_vector(dense).alias("features"))
     )
-    vectors = stash(vectors).select("user_id", array_to_vector(dense).alias("features"))
-    model = KMeans(k=clusters, maxIter=50, seed=0, predictionCol="cluster_id").fit(vectors)
-    return model.transform(vectors).drop("features")
+    return best_k_means(points, clusters).transform(points).drop("features")
+
+
+def best_k_means(points: DataFrame, clusters: int) -> KMeansModel:
+    """The tightest of several fits, since a single one often ends in a poor local optimum."""
+    learners = [
+        KMeans(k=clusters, maxIter=30, seed=seed, predictionCol="cluster_id")
+        for seed in range(RESTARTS)
+    ]
+    with concurrently(points.sparkSession) as start:
+        fits = [start(learner.fit, points) for learner in learners]
+    return min((fit.result() for fit in fits), key=lambda model: model.summary.trainingCost)
 
 
 def distances_to_means(members: DataFrame) -> DataFrame:
@@ -53,22 +64,18 @@ def distances_to_means(members: DataFrame) -> DataFrame:
 
     Expanded as ``|p|^2 - 2 p.m + |m|^2``, it needs only the categories that the customer uses.
     """
-    sizes = members.groupBy("cluster_id").agg(F.count_distinct("user_id").alias("size"))
+    share, mean, cluster = F.col("share"), F.col("mean"), Window.partitionBy("cluster_id")
+    # Every profile adds up to 1, so a cluster's shares add up to its number of members.
     means = stash(
         members.groupBy("cluster_id", "categoria")
-        .agg(F.sum("share").alias("total"))
-        .join(sizes, "cluster_id")
-        .select("cluster_id", "categoria", (F.col("total") / F.col("size")).alias("mean"))
+        .agg((F.sum(share) / F.sum(F.sum(share)).over(cluster)).alias("mean"))
+        .withColumn("norm", F.sum(mean * mean).over(cluster))
     )
-    share, mean = F.col("share"), F.col("mean")
-    norms = means.groupBy("cluster_id").agg(F.sum(mean * mean).alias("norm"))
-    distance = F.greatest(F.col("own_part") + F.col("norm"), F.lit(0.0))
+    distance = F.sum(share * (share - 2 * mean)) + F.max("norm")
     return (
         lookup(members, means, ["cluster_id", "categoria"], spread_by="user_id")
         .groupBy("user_id", "transactions", "cluster_id")
-        .agg(F.sum(share * (share - 2 * mean)).alias("own_part"))
-        .join(F.broadcast(norms), "cluster_id")
-        .select("user_id", "transactions", "cluster_id", distance.alias("distance_sq"))
+        .agg(F.greatest(distance, F.lit(0.0)).alias("distance_sq"))
     )
 
 

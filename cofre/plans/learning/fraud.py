@@ -54,11 +54,21 @@ def with_signals(cards: DataFrame) -> DataFrame:
     )
 
 
+def _powers(signal: str) -> dict[str, Column]:
+    """What a payment adds to the count, the sum and the sum of squares of a signal."""
+    value = F.col(signal)
+    return {
+        f"{signal}_count": value.isNotNull().cast("int"),
+        f"{signal}_sum": value,
+        f"{signal}_squares": value * value,
+    }
+
+
 def account_profiles(payments: DataFrame) -> DataFrame:
     """Per account and category: the payments in it, and the whole account's count and moments."""
     moments = {"account_payments": F.count("*")}
     for signal in _SIGNALS:
-        moments |= {f"{signal}_{power}": F.sum(F.pow(signal, power)) for power in range(3)}
+        moments |= {name: F.sum(power) for name, power in _powers(signal).items()}
     per_category = payments.groupBy("user_id", "categoria").agg(
         F.count("*").alias("same_category"), *(total.alias(name) for name, total in moments.items())
     )
@@ -73,7 +83,7 @@ def _surprise(signal: str) -> Column:
     The payment is left out of its own profile, or one huge amount would make itself look usual.
     """
     count, total, squares = (
-        F.zeroifnull(F.col(f"{signal}_{power}") - F.pow(signal, power)) for power in range(3)
+        F.zeroifnull(F.col(name) - own) for name, own in _powers(signal).items()
     )
     weight = count + PRIOR_PAYMENTS
     mean = total / weight

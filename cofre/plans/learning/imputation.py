@@ -46,6 +46,7 @@ def predict_categories(training: DataFrame, payments: DataFrame) -> DataFrame:
         .groupBy("user_id", "band")
         .agg(best(F.col("uses") * F.col("likelihood") + F.col("prior")).alias("own"))
     )
+    # One row per band, so this is always small enough to broadcast.
     favourites = bands.groupBy("band").agg(best(F.col("prior")).alias("favourite"))
     sizes = counts.groupBy("categoria").agg(F.sum("count").alias("size"))
     most_common = sizes.agg(best(F.col("size"))["categoria"]).scalar()

@@ -1,4 +1,10 @@
-"""Which investment products to offer each investor next."""
+"""Which investment products to offer each investor next.
+
+Investors who have the same type among their favourites form a peer group, and all investors form
+one more. A type scores by its average share in the portfolios of each of an investor's groups,
+weighted by how much that group's type matters to the investor. Neither investors nor types are
+ever paired up, so the work is proportional to the holdings.
+"""
 
 from datetime import UTC, datetime
 
@@ -11,43 +17,66 @@ from cofre.plans.marts.staging import Staging
 from cofre.runtime import stash
 
 HISTORY_END = datetime(2024, 7, 1, tzinfo=UTC)
+FAVOURITES = 3
+# Shares are whole millionths, so that sums and ties do not depend on the order of addition.
+WHOLE = 1_000_000
+# The weight of the group of all investors, whose ``peer_group`` is null.
+EVERYONE_WEIGHT = WHOLE // 20
+# Every group counts this many more members than it has, which mutes the very small ones.
+PRIOR_MEMBERS = 5
 
 
-def recommend_types(positions: DataFrame, offers: int) -> DataFrame:
-    """For each investor, the types that they lack and that most of their peers hold.
+def portfolios(history: DataFrame, users: DataFrame) -> DataFrame:
+    """Per customer and type held: its ``share``, and the customer's ``types`` and ``groups``."""
+    investor = Window.partitionBy("user_id")
+    preference = F.row_number().over(investor.orderBy(F.desc("count"), "tipo_investimento"))
+    own = F.struct(F.col("tipo_investimento").alias("peer_group"), F.col("share").alias("weight"))
+    everyone = F.struct(F.lit(None).alias("peer_group"), F.lit(EVERYONE_WEIGHT).alias("weight"))
+    favourites = F.collect_list(F.when(F.col("preference") <= FAVOURITES, own)).over(investor)
+    share = F.floor(WHOLE * F.col("count") / F.sum("count").over(investor))
+    return (
+        history.groupBy("user_id", "tipo_investimento")
+        .count()
+        .join(users, "user_id", "left_semi")
+        .withColumns({"share": share, "preference": preference})
+        .withColumn("types", F.max("preference").over(investor))
+        .withColumn("groups", F.concat(favourites, F.array(everyone)))
+        .drop("count")
+    )
 
-    Peers are the investors who chose the same type most often. If they hold too few other types,
-    those most held among all investors follow. An investor with ``n`` types finds enough new ones
-    within the first ``n + offers`` places of a ranking, so they are joined to just these places,
-    and the work is proportional to the holdings rather than to investors times types.
 
-    ``positions`` has the ``count`` of investments per ``user_id`` and ``tipo_investimento``.
-    """
-    investor = Window.partitionBy("user_id")
-    favourite = F.max(F.struct("count", "tipo_investimento")).over(investor)["tipo_investimento"]
-    holdings = stash(positions.withColumn("favourite", favourite))
-    # The peer group null is that of all investors.
-    peer_group = F.explode(F.array("favourite", F.lit(None)))
-    by_holders = Window.partitionBy("peer_group").orderBy(F.desc("count"), "tipo_investimento")
-    rankings = stash(
-        holdings.withColumn("peer_group", peer_group)
+def peer_rankings(holdings: DataFrame) -> DataFrame:
+    """For each peer group, the types that its members hold, by ``place`` and ``average_share``."""
+    group = Window.partitionBy("peer_group")
+    all_shares = F.sum("shares").over(group) + PRIOR_MEMBERS * WHOLE
+    place = F.row_number().over(group.orderBy(F.desc("shares"), "tipo_investimento"))
+    return (
+        holdings.select("tipo_investimento", "share", F.inline("groups"))
         .groupBy("peer_group", "tipo_investimento")
-        .count()
-        .withColumn("place", F.row_number().over(by_holders))
+        .agg(F.sum("share").alias("shares"))
+        .withColumns({"average_share": F.col("shares") / all_shares, "place": place})
     )
-    places = (
-        holdings.groupBy("user_id", "favourite")
-        .agg(F.count("*").cast("int").alias("types"))
-        .withColumn("peer_group", peer_group)
+
+
+def recommend_types(holdings: DataFrame, rankings: DataFrame, offers: int) -> DataFrame:
+    """For each investor, the best-scoring types that they lack.
+
+    Each of an investor's groups votes for as many of its leading types as the investor holds, and
+    ``offers`` more. The group of all investors therefore always supplies enough new ones.
+    """
+    ballots = (
+        holdings.where(F.col("preference") == 1)
+        .select("user_id", "types", F.inline("groups"))
         .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("types") + offers)))
     )
     keys = ["peer_group", "place"]
+    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "tipo_investimento")
     return (
-        lookup(places, rankings, keys, spread_by="user_id", how="inner", match_nulls=True)
+        lookup(ballots, rankings, keys, spread_by="user_id", how="inner", match_nulls=True)
         .groupBy("user_id", "tipo_investimento")
-        .agg(F.min(F.struct(F.isnull("peer_group"), "place")).alias("preference"))
+        .agg(F.sum(F.floor(F.col("weight") * F.col("average_share"))).alias("score"))
         .join(holdings, ["user_id", "tipo_investimento"], "left_anti")
-        .withColumn("rank_no", F.row_number().over(investor.orderBy("preference")))
+        .withColumn("rank_no", F.row_number().over(best_first))
         .where(F.col("rank_no") <= offers)
         .select("user_id", "rank_no", "tipo_investimento")
     )
@@ -61,5 +90,5 @@ def investment_recommendations(
     history = staging.investments.where(
         F.isnotnull("tipo_investimento") & (F.col("data_investimento") < instant(history_end))
     )
-    positions = history.groupBy("user_id", "tipo_investimento").count()
-    return recommend_types(positions.join(staging.users, "user_id", "left_semi"), offers)
+    holdings = stash(portfolios(history, staging.users))
+    return recommend_types(holdings, stash(peer_rankings(holdings)), offers)

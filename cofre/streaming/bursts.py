@@ -60,18 +60,26 @@ def extend_sessions(sessions: Table, cards: DataFrame, micro_batch: MicroBatch)
         sessions.replace(unite_spans(payment_spans(cards)), micro_batch)
         return
     spans = sessions.stage(payment_spans(cards)).rows
+    touched = sessions.stage(_within_reach(sessions, spans))
+    united = unite_spans(union_all([touched.rows, spans]))
+    sessions.upsert(united, ["user_id", "first_at"], removing=touched, micro_batch=micro_batch)
+
+
+def _within_reach(sessions: Table, spans: DataFrame) -> DataFrame:
+    """The stored sessions that overlap, or lie within the gap of, their account's new period."""
     reach = spans.groupBy("user_id").agg(
         shift(F.min("first_at"), -SESSION_GAP).alias("reach_from"),
         shift(F.max("last_at"), SESSION_GAP).alias("reach_to"),
     )
-    touched = sessions.stage(
-        sessions.read()
+    # A condition on time alone reaches the scan, which then skips the files of older sessions.
+    earliest = spans.agg(shift(F.min("first_at"), -SESSION_GAP)).scalar()
+    return (
+        sessions.read(matching=reach.select("user_id"))
+        .where(F.col("last_at") >= earliest)
         .join(reach, "user_id")
         .where((F.col("last_at") >= F.col("reach_from")) & (F.col("first_at") <= F.col("reach_to")))
         .select(spans.columns)
     )
-    united = unite_spans(union_all([touched.rows, spans]))
-    sessions.upsert(united, ["user_id", "first_at"], removing=touched, micro_batch=micro_batch)
 
 
 def stream_card_bursts(

@@ -64,7 +64,7 @@ def add_to_totals(
     updated = summed(increments, key)
     if totals.exists():
         updated = totals.stage(updated).rows
-        affected = totals.read().join(updated, list(key), "left_semi")
+        affected = totals.read(matching=updated.select(*key))
         updated = summed(union_all([affected, updated]), key)
     batch = totals.stage(updated, {"emptied": F.count_if(F.col(count) == 0)})
     remaining = batch.rows.where(F.col(count) != 0) if batch.metrics["emptied"] else batch

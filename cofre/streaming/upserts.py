@@ -92,7 +92,7 @@ def stream_active_debt(
 
     def apply(deliveries: DataFrame, micro_batch: MicroBatch) -> None:
         states = ledger.newest_states(deliveries)
-        before, after = book.read().join(states.rows, "id", "left_semi"), _owed(states.rows)
+        before, after = book.read(matching=states.rows.select("id")), _owed(states.rows)
         increments = union_all([_contributions(before, -1), _contributions(after, +1)])
         # The totals go first, because they need the book as it was before this micro-batch.
         add_to_totals(debt, increments, ["user_id"], "active_loans", micro_batch)

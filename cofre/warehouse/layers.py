@@ -54,6 +54,11 @@ class Warehouse:
         """The names of all tables."""
         return Folder(self.spark, f"{self.root}/tables").find("*.*")
 
+    def create_views(self) -> None:
+        """Make every table, as it is now, available to this session's SQL as ``layer_table``."""
+        for name in self.table_names():
+            self.read_table(name).createOrReplaceTempView(name.replace(".", "_"))
+
     def stream_checkpoint(self, stream: str) -> str:
         """Where a stream keeps its progress: beside its tables, so that they stay in step."""
         return f"{self.root}/streams/{stream}"

@@ -76,12 +76,18 @@ class Table:
         """Whether anything was published under this name."""
         return self._versions.last_name("*.json") is not None
 
-    def read(self) -> DataFrame:
-        """The rows as they are now; later writes do not affect the returned DataFrame."""
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The rows as they are now; later writes do not affect the returned DataFrame.
+
+        Args:
+            matching: Keep only the rows that agree with one of these in all of their columns.
+                Unlike a join afterwards, this comes before replaced rows are dropped, so looking
+                up a few keys never shuffles the table.
+        """
         version = self._current()
         if version.number == 0:
             raise LookupError(f"Table {self.name} does not exist in {self._root}")
-        return self._resolve(version, version.parts)
+        return self._resolve(version, version.parts, matching)
 
     def folders(self) -> list[str]:
         """The folders that make up the table; just one after `replace`."""
@@ -183,12 +189,20 @@ class Table:
             if part.removes == removes
         )
 
-    def _resolve(self, version: _Version, parts: Sequence[_Part]) -> DataFrame:
+    def _resolve(
+        self, version: _Version, parts: Sequence[_Part], matching: DataFrame | None = None
+    ) -> DataFrame:
         """The rows of the parts, less those that a later part removes."""
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            if matching is None:
+                return rows
+            return rows.join(matching, matching.columns, "left_semi").select(rows.columns)
+
         row_folders = [part.folder for part in parts if not part.removes]
         if len(row_folders) in (0, len(parts)):
-            return self._scan(T.StructType.fromJson(version.schema), row_folders)
-        rows = self._numbered(version, parts, removes=False)
+            return wanted(self._scan(T.StructType.fromJson(version.schema), row_folders))
+        rows = wanted(self._numbered(version, parts, removes=False))
         keys = self._numbered(version, parts, removes=True)
         first, *others = version.key
         matches = [rows[first] == keys[first], *(rows[c].eqNullSafe(keys[c]) for c in others)]

@@ -129,6 +129,8 @@ def test_the_stages_run_as_separate_commands(warehouse, bank, run, capsys):
     assert run("report", "--table", "mart.kpi_performance_geral") == 0
     assert [json.loads(line) for line in capsys.readouterr().out.splitlines()] == REPORT
     assert exported(warehouse, "customer_report") == REPORT
+    assert run("sql", "SELECT sum(total_investido) FROM mart_kpi_performance_geral") == 0
+    assert "16500.00" in capsys.readouterr().out
 
 
 def test_failed_data_tests_set_the_exit_code_but_leave_the_marts(warehouse, run, tmp_path, caplog):

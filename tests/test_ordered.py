@@ -85,6 +85,13 @@ def test_a_single_group_is_spread_over_all_tasks(spark, position):
         assert largest_task_share(measured.rows()) < 0.25
 
 
+def test_the_many_cuts_of_a_large_cluster_give_the_same_results(spark):
+    rows = spark.range(300_000).selectExpr("id", "id % 2 AS key")
+    with settings(spark, {"spark.sql.shuffle.partitions": "8000"}):
+        measured = OrderedGroups.of(rows, ["key"], ["id"]).measure(number=RunningSum(F.lit(1)))
+        assert measured.rows().where("number = id DIV 2 + 1").count() == rows.count()
+
+
 def test_exact_quantiles_match_sorting(rows, records):
     shares = {"least": Fraction(1, 10**6), "q1": Fraction(1, 4), "q2": Fraction(1, 2)}
     shares["most"] = Fraction(1)
