@@ -54,6 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--table", default="mart.kpi_performance_geral", help="the KPI table")
     report.add_argument("--size", type=int, default=REPORT_SIZE, help="how many customers")
     add("sql", _sql).add_argument("query", help="a Spark SQL query")
+    add("compact", _compact).add_argument("table", help="a name such as raw.loans")
     add("unused", _unused)
     add("jobs", _jobs, needs_warehouse=False)
     run = add("run", _run, needs_warehouse=False)
@@ -125,6 +126,13 @@ def _sql(options: argparse.Namespace) -> None:
     warehouse.spark.sql(options.query).show(truncate=False)
 
 
+def _compact(options: argparse.Namespace) -> None:
+    """Rewrite a table as one plain Parquet folder, and print that folder."""
+    table = _warehouse(options).table(options.table)
+    table.compact()
+    print(*table.folders())
+
+
 def _unused(options: argparse.Namespace) -> None:
     """List the files and folders that no table needs any more."""
     for path in _warehouse(options).unused_paths():

@@ -11,6 +11,11 @@ def is_unusual(count: int, last_count: int | None, threshold_pct: float) -> bool
     return bool(last_count) and abs(count - last_count) / last_count * 100.0 >= threshold_pct
 
 
+def change_pct(count: Column, expected: Column) -> Column:
+    """By how many percent a count differs from the expected one; null if that is null or 0."""
+    return ratio(F.abs(count - expected), expected) * 100.0
+
+
 def compare_with_last(
     runs: DataFrame, time: str, count: str, threshold_pct: Column | float
 ) -> DataFrame:
@@ -19,10 +24,9 @@ def compare_with_last(
     ``runs`` has one row per ``table_name`` and run, so its size does not depend on the data's.
     """
     last_count = F.lag(count).over(Window.partitionBy("table_name").orderBy(time))
-    change = ratio(F.abs(F.col(count) - F.col("last_count")), F.col("last_count"))
     return (
         runs.withColumn("last_count", last_count)
-        .withColumn("change_pct", change * 100.0)
+        .withColumn("change_pct", change_pct(F.col(count), F.col("last_count")))
         .withColumn("is_anomaly", F.coalesce(F.col("change_pct") >= threshold_pct, F.lit(False)))
     )
 

@@ -1,25 +1,17 @@
 """What changes between two extracts, and how well daily incremental loads keep up with it."""
 
-from collections.abc import Sequence
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cofre.functions.money import money, ratio
 from cofre.functions.text import join_labels
-from cofre.functions.times import DAY, MICROSECOND, shift, utc_date
+from cofre.functions.times import DAY, MICROSECOND
 from cofre.operators.changes import diff_snapshots, differs
 from cofre.operators.frames import union_all
-from cofre.operators.volume import compare_with_last, fill_silent_days
-from cofre.plans.ingestion.load_log import warning_threshold
 from cofre.plans.ingestion.previews import is_taken, prior_mark
 from cofre.settings import BANK_TABLES, TableSpec
 from cofre.sources.extract import Extract
 
-# The time of day, in UTC, at which the daily run takes place.
-RUN_TIME = timedelta(hours=5)
-
 
 def _table_name(spec: TableSpec) -> Column:
     return F.lit(spec.name).alias("table_name")
@@ -102,20 +94,3 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     recovered = F.sum("late_rows").over(table.orderBy("lookback_days"))
     share = ratio(recovered, F.sum("late_rows").over(table))
     return per_day.withColumns({"recovered_rows": recovered, "recovered_share": share})
-
-
-def daily_volume_anomalies(
-    spark: SparkSession, data_dir: str, specs: Sequence[TableSpec] = BANK_TABLES
-) -> DataFrame:
-    """Apply the row-count rule to the whole history, as the daily runs would have seen it."""
-    extract = Extract(spark, data_dir)
-
-    def rows_per_run(spec: TableSpec) -> DataFrame:
-        # A row dated exactly at a run's time still belongs to that run.
-        run_date = utc_date(shift(spec.timestamp_column, DAY - RUN_TIME - MICROSECOND))
-        dated = extract.table(spec.name).where(F.isnotnull(spec.timestamp_column))
-        runs = dated.groupBy(run_date.alias("run_date")).agg(F.count("*").alias("row_count"))
-        return runs.select(_table_name(spec), "*")
-
-    runs = fill_silent_days(union_all(map(rows_per_run, specs)), "run_date", "row_count")
-    return compare_with_last(runs, "run_date", "row_count", warning_threshold(specs))

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cofre.functions.text import mask_name
-from cofre.plans.marts.models import customer_holdings, with_balance_and_segment
+from cofre.plans.marts.models import (
+    customer_holdings,
+    customer_segment,
+    investment_totals,
+    with_balance_and_segment,
+    with_totals,
+)
 from cofre.plans.marts.staging import Staging
 from cofre.runtime import stash
 from cofre.warehouse import Warehouse
@@ -93,3 +99,21 @@ def mask_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mask every customer's name, for readers who may not see personal data."""
     users = Staging.of_extract(spark, data_dir).users
     return users.select("user_id", mask_name("nome_completo").alias("nome"))
+
+
+def masking_anonymity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how well masking hides customers, by how many in a segment share a masked name.
+
+    Someone who knows the name and segment of a customer with a ``crowd_size`` of 1 can look up
+    their balance in the export.
+    """
+    staging = Staging.of_extract(spark, data_dir)
+    names = staging.users.select("user_id", mask_name("nome_completo").alias("nome"))
+    crowds = (
+        with_totals(names, investment_totals(staging.investments))
+        .groupBy(customer_segment().alias("segmento_cliente"), "nome")
+        .agg(F.count("*").alias("crowd_size"))
+    )
+    return crowds.groupBy("segmento_cliente", "crowd_size").agg(
+        F.count("*").alias("masked_names"), F.sum("crowd_size").alias("customers")
+    )

@@ -90,7 +90,7 @@ class Table:
         return self._resolve(version, version.parts, matching)
 
     def folders(self) -> list[str]:
-        """The folders that make up the table; just one after `replace`."""
+        """The folders that make up the table; just one after `replace` or `compact`."""
         return [f"{self._root}/{part.folder}" for part in self._current().parts]
 
     def version_file(self) -> str:
@@ -142,6 +142,13 @@ class Table:
         removed = batch if removing is None else self._staged(removing)
         self._publish(replace(version, key=key), batch, removed, micro_batch)
 
+    def compact(self) -> None:
+        """Rewrite the table as one folder now, so that reading it is a plain scan again."""
+        version = self._current()
+        if len(version.parts) > 1:
+            parts = self._compacted(version, start=0)
+            self._store(replace(version, number=version.number + 1, parts=parts))
+
     def _staged(self, rows: DataFrame | Batch) -> Batch:
         return rows if isinstance(rows, Batch) else self.stage(rows)
 
@@ -162,11 +169,13 @@ class Table:
             parts.append(_Part(removed.folder, removed.row_count, removes=True))
         progress = version.last_micro_batch | dict([micro_batch] if micro_batch else [])
         version = _Version(version.number + 1, schema, version.key, parts, progress)
-        parts = self._compacted(version)
+        parts = self._compacted(version, _compaction_start(parts))
         if added.row_count or not parts:
             parts.append(_Part(added.folder, added.row_count))
-        listing = json.dumps(asdict(replace(version, parts=parts)))
-        self._versions.create_text(version.file_name, listing)
+        self._store(replace(version, parts=parts))
+
+    def _store(self, version: _Version) -> None:
+        self._versions.create_text(version.file_name, json.dumps(asdict(version)))
 
     def _check_types(self, stored: T.StructType, offered: T.StructType) -> None:
         types = {column.name: column.dataType for column in offered}
@@ -208,9 +217,8 @@ class Table:
         matches = [rows[first] == keys[first], *(rows[c].eqNullSafe(keys[c]) for c in others)]
         return rows.join(keys, [*matches, rows["_part"] < keys["_part"]], "left_anti").drop("_part")
 
-    def _compacted(self, version: _Version) -> list[_Part]:
-        """The version's parts, with the newest ones rewritten as one if reads have grown costly."""
-        start = _compaction_start(version.parts)
+    def _compacted(self, version: _Version, start: int) -> list[_Part]:
+        """The version's parts, with those from ``start`` on rewritten as one."""
         kept, merged = list(version.parts[:start]), version.parts[start:]
         if not merged:
             return kept

@@ -132,6 +132,11 @@ def test_the_stages_run_as_separate_commands(warehouse, bank, run, capsys):
     assert run("sql", "SELECT sum(total_investido) FROM mart_kpi_performance_geral") == 0
     assert "16500.00" in capsys.readouterr().out
 
+    log_folders = warehouse.table("meta.ingestion_metrics").folders()
+    assert run("compact", "meta.ingestion_metrics") == 0
+    assert run("unused") == 0
+    assert set(log_folders) < set(capsys.readouterr().out.splitlines())
+
 
 def test_failed_data_tests_set_the_exit_code_but_leave_the_marts(warehouse, run, tmp_path, caplog):
     data = write_extract(tmp_path / "bad", **BANK | {"loans": [(1, 1, 0, "active", 1, NOW)]})

@@ -1,7 +1,9 @@
 """Streams reach the batch result whatever the order, batch sizes, restarts and crashes."""
 
 import itertools
+import os
 import random
+import time
 from contextlib import suppress
 from pathlib import Path
 
@@ -12,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 from cofre.folders import Folder
 from cofre.operators.checks import MissingColumnsError
 from cofre.plans.ingestion.load_log import LOAD_LOG
+from cofre.runtime import concurrently
 from cofre.streaming.bursts import stream_card_bursts
 from cofre.streaming.monitors import stream_quality_counters, stream_row_count_alerts
 from cofre.streaming.runner import Pace
@@ -123,6 +126,38 @@ def test_an_unusual_day_draws_one_warning_and_the_stream_goes_on(spark, tmp_path
     assert caplog.messages == ["Unusual card feed volume on 2025-01-02: 1 messages after 2"]
 
 
+def test_a_polling_stream_takes_in_files_as_they_arrive_whatever_their_date(
+    spark, warehouse, tmp_path
+):
+    folder = tmp_path / "card_transactions.parquet"
+    table = warehouse.table("mart.daily_card_spend")
+
+    def deliver(key: int, modified: float) -> None:
+        draft = tmp_path / "draft"
+        write_rows(draft, "card_transactions", [(key, 7, 1, None, "2024-01-01")])
+        os.utime(draft, (modified, modified))
+        folder.mkdir(exist_ok=True)
+        draft.rename(folder / f"{key}.parquet")
+
+    def wait_for(transactions: int) -> None:
+        deadline = time.monotonic() + 120
+        while not table.exists() or table.read().first().transactions < transactions:
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
+    deliver(1, modified=time.time())
+    with concurrently(spark) as start:
+        start(stream_daily_card_spend, spark, str(tmp_path), warehouse.root, Pace(poll_seconds=1))
+        try:
+            wait_for(1)
+            deliver(2, modified=0)
+            wait_for(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+
+
 def test_a_feed_without_a_required_column_is_refused(spark, warehouse, tmp_path):
     data_dir, feed = write_extract(tmp_path), tmp_path / "card_feed.parquet"
     pq.write_table(pq.read_table(feed).drop_columns("amount"), feed)

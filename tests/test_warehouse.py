@@ -2,6 +2,7 @@
 
 import random
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -47,7 +48,7 @@ def test_a_write_that_fails_midway_changes_no_table(spark, warehouse):
     assert [warehouse.read_table(name).count() for name in warehouse.table_names()] == [2, 2]
 
 
-def test_a_small_upsert_leaves_the_stored_files_alone(spark, warehouse):
+def test_a_small_upsert_leaves_the_stored_files_alone_until_compaction(spark, warehouse):
     table = warehouse.table("raw.things")
     table.replace(frame(spark, PAIRS, [(key, "old") for key in range(100)]))
     (base,) = table.folders()
@@ -55,6 +56,11 @@ def test_a_small_upsert_leaves_the_stored_files_alone(spark, warehouse):
     assert table.folders()[0] == base
     assert rows_of(table.read().groupBy("value").count()) == [("new", 2), ("old", 99)]
 
+    upserted = rows_of(table.read())
+    table.compact()
+    (compacted,) = table.folders()
+    assert rows_of(spark.read.parquet(compacted)) == upserted
+
 
 def test_replacing_most_rows_leaves_nothing_for_readers_to_filter(spark, warehouse):
     table = warehouse.table("raw.things")
@@ -122,3 +128,9 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert one != other
     assert Path(one).parent == Path(other).parent == Path(shared)
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
