@@ -2,8 +2,9 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from cofre.operators.checks import check_required_columns, check_unique
 from cofre.operators.frames import union_all
@@ -33,10 +34,17 @@ class PreparedMerge:
         self.target.upsert(self.batch, [self.key], removing=self.matched_keys)
 
 
+def key_metrics(rows: DataFrame, key: str) -> dict[str, Column]:
+    """What to measure while writing a batch, so that `prepare_merge` can skip older keys."""
+    is_serial = key in rows.columns and isinstance(rows.schema[key].dataType, IntegralType)
+    return {"lowest_key": F.min(key)} if is_serial else {}
+
+
 def prepare_merge(target: Table, batch: Batch, key: str) -> PreparedMerge:
     """Validate a written batch and find the stored rows that it replaces, in one job.
 
-    Of the target, only the key column is read.
+    Of the target, only the key column is read, and with `key_metrics` only from the batch's lowest
+    key on. For a batch of new serial keys, Parquet statistics then skip the whole table.
 
     Raises:
         MissingColumnsError: The batch lacks a column of the target.
@@ -47,6 +55,8 @@ def prepare_merge(target: Table, batch: Batch, key: str) -> PreparedMerge:
     if not types.items() <= set(batch.rows.dtypes):
         batch = target.stage(batch.rows.select([F.col(c).cast(kind) for c, kind in types.items()]))
     matched = target.read(matching=batch.rows.select(key)).select(key)
+    if (lowest := batch.metrics.get("lowest_key")) is not None:
+        matched = matched.where(F.col(key) >= lowest)
     repeated_key = F.min(F.when(F.isnotnull("n_records"), F.col(key)))
     found = target.stage(
         union_all([matched, check_unique(batch.rows, key)]), {"repeated_key": repeated_key}
@@ -62,4 +72,4 @@ def merge_upsert(target: Table, rows: DataFrame, key: str) -> None:
     A match takes every column from the batch, nulls included. Null keys never match, nothing is
     deleted, and the target keeps its schema. If anything fails, the target stays as it was.
     """
-    prepare_merge(target, target.stage(rows), key).publish()
+    prepare_merge(target, target.stage(rows, key_metrics(rows, key)), key).publish()

@@ -1,5 +1,6 @@
 """Joins that stay balanced when a single key holds a large share of the rows."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -60,13 +61,19 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def _salt_hot_keys(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], spread_by: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Give each fact of a hot key one ``_salt``, and copy its dimension rows for every salt."""
+    """Give each fact of a hot key one ``_salt``, and copy its dimension rows for every salt.
+
+    A key gets about as many salts as it was sampled, so the sample's size also bounds the copies.
+    """
     key_hash = F.xxhash64(*keys)
     sampled = planning_sample(facts).groupBy(key_hash).count()
-    hot = dict(sampled.where(F.col("count") >= HOT_SAMPLES).collect())
-    if not hot:
+    keys_by_salts = defaultdict(list)
+    for hot_key, count in sampled.where(F.col("count") >= HOT_SAMPLES).collect():
+        keys_by_salts[2 ** count.bit_length()].append(hot_key)
+    if not keys_by_salts:
         return facts, dimension
-    salts = F.when(key_hash.isin(list(hot)), max(hot.values())).otherwise(1)
+    tiers = (F.when(key_hash.isin(hot), number) for number, hot in keys_by_salts.items())
+    salts = F.coalesce(*tiers, F.lit(1))
     # Equal keys hash alike only if their types are the same.
     same_types = {key: F.col(key).cast(facts.schema[key].dataType) for key in keys}
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))

@@ -48,10 +48,8 @@ def link_customers(users: DataFrame) -> DataFrame:
 def duplicate_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the customer records of one person, and total each group's active debt."""
     staging = Staging.of_extract(spark, data_dir)
-    members = stash(
-        with_totals(staging.users.select("user_id"), active_debt_totals(staging.loans))
-        .join(link_customers(staging.users), "user_id", "left")
-    )
+    debts = with_totals(staging.users.select("user_id"), active_debt_totals(staging.loans))
+    members = stash(debts.join(link_customers(staging.users), "user_id", "left"))
     groups = (
         members.where(F.isnotnull("group_id"))
         .groupBy("group_id")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cofre.operators.checks import breaks_any, check_required_columns
-from cofre.operators.merge import PreparedMerge, prepare_merge
+from cofre.operators.merge import PreparedMerge, key_metrics, prepare_merge
 from cofre.operators.timestamps import (
     coerce_timestamps,
     high_water_mark,
@@ -110,8 +110,8 @@ def stage_batch(warehouse: Warehouse, rows: DataFrame, spec: TableSpec) -> Batch
     Broken rules and null times are counted during the write, without another scan.
     """
     broken = {rule: F.count_if(breaks_any([rule])) for rule in spec.business_rules}
-    landing = warehouse.table(f"landing.{spec.name}")
-    batch = landing.stage(rows, null_time_counts(rows, spec.date_columns) | broken)
+    nulls, keys = null_time_counts(rows, spec.date_columns), key_metrics(rows, spec.primary_key)
+    batch = warehouse.table(f"landing.{spec.name}").stage(rows, broken | nulls | keys)
     for rule in spec.business_rules:
         if count := batch.metrics[rule]:
             logger.warning("%d rows of the batch of %s break the rule: %s", count, spec.name, rule)

@@ -1,17 +1,16 @@
 """How far each card payment departs from its account's usual amounts, categories and pace."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cofre.functions.text import fold_text
 from cofre.operators.ordered import OrderedGroups, Previous
 from cofre.operators.skew import lookup
 from cofre.plans.marts.staging import Staging
 from cofre.runtime import stash
 
-# A payment this long after the one before has a usual pace; shorter gaps count as faster.
-CALM_GAP = timedelta(hours=1)
+# A payment this many minutes after the one before has a usual pace; shorter gaps count as faster.
+CALM_MINUTES = 60
 # What is usual in the whole bank counts as this many payments in every account's profile, so
 # that accounts with little history are judged by the bank's norms.
 PRIOR_PAYMENTS = 5.0
@@ -28,8 +27,10 @@ def with_signals(cards: DataFrame) -> DataFrame:
     """Payments with signals scaled so that 0 is usual in the bank and 1 is a usual deviation.
 
     ``size`` compares the amount with those of its category, and ``pace`` grows as the time since
-    the account's last payment shrinks. Each is null if the payment lacks what it takes.
+    the account's last payment shrinks. Each is null if the payment lacks what it takes. Categories
+    are folded, so that a stray spelling does not pass for an unfamiliar category.
     """
+    cards = cards.withColumn("categoria", F.nullif(fold_text("categoria"), F.lit("")))
     log_amount = F.log1p(F.abs("valor_transacao"))
     norms = stash(
         cards.groupBy("categoria").agg(
@@ -42,7 +43,7 @@ def with_signals(cards: DataFrame) -> DataFrame:
     in_order = OrderedGroups.of(cards, ["user_id"], ["data_transacao", "transaction_id"])
     paced = in_order.measure(previous=Previous(seconds)).rows()
     minutes = (seconds - F.col("previous")) / 60
-    pace = F.greatest(F.log((CALM_GAP / timedelta(minutes=1) + 1) / (minutes + 1)), F.lit(0.0))
+    pace = F.greatest(F.log((CALM_MINUTES + 1) / (minutes + 1)), F.lit(0.0))
     all_payments = norms.agg(F.sum("category_payments")).scalar()
     return lookup(paced, norms, ["categoria"], spread_by="transaction_id", match_nulls=True).select(
         "transaction_id",
@@ -93,9 +94,10 @@ def _surprise(signal: str) -> Column:
 
 
 def _category_surprise() -> Column:
-    """Minus the log of the category's share among the account's other payments."""
+    """Minus the log of the category's share among the account's other payments; 0 if unknown."""
     same = F.zeroifnull(F.col("same_category") - 1) + PRIOR_PAYMENTS * F.col("category_share")
-    return F.log((F.zeroifnull(F.col("account_payments") - 1) + PRIOR_PAYMENTS) / same)
+    others = F.zeroifnull(F.col("account_payments") - 1) + PRIOR_PAYMENTS
+    return F.when(F.isnull("categoria"), 0.0).otherwise(F.log(others / same))
 
 
 def card_fraud_scores(spark: SparkSession, data_dir: str) -> DataFrame:

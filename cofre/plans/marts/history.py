@@ -2,15 +2,15 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cofre.functions.money import money, money_sum
 from cofre.functions.times import instant, utc_date
-from cofre.operators.changes import diff_snapshots
+from cofre.operators.changes import diff_snapshots, differs
 from cofre.operators.frames import union_all
 from cofre.plans.marts.activity import activity, amount_from
-from cofre.plans.marts.models import customer_dimension, customer_kpis, customer_segment
+from cofre.plans.marts.models import customer_kpis, customer_segment
 from cofre.plans.marts.staging import Staging
 from cofre.sources.extract import Extract, Source
 from cofre.warehouse import Table, Warehouse
@@ -18,6 +18,7 @@ from cofre.warehouse import Table, Warehouse
 PRIOR_EXTRACT_TIME = datetime(2024, 12, 1, 5, tzinfo=UTC)
 EXTRACT_TIME = datetime(2025, 1, 1, tzinfo=UTC)
 
+_TRACKED_COLUMNS = ("nome_completo", "email", "data_cadastro")
 _MONTHLY_TOTALS = {
     "total_investido": "investments",
     "total_emprestado": "loans",
@@ -63,33 +64,36 @@ def merge_customer_versions(history: Table, users: DataFrame, extracted_at: date
     Changed and deleted customers have their current version closed; changed and new ones get a
     new version. Extracts must be merged in the order in which they were taken.
     """
-    customers = customer_dimension(users)
-    now, still_open = instant(extracted_at), instant(None)
-
-    def version(values, valid_from, valid_to):
-        return F.struct(
-            F.col("user_id"),
-            valid_from.alias("valid_from"),
-            valid_to.alias("valid_to"),
-            valid_to.isNull().alias("is_current"),
-            *(values[column].alias(column) for column in attributes),
-        )
-
-    attributes = [column for column in customers.columns if column != "user_id"]
-    offered = customers.select("user_id", F.struct(*attributes).alias("after"))
-    before, after = F.col("before"), F.col("after")
-    opened = version(after, now, still_open)
+    before, after, now = F.col("before"), F.col("after"), instant(extracted_at)
+    attributes = F.struct(*_TRACKED_COLUMNS)
+    offered = users.select("user_id", attributes.alias("after"))
+    opened = _version(after, valid_from=now, valid_to=instant(None))
     if not history.exists():
         history.replace(offered.select(F.inline(F.array(opened))))
         return
-    current = history.read().where("is_current")
-    current = current.select("user_id", "valid_from", F.struct(*attributes).alias("before"))
-    closed = version(before, F.col("valid_from"), now)
+
+    closed = _version(before, valid_from=F.col("valid_from"), valid_to=now)
     versions = F.array(F.when(before.isNotNull(), closed), F.when(after.isNotNull(), opened))
-    changed = current.join(offered, "user_id", "full").where(~before.eqNullSafe(after))
+    changed = (
+        history.read()
+        .where("is_current")
+        .select("user_id", "valid_from", attributes.alias("before"))
+        .join(offered, "user_id", "full")
+        .where(differs(before, after))
+    )
     history.upsert(changed.select(F.inline(F.array_compact(versions))), ["user_id", "valid_from"])
 
 
+def _version(attributes: Column, valid_from: Column, valid_to: Column) -> Column:
+    return F.struct(
+        "user_id",
+        valid_from.alias("valid_from"),
+        valid_to.alias("valid_to"),
+        valid_to.isNull().alias("is_current"),
+        *(attributes[column].alias(column) for column in _TRACKED_COLUMNS),
+    )
+
+
 def dim_clientes_history(
     spark: SparkSession,
     data_dir: str,
@@ -113,10 +117,10 @@ def month_end_totals(raw: Source, year: int) -> DataFrame:
     """Each customer's cumulative totals and segment for the year's months since their signup.
 
     Everything before the year is summed into January, so even the busiest account brings only
-    twelve sums to the window.
+    twelve sums to the window. Quiet months are filled in afterwards and never shuffled.
     """
 
-    def month_of_year(time: str):
+    def month_of_year(time: str) -> Column:
         day = utc_date(time)
         return F.greatest((F.year(day) - year) * 12 + F.month(day), F.lit(1))
 
@@ -127,21 +131,19 @@ def month_end_totals(raw: Source, year: int) -> DataFrame:
         .groupBy("user_id", month_of_year("event_time").alias("month"))
         .agg(*(money_sum(amount_from(t)).alias(total) for total, t in _MONTHLY_TOTALS.items()))
     )
-    reported = (
-        Staging(raw)
-        .users.select("user_id", month_of_year("data_cadastro").alias("month"))
-        .where(F.col("month") <= 12)
-        .select(
-            "user_id",
-            F.explode(F.sequence("month", F.lit(12))).alias("month"),
-            F.lit(True).alias("reported"),
-        )
+    signups = Staging(raw).users.select(
+        "user_id", month_of_year("data_cadastro").alias("month"), F.lit(True).alias("signed_up")
     )
     so_far = Window.partitionBy("user_id").orderBy("month")
-    return (
-        union_all([monthly, reported])
+    standings = (
+        union_all([monthly, signups.where(F.col("month") <= 12)])
         .withColumns({total: money(F.sum(total).over(so_far)) for total in _MONTHLY_TOTALS})
-        .where("reported")
+        .withColumn("signed_up", F.max("signed_up").over(so_far))
+        .withColumn("holds_until", F.lead("month", default=13).over(so_far) - 1)
+    )
+    return (
+        standings.where(F.col("signed_up") & (F.col("holds_until") >= F.col("month")))
+        .withColumn("month", F.explode(F.sequence("month", "holds_until")))
         .select(
             "user_id",
             F.make_date(F.lit(year), "month", F.lit(1)).alias("month_start"),

@@ -29,7 +29,8 @@ class Extract:
 
     def table(self, name: str) -> DataFrame:
         """A known table as the raw layer holds it: declared columns, dates as UTC timestamps."""
-        return _dates_as_times(self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name)))
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        return _dates_as_times(rows, name)
 
     def as_delivered(self, name: str) -> DataFrame:
         """Any table with the columns that its files really have, for the loader to validate."""
@@ -53,12 +54,14 @@ class Extract:
         reader = self.spark.readStream.options(
             maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d"
         )
-        return _dates_as_times(reader.schema(SCHEMAS[name]).parquet(pattern))
+        return _dates_as_times(reader.schema(SCHEMAS[name]).parquet(pattern), name)
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}{self.suffix}.parquet"
 
 
-def _dates_as_times(rows: DataFrame) -> DataFrame:
-    dates = [name for name, kind in rows.dtypes if kind == "date"]
-    return rows.withColumns({name: utc_midnight(name) for name in dates})
+def _dates_as_times(rows: DataFrame, table: str) -> DataFrame:
+    for field in SCHEMAS[table]:
+        if field.dataType == T.DateType():
+            rows = rows.withColumn(field.name, utc_midnight(field.name))
+    return rows

@@ -52,7 +52,8 @@ class Warehouse:
 
     def table_names(self) -> list[str]:
         """The names of all tables."""
-        return Folder(self.spark, f"{self.root}/tables").find("*.*")
+        begun = Folder(self.spark, f"{self.root}/tables").find("*.*")
+        return [name for name in begun if self.table(name).exists()]
 
     def create_views(self) -> None:
         """Make every table, as it is now, available to this session's SQL as ``layer_table``."""

@@ -81,22 +81,36 @@ def test_default_risk_falls_back_when_no_loan_ever_defaulted(spark, tmp_path):
     assert rows_of(scored) == [(2, pytest.approx(1 / 3), None)]
 
 
-def test_clusters_are_tight_and_distances_exact(spark, sample):
+def checked_clusters(spark, data_dir: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Profiles, clusters and distances to every mean, having checked what the job returns."""
     sql = "SELECT user_id, category FROM card_transactions WHERE user_id IN (SELECT id FROM users)"
-    payments = query_extract(sample, sql).to_pandas()
+    payments = query_extract(data_dir, sql).to_pandas()
     counts = pd.crosstab(payments.user_id, payments.category)
     counts = counts[counts.sum(axis=1) >= 10]
     profiles = counts.div(counts.sum(axis=1), axis=0).to_numpy()
 
-    found = zip(*rows_of(customer_clusters(spark, sample)), strict=True)
+    found = zip(*rows_of(customer_clusters(spark, data_dir)), strict=True)
     users, transactions, clusters, distances = map(np.array, found)
     assert (list(users), list(transactions)) == (list(counts.index), list(counts.sum(axis=1)))
     assert set(clusters) == set(range(5))
     means = np.array([profiles[clusters == number].mean(axis=0) for number in range(5)])
     to_each_mean = ((profiles[:, None] - means) ** 2).sum(axis=2)
     assert distances == pytest.approx(to_each_mean[np.arange(len(users)), clusters], abs=1e-9)
+    return profiles, clusters, to_each_mean
+
+
+def test_clusters_are_tight_and_settled(spark, sample):
+    profiles, clusters, to_each_mean = checked_clusters(spark, sample)
     assert (to_each_mean.argmin(axis=1) == clusters).mean() > 0.99
-    assert distances.sum() < 0.5 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
+    to_own_mean = to_each_mean[np.arange(len(clusters)), clusters]
+    assert to_own_mean.sum() < 0.4 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
+
+
+def test_distances_stay_exact_when_categories_outnumber_the_axes(
+    spark, awkward_extract, monkeypatch
+):
+    monkeypatch.setattr("cofre.plans.learning.clusters.CATEGORY_AXES", 3)
+    checked_clusters(spark, awkward_extract)
 
 
 def test_equal_profiles_share_one_cluster(spark, tmp_path):
@@ -220,7 +234,35 @@ def test_planted_frauds_score_highest_and_for_the_right_reason(spark, tmp_path):
     assert rows_of(highest.select("transaction_id", "main_reason")) == list(enumerate(frauds))
 
 
-def test_every_payment_gets_a_fraud_score_however_little_is_known(spark, awkward_extract):
+def surprise_among(own: float, others: pd.Series) -> float:
+    """A signal's surprise against other payments and five imagined ones of mean 0 and spread 1."""
+    others = others.dropna()
+    mean = others.sum() / (len(others) + 5)
+    variance = ((others**2).sum() + 5) / (len(others) + 5) - mean**2
+    return 0 if np.isnan(own) else max(own - mean, 0) ** 2 / max(variance, 0.25) / 2
+
+
+def test_fraud_scores_match_judging_each_payment_by_itself(spark, awkward_extract):
+    sql = """
+        SELECT id, user_id, nullif(lower(trim(category)), '') AS kind, ln(1 + abs(amount)) AS x,
+            (x - avg(x) OVER alike) / greatest(stddev(x) OVER alike, 0.25) AS size,
+            count(*) OVER alike / count(*) OVER () AS share,
+            date_diff('second', lag(transaction_date) OVER history, transaction_date) / 60 AS gap
+        FROM card_transactions
+        WINDOW alike AS (PARTITION BY nullif(lower(trim(category)), '')),
+            history AS (PARTITION BY user_id ORDER BY transaction_date NULLS FIRST, id)
+        ORDER BY id"""
+    payments = query_extract(awkward_extract, sql).to_pandas()
+    payments["pace"] = np.log(61 / (payments.gap + 1)).clip(0).where(payments.user_id.notna())
+
+    def score(payment) -> float:
+        others = payments[(payments.user_id == payment.user_id) & (payments.id != payment.id)]
+        familiar = ((others.kind == payment.kind).sum() + 5 * payment.share) / (len(others) + 5)
+        total = 0 if payment.kind is None else -np.log(familiar)
+        total += surprise_among(payment.size, others["size"])
+        total += surprise_among(payment.pace, others.pace)
+        return total / (total + 8)
+
+    expected = [(payment.id, pytest.approx(score(payment))) for payment in payments.itertuples()]
     scores = card_fraud_scores(spark, awkward_extract).select("transaction_id", "fraud_score")
-    keys = rows_of(query_extract(awkward_extract, "SELECT id FROM card_transactions"))
-    assert [(key,) for key, score in rows_of(scores) if 0 <= score < 1] == keys
+    assert rows_of(scores) == expected
