@@ -50,10 +50,10 @@ def prepare_merge(target: Table, batch: Batch, key: str) -> PreparedMerge:
         MissingColumnsError: The batch lacks a column of the target.
         DuplicateKeyError: The batch repeats a non-null key.
     """
-    types = dict(target.read().dtypes)
-    check_required_columns(batch.rows, list(types), target.name)
-    if not types.items() <= set(batch.rows.dtypes):
-        batch = target.stage(batch.rows.select([F.col(c).cast(kind) for c, kind in types.items()]))
+    columns = target.schema()
+    check_required_columns(batch.rows, columns.names, target.name)
+    if any(column.dataType != batch.rows.schema[column.name].dataType for column in columns):
+        batch = target.stage(batch.rows.select([F.col(c.name).cast(c.dataType) for c in columns]))
     matched = target.read(matching=batch.rows.select(key)).select(key)
     if (lowest := batch.metrics.get("lowest_key")) is not None:
         matched = matched.where(F.col(key) >= lowest)

@@ -2,37 +2,39 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cofre.functions.times import instant
 from cofre.operators.volume import compare_with_last
 from cofre.settings import BANK_TABLES, TableSpec
 from cofre.sources.extract import Extract
+from cofre.sources.schemas import SCHEMAS
 from cofre.warehouse import MicroBatch, Table
 
 LOAD_LOG = "meta.ingestion_metrics"
 
 
+class LogEntry(NamedTuple):
+    """One row of the load log. ``load_time_sec`` includes the extraction."""
+
+    table_name: str
+    rows_extracted: int
+    extraction_time_sec: float
+    load_time_sec: float
+    logged_at: datetime
+
+
 def append_metrics(
-    log: Table,
-    table_name: str,
-    rows_extracted: int,
-    extraction_seconds: float,
-    load_seconds: float,
-    logged_at: datetime,
-    micro_batch: MicroBatch | None = None,
+    log: Table, entries: Sequence[LogEntry], micro_batch: MicroBatch | None = None
 ) -> None:
-    """Log one load, creating the log on first use. ``load_seconds`` includes the extraction."""
-    entry = log.spark.range(1, numPartitions=1).select(
-        F.lit(table_name).alias("table_name"),
-        F.lit(rows_extracted).cast("long").alias("rows_extracted"),
-        F.lit(float(extraction_seconds)).alias("extraction_time_sec"),
-        F.lit(float(load_seconds)).alias("load_time_sec"),
-        instant(logged_at).alias("logged_at"),
-    )
-    log.append(entry, micro_batch)
+    """Add entries to the log as one file, creating the log on first use."""
+    if entries:
+        records = pa.Table.from_pylist([entry._asdict() for entry in entries])
+        rows = log.spark.createDataFrame(records, SCHEMAS["ingestion_metrics"])
+        log.append(rows.coalesce(1), micro_batch)
 
 
 def logged_runs(log: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from cofre.operators.timestamps import (
     null_time_counts,
 )
 from cofre.operators.volume import is_unusual
-from cofre.plans.ingestion.load_log import LOAD_LOG, append_metrics, latest_runs
+from cofre.plans.ingestion.load_log import LOAD_LOG, LogEntry, append_metrics, latest_runs
 from cofre.runtime import concurrently
 from cofre.settings import TableSpec
 from cofre.sources.extract import Source
@@ -91,16 +91,20 @@ def ingest(
         raise ValueError("There are no tables to load")
     if len({spec.name for spec in specs}) < len(specs):
         raise ValueError("A run can load each table only once")
-    loaded = []
+    loaded, entries = [], []
     with concurrently(warehouse.spark) as start:
         last_counts = start(_last_counts, warehouse)
         preparations = [start(_prepare, warehouse, source, spec) for spec in specs]
-        for spec, preparation in zip(specs, preparations, strict=True):
-            try:
-                last_count = last_counts.result().get(spec.name)
-                loaded.append(_publish(warehouse, preparation.result(), last_count, clock()))
-            except Exception as error:
-                raise LoadError(spec.name, loaded, error) from error
+        try:
+            for preparation in preparations:
+                load = preparation.result()
+                last_count = last_counts.result().get(load.spec.name)
+                entries.append(_publish(warehouse, load, clock))
+                loaded.append(_assess(load, last_count))
+        except Exception as error:
+            raise LoadError(specs[len(loaded)].name, loaded, error) from error
+        finally:
+            append_metrics(warehouse.table(LOAD_LOG), entries)
     return loaded
 
 
@@ -166,9 +170,7 @@ def _audit(rows: DataFrame, spec: TableSpec) -> tuple[int, dict[str, int]]:
     return total, dict(zip(counts, nulls, strict=True))
 
 
-def _publish(
-    warehouse: Warehouse, load: _PreparedLoad, last_count: int | None, now: datetime
-) -> LoadResult:
+def _publish(warehouse: Warehouse, load: _PreparedLoad, clock: Callable[[], datetime]) -> LogEntry:
     """The landing and raw tables share the batch's files, so its rows are written only once."""
     started = time.monotonic()
     name, count = load.spec.name, load.batch.row_count
@@ -178,11 +180,12 @@ def _publish(
     else:
         warehouse.table(f"raw.{name}").replace(load.batch)
     load_seconds = load.preparation_seconds + time.monotonic() - started
-    append_metrics(
-        warehouse.table(LOAD_LOG), name, count, load.extraction_seconds, load_seconds, now
-    )
     logger.info("Loaded %d rows of %s in %.1f s", count, name, load_seconds)
+    return LogEntry(name, count, load.extraction_seconds, load_seconds, clock())
+
 
+def _assess(load: _PreparedLoad, last_count: int | None) -> LoadResult:
+    name, count = load.spec.name, load.batch.row_count
     unusual = is_unusual(count, last_count, load.spec.rowcount_warning_pct)
     if unusual:
         logger.warning("Unusual batch size for %s: %d rows after %d", name, count, last_count)

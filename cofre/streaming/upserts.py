@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cofre.functions.money import money
 from cofre.operators.frames import union_all
 from cofre.operators.timestamps import coerce_timestamps
-from cofre.plans.ingestion.load_log import LOAD_LOG, append_metrics
+from cofre.plans.ingestion.load_log import LOAD_LOG, LogEntry, append_metrics
 from cofre.plans.ingestion.loads import seed_raw
 from cofre.plans.marts.models import credit_facts, is_active
 from cofre.plans.marts.staging import Staging, staged
@@ -43,8 +43,8 @@ def stream_card_ingest(
         quarantine.upsert(deliveries.where(F.isnull("id")).distinct(), ["feed_seq"])
         if not log.has_applied(micro_batch):
             seconds = extracted - started, time.monotonic() - started
-            now = datetime.now(UTC)
-            append_metrics(log, CARD_FEED.name, states.row_count, *seconds, now, micro_batch)
+            entry = LogEntry(CARD_FEED.name, states.row_count, *seconds, datetime.now(UTC))
+            append_metrics(log, [entry], micro_batch)
         ledger.record(states)
 
     run_stream(warehouse, "card_ingest", feed, apply, pace)

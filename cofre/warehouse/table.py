@@ -84,11 +84,13 @@ class Table:
                 Unlike a join afterwards, this comes before replaced rows are dropped, so looking
                 up a few keys never shuffles the table.
         """
-        version = self._current()
-        if version.number == 0:
-            raise LookupError(f"Table {self.name} does not exist in {self._root}")
+        version = self._published()
         return self._resolve(version, version.parts, matching)
 
+    def schema(self) -> T.StructType:
+        """The table's columns, without opening its files."""
+        return T.StructType.fromJson(self._published().schema)
+
     def folders(self) -> list[str]:
         """The folders that make up the table; just one after `replace` or `compact`."""
         return [f"{self._root}/{part.folder}" for part in self._current().parts]
@@ -144,7 +146,7 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the table as one folder now, so that reading it is a plain scan again."""
-        version = self._current()
+        version = self._published()
         if len(version.parts) > 1:
             parts = self._compacted(version, start=0)
             self._store(replace(version, number=version.number + 1, parts=parts))
@@ -152,6 +154,12 @@ class Table:
     def _staged(self, rows: DataFrame | Batch) -> Batch:
         return rows if isinstance(rows, Batch) else self.stage(rows)
 
+    def _published(self) -> _Version:
+        version = self._current()
+        if version.number == 0:
+            raise LookupError(f"Table {self.name} does not exist in {self._root}")
+        return version
+
     def _current(self) -> _Version:
         name = self._versions.last_name("*.json")
         if name is None:

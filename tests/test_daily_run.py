@@ -132,10 +132,17 @@ def test_the_stages_run_as_separate_commands(warehouse, bank, run, capsys):
     assert run("sql", "SELECT sum(total_investido) FROM mart_kpi_performance_geral") == 0
     assert "16500.00" in capsys.readouterr().out
 
-    log_folders = warehouse.table("meta.ingestion_metrics").folders()
-    assert run("compact", "meta.ingestion_metrics") == 0
+
+def test_compacting_a_table_frees_its_earlier_folders(warehouse, bank, run, capsys):
+    log = warehouse.table("meta.ingestion_metrics")
+    for _ in range(2):
+        run("ingest", "--data", bank)
+    earlier = log.folders()
+    assert run("compact", log.name) == 0
+    assert capsys.readouterr().out.splitlines() == log.folders()
     assert run("unused") == 0
-    assert set(log_folders) < set(capsys.readouterr().out.splitlines())
+    assert set(earlier) < set(capsys.readouterr().out.splitlines())
+    assert log.read().count() == 2 * len(BANK)
 
 
 def test_failed_data_tests_set_the_exit_code_but_leave_the_marts(warehouse, run, tmp_path, caplog):
