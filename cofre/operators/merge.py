@@ -58,9 +58,8 @@ def prepare_merge(target: Table, batch: Batch, key: str) -> PreparedMerge:
     if (lowest := batch.metrics.get("lowest_key")) is not None:
         matched = matched.where(F.col(key) >= lowest)
     repeated_key = F.min(F.when(F.isnotnull("n_records"), F.col(key)))
-    found = target.stage(
-        union_all([matched, check_unique(batch.rows, key)]), {"repeated_key": repeated_key}
-    )
+    keys = union_all([matched, check_unique(batch.rows, key)]).hint("rebalance")
+    found = target.stage(keys, {"repeated_key": repeated_key})
     if (repeated := found.metrics["repeated_key"]) is not None:
         raise DuplicateKeyError(f"The batch for {target.name} repeats {key} {repeated}")
     return PreparedMerge(target, key, batch, found)

@@ -148,6 +148,9 @@ def _prepare(warehouse: Warehouse, source: Source, spec: TableSpec) -> _Prepared
     cutoff = mark and mark - spec.lookback
 
     new_rows = incremental_filter(rows, spec.timestamp_column, cutoff)
+    if cutoff:
+        # Otherwise every task that scanned the source would write its few new rows as a file.
+        new_rows = new_rows.hint("rebalance")
     batch = stage_batch(warehouse, coerce_timestamps(new_rows, spec.date_columns), spec)
     extraction_seconds = time.monotonic() - started
 

@@ -1,5 +1,6 @@
 """Distinct and frequent accounts, from summaries whose size does not grow with the data."""
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,11 +8,14 @@ from pyspark.sql import functions as F
 
 from cofre.functions.times import utc_date
 from cofre.plans.marts.staging import Staging
+from cofre.runtime import stash
 from cofre.warehouse import Warehouse
 
 # 2**14 HyperLogLog registers take 16 KB and give a standard error of about 0.8%.
 SKETCH_PRECISION = 14
 TRAILING_DAYS = 30
+# At most about one account in this many shares a bucket with a heavy one and has to be counted.
+BUCKETS_PER_HEAVY_ACCOUNT = 64
 
 
 def daily_sketches(cards: DataFrame) -> DataFrame:
@@ -58,19 +62,21 @@ def approx_active_customers(
 def approx_heavy_accounts(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
     """Find the accounts that hold more than a given share of all card transactions.
 
-    A Misra-Gries summary names at most ``1 / share`` candidates and misses no such account. A
-    second scan counts only those, which removes the false ones and makes the estimates exact.
-    Neither scan shuffles a row per account.
+    A first scan counts rows in a fixed number of hash buckets. A heavy account can only lie in a
+    heavy bucket, so a second scan counts just the accounts of those few buckets. No account is
+    missed, the estimates are exact, and neither scan shuffles a row for every account.
     """
-    accounts = Staging.of_extract(spark, data_dir).cards.select("user_id").dropna()
-    (candidates,) = accounts.freqItems(["user_id"], share).collect()[0]
-    candidate = F.when(F.col("user_id").isin(candidates), F.col("user_id"))
-    counts = accounts.groupBy(candidate.alias("user_id")).agg(F.count("*").alias("estimated_rows"))
+    bucket = F.pmod(F.xxhash64("user_id"), math.ceil(BUCKETS_PER_HEAVY_ACCOUNT / share))
+    cards = Staging.of_extract(spark, data_dir).cards
+    accounts = cards.where(F.isnotnull("user_id")).select("user_id", bucket.alias("bucket"))
+    sketch = stash(accounts.groupBy("bucket").count())
+    total_rows = sketch.agg(F.sum("count")).scalar()
+    is_heavy = F.col("count") > total_rows * share
+    # Fewer than 1 / share buckets can be heavy.
     return (
-        counts.agg(
-            F.collect_list(F.struct(*counts.columns)).alias("counts"),
-            F.sum("estimated_rows").alias("total_rows"),
-        )
-        .select(F.inline("counts"), "total_rows")
-        .where(F.isnotnull("user_id") & (F.col("estimated_rows") > F.col("total_rows") * share))
+        accounts.join(F.broadcast(sketch.where(is_heavy)), "bucket", "left_semi")
+        .groupBy("user_id")
+        .count()
+        .where(is_heavy)
+        .select("user_id", F.col("count").alias("estimated_rows"), total_rows.alias("total_rows"))
     )
