@@ -24,7 +24,7 @@ judged AS (
     WHERE mark IS NULL OR ts > mark
 ),
 features (table_name, in_batch, feature, value) AS (
-    SELECT table_name, in_batch, 'label', label FROM judged
+    SELECT table_name, in_batch, 'label', label FROM judged WHERE table_name <> 'loans'
     UNION ALL
     SELECT table_name, in_batch, 'amount',
         (sign(amount) * length(floor(abs(amount))::VARCHAR))::VARCHAR

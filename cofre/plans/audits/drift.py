@@ -12,7 +12,7 @@ from cofre.operators.volume import change_pct, compare_with_last, fill_silent_da
 from cofre.plans.ingestion.load_log import warning_threshold
 from cofre.plans.ingestion.previews import is_taken, prior_mark
 from cofre.plans.marts.activity import activity
-from cofre.settings import ACTIVITY_TABLES, BANK_TABLES, TableSpec
+from cofre.settings import ACTIVITY_TABLES, BANK_TABLES, LOANS, TableSpec
 from cofre.sources.extract import Extract
 
 # The time of day, in UTC, at which the daily run takes place.
@@ -52,7 +52,7 @@ def weekday_volume_anomalies(
 ) -> DataFrame:
     """Find outages and peaks by comparing each run with the same weekday of earlier weeks.
 
-    Comparing with the day before also fires on every weekend, on the day after an outage, and on
+    Comparing with the day before also fires on a weekly rhythm, on the day after an outage, and on
     the chance swings of a small table.
     """
     weekday = Window.partitionBy("table_name", F.dayofweek("run_date")).orderBy("run_date")
@@ -77,6 +77,7 @@ def batch_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     This catches what a row count cannot, such as a renamed category or amounts in another unit.
     Amounts are compared by sign and number of digits. ``stability_index`` is the population
     stability index, with half a row added to every value so that a new one counts as finite.
+    Loan statuses are left out: they change as loans age, so new loans always differ from old ones.
     """
     extract, specs = Extract(spark, data_dir), {spec.name: spec for spec in ACTIVITY_TABLES}
 
@@ -90,6 +91,7 @@ def batch_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         union_all([activity(extract.prior.table), batch])
         .withColumn("amount", digits.cast("string"))
         .unpivot(["table_name", "in_batch"], ["label", "amount"], "feature", "value")
+        .where((F.col("table_name") != LOANS.name) | (F.col("feature") != "label"))
         .groupBy("table_name", "feature", "value")
         .agg(F.count_if(F.isnull("in_batch")).alias("old"), F.count("in_batch").alias("new"))
     )

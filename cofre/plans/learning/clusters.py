@@ -10,7 +10,7 @@ from cofre.plans.marts.staging import Staging
 from cofre.runtime import concurrently, stash
 
 MIN_TRANSACTIONS = 10
-# The most used categories get an axis each, and all rarer ones share a last axis.
+# The most used categories get an axis each, and all rarer ones share one more.
 CATEGORY_AXES = 128
 RESTARTS = 4
 
@@ -30,7 +30,7 @@ def category_profiles(staging: Staging) -> DataFrame:
 
 
 def assign_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
-    """Each customer's ``cluster_id``, by k-means on their profiles."""
+    """Each customer's ``cluster_id``, by k-means on their profiles; axis 0 is the shared one."""
     by_use = profiles.groupBy("categoria").agg(F.sum("share").alias("use"))
     common = by_use.orderBy(F.desc("use"), "categoria").limit(CATEGORY_AXES).collect()
     if not common:

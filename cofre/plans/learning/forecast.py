@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cofre.functions.money import money
-from cofre.functions.times import utc_date
+from cofre.functions.times import utc_date, utc_midnight
 from cofre.plans.learning.features import feature_array, fit_linear_score, log_size
 from cofre.plans.marts.staging import Staging
 from cofre.runtime import stash
@@ -33,8 +33,9 @@ def spend_examples(staging: Staging, quarter_start: date) -> DataFrame:
         for days in HISTORY_DAYS
         for measure in (F.sum, F.count)
     }
+    oldest = utc_midnight(F.date_sub(F.add_months(F.lit(quarter_start), -3), year))
     purchases = (
-        staging.cards.where(amount > 0)
+        staging.cards.where((amount > 0) & (F.col("data_transacao") >= oldest))
         .withColumn("is_past", is_past)
         .where((age <= year) & (day < F.add_months(start, 3)))
         .groupBy("user_id", "is_past")

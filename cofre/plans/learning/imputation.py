@@ -64,7 +64,7 @@ def card_category_imputation(
 ) -> DataFrame:
     """Fill in missing card categories, and predict those of recent payments to test the model."""
     cards = Staging.of_extract(spark, data_dir).cards
-    is_early = F.coalesce(F.col("data_transacao") < instant(trained_before), F.lit(False))
-    is_training = F.isnotnull("categoria") & is_early
-    predicted = predict_categories(cards.where(is_training), cards.where(~is_training))
+    is_training = F.isnotnull("categoria") & (F.col("data_transacao") < instant(trained_before))
+    others = cards.where(~is_training.eqNullSafe(True))
+    predicted = predict_categories(cards.where(is_training), others)
     return predicted.select("transaction_id", "categoria", "predicted_category")

@@ -3,6 +3,8 @@
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,8 +42,12 @@ class DataTest:
         return self.check != "unique"
 
     def fails(self) -> Column:
-        """Whether a row fails this row check; never null."""
-        return F.coalesce(ROW_CHECKS[self.check](self.column), F.lit(False))
+        """True for a row that fails this row check; false or null for one that passes."""
+        return ROW_CHECKS[self.check](self.column)
+
+    def passes(self) -> Column:
+        """True for exactly the other rows."""
+        return ~self.fails().eqNullSafe(True)
 
     def labels(self) -> dict[str, Column]:
         """The columns that name this test in a report."""
@@ -94,7 +100,7 @@ def failed_row_checks(rows: DataFrame, tests: Sequence[DataTest], *shown: Column
     """One row per record and row check that it fails, with the shown columns, from one scan."""
     tests = [test for test in tests if test.is_row_check]
     failures = [F.when(test.fails(), F.struct(*test.labels().values())) for test in tests]
-    failing = rows.where(F.array_contains(F.array(*(test.fails() for test in tests)), True))
+    failing = rows.where(reduce(or_, (test.fails() for test in tests)))
     return failing.select(F.inline(F.array_compact(F.array(*failures))), *shown)
 
 
@@ -103,7 +109,9 @@ def run_data_tests(warehouse: Warehouse, staging: Staging) -> QualityReport:
     results = union_all(
         [count_failures(staging.users, USER_TESTS), count_failures(staging.loans, LOAN_TESTS)]
     )
-    failure = F.format_string("%s.%s fails %s %d times", *results.columns[:4])
+    failure = F.format_string(
+        "%s.%s fails %s %d times", "model", "column_name", "check_name", "failures"
+    )
     table = warehouse.table("meta.data_tests")
     batch = table.stage(results, {"failed": F.collect_list(F.when(~F.col("passed"), failure))})
     table.replace(batch)

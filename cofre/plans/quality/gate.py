@@ -50,7 +50,7 @@ def screen(rows: DataFrame, tests: Sequence[DataTest], key: str) -> Screening:
     failed = count_failures(rows, tests).where(~F.col("passed")).collect()
     for test in (DataTest(row.model, row.column_name, row.check_name) for row in failed):
         if test.is_row_check:
-            passing = passing.where(~test.fails())
+            passing = passing.where(test.passes())
         else:
             repeated = stash(check_unique(rows, test.column))
             passing = lookup(passing, repeated, [test.column], spread_by=key, how="left_anti")

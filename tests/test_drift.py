@@ -33,3 +33,8 @@ def test_amounts_sent_in_cents_are_drift_though_the_volume_is_usual(spark, tmp_p
     )
     verdicts = batch_drift(spark, data_dir).select("feature", "has_drifted")
     assert rows_of(verdicts) == [("amount", True), ("label", False)]
+
+
+def test_an_ordinary_batch_is_no_drift(spark, sample_data):
+    verdicts = batch_drift(spark, str(sample_data / "sf0.1")).select("has_drifted")
+    assert rows_of(verdicts) == [(False,)] * 5

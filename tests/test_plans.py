@@ -10,11 +10,13 @@ from cofre.plans.cards.irregularities import duplicate_card_charges
 from cofre.plans.cards.spend import rolling_card_spend, top_spenders_by_category
 from cofre.plans.credit.status import loan_status_history
 from cofre.plans.customers.duplicates import duplicate_customer_groups
+from cofre.plans.customers.engagement import dormant_customers
 from cofre.plans.customers.holdings import customer_statement
 from cofre.plans.customers.segments import net_balance_ranking
 from cofre.plans.learning.fraud import card_fraud_scores
 from cofre.plans.marts.models import customer_kpis
 from cofre.plans.marts.staging import Staging
+from cofre.plans.quality.data_tests import check_business_rules, check_failing_rows
 from tests.support import (
     NO_BROADCAST,
     NO_COALESCING,
@@ -67,5 +69,18 @@ def test_the_kpi_table_takes_one_pruned_scan_and_one_shuffle_per_table(spark, aw
     assert columns == [["id", "name"], amounts, [*amounts, "status"], amounts]
 
 
+@pytest.mark.parametrize(
+    ("job", "condition"),
+    [
+        (check_failing_rows, "LessThanOrEqual(amount,0.00)"),
+        (check_business_rules, "Not(In(status"),
+        (dormant_customers, "LessThan(created_at"),
+    ],
+)
+def test_selective_conditions_reach_the_scan(spark, awkward_extract, job, condition):
+    pushed = re.findall(r"PushedFilters: (.*)", plan_of(job(spark, awkward_extract)))
+    assert condition in "".join(pushed)
+
+
 def test_top_spenders_are_cut_to_size_before_the_rankings_shuffle(spark, awkward_extract):
     assert "row_number(), 5, Partial" in plan_of(top_spenders_by_category(spark, awkward_extract))
