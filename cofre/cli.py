@@ -5,11 +5,12 @@ import inspect
 import logging
 import os
 from collections.abc import Sequence
+from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from cofre.jobs import all_jobs
+from cofre.jobs import Job, all_jobs
 from cofre.plans.daily import refresh
 from cofre.plans.ingestion.loader import ingest
 from cofre.plans.marts.build import publish_models
@@ -62,6 +63,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="the folder of extracts")
     run.add_argument("--warehouse", help="where a job that stores tables keeps them")
     run.add_argument("--poll-seconds", type=int, help="keep a stream running, at this interval")
+    run.add_argument(
+        "--set",
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="change one of the job's numbers, dates or times; times without a zone are UTC",
+    )
     run.add_argument("--output", help="a new folder for the result as Parquet")
     return parser
 
@@ -153,8 +161,32 @@ def _run(options: argparse.Namespace) -> None:
     given = {name: value for name, value in offered.items() if value}
     if unknown := given.keys() - inspect.signature(job).parameters.keys():
         raise SystemExit(f"cofre run: {options.job} takes no {' or '.join(sorted(unknown))}")
-    result = job(build_session(), options.data, **given)
+    result = job(build_session(), options.data, **given | _job_settings(job, options.set))
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(truncate=False)
+
+
+def _job_settings(job: Job, assignments: Sequence[str]) -> dict[str, object]:
+    """Keyword arguments from ``NAME=VALUE`` texts, each read in the type of its default."""
+    readers = {int: int, float: float, date: date.fromisoformat, datetime: _read_time}
+    settable = {
+        name: readers[type(parameter.default)]
+        for name, parameter in inspect.signature(job).parameters.items()
+        if type(parameter.default) in readers
+    }
+    settings = {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        try:
+            settings[name] = settable[name](text)
+        except (KeyError, ValueError):
+            known = ", ".join(settable) or "none"
+            raise SystemExit(f"cofre run: cannot set {assignment}; settings: {known}") from None
+    return settings
+
+
+def _read_time(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)

@@ -12,7 +12,7 @@ from cofre.plans.daily import refresh
 from cofre.plans.ingestion.loader import LoadError
 from cofre.plans.reports.balances import customer_report, export_report, top_customers
 from cofre.sources.extract import Extract
-from tests.support import plan_of, rows_of, write_extract
+from tests.support import plan_of, rows_of, utc, write_extract
 
 # A made-up bank whose rows pass every data test.
 NOW = "2024-01-01"
@@ -160,3 +160,12 @@ def test_any_job_can_be_listed_and_run(spark, bank, run, tmp_path, capsys):
     assert rows_of(spark.read.parquet(output)) == KPIS
     with pytest.raises(SystemExit, match="takes no warehouse_dir"):
         run("run", "mask_names", "--data", bank)
+
+
+def test_a_jobs_dates_can_be_set_on_the_command_line(warehouse, bank, run):
+    assert run("run", "dim_clientes_history", "--data", bank, "--set=extracted_at=2025-06-01") == 0
+    history = warehouse.read_table("mart.dim_clientes_history")
+    assert rows_of(history.select("valid_from").distinct()) == [(utc("2025-06-01"),)]
+    for wrong in ("year=soon", "month=3"):
+        with pytest.raises(SystemExit, match=f"cannot set {wrong}; settings: year"):
+            run("run", "kpi_monthly_history", "--data", bank, "--set", wrong)
