@@ -15,6 +15,12 @@ class Folder:
         self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._location = self._new_path(path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._made_here = False
+
+    def create(self) -> str:
+        """Create the folder unless it exists, and give its absolute path with the scheme."""
+        self._files.mkdirs(self._location)
+        return self._files.makeQualified(self._location).toString()
 
     def create_until_exit(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
@@ -22,6 +28,14 @@ class Folder:
             raise FileExistsError(self.path)
         self._files.mkdirs(self._location)
         self._files.deleteOnExit(self._location)
+        self._made_here = True
+
+    def remove_early(self) -> None:
+        """Remove a folder that `create_until_exit` made; any other folder is refused."""
+        if not self._made_here:
+            raise PermissionError(f"{self.path} is not a scratch folder of this run")
+        self._files.delete(self._location, True)
+        self._files.cancelDeleteOnExit(self._location)
 
     def find(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, relative to the folder."""
@@ -42,13 +56,13 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create_file(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all; an existing one is an error."""
         draft = self._new_path(self._location, f"_{uuid4().hex}")
         target = self._new_path(self._location, name)
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
@@ -58,7 +72,7 @@ class Folder:
         return self._files.globStatus(self._new_path(self._location, pattern)) or []
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
+def scratch_folder(spark: SparkSession, label: str) -> Folder:
     """A new folder that all executors can reach and that lasts as long as the application.
 
     It lies in ``spark.checkpoint.dir``. Only a local session may leave that setting out.
@@ -66,10 +80,9 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="cofre-"))
-        shared = context.getCheckpointDir()
+        shared = tempfile.gettempdir()
     folder = Folder(spark, f"{shared.rstrip('/')}/cofre-{label}-{uuid4().hex}")
     folder.create_until_exit()
-    return folder.path
+    return folder

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cofre.operators.frames import union_all
 from cofre.operators.skew import lookup
-from cofre.runtime import stash
+from cofre.runtime import Scratch
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,13 +18,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     That id is the ``root``. The roots themselves have no row.
     """
     one, other = links.columns
-    edges = stash(
+    latest = Scratch(links.sparkSession)
+    edges = latest.stash(
         links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
         .where(F.col("node") != F.col("root"))
         .distinct()
     )
     while not _forms_stars(edges):
-        edges = stash(_small_star(stash(_large_star(edges))))
+        with latest as earlier:
+            latest = Scratch(links.sparkSession)
+            edges = latest.stash(_small_star(earlier.stash(_large_star(edges))))
     return edges
 
 

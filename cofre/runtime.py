@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -29,16 +30,36 @@ def build_session() -> SparkSession:
     return SparkSession.builder.appName("cofre").config(map=SESSION_SETTINGS).getOrCreate()
 
 
-def stash(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into a table in the shared scratch folder and read them from there.
+class Scratch(AbstractContextManager):
+    """Intermediate tables in the shared scratch folder, which are released together.
 
-    This cuts the lineage in a way that survives lost executors. Unlike a cache or a checkpoint,
-    the table also lets later scans prune columns and tells the planner its true size.
+    Leaving a ``with`` block releases them. Otherwise they last as long as the application.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'stash')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+
+    def __init__(self, spark: SparkSession):
+        self._folder = scratch_folder(spark, "stash")
+
+    def stash(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once into a table and read them from there.
+
+        This cuts the lineage in a way that survives lost executors. Unlike a cache or a checkpoint,
+        the table also lets later scans prune columns and tells the planner its true size.
+        """
+        path = f"{self._folder.path}/{uuid4().hex}"
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def release(self) -> None:
+        """Remove the tables; DataFrames that read them no longer work."""
+        self._folder.remove_early()
+
+    def __exit__(self, *error) -> None:
+        self.release()
+
+
+def stash(rows: DataFrame) -> DataFrame:
+    """`Scratch.stash` for rows that a job's result reads, and that must therefore outlast it."""
+    return Scratch(rows.sparkSession).stash(rows)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

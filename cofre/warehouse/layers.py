@@ -26,7 +26,7 @@ class Warehouse:
     @classmethod
     def open(cls, spark: SparkSession, root: str | None) -> "Warehouse":
         """The warehouse at ``root``, or an empty one that lasts as long as the application."""
-        return cls(spark, root or scratch_folder(spark, "warehouse"))
+        return cls(spark, root or scratch_folder(spark, "warehouse").path)
 
     def table(self, name: str) -> Table:
         """The table ``layer.table``, which need not exist yet."""

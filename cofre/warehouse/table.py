@@ -183,7 +183,7 @@ class Table:
         self._store(replace(version, parts=parts))
 
     def _store(self, version: _Version) -> None:
-        self._versions.create_text(version.file_name, json.dumps(asdict(version)))
+        self._versions.create_file(version.file_name, json.dumps(asdict(version)).encode())
 
     def _check_types(self, stored: T.StructType, offered: T.StructType) -> None:
         types = {column.name: column.dataType for column in offered}

@@ -55,16 +55,16 @@ class Deliveries:
 
 def crash_after_publishing_each_table(monkeypatch, run) -> int:
     """Rerun a stream until it finishes, failing it once right after each table's first write."""
-    create_text, crashed = Folder.create_text, set()
+    create_file, crashed = Folder.create_file, set()
 
     def create_and_crash(folder: Folder, name: str, text: str) -> None:
-        create_text(folder, name, text)
+        create_file(folder, name, text)
         if folder.path not in crashed:
             crashed.add(folder.path)
             raise OSError("made-up crash")
 
     with monkeypatch.context() as patch:
-        patch.setattr(Folder, "create_text", create_and_crash)
+        patch.setattr(Folder, "create_file", create_and_crash)
         for attempt in itertools.count():
             assert attempt == len(crashed), "The stream failed by itself"
             with suppress(StreamingQueryException):

@@ -9,6 +9,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from cofre.folders import Folder, scratch_folder
+from cofre.runtime import Scratch
 from cofre.warehouse import MicroBatch, Warehouse
 from cofre.warehouse import table as table_module
 from tests.support import frame, rows_of, sort_rows
@@ -117,17 +118,25 @@ def test_a_table_name_cannot_point_elsewhere(warehouse, name):
 
 def test_a_published_version_is_never_overwritten(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
-    folder.create_text("1.json", "first")
+    folder.create_file("1.json", b"first")
     with pytest.raises(FileExistsError):
-        folder.create_text("1.json", "second")
+        folder.create_file("1.json", b"second")
     assert folder.read_text("1.json") == "first"
 
 
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
-    one, other = scratch_folder(spark, "test"), scratch_folder(spark, "test")
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    one, other = scratch_folder(spark, "test").path, scratch_folder(spark, "test").path
     assert one != other
-    assert Path(one).parent == Path(other).parent == Path(shared)
+    assert Path(one).parent == Path(other).parent == Path(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_released_tables_are_removed_and_no_other_folder_can_be(spark, tmp_path):
+    with Scratch(spark) as scratch:
+        file = Path(scratch.stash(spark.range(1)).inputFiles()[0].removeprefix("file:"))
+        assert file.exists()
+    assert not file.exists()
+    with pytest.raises(PermissionError):
+        Folder(spark, str(tmp_path)).remove_early()
 
 
 def test_a_cluster_must_name_its_shared_folder():
