@@ -57,10 +57,12 @@ def size_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def balanced_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def balanced_batches(
+    batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that are cut by the `byte_slices` of their ``text``."""
     for batch in batches:
-        for run in byte_slices(batch["text"]):
+        for run in byte_slices(batch["text"], limit):
             yield batch[run]
 
 
