@@ -40,13 +40,13 @@ class Training:
         max_rows: The bound on the sample of labelled documents. Only their counts of the chosen
             terms leave the executors, so it also bounds the application's memory.
         max_terms: The most terms that a model may use.
-        min_evidence: The G statistic that a term needs; 15 arises by chance for one in 10,000.
+        min_evidence: The G statistic that a term needs; one in 4,000 reaches 12 by chance.
         penalty: The strength of the ridge penalty.
     """
 
     max_rows: int = 20_000
     max_terms: int = 2_000
-    min_evidence: float = 15.0
+    min_evidence: float = 12.0
     folds: int = 4
     penalty: float = 0.1
 
