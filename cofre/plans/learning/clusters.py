@@ -1,17 +1,16 @@
 """Behavioural segments, from the categories in which customers use their cards."""
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cofre.operators.ordered import OrderedGroups, RunningSum
 from cofre.operators.skew import lookup
+from cofre.plans.learning.features import sparse_vector
 from cofre.plans.marts.staging import Staging
 from cofre.runtime import concurrently, stash
 
 MIN_TRANSACTIONS = 10
-# The most used categories get an axis each, and all rarer ones share one more.
-CATEGORY_AXES = 128
 RESTARTS = 4
 
 
@@ -30,20 +29,18 @@ def category_profiles(staging: Staging) -> DataFrame:
 
 
 def assign_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
-    """Each customer's ``cluster_id``, by k-means on their profiles; axis 0 is the shared one."""
-    by_use = profiles.groupBy("categoria").agg(F.sum("share").alias("use"))
-    common = by_use.orderBy(F.desc("use"), "categoria").limit(CATEGORY_AXES).collect()
-    if not common:
+    """Each customer's ``cluster_id``, by k-means on sparse vectors with an axis per category."""
+    categories = stash(profiles.select("categoria").distinct())
+    size = categories.count()
+    if not size:
         return profiles.select("user_id", F.lit(0).alias("cluster_id"))
-    axis = F.array_position(F.lit(sorted(row.categoria for row in common)), F.col("categoria"))
-    axes = F.sequence(F.lit(0), F.lit(len(common)))
-    dense = F.transform(axes, lambda number: F.zeroifnull(F.col("shares")[number]))
+    numbered = OrderedGroups.of(categories, [], ["categoria"]).measure(number=RunningSum(F.lit(1)))
+    axes = stash(numbered.rows().select("categoria", (F.col("number") - 1).alias("axis")))
+    entries = F.sort_array(F.collect_list(F.struct("axis", "share")))
     points = stash(
-        profiles.groupBy("user_id", axis.cast("int").alias("axis"))
-        .agg(F.sum("share").alias("share"))
+        lookup(profiles, axes, ["categoria"], spread_by="user_id")
         .groupBy("user_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("axis", "share"))).alias("shares"))
-        .select("user_id", array_to_vector(dense).alias("features"))
+        .agg(sparse_vector(size, entries["axis"], entries["share"]).alias("features"))
     )
     return best_k_means(points, clusters).transform(points).drop("features")
 

@@ -2,9 +2,11 @@
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def log_size(value: Column | str) -> Column:
@@ -17,6 +19,16 @@ def feature_array(*features: Column) -> Column:
     return F.array(*(value.cast("double") for value in features)).alias("features")
 
 
+def sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """An MLlib vector from ascending indices and their values.
+
+    Spark has no function for this, but its JSON reader builds vectors from their stored form.
+    """
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    stored = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(stored)), StructType().add("vector", VectorUDT()))["vector"]
+
+
 def fit_linear_score(
     learner: LinearRegression | LogisticRegression, examples: DataFrame, label: Column
 ) -> Column:

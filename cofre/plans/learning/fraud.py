@@ -105,6 +105,7 @@ def card_fraud_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The score rises with the sum of three surprises, which are returned too so that an analyst
     can see why: an unusually large amount, an unfamiliar category and an unusually fast pace.
+    ``main_reason`` names the largest, and is null for a payment that scores 0.
     """
     payments = stash(with_signals(Staging.of_extract(spark, data_dir).cards))
     profiles, keys = account_profiles(payments), ["user_id", "categoria"]
@@ -123,7 +124,7 @@ def card_fraud_scores(spark: SparkSession, data_dir: str) -> DataFrame:
             "transaction_id",
             "user_id",
             (total / (total + HALF_SCORE_SURPRISE)).alias("fraud_score"),
-            F.greatest(*ranked)["reason"].alias("main_reason"),
+            F.when(total > 0, F.greatest(*ranked)["reason"]).alias("main_reason"),
             *columns.values(),
         )
     )

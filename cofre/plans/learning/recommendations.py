@@ -1,9 +1,9 @@
 """Which investment products to offer each investor next.
 
-Investors who have the same type among their favourites form a peer group, and all investors form
-one more. A type scores by its average share in the portfolios of each of an investor's groups,
-weighted by how much that group's type matters to the investor. Neither investors nor types are
-ever paired up, so the work is proportional to the holdings.
+The holders of a type form a peer group, and all investors form one more. A type scores by its
+average share in the portfolios of each of an investor's groups, weighted by how much that group's
+type matters to the investor. Every holding votes and every candidate is scored. Investments are
+counted per investor and type first, so the work per investor is bounded by the product range.
 """
 
 from datetime import UTC, datetime
@@ -17,7 +17,6 @@ from cofre.plans.marts.staging import Staging
 from cofre.runtime import stash
 
 HISTORY_END = datetime(2024, 7, 1, tzinfo=UTC)
-FAVOURITES = 3
 # Shares are whole millionths, so that sums and ties do not depend on the order of addition.
 WHOLE = 1_000_000
 # The weight of the group of all investors, whose ``peer_group`` is null.
@@ -27,52 +26,43 @@ PRIOR_MEMBERS = 5
 
 
 def portfolios(history: DataFrame, users: DataFrame) -> DataFrame:
-    """Per customer and type held: its ``share``, and the customer's ``types`` and ``groups``."""
-    investor = Window.partitionBy("user_id")
-    preference = F.row_number().over(investor.orderBy(F.desc("count"), "tipo_investimento"))
-    own = F.struct(F.col("tipo_investimento").alias("peer_group"), F.col("share").alias("weight"))
-    everyone = F.struct(F.lit(None).alias("peer_group"), F.lit(EVERYONE_WEIGHT).alias("weight"))
-    favourites = F.collect_list(F.when(F.col("preference") <= FAVOURITES, own)).over(investor)
-    share = F.floor(WHOLE * F.col("count") / F.sum("count").over(investor))
+    """Per customer and type held, the ``share`` of the customer's investments that are of it."""
+    share = F.floor(WHOLE * F.col("count") / F.sum("count").over(Window.partitionBy("user_id")))
     return (
         history.groupBy("user_id", "tipo_investimento")
         .count()
         .join(users, "user_id", "left_semi")
-        .withColumns({"share": share, "preference": preference})
-        .withColumn("types", F.max("preference").over(investor))
-        .withColumn("groups", F.concat(favourites, F.array(everyone)))
-        .drop("count")
+        .select("user_id", "tipo_investimento", share.alias("share"))
     )
 
 
-def peer_rankings(holdings: DataFrame) -> DataFrame:
-    """For each peer group, the types that its members hold, by ``place`` and ``average_share``."""
-    group = Window.partitionBy("peer_group")
-    all_shares = F.sum("shares").over(group) + PRIOR_MEMBERS * WHOLE
-    place = F.row_number().over(group.orderBy(F.desc("shares"), "tipo_investimento"))
+def memberships(holdings: DataFrame) -> DataFrame:
+    """Each investor's ``peer_group`` rows, with the ``weight`` of that group for the investor."""
+    own = holdings.toDF("user_id", "peer_group", "weight")
+    everyone = holdings.select("user_id", F.lit(EVERYONE_WEIGHT).alias("weight")).distinct()
+    return union_all([own, everyone])
+
+
+def peer_shares(holdings: DataFrame) -> DataFrame:
+    """For each peer group, the ``average_share`` of every type that its members hold."""
+    all_shares = F.sum("shares").over(Window.partitionBy("peer_group")) + PRIOR_MEMBERS * WHOLE
     return (
-        holdings.select("tipo_investimento", "share", F.inline("groups"))
+        holdings.join(memberships(holdings), "user_id")
         .groupBy("peer_group", "tipo_investimento")
         .agg(F.sum("share").alias("shares"))
-        .withColumns({"average_share": F.col("shares") / all_shares, "place": place})
+        .withColumn("average_share", F.col("shares") / all_shares)
     )
 
 
-def recommend_types(holdings: DataFrame, rankings: DataFrame, offers: int) -> DataFrame:
+def recommend_types(holdings: DataFrame, shares: DataFrame, offers: int) -> DataFrame:
     """For each investor, the best-scoring types that they lack.
 
-    Each of an investor's groups votes for as many of its leading types as the investor holds, and
-    ``offers`` more. The group of all investors therefore always supplies enough new ones.
+    The group of all investors holds every type, so every candidate gets a score.
     """
-    ballots = (
-        holdings.where(F.col("preference") == 1)
-        .select("user_id", "types", F.inline("groups"))
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("types") + offers)))
-    )
-    keys = ["peer_group", "place"]
+    members = memberships(holdings)
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "tipo_investimento")
     return (
-        lookup(ballots, rankings, keys, spread_by="user_id", how="inner", match_nulls=True)
+        lookup(members, shares, ["peer_group"], spread_by="user_id", how="inner", match_nulls=True)
         .groupBy("user_id", "tipo_investimento")
         .agg(F.sum(F.floor(F.col("weight") * F.col("average_share"))).alias("score"))
         .join(holdings, ["user_id", "tipo_investimento"], "left_anti")
@@ -91,4 +81,4 @@ def investment_recommendations(
         F.isnotnull("tipo_investimento") & (F.col("data_investimento") < instant(history_end))
     )
     holdings = stash(portfolios(history, staging.users))
-    return recommend_types(holdings, stash(peer_rankings(holdings)), offers)
+    return recommend_types(holdings, stash(peer_shares(holdings)), offers)

@@ -106,13 +106,23 @@ def test_clusters_are_tight_and_settled(spark, sample):
     assert to_own_mean.sum() < 0.4 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
-def test_distances_stay_exact_when_categories_outnumber_the_axes(
-    spark, awkward_extract, monkeypatch
-):
-    monkeypatch.setattr("cofre.plans.learning.clusters.CATEGORY_AXES", 3)
+def test_distances_are_exact_on_awkward_rows(spark, awkward_extract):
     checked_clusters(spark, awkward_extract)
 
 
+def test_five_planted_groups_are_recovered_over_hundreds_of_categories(spark, tmp_path):
+    """Each made-up group shops in 64 categories of its own."""
+    chance, users = random.Random(3), range(200)
+    purchases = [(u, 1, f"c{u % 5 * 64 + chance.randrange(64)}") for u in users for _ in range(300)]
+    data_dir = write_extract(
+        tmp_path,
+        users=[(user, None, None, None) for user in users],
+        card_transactions=[(key, *purchase, None) for key, purchase in enumerate(purchases)],
+    )
+    _, clusters, _ = checked_clusters(spark, data_dir)
+    assert len({(user % 5, cluster) for user, cluster in zip(users, clusters, strict=True)}) == 5
+
+
 def test_equal_profiles_share_one_cluster(spark, tmp_path):
     users = [(key, None, None, None) for key in range(3)]
     cards = [(key, key % 3, None, "Lazer", None) for key in range(30)]
@@ -210,6 +220,19 @@ def test_investors_who_hold_nearly_everything_get_what_is_left(spark, tmp_path):
     assert checked_offers(spark, data_dir) == {1: set(), 2: {"E"}, 3: set("CDE"), 4: set("ABC")}
 
 
+def test_a_fourth_holding_affects_the_offers(spark, tmp_path):
+    held = {1: "AABBCCD", 2: "AABBCCE"} | {user: ("DX", "EY")[user % 2] for user in range(3, 23)}
+    positions = [(user, kind, 1, "2024-01-01") for user, kinds in held.items() for kind in kinds]
+    data_dir = write_extract(
+        tmp_path,
+        users=[(user, None, None, None) for user in held],
+        investments=[(key, *position) for key, position in enumerate(positions)],
+    )
+    offers = investment_recommendations(spark, data_dir, offers=2)
+    chosen = offers.where("user_id < 3 AND tipo_investimento IN ('X', 'Y')").drop("rank_no")
+    assert rows_of(chosen) == [(1, "X"), (2, "Y")]
+
+
 def test_offers_are_complete_on_awkward_rows(spark, awkward_extract):
     assert checked_offers(spark, awkward_extract)
 
@@ -234,6 +257,15 @@ def test_planted_frauds_score_highest_and_for_the_right_reason(spark, tmp_path):
     assert rows_of(highest.select("transaction_id", "main_reason")) == list(enumerate(frauds))
 
 
+def test_confirmed_frauds_outrank_genuine_payments_and_a_score_of_0_has_no_reason(spark, sample):
+    scores = card_fraud_scores(spark, sample).toPandas()
+    assert (scores.fraud_score == 0).any()
+    assert (scores.main_reason.isna() == (scores.fraud_score == 0)).all()
+    labels = pd.read_parquet(f"{sample}/card_fraud_labels.parquet").dropna(subset="is_fraud")
+    reviewed = scores.merge(labels, on="transaction_id")
+    assert area_under_roc(reviewed.fraud_score, reviewed.is_fraud.astype(bool)) > 0.7
+
+
 def surprise_among(own: float, others: pd.Series) -> float:
     """A signal's surprise against other payments and five imagined ones of mean 0 and spread 1."""
     others = others.dropna()
