@@ -31,10 +31,13 @@ def compare_with_last(
     )
 
 
-def fill_silent_days(daily: DataFrame, day: str, count: str) -> DataFrame:
-    """Daily counts per ``table_name``, with 0 for each day missing between its first and last."""
+def fill_silent_days(
+    daily: DataFrame, day: str, count: str, until: Column | None = None
+) -> DataFrame:
+    """Daily counts per ``table_name``, with 0 for each missing day up to its last or ``until``."""
     next_day = F.lead(day).over(Window.partitionBy("table_name").orderBy(day))
-    gaps = daily.withColumn("_gap", F.coalesce(F.datediff(next_day, day) - 1, F.lit(0)))
+    last_silent_day = F.coalesce(F.date_sub(next_day, 1), F.col(day) if until is None else until)
+    gaps = daily.withColumn("_gap", F.datediff(last_silent_day, day))
     days = gaps.withColumn("_offset", F.explode(F.sequence(F.lit(0), "_gap")))
     return days.select(
         "table_name",

@@ -47,7 +47,8 @@ SELECT
     sum(loaded)::BIGINT AS loaded_rows,
     sum(arriving)::BIGINT AS batch_rows,
     sum((p - q) * ln(p / q)) AS stability_index,
-    stability_index >= 0.25 AS has_drifted
+    stability_index >= 0.25 AND stability_index > (1 / loaded_rows + 1 / batch_rows)
+        * (count(*) - 1 + 2 * sqrt((count(*) - 1) * ln(1000)) + 2 * ln(1000)) AS has_drifted
 FROM shares
 GROUP BY table_name, feature
 HAVING loaded_rows > 0 AND batch_rows > 0

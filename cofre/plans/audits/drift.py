@@ -1,7 +1,8 @@
 """Whether the data keeps arriving in its usual volume and with its usual content."""
 
+import math
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,10 +25,12 @@ FEWEST_WEEKS = 3
 CHANCE_DEVIATIONS = 3
 # The population stability index from which a distribution is commonly held to have shifted.
 DRIFT_INDEX = 0.25
+# How often a batch that is drawn like the loaded rows may still be taken for drift.
+FALSE_ALARM_CHANCE = 0.001
 
 
 def rows_per_run(extract: Extract, specs: Sequence[TableSpec]) -> DataFrame:
-    """The ``row_count`` of each daily run from a table's first rows to its last, empty runs too."""
+    """The ``row_count`` of each table and daily run that has rows."""
 
     def count(spec: TableSpec) -> DataFrame:
         # A row dated exactly at a run's time still belongs to that run.
@@ -36,37 +39,43 @@ def rows_per_run(extract: Extract, specs: Sequence[TableSpec]) -> DataFrame:
         runs = dated.groupBy(run_date.alias("run_date")).agg(F.count("*").alias("row_count"))
         return runs.withColumn("table_name", F.lit(spec.name))
 
-    return fill_silent_days(union_all(map(count, specs)), "run_date", "row_count")
+    return union_all(map(count, specs))
 
 
 def daily_volume_anomalies(
     spark: SparkSession, data_dir: str, specs: Sequence[TableSpec] = BANK_TABLES
 ) -> DataFrame:
     """Apply the row-count rule to the whole history, as the daily runs would have seen it."""
-    runs = rows_per_run(Extract(spark, data_dir), specs)
+    runs = fill_silent_days(rows_per_run(Extract(spark, data_dir), specs), "run_date", "row_count")
     return compare_with_last(runs, "run_date", "row_count", warning_threshold(specs))
 
 
 def weekday_volume_anomalies(
-    spark: SparkSession, data_dir: str, specs: Sequence[TableSpec] = BANK_TABLES
+    spark: SparkSession,
+    data_dir: str,
+    specs: Sequence[TableSpec] = BANK_TABLES,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Find outages and peaks by comparing each run with the same weekday of earlier weeks.
 
     Comparing with the day before also fires on a weekly rhythm, on the day after an outage, and on
-    the chance swings of a small table.
+    the chance swings of a small table. Every table is followed up to ``as_of``, by default the last
+    run of any table, so an outage shows while it lasts. ``change_pct`` is null where 0 is usual.
     """
+    runs = rows_per_run(Extract(spark, data_dir), specs)
+    last_run = F.lit(as_of) if as_of else runs.agg(F.max("run_date")).scalar()
+    runs = fill_silent_days(runs.where(F.col("run_date") <= last_run), "run_date", "row_count", last_run)
     weekday = Window.partitionBy("table_name", F.dayofweek("run_date")).orderBy("run_date")
     earlier = F.collect_list("row_count").over(weekday.rowsBetween(-USUAL_WEEKS, -1))
     lower_median = F.get("earlier", ((F.size("earlier") - 1) / 2).cast("int"))
     count, usual = F.col("row_count"), F.col("usual_count")
     return (
-        rows_per_run(Extract(spark, data_dir), specs)
-        .withColumn("earlier", F.sort_array(earlier))
+        runs.withColumn("earlier", F.sort_array(earlier))
         .where(F.size("earlier") >= FEWEST_WEEKS)
         .withColumn("usual_count", lower_median)
         .withColumn("change_pct", change_pct(count, usual))
-        .where(F.col("change_pct") >= warning_threshold(specs))
-        .where(F.abs(count - usual) > CHANCE_DEVIATIONS * F.sqrt(usual))
+        .where((usual == 0) | (F.col("change_pct") >= warning_threshold(specs)))
+        .where(F.abs(count - usual) > CHANCE_DEVIATIONS * F.sqrt(F.greatest(usual, F.lit(1))))
         .drop("earlier")
     )
 
@@ -77,6 +86,7 @@ def batch_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     This catches what a row count cannot, such as a renamed category or amounts in another unit.
     Amounts are compared by sign and number of digits. ``stability_index`` is the population
     stability index, with half a row added to every value so that a new one counts as finite.
+    Drift also needs an index beyond what chance gives for that many rows and values.
     Loan statuses are left out: they change as loans age, so new loans always differ from old ones.
     """
     extract, specs = Extract(spark, data_dir), {spec.name: spec for spec in ACTIVITY_TABLES}
@@ -98,13 +108,18 @@ def batch_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     old, new = F.col("old") + 0.5, F.col("new") + 0.5
     # The sum of (p - q) * ln(p / q), arranged so that the two totals need no pass of their own.
     index = F.sum(new * F.log(new / old)) / F.sum(new) - F.sum(old * F.log(new / old)) / F.sum(old)
+    # By chance, the index is a multiple of a chi-squared variable; this is Laurent and Massart's
+    # bound on its tail.
+    freedom, rarity = F.count("*") - 1, -math.log(FALSE_ALARM_CHANCE)
+    scale = F.try_divide(F.sum("old") + F.sum("new"), F.sum("old").cast("double") * F.sum("new"))
+    by_chance = scale * (freedom + 2 * F.sqrt(freedom * rarity) + 2 * rarity)
     return (
         values.groupBy("table_name", "feature")
         .agg(
             F.sum("old").alias("loaded_rows"),
             F.sum("new").alias("batch_rows"),
             index.alias("stability_index"),
-            (index >= DRIFT_INDEX).alias("has_drifted"),
+            ((index >= DRIFT_INDEX) & (index > by_chance)).alias("has_drifted"),
         )
         .where((F.col("loaded_rows") > 0) & (F.col("batch_rows") > 0))
     )

@@ -13,7 +13,9 @@ runs AS (
 calendar AS (
     SELECT
         table_name,
-        unnest(generate_series(min(run_date), max(run_date), INTERVAL 1 DAY))::DATE AS run_date
+        unnest(
+            generate_series(min(run_date), (SELECT max(run_date) FROM runs), INTERVAL 1 DAY)
+        )::DATE AS run_date
     FROM runs
     GROUP BY table_name
 ),
@@ -28,4 +30,6 @@ SELECT
 FROM days r JOIN days e
     ON e.table_name = r.table_name AND r.run_date - e.run_date IN (7, 14, 21, 28, 35, 42, 49, 56)
 GROUP BY r.table_name, r.run_date, r.row_count
-HAVING count(*) >= 3 AND change_pct >= 30 AND abs(r.row_count - usual_count) > 3 * sqrt(usual_count)
+HAVING count(*) >= 3
+    AND (usual_count = 0 OR change_pct >= 30)
+    AND abs(r.row_count - usual_count) > 3 * sqrt(greatest(usual_count, 1))

@@ -2,6 +2,8 @@
 
 from datetime import date, timedelta
 
+import pytest
+
 from cofre.plans.audits.drift import batch_drift, daily_volume_anomalies, weekday_volume_anomalies
 from tests.support import rows_of, utc, write_extract
 
@@ -20,6 +22,20 @@ def test_an_outage_stands_out_from_the_weekly_rhythm(spark, tmp_path):
     ]
 
 
+def test_an_outage_that_goes_on_and_a_peak_on_a_silent_weekday_are_reported(spark, tmp_path):
+    days = [utc("2024-01-01") + timedelta(days=offset) for offset in range(38)]
+    times = [day for day in days[:35] if day.weekday() < 6 or day == days[34] for _ in range(20)]
+    data_dir = write_extract(
+        tmp_path,
+        card_transactions=[(key, 1, 10, "Lazer", at) for key, at in enumerate(times)],
+        loans=[(key, 1, 10, "paid", 1, at) for key, at in enumerate(days)],
+    )
+    outage = [("card_transactions", day.date(), 0, 20, 100.0) for day in days[35:]]
+    expected = [("card_transactions", days[34].date(), 20, 0, None), *outage]
+    assert rows_of(weekday_volume_anomalies(spark, data_dir)) == expected
+    assert rows_of(weekday_volume_anomalies(spark, data_dir, as_of=days[35].date())) == expected[:2]
+
+
 def test_amounts_sent_in_cents_are_drift_though_the_volume_is_usual(spark, tmp_path):
     def payments(first_key: int, unit: int, day: str) -> list[tuple]:
         categories = ("Lazer", "Padaria")
@@ -35,6 +51,7 @@ def test_amounts_sent_in_cents_are_drift_though_the_volume_is_usual(spark, tmp_p
     assert rows_of(verdicts) == [("amount", True), ("label", False)]
 
 
-def test_an_ordinary_batch_is_no_drift(spark, sample_data):
-    verdicts = batch_drift(spark, str(sample_data / "sf0.1")).select("has_drifted")
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_an_ordinary_batch_of_any_size_is_no_drift(spark, sample_data, scale):
+    verdicts = batch_drift(spark, str(sample_data / scale)).select("has_drifted")
     assert rows_of(verdicts) == [(False,)] * 5
