@@ -2,25 +2,39 @@
 
 import argparse
 import inspect
+import json
 import logging
 import os
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from cofre.jobs import Job, all_jobs
 from cofre.plans.daily import refresh
+from cofre.plans.ingestion.health import load_health
 from cofre.plans.ingestion.loader import ingest
-from cofre.plans.marts.build import publish_models
+from cofre.plans.marts.build import publish_models, stored_models
+from cofre.plans.marts.dictionary import publish_all
 from cofre.plans.marts.staging import Staging
 from cofre.plans.quality.data_tests import QualityReport, run_data_tests
-from cofre.plans.reports.balances import REPORT_SIZE, personal_data_allowed, publish_report
+from cofre.plans.reports.balances import (
+    REPORT_SIZE,
+    json_record,
+    personal_data_allowed,
+    publish_report,
+)
 from cofre.runtime import build_session
-from cofre.settings import BANK_TABLES, TableSpec, read_table_specs
+from cofre.settings import (
+    BANK_TABLES,
+    DAILY_TESTS,
+    DataTest,
+    TableSpec,
+    read_data_tests,
+    read_table_specs,
+)
 from cofre.sources.extract import Extract, Source
-from cofre.sources.jdbc import Connection, read_source
+from cofre.sources.jdbc import Connection, Database
 from cofre.streaming.runner import Pace
 from cofre.warehouse import Warehouse
 
@@ -46,17 +60,21 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("--warehouse", required=True, help="the warehouse's folder")
         return added
 
-    for loading in (add("refresh", _refresh), add("ingest", _ingest)):
+    daily = add("refresh", _refresh)
+    for loading in (daily, add("ingest", _ingest)):
         loading.add_argument("--data", help="a folder of extracts to load instead of the database")
         loading.add_argument("--tables", help="a TOML file of table settings")
     add("build", _build)
-    add("test", _test)
+    for testing in (daily, add("test", _test)):
+        testing.add_argument("--tests", help="a TOML file of data tests to run instead of the nine")
+    add("publish", _publish)
     report = add("report", _report)
     report.add_argument("--table", default="mart.kpi_performance_geral", help="the KPI table")
     report.add_argument("--size", type=int, default=REPORT_SIZE, help="how many customers")
     add("sql", _sql).add_argument("query", help="a Spark SQL query")
     add("compact", _compact).add_argument("table", help="a name such as raw.loans")
     add("unused", _unused)
+    add("health", _health, needs_warehouse=False).add_argument("logs", help="a log file or folder")
     add("jobs", _jobs, needs_warehouse=False)
     run = add("run", _run, needs_warehouse=False)
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
@@ -84,9 +102,11 @@ def _source_and_specs(
     specs = read_table_specs(options.tables) if options.tables else BANK_TABLES
     if options.data:
         return Extract(spark, options.data).as_delivered, specs
-    connection = Connection.from_environment(os.environ)
-    keys = {spec.name: spec.primary_key for spec in specs}
-    return lambda table: read_source(spark, connection, table, keys[table]), specs
+    return Database(spark, Connection.from_environment(os.environ)), specs
+
+
+def _tests(options: argparse.Namespace) -> Sequence[DataTest]:
+    return read_data_tests(options.tests) if options.tests else DAILY_TESTS
 
 
 def _verdict(quality: QualityReport) -> int:
@@ -97,7 +117,8 @@ def _verdict(quality: QualityReport) -> int:
 def _refresh(options: argparse.Namespace) -> int:
     """Ingest, build and test in one go."""
     warehouse = _warehouse(options)
-    return _verdict(refresh(warehouse, *_source_and_specs(warehouse.spark, options)).quality)
+    source, specs = _source_and_specs(warehouse.spark, options)
+    return _verdict(refresh(warehouse, source, specs, _tests(options)).quality)
 
 
 def _ingest(options: argparse.Namespace) -> None:
@@ -115,15 +136,19 @@ def _build(options: argparse.Namespace) -> None:
 def _test(options: argparse.Namespace) -> int:
     """Run the data tests; the exit code is 3 if any fails."""
     warehouse = _warehouse(options)
-    return _verdict(run_data_tests(warehouse, Staging(warehouse.read_raw)))
+    return _verdict(run_data_tests(warehouse, stored_models(warehouse), _tests(options)))
+
+
+def _publish(options: argparse.Namespace) -> None:
+    """Put the raw tables, staging views and rebuilt marts into the catalog."""
+    print(*publish_all(_warehouse(options)), sep="\n")
 
 
 def _report(options: argparse.Namespace) -> None:
     """Print the top customers as JSON; names are masked unless ALLOW_PII is 'true'."""
     warehouse = _warehouse(options)
     report = publish_report(warehouse, options.table, options.size, personal_data_allowed())
-    record = F.to_json(F.struct(*report.drop("rank_no").columns), {"ignoreNullFields": "false"})
-    for (line,) in report.orderBy("rank_no").select(record).collect():
+    for (line,) in report.orderBy("rank_no").select(json_record()).collect():
         print(line)
 
 
@@ -138,7 +163,7 @@ def _compact(options: argparse.Namespace) -> None:
     """Rewrite a table as one plain Parquet folder, and print that folder."""
     table = _warehouse(options).table(options.table)
     table.compact()
-    print(*table.folders())
+    print(*table.paths())
 
 
 def _unused(options: argparse.Namespace) -> None:
@@ -147,6 +172,13 @@ def _unused(options: argparse.Namespace) -> None:
         print(path)
 
 
+def _health(options: argparse.Namespace) -> None:
+    """Summarise each table's loads per month from the lines that they logged."""
+    months = load_health(build_session().read.text(options.logs))
+    for month in months.orderBy("table_name", "month_start").toLocalIterator():
+        print(json.dumps(month.asDict(), default=str))
+
+
 def _jobs(options: argparse.Namespace) -> None:
     """List the jobs that 'run' accepts."""
     for name, job in sorted(all_jobs().items()):

@@ -17,25 +17,28 @@ class Folder:
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
         self._made_here = False
 
-    def create(self) -> str:
-        """Create the folder unless it exists, and give its absolute path with the scheme."""
-        self._files.mkdirs(self._location)
+    def uri(self) -> str:
+        """The absolute path with its scheme."""
         return self._files.makeQualified(self._location).toString()
 
-    def create_until_exit(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
+    def create(self) -> None:
+        """Create the folder unless it exists."""
+        self._files.mkdirs(self._location)
+
+    def create_new(self, until_exit: bool = False) -> None:
+        """Create the folder, which must be new, perhaps to be removed when the application ends."""
         if self._files.exists(self._location):
             raise FileExistsError(self.path)
-        self._files.mkdirs(self._location)
-        self._files.deleteOnExit(self._location)
+        self.create()
         self._made_here = True
+        if until_exit:
+            self._files.deleteOnExit(self._location)
 
-    def remove_early(self) -> None:
-        """Remove a folder that `create_until_exit` made; any other folder is refused."""
+    def remove(self, name: str = ".") -> None:
+        """Remove a folder that `create_new` made, or something in it; any other one is refused."""
         if not self._made_here:
-            raise PermissionError(f"{self.path} is not a scratch folder of this run")
-        self._files.delete(self._location, True)
-        self._files.cancelDeleteOnExit(self._location)
+            raise PermissionError(f"{self.path} was not made by this run")
+        self._files.delete(self._inside(name), True)
 
     def find(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, relative to the folder."""
@@ -50,26 +53,38 @@ class Folder:
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
-        stream = self._files.open(self._new_path(self._location, name))
+        stream = self._files.open(self._inside(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def create_file(self, name: str, content: bytes) -> None:
-        """Create a small file that appears whole or not at all; an existing one is an error."""
-        draft = self._new_path(self._location, f"_{uuid4().hex}")
-        target = self._new_path(self._location, name)
-        stream = self._files.create(draft, False)
+    def write_file(self, name: str, content: bytes) -> None:
+        """Give a small file this content, whatever it held before."""
+        stream = self._files.create(self._inside(name), True)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name}")
+
+    def create_file(self, name: str, content: bytes) -> None:
+        """Create a small file that appears whole or not at all; an existing one is an error."""
+        draft = f"_{uuid4().hex}"
+        self.write_file(draft, content)
+        self.move(draft, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename something within the folder; a name that is taken is an error."""
+        target = self._inside(new_name)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._inside(name), target):
+            raise FileExistsError(f"{self.path}/{new_name}")
+
+    def _inside(self, name: str):
+        return self._new_path(self._location, name)
 
     def _glob(self, pattern: str):
-        return self._files.globStatus(self._new_path(self._location, pattern)) or []
+        return self._files.globStatus(self._inside(pattern)) or []
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
@@ -84,5 +99,5 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         shared = tempfile.gettempdir()
     folder = Folder(spark, f"{shared.rstrip('/')}/cofre-{label}-{uuid4().hex}")
-    folder.create_until_exit()
+    folder.create_new(until_exit=True)
     return folder

@@ -1,5 +1,7 @@
 """UTC time expressions that give the same answer whatever the session's time zone is."""
 
+import re
+from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
@@ -13,6 +15,8 @@ DAY = timedelta(days=1)
 _ISO_TIMESTAMP = (
     r"\A(?!0000)\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?)?\z"
 )
+# The fields of a date layout, each with its value where a layout leaves it out.
+_LAYOUT_FIELDS = {"Y": "0000", "m": "01", "d": "01", "H": "00", "M": "00", "S": "00"}
 
 
 def instant(moment: datetime | None) -> Column:
@@ -61,8 +65,28 @@ def parse_timestamp(text: Column | str) -> Column:
     return F.when(text.rlike(_ISO_TIMESTAMP), F.concat(text, missing_zone).try_cast("timestamp"))
 
 
-def as_utc(value: Column, data_type: T.DataType) -> Column:
-    """A timestamp, zoneless timestamp, date or text of the given type as a UTC timestamp."""
+def parse_layout(text: Column, layout: str) -> Column:
+    """Text in a layout such as ``%d/%m/%Y %H:%M`` as a UTC timestamp, or null if it does not fit.
+
+    The fields are ``%Y``, which is required, ``%m``, ``%d``, ``%H``, ``%M`` and ``%S``, each with
+    all its digits. The text is rearranged into ISO form, so the same times count as impossible.
+    """
+    fields = re.findall("%(.?)", layout)
+    if "Y" not in fields or len(set(fields) & _LAYOUT_FIELDS.keys()) < len(fields):
+        raise ValueError(f"The date layout {layout!r} needs %Y and may have %m %d %H %M %S once each")
+    pattern, parts = rf"\A{re.escape(layout)}\z", dict(_LAYOUT_FIELDS)
+    for name in fields:
+        pattern = pattern.replace(f"%{name}", f"(?<{name}>[0-9]{{{len(parts[name])}}})")
+        parts[name] = f"${{{name}}}"
+    iso = "{Y}-{m}-{d}T{H}:{M}:{S}".format(**parts)
+    return parse_timestamp(F.regexp_replace(F.trim(text), pattern, iso))
+
+
+def as_utc(value: Column, data_type: T.DataType, layouts: Sequence[str] = ()) -> Column:
+    """A timestamp, zoneless timestamp, date or text of the given type as a UTC timestamp.
+
+    Text that is not ISO is tried in the further layouts, in order.
+    """
     if isinstance(data_type, T.TimestampType):
         return value
     if isinstance(data_type, T.TimestampNTZType):
@@ -70,7 +94,8 @@ def as_utc(value: Column, data_type: T.DataType) -> Column:
         return F.timestamp_seconds(since_epoch.cast("decimal(18,6)"))
     if isinstance(data_type, T.DateType):
         return utc_midnight(value)
-    return parse_timestamp(value.cast("string"))
+    text = value.cast("string")
+    return F.coalesce(parse_timestamp(text), *(parse_layout(text, layout) for layout in layouts))
 
 
 def is_after(value: Column, data_type: T.DataType, moment: datetime) -> Column:

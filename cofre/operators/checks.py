@@ -53,9 +53,9 @@ def check_business_rules(rows: DataFrame, rules: Sequence[str]) -> DataFrame:
     return rows.where(breaks_any(rules))
 
 
-def is_out_of_range(column: str, lowest: float, highest: float) -> Column:
-    """The condition behind `check_range`, for counting or labelling failures in a shared pass."""
-    return ~F.col(column).between(lowest, highest)
+def is_out_of_range(column: str, lowest: float | None, highest: float | None) -> Column:
+    """The condition behind `check_range`, for a shared pass. A bound of None excludes nothing."""
+    return (F.col(column) < F.lit(lowest)) | (F.col(column) > F.lit(highest))
 
 
 def is_not_positive(column: str) -> Column:

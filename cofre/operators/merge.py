@@ -1,50 +1,22 @@
 """Merging a batch into a stored table by key."""
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from cofre.operators.checks import check_required_columns, check_unique
-from cofre.operators.frames import union_all
-from cofre.warehouse import Batch, Table
+from cofre.runtime import concurrently
+from cofre.warehouse import Batch, Change, Table, key_bounds
 
 
 class DuplicateKeyError(ValueError):
     """A batch holds several rows for one key, so the outcome of merging it is undefined."""
 
 
-@dataclass(frozen=True)
-class PreparedMerge:
-    """A merge that is validated and written, and takes effect when it is published."""
-
-    target: Table
-    key: str
-    batch: Batch
-    matched_keys: Batch
-
-    @property
-    def updated(self) -> int:
-        """The number of batch rows that replace a stored row, whether they change it or not."""
-        return self.matched_keys.row_count
-
-    def publish(self) -> None:
-        """Make the merge visible, all at once."""
-        self.target.upsert(self.batch, [self.key], removing=self.matched_keys)
-
-
-def key_metrics(rows: DataFrame, key: str) -> dict[str, Column]:
-    """What to measure while writing a batch, so that `prepare_merge` can skip older keys."""
-    is_serial = key in rows.columns and isinstance(rows.schema[key].dataType, IntegralType)
-    return {"lowest_key": F.min(key)} if is_serial else {}
-
-
-def prepare_merge(target: Table, batch: Batch, key: str) -> PreparedMerge:
-    """Validate a written batch and find the stored rows that it replaces, in one job.
+def prepare_merge(target: Table, batch: Batch, key: str) -> Change:
+    """Validate a written batch, and rewrite the files that hold rows which it replaces.
 
-    Of the target, only the key column is read, and with `key_metrics` only from the batch's lowest
-    key on. For a batch of new serial keys, Parquet statistics then skip the whole table.
+    To find those, only the target's key column is read, and with `key_bounds` only within the
+    batch's range of keys. For a batch of new serial keys, Parquet statistics skip the whole table.
 
     Raises:
         MissingColumnsError: The batch lacks a column of the target.
@@ -52,17 +24,15 @@ def prepare_merge(target: Table, batch: Batch, key: str) -> PreparedMerge:
     """
     columns = target.schema()
     check_required_columns(batch.rows, columns.names, target.name)
-    if any(column.dataType != batch.rows.schema[column.name].dataType for column in columns):
-        batch = target.stage(batch.rows.select([F.col(c.name).cast(c.dataType) for c in columns]))
-    matched = target.read(matching=batch.rows.select(key)).select(key)
-    if (lowest := batch.metrics.get("lowest_key")) is not None:
-        matched = matched.where(F.col(key) >= lowest)
-    repeated_key = F.min(F.when(F.isnotnull("n_records"), F.col(key)))
-    keys = union_all([matched, check_unique(batch.rows, key)]).hint("rebalance")
-    found = target.stage(keys, {"repeated_key": repeated_key})
-    if (repeated := found.metrics["repeated_key"]) is not None:
-        raise DuplicateKeyError(f"The batch for {target.name} repeats {key} {repeated}")
-    return PreparedMerge(target, key, batch, found)
+    if any(column.dataType != batch.schema[column.name].dataType for column in columns):
+        rows = batch.rows.select([F.col(c.name).cast(c.dataType) for c in columns])
+        batch = target.stage(rows, key_bounds(rows, key))
+    with concurrently(target.spark) as start:
+        repeated = start(check_unique(batch.rows, key).first)
+        change = target.prepare_upsert(batch, [key])
+    if repeated.result():
+        raise DuplicateKeyError(f"The batch for {target.name} repeats {key} {repeated.result()[0]}")
+    return change
 
 
 def merge_upsert(target: Table, rows: DataFrame, key: str) -> None:
@@ -71,4 +41,4 @@ def merge_upsert(target: Table, rows: DataFrame, key: str) -> None:
     A match takes every column from the batch, nulls included. Null keys never match, nothing is
     deleted, and the target keeps its schema. If anything fails, the target stays as it was.
     """
-    prepare_merge(target, target.stage(rows, key_metrics(rows, key)), key).publish()
+    prepare_merge(target, target.stage(rows, key_bounds(rows, key)), key).publish()

@@ -6,21 +6,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cofre.runtime import fits_broadcast, shuffle_partitions
+from cofre.runtime import fits_broadcast, input_bytes, shuffle_partitions
 
 SAMPLES_PER_PARTITION = 32
 MAX_SAMPLE_ROWS = 200_000
+# Rows that take more than this on disk get a smaller sample, and so fewer and larger slices.
+WIDEST_ROW_BYTES = 128
 # A key is hot if it would fill a quarter of a shuffle partition.
 HOT_SAMPLES = SAMPLES_PER_PARTITION // 4
 
 
 def planning_sample(rows: DataFrame) -> DataFrame:
-    """A uniform sample, never above twice ``MAX_SAMPLE_ROWS``, to find where to split work.
+    """A uniform sample of at most ``MAX_SAMPLE_ROWS``, from one pass, to find where to split work.
 
-    It only ever decides how rows are spread over tasks, never what a result holds.
+    The rows are not counted first. Their input's size gives a generous fraction, and a random top-k
+    trims the surplus. The sample only ever decides how rows are spread over tasks, never a result.
     """
     size = min(shuffle_partitions(rows.sparkSession) * SAMPLES_PER_PARTITION, MAX_SAMPLE_ROWS)
-    return rows.sample(fraction=size / max(rows.count(), size), seed=0).limit(2 * size)
+    stored = input_bytes(rows)
+    fewest_rows = rows.count() if stored is None else stored / WIDEST_ROW_BYTES
+    return rows.sample(fraction=size / max(fewest_rows, size), seed=0).orderBy(F.rand(1)).limit(size)
 
 
 def lookup(

@@ -7,6 +7,7 @@ from cofre.functions.money import money_sum, ratio
 from cofre.operators.changes import differs, pair_snapshots
 from cofre.operators.frames import union_all
 from cofre.operators.ordered import Next, OrderedGroups, Previous, RunningSum
+from cofre.runtime import stash
 from cofre.settings import LOAN_STATUSES
 from cofre.sources.extract import Extract
 
@@ -52,7 +53,7 @@ def loan_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     extract = Extract(spark, data_dir)
     feed = extract.table("loan_feed").where(F.isnotnull("id"))
-    messages = feed.select("id", "status", "feed_seq", "changed_at").distinct()
+    messages = stash(feed.select("id", "status", "feed_seq", "changed_at").distinct())
     states = union_all([extract.table("loans").select("id", "status"), messages])
     # Wrapped in a struct, a null status differs from having no earlier state.
     state = F.struct("status")

@@ -10,7 +10,7 @@ from cofre.plans.ingestion.loads import seed_raw
 from cofre.plans.marts.build import publish_models
 from cofre.plans.marts.staging import Staging
 from cofre.plans.quality.data_tests import QualityReport, run_data_tests
-from cofre.settings import BANK_TABLES, TableSpec
+from cofre.settings import BANK_TABLES, DAILY_TESTS, DataTest, TableSpec
 from cofre.sources.extract import Extract, Source
 from cofre.warehouse import Warehouse
 
@@ -25,16 +25,18 @@ class Refresh:
 
 
 def refresh(
-    warehouse: Warehouse, source: Source, specs: Sequence[TableSpec] = BANK_TABLES
+    warehouse: Warehouse,
+    source: Source,
+    specs: Sequence[TableSpec] = BANK_TABLES,
+    tests: Sequence[DataTest] = DAILY_TESTS,
 ) -> Refresh:
     """Run the three stages in order. An error stops the later ones, and a retry is safe.
 
     Failed data tests are not errors: they are reported, and the marts stay published.
     """
     loads = ingest(warehouse, source, specs)
-    staging = Staging(warehouse.read_raw)
-    models = publish_models(warehouse, staging)
-    return Refresh(loads, models, run_data_tests(warehouse, staging))
+    models = publish_models(warehouse, Staging(warehouse.read_raw))
+    return Refresh(loads, models, run_data_tests(warehouse, models, tests))
 
 
 def daily_refresh(

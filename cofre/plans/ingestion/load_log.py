@@ -1,10 +1,11 @@
 """The load log: one row per loaded table and run, and what it says about batch sizes."""
 
-from collections.abc import Sequence
-from datetime import datetime
+import json
+import logging
+from collections.abc import Mapping, Sequence
+from datetime import UTC, datetime
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +15,12 @@ from cofre.sources.extract import Extract
 from cofre.sources.schemas import SCHEMAS
 from cofre.warehouse import MicroBatch, Table
 
+logger = logging.getLogger(__name__)
+
 LOAD_LOG = "meta.ingestion_metrics"
+# Each load also logs a line in which a JSON object with these keys follows the marker.
+LINE_MARKER = "metrics="
+LINE_KEYS = ("table", "rows_extracted", "extraction_time_sec", "load_time_sec", "timestamp")
 
 
 class LogEntry(NamedTuple):
@@ -26,15 +32,23 @@ class LogEntry(NamedTuple):
     load_time_sec: float
     logged_at: datetime
 
+    def as_record(self) -> dict:
+        """The entry with the keys and values of its JSON line."""
+        time = self.logged_at.astimezone(UTC).isoformat(timespec="microseconds")
+        return dict(zip(LINE_KEYS, (*self[:-1], time), strict=True))
+
+    @classmethod
+    def from_record(cls, record: Mapping) -> "LogEntry":
+        """The inverse of `as_record`."""
+        *figures, time = (record[key] for key in LINE_KEYS)
+        return cls(*figures, datetime.fromisoformat(time))
+
 
-def append_metrics(
-    log: Table, entries: Sequence[LogEntry], micro_batch: MicroBatch | None = None
-) -> None:
-    """Add entries to the log as one file, creating the log on first use."""
-    if entries:
-        records = pa.Table.from_pylist([entry._asdict() for entry in entries])
-        rows = log.spark.createDataFrame(records, SCHEMAS["ingestion_metrics"])
-        log.append(rows.coalesce(1), micro_batch)
+def append_metrics(log: Table, entry: LogEntry, micro_batch: MicroBatch) -> None:
+    """Add an entry to the log, once for the micro-batch, and report it as one JSON line."""
+    if not log.has_applied(micro_batch):
+        logger.info("%s%s", LINE_MARKER, json.dumps(entry.as_record()))
+        log.append(log.stage_records([entry._asdict()], SCHEMAS["ingestion_metrics"]), micro_batch)
 
 
 def logged_runs(log: DataFrame) -> DataFrame:

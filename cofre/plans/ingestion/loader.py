@@ -2,7 +2,8 @@
 
 Loading has two phases. Extracting, validating and writing a batch publishes nothing, so all
 tables go through that side by side. The batches are then published in the configured order, up
-to the first table that failed. Everything a retry needs to know is in the warehouse.
+to the first table that failed. Each load's log entry is published together with its rows, as the
+raw table's receipt, so a retry can log a load that was stopped right after it took effect.
 """
 
 import logging
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cofre.operators.checks import breaks_any, check_required_columns
-from cofre.operators.merge import PreparedMerge, key_metrics, prepare_merge
+from cofre.operators.merge import prepare_merge
 from cofre.operators.timestamps import (
     coerce_timestamps,
     high_water_mark,
@@ -27,7 +28,8 @@ from cofre.plans.ingestion.load_log import LOAD_LOG, LogEntry, append_metrics, l
 from cofre.runtime import concurrently
 from cofre.settings import TableSpec
 from cofre.sources.extract import Source
-from cofre.warehouse import Batch, Warehouse
+from cofre.sources.jdbc import Database
+from cofre.warehouse import Batch, Change, MicroBatch, Warehouse, key_bounds
 
 logger = logging.getLogger(__name__)
 
@@ -71,7 +73,7 @@ class _PreparedLoad:
     cutoff: datetime | None
     source_rows: int | None
     batch: Batch
-    merge: PreparedMerge | None
+    change: Change
     extraction_seconds: float
     preparation_seconds: float
 
@@ -91,7 +93,9 @@ def ingest(
         raise ValueError("There are no tables to load")
     if len({spec.name for spec in specs}) < len(specs):
         raise ValueError("A run can load each table only once")
-    loaded, entries = [], []
+    for spec in specs:
+        _log_last_load(warehouse, spec.name)
+    loaded = []
     with concurrently(warehouse.spark) as start:
         last_counts = start(_last_counts, warehouse)
         preparations = [start(_prepare, warehouse, source, spec) for spec in specs]
@@ -99,12 +103,10 @@ def ingest(
             for preparation in preparations:
                 load = preparation.result()
                 last_count = last_counts.result().get(load.spec.name)
-                entries.append(_publish(warehouse, load, clock))
+                _publish(warehouse, load, clock)
                 loaded.append(_assess(load, last_count))
         except Exception as error:
             raise LoadError(specs[len(loaded)].name, loaded, error) from error
-        finally:
-            append_metrics(warehouse.table(LOAD_LOG), entries)
     return loaded
 
 
@@ -114,7 +116,7 @@ def stage_batch(warehouse: Warehouse, rows: DataFrame, spec: TableSpec) -> Batch
     Broken rules and null times are counted during the write, without another scan.
     """
     broken = {rule: F.count_if(breaks_any([rule])) for rule in spec.business_rules}
-    nulls, keys = null_time_counts(rows, spec.date_columns), key_metrics(rows, spec.primary_key)
+    nulls, keys = null_time_counts(rows, spec.date_columns), key_bounds(rows, spec.primary_key)
     batch = warehouse.table(f"landing.{spec.name}").stage(rows, broken | nulls | keys)
     for rule in spec.business_rules:
         if count := batch.metrics[rule]:
@@ -137,9 +139,6 @@ def _last_counts(warehouse: Warehouse) -> dict[str, int | None]:
 
 def _prepare(warehouse: Warehouse, source: Source, spec: TableSpec) -> _PreparedLoad:
     started = time.monotonic()
-    rows = source(spec.name)
-    check_required_columns(rows, spec.required_columns, spec.name)
-
     raw = warehouse.table(f"raw.{spec.name}")
     merges = raw.exists() and not spec.replaces
     mark = None
@@ -147,6 +146,9 @@ def _prepare(warehouse: Warehouse, source: Source, spec: TableSpec) -> _Prepared
         mark = high_water_mark(raw.read(), spec.timestamp_column)
     cutoff = mark and mark - spec.lookback
 
+    rows = source.since(spec, cutoff) if isinstance(source, Database) else source(spec.name)
+    check_required_columns(rows, spec.required_columns, spec.name)
+    rows = coerce_timestamps(rows, list(spec.date_layouts), spec.date_layouts)
     new_rows = incremental_filter(rows, spec.timestamp_column, cutoff)
     if cutoff:
         # Otherwise every task that scanned the source would write its few new rows as a file.
@@ -157,34 +159,39 @@ def _prepare(warehouse: Warehouse, source: Source, spec: TableSpec) -> _Prepared
     source_rows = None if cutoff else batch.row_count
     null_counts = {column: batch.metrics.get(column) for column in spec.date_columns}
     if cutoff and spec.audit_source:
-        source_rows, null_counts = _audit(rows, spec)
+        source_rows, null_counts = _audit(source, rows, spec)
     warn_about_null_times(spec.name, null_counts)
 
-    merge = prepare_merge(raw, batch, spec.primary_key) if merges else None
+    change = prepare_merge(raw, batch, spec.primary_key) if merges else raw.prepare_replace(batch)
     return _PreparedLoad(
-        spec, cutoff, source_rows, batch, merge, extraction_seconds, time.monotonic() - started
+        spec, cutoff, source_rows, batch, change, extraction_seconds, time.monotonic() - started
     )
 
 
-def _audit(rows: DataFrame, spec: TableSpec) -> tuple[int, dict[str, int]]:
-    """Count the whole source in a scan of its own, which leaves the batch's filter pushed down."""
+def _audit(source: Source, rows: DataFrame, spec: TableSpec) -> tuple[int, dict[str, int]]:
+    """Count the whole source by itself, which leaves the batch's filter pushed down."""
+    if isinstance(source, Database) and (counted := source.count_undated(spec)):
+        return counted
     counts = null_time_counts(rows, spec.date_columns)
     total, *nulls = rows.agg(F.count("*"), *counts.values()).collect()[0]
     return total, dict(zip(counts, nulls, strict=True))
 
 
-def _publish(warehouse: Warehouse, load: _PreparedLoad, clock: Callable[[], datetime]) -> LogEntry:
+def _publish(warehouse: Warehouse, load: _PreparedLoad, clock: Callable[[], datetime]) -> None:
     """The landing and raw tables share the batch's files, so its rows are written only once."""
-    started = time.monotonic()
-    name, count = load.spec.name, load.batch.row_count
+    started, name = time.monotonic(), load.spec.name
     warehouse.table(f"landing.{name}").replace(load.batch)
-    if load.merge:
-        load.merge.publish()
-    else:
-        warehouse.table(f"raw.{name}").replace(load.batch)
     load_seconds = load.preparation_seconds + time.monotonic() - started
-    logger.info("Loaded %d rows of %s in %.1f s", count, name, load_seconds)
-    return LogEntry(name, count, load.extraction_seconds, load_seconds, clock())
+    entry = LogEntry(name, load.batch.row_count, load.extraction_seconds, load_seconds, clock())
+    load.change.publish(receipt=entry.as_record() | {"number": load.change.before.number})
+    _log_last_load(warehouse, name)
+
+
+def _log_last_load(warehouse: Warehouse, table: str) -> None:
+    """Copy the raw table's receipt to the load log, unless it is there already."""
+    if receipt := warehouse.table(f"raw.{table}").receipt():
+        load = MicroBatch(f"load of {table}", receipt["number"])
+        append_metrics(warehouse.table(LOAD_LOG), LogEntry.from_record(receipt), load)
 
 
 def _assess(load: _PreparedLoad, last_count: int | None) -> LoadResult:
@@ -192,5 +199,5 @@ def _assess(load: _PreparedLoad, last_count: int | None) -> LoadResult:
     unusual = is_unusual(count, last_count, load.spec.rowcount_warning_pct)
     if unusual:
         logger.warning("Unusual batch size for %s: %d rows after %d", name, count, last_count)
-    updated = load.merge.updated if load.merge else 0
+    updated = load.change.removed_rows
     return LoadResult(name, load.cutoff, load.source_rows, count, updated, last_count, unusual)

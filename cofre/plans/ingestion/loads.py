@@ -19,7 +19,14 @@ from cofre.operators.frames import union_all
 from cofre.plans.ingestion.load_log import LOAD_LOG, latest_runs
 from cofre.plans.ingestion.loader import LoadError, LoadResult, ingest
 from cofre.runtime import concurrently
-from cofre.settings import BANK_TABLES, CARD_TRANSACTIONS, INVESTMENTS, LOANS, TableSpec
+from cofre.settings import (
+    BANK_TABLES,
+    CARD_FEED_ARCHIVE,
+    CARD_TRANSACTIONS,
+    INVESTMENTS,
+    LOANS,
+    TableSpec,
+)
 from cofre.sources.extract import Extract, Source
 from cofre.warehouse import Warehouse
 
@@ -227,10 +234,22 @@ def ingest_replace(
     return warehouse.read_raw(spec.name)
 
 
+def ingest_date_layouts(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    spec: TableSpec = CARD_FEED_ARCHIVE,
+) -> DataFrame:
+    """Load a table whose text dates come in the layouts that its settings name, and return it."""
+    warehouse = Warehouse.open(spark, warehouse_dir)
+    ingest(warehouse, Extract(spark, data_dir).as_delivered, [spec])
+    return warehouse.read_raw(spec.name)
+
+
 def incremental_card_load(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Add the new card transactions to the raw table without rewriting it, and return it."""
+    """Upsert the new card transactions, rewriting only files with a changed row; return raw."""
     warehouse = Warehouse.open(spark, warehouse_dir)
     load_extract(warehouse, Extract(spark, data_dir), [CARD_TRANSACTIONS])
     return warehouse.read_raw(CARD_TRANSACTIONS.name)

@@ -1,4 +1,4 @@
-"""Publishing the models: staging as views, marts as fully rebuilt tables."""
+"""Publishing the models: staging as views, marts as fully rebuilt catalog tables."""
 
 from collections.abc import Callable
 
@@ -10,7 +10,7 @@ from cofre.operators.frames import union_all
 from cofre.plans.marts.models import KPI_TOTALS, credit_facts, customer_dimension, customer_kpis
 from cofre.plans.marts.staging import Staging
 from cofre.runtime import concurrently
-from cofre.warehouse import Warehouse
+from cofre.warehouse import Warehouse, catalog
 
 MARTS: dict[str, Callable[[Staging], DataFrame]] = {
     "dim_clientes": lambda staging: customer_dimension(staging.users),
@@ -22,35 +22,45 @@ _AMOUNT_COLUMNS = {"valor_emprestimo", "valor_investido", "valor_transacao", *KP
 
 
 def materialize(warehouse: Warehouse, staging: Staging, mart: str) -> DataFrame:
-    """Rebuild the table ``mart.NAME`` and return it as stored."""
+    """Rebuild the table ``mart.NAME``, point its catalog name at it, and return it as stored."""
     table = warehouse.table(f"mart.{mart}")
     table.replace(MARTS[mart](staging))
+    warehouse.publish_in_catalog(table.name)
     return table.read()
 
 
 def publish_models(warehouse: Warehouse, staging: Staging) -> dict[str, DataFrame]:
-    """Rebuild the three marts, and make them and the staging views available to SQL by name."""
+    """Rebuild the marts as ``bank_mart.NAME``, and give this session's SQL the staging views."""
     models = staging.views()
-    with concurrently(warehouse.spark) as start:
-        builds = {mart: start(materialize, warehouse, staging, mart) for mart in MARTS}
-    models |= {mart: build.result() for mart, build in builds.items()}
     for name, rows in models.items():
         rows.createOrReplaceTempView(name)
-    return models
+    with concurrently(warehouse.spark) as start:
+        builds = {mart: start(materialize, warehouse, staging, mart) for mart in MARTS}
+    return models | {mart: build.result() for mart, build in builds.items()}
+
+
+def stored_models(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The staging views over the raw layer, and the marts that have been built."""
+    marts = {mart: warehouse.table(f"mart.{mart}") for mart in MARTS}
+    built = {mart: table.read() for mart, table in marts.items() if table.exists()}
+    return Staging(warehouse.read_raw).views() | built
 
 
 def build_marts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish all seven models and return control totals of each, measured as published."""
-    staging = Staging.of_extract(spark, data_dir)
-    models = publish_models(Warehouse.open(spark, warehouse_dir), staging)
-    return union_all(_control_totals(name, spark.table(name)) for name in models)
+    warehouse = Warehouse.open(spark, warehouse_dir)
+    totals = []
+    for model in publish_models(warehouse, Staging.of_extract(spark, data_dir)):
+        name = warehouse.catalog_name(f"mart.{model}") if model in MARTS else model
+        totals.append(_control_totals(model, catalog.kind_of(spark, name), spark.table(name)))
+    return union_all(totals)
 
 
-def _control_totals(model: str, rows: DataFrame) -> DataFrame:
+def _control_totals(model: str, kind: str, rows: DataFrame) -> DataFrame:
     amounts = [money_sum(column) for column in rows.columns if column in _AMOUNT_COLUMNS]
     return rows.agg(
         F.lit(model).alias("model"),
-        F.lit("table" if model in MARTS else "view").alias("kind"),
+        F.lit(kind).alias("kind"),
         F.count("*").alias("row_count"),
         F.count_distinct("user_id").alias("user_count"),
         money(sum(amounts, F.lit(0))).alias("amount_total"),

@@ -51,11 +51,13 @@ def kpi_incremental_refresh(
 
     A warehouse without the table first gets the one of the prior extract.
     """
-    extract = Extract(spark, data_dir)
-    table = Warehouse.open(spark, warehouse_dir).table("mart.kpi_performance_geral")
+    warehouse, extract = Warehouse.open(spark, warehouse_dir), Extract(spark, data_dir)
+    table = warehouse.table("mart.kpi_performance_geral")
     if not table.exists():
         table.replace(customer_kpis(Staging(extract.prior.table)))
-    return apply_kpi_changes(table, kpi_changes(table.read(), Staging(extract.table)))
+    changes = apply_kpi_changes(table, kpi_changes(table.read(), Staging(extract.table)))
+    warehouse.keep_catalog_current(table.name)
+    return changes
 
 
 def merge_customer_versions(history: Table, users: DataFrame, extracted_at: datetime) -> None:

@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 
 from cofre.sources.extract import Extract, Source
 
+VIEW_NAMES = {
+    "users": "stg_users",
+    "loans": "stg_loans",
+    "investments": "stg_investments",
+    "card_transactions": "stg_cards",
+}
 # For each raw table, its columns and their staged names.
 STAGED_NAMES = {
     "users": {
@@ -75,12 +81,7 @@ class Staging:
 
     def views(self) -> dict[str, DataFrame]:
         """All four by their published names."""
-        return {
-            "stg_users": self.users,
-            "stg_loans": self.loans,
-            "stg_investments": self.investments,
-            "stg_cards": self.cards,
-        }
+        return {view: staged(table, self.raw(table)) for table, view in VIEW_NAMES.items()}
 
 
 def stg_users(spark: SparkSession, data_dir: str) -> DataFrame:

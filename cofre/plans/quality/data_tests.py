@@ -1,7 +1,7 @@
-"""The nine data tests on staged customers and loans, and the rows behind their failures."""
+"""The data tests that the settings declare for the models, and the rows behind their failures."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -11,108 +11,113 @@ from pyspark.sql import functions as F
 
 from cofre.operators import checks
 from cofre.operators.frames import aggregate_to_rows, union_all
+from cofre.plans.marts.build import MARTS
 from cofre.plans.marts.staging import Staging
-from cofre.settings import LOANS, TableSpec
+from cofre.settings import (
+    DAILY_TESTS,
+    LOAN_AMOUNT_RANGE,
+    LOAN_TESTS,
+    LOANS,
+    USER_TESTS,
+    WIDER_TESTS,
+    DataTest,
+    TableSpec,
+)
 from cofre.sources.extract import Extract
 from cofre.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-# The smallest and largest accepted loan amount.
-LOAN_AMOUNT_RANGE = (0, 1_000_000)
-
-# For each kind of test that looks at one row at a time, when a column fails it.
-ROW_CHECKS: dict[str, Callable[[str], Column]] = {
-    "not_null": F.isnull,
-    "accepted_range": lambda column: checks.is_out_of_range(column, *LOAN_AMOUNT_RANGE),
-    "positive": checks.is_not_positive,
-}
-
 
 @dataclass(frozen=True)
-class DataTest:
-    """A check of one column: ``unique``, or one of `ROW_CHECKS`."""
+class QualityReport:
+    """One row per test, and whether all of them passed."""
 
-    model: str
-    column: str
-    check: str
+    results: DataFrame
+    passed: bool
 
-    @property
-    def is_row_check(self) -> bool:
-        return self.check != "unique"
 
-    def fails(self) -> Column:
-        """True for a row that fails this row check; false or null for one that passes."""
-        return ROW_CHECKS[self.check](self.column)
+def row_failure(test: DataTest) -> Column | None:
+    """True for a row that fails the test, if that can be told from the row alone."""
+    match test.check:
+        case "not_null":
+            return F.isnull(test.column)
+        case "positive":
+            return checks.is_not_positive(test.column)
+        case "accepted_range":
+            return checks.is_out_of_range(test.column, test.lowest, test.highest)
+        case "accepted_values":
+            return ~F.col(test.column).isin(*test.values)
+    return None
 
-    def passes(self) -> Column:
-        """True for exactly the other rows."""
-        return ~self.fails().eqNullSafe(True)
 
-    def labels(self) -> dict[str, Column]:
-        """The columns that name this test in a report."""
-        names = {"model": self.model, "column_name": self.column, "check_name": self.check}
-        return {column: F.lit(name).alias(column) for column, name in names.items()}
+def count_failures(models: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> DataFrame:
+    """One row per test with its ``failures``: repeated values for ``unique``, otherwise rows.
 
+    All row checks of a model share one scan.
 
-USER_TESTS = (
-    DataTest("stg_users", "user_id", "unique"),
-    DataTest("stg_users", "user_id", "not_null"),
-    DataTest("stg_users", "email", "unique"),
-    DataTest("stg_users", "email", "not_null"),
-)
-LOAN_TESTS = (
-    DataTest("stg_loans", "loan_id", "unique"),
-    DataTest("stg_loans", "loan_id", "not_null"),
-    DataTest("stg_loans", "valor_emprestimo", "not_null"),
-    DataTest("stg_loans", "valor_emprestimo", "accepted_range"),
-    DataTest("stg_loans", "valor_emprestimo", "positive"),
-)
+    Raises:
+        ValueError: There is no test, or one names an unknown model or column.
+    """
+    _check_names(models, tests)
+    counts = [_count_by_value(models, test) for test in tests if row_failure(test) is None]
+    for model, rows in models.items():
+        row_checks = [
+            _labels(test) | {"tested_rows": F.count("*"), "failures": F.count_if(fails)}
+            for test in tests
+            if test.model == model and (fails := row_failure(test)) is not None
+        ]
+        counts += [aggregate_to_rows(rows, row_checks)] if row_checks else []
+    return union_all(counts).withColumn("passed", F.col("failures") == 0)
 
 
-@dataclass(frozen=True)
-class QualityReport:
-    """One row per test, and whether all of them passed."""
+def _check_names(models: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> None:
+    if not tests:
+        raise ValueError("There are no data tests to run")
+    targets = (test.target.split(".") for test in tests if test.target)
+    for model, column in (*((test.model, test.column) for test in tests), *targets):
+        if model not in models:
+            raise ValueError(f"A data test names the unknown model {model}; use {', '.join(models)}")
+        checks.check_required_columns(models[model], [column], model)
 
-    results: DataFrame
-    passed: bool
 
+def _count_by_value(models: Mapping[str, DataFrame], test: DataTest) -> DataFrame:
+    """Rows are counted per value first, so a frequent value is shuffled as one row per task."""
+    value, rows = F.col("value"), F.col("count")
+    values = models[test.model].groupBy(F.col(test.column).alias("value")).count()
+    if test.check == "unique":
+        failures = F.count_if(value.isNotNull() & (rows > 1))
+    else:
+        model, column = test.target.split(".")
+        known = models[model].select(F.col(column).alias("known")).distinct()
+        values = values.join(known, value == F.col("known"), "left")
+        failures = F.zeroifnull(F.sum(F.when(value.isNotNull() & F.isnull("known"), rows)))
+    tested = F.zeroifnull(F.sum(rows)).alias("tested_rows")
+    return values.agg(*_labels(test).values(), tested, failures.alias("failures"))
 
-def count_failures(rows: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
-    """One row per test with its ``failures``: repeated values for ``unique``, otherwise rows.
 
-    All row checks share one scan.
-    """
-    counts = [
-        checks.check_unique(rows, test.column).agg(
-            *test.labels().values(), F.count("*").alias("failures")
-        )
-        for test in tests
-        if not test.is_row_check
-    ]
-    row_checks = [t.labels() | {"failures": F.count_if(t.fails())} for t in tests if t.is_row_check]
-    if row_checks:
-        counts.append(aggregate_to_rows(rows, row_checks))
-    return union_all(counts).withColumn("passed", F.col("failures") == 0)
+def _labels(test: DataTest) -> dict[str, Column]:
+    """The columns that name a test in a report."""
+    names = {"model": test.model, "column_name": test.column, "check_name": test.check}
+    return {column: F.lit(name).alias(column) for column, name in names.items()}
 
 
 def failed_row_checks(rows: DataFrame, tests: Sequence[DataTest], *shown: Column) -> DataFrame:
     """One row per record and row check that it fails, with the shown columns, from one scan."""
-    tests = [test for test in tests if test.is_row_check]
-    failures = [F.when(test.fails(), F.struct(*test.labels().values())) for test in tests]
-    failing = rows.where(reduce(or_, (test.fails() for test in tests)))
+    conditions = {test: fails for test in tests if (fails := row_failure(test)) is not None}
+    failures = [F.when(fails, F.struct(*_labels(t).values())) for t, fails in conditions.items()]
+    failing = rows.where(reduce(or_, conditions.values()))
     return failing.select(F.inline(F.array_compact(F.array(*failures))), *shown)
 
 
-def run_data_tests(warehouse: Warehouse, staging: Staging) -> QualityReport:
+def run_data_tests(
+    warehouse: Warehouse, models: Mapping[str, DataFrame], tests: Sequence[DataTest] = DAILY_TESTS
+) -> QualityReport:
     """Run every test, store the results as ``meta.data_tests`` and warn about each failure."""
-    results = union_all(
-        [count_failures(staging.users, USER_TESTS), count_failures(staging.loans, LOAN_TESTS)]
-    )
     failure = F.format_string(
         "%s.%s fails %s %d times", "model", "column_name", "check_name", "failures"
     )
-    table = warehouse.table("meta.data_tests")
+    table, results = warehouse.table("meta.data_tests"), count_failures(models, tests)
     batch = table.stage(results, {"failed": F.collect_list(F.when(~F.col("passed"), failure))})
     table.replace(batch)
     for message in batch.metrics["failed"]:
@@ -124,8 +129,21 @@ def quality_report(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Run the nine data tests on customers and loans, and report the failures of each."""
-    warehouse = Warehouse.open(spark, warehouse_dir)
-    return run_data_tests(warehouse, Staging.of_extract(spark, data_dir)).results
+    staging = Staging.of_extract(spark, data_dir)
+    models = {"stg_users": staging.users, "stg_loans": staging.loans}
+    return run_data_tests(Warehouse.open(spark, warehouse_dir), models).results.drop("tested_rows")
+
+
+def declared_data_tests(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    tests: Sequence[DataTest] = WIDER_TESTS,
+) -> DataFrame:
+    """Run any declared tests on any staging view or mart, and report the failures of each."""
+    staging = Staging.of_extract(spark, data_dir)
+    models = staging.views() | {name: build(staging) for name, build in MARTS.items()}
+    return run_data_tests(Warehouse.open(spark, warehouse_dir), models, tests).results
 
 
 def check_failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,9 @@ from cofre.operators.frames import union_all
 from cofre.operators.skew import lookup
 from cofre.plans.marts.models import credit_facts, customer_dimension
 from cofre.plans.marts.staging import Staging
-from cofre.plans.quality.data_tests import LOAN_TESTS, USER_TESTS, DataTest, count_failures
+from cofre.plans.quality.data_tests import count_failures, row_failure
 from cofre.runtime import concurrently, stash
+from cofre.settings import LOAN_TESTS, USER_TESTS, DataTest
 from cofre.sources.extract import Extract
 from cofre.warehouse import Warehouse
 
@@ -47,10 +48,11 @@ def screen(rows: DataFrame, tests: Sequence[DataTest], key: str) -> Screening:
     All holders of a repeated value fail a uniqueness test.
     """
     offered, passing = rows.count(), rows
-    failed = count_failures(rows, tests).where(~F.col("passed")).collect()
-    for test in (DataTest(row.model, row.column_name, row.check_name) for row in failed):
-        if test.is_row_check:
-            passing = passing.where(test.passes())
+    results = count_failures({test.model: rows for test in tests}, tests)
+    failed = {(row.column_name, row.check_name) for row in results.where("NOT passed").collect()}
+    for test in (test for test in tests if (test.column, test.check) in failed):
+        if (fails := row_failure(test)) is not None:
+            passing = passing.where(~fails.eqNullSafe(True))
         else:
             repeated = stash(check_unique(rows, test.column))
             passing = lookup(passing, repeated, [test.column], spread_by=key, how="left_anti")
@@ -60,12 +62,12 @@ def screen(rows: DataFrame, tests: Sequence[DataTest], key: str) -> Screening:
 
 def publish_credit_marts(warehouse: Warehouse, users: DataFrame, loans: DataFrame) -> None:
     """Replace the customer dimension and the credit fact table from staged rows, untested."""
-    warehouse.replace_together(
-        {
-            "mart.dim_clientes": customer_dimension(users),
-            "mart.fact_credito": credit_facts(loans, users),
-        }
-    )
+    marts = {
+        "mart.dim_clientes": customer_dimension(users),
+        "mart.fact_credito": credit_facts(loans, users),
+    }
+    warehouse.replace_together(marts)
+    warehouse.keep_catalog_current(*marts)
 
 
 def publish_if_clean(warehouse: Warehouse, users: DataFrame, loans: DataFrame) -> Attempt:

@@ -4,10 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cofre.functions.text import join_labels
-from cofre.operators.checks import breaks_any
+from cofre.operators.checks import breaks_any, is_not_positive, is_out_of_range
 from cofre.operators.frames import union_all
-from cofre.plans.quality.data_tests import ROW_CHECKS
-from cofre.settings import LOANS
+from cofre.settings import LOAN_AMOUNT_RANGE, LOANS
 from cofre.sources.extract import Extract
 from cofre.warehouse import Warehouse
 
@@ -15,9 +14,9 @@ from cofre.warehouse import Warehouse
 def loan_defects() -> dict[str, Column]:
     """What can be wrong with a loan in its source columns, and the condition for each."""
     return {
-        "null_amount": ROW_CHECKS["not_null"]("amount"),
-        "out_of_range": ROW_CHECKS["accepted_range"]("amount"),
-        "not_positive": ROW_CHECKS["positive"]("amount"),
+        "null_amount": F.isnull("amount"),
+        "out_of_range": is_out_of_range("amount", *LOAN_AMOUNT_RANGE),
+        "not_positive": is_not_positive("amount"),
         "bad_status": breaks_any(LOANS.business_rules),
     }
 

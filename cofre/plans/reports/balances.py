@@ -2,10 +2,11 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cofre.functions.text import mask_name
+from cofre.plans.marts.build import MARTS
 from cofre.plans.marts.models import (
     customer_holdings,
     customer_segment,
@@ -14,7 +15,6 @@ from cofre.plans.marts.models import (
     with_totals,
 )
 from cofre.plans.marts.staging import Staging
-from cofre.runtime import stash
 from cofre.warehouse import Warehouse
 
 REPORT_SIZE = 5
@@ -53,16 +53,31 @@ def app_records(customers: DataFrame, *extra: str, allow_pii: bool = False) -> D
 def publish_report(
     warehouse: Warehouse, kpi: DataFrame | str, size: int = REPORT_SIZE, allow_pii: bool = False
 ) -> DataFrame:
-    """Write the top customers to ``export.customer_report`` in rank order, and return them.
+    """Write the top customers to ``export/customer_report`` in rank order, and return them.
 
-    ``kpi`` is the KPI rows, or the name of the warehouse table that holds them.
+    The report is stored in that one place only, so a masked run leaves no trace of an unmasked one.
+
+    Args:
+        kpi: The KPI rows, or their name in the warehouse or in the session's catalog. A mart's
+            bare name will do.
     """
     if isinstance(kpi, str):
-        kpi = warehouse.read_table(kpi)
-    report = stash(app_records(highest_balances(kpi, size), "rank_no", allow_pii=allow_pii))
-    in_order = report.coalesce(1).sortWithinPartitions("rank_no").drop("rank_no")
-    warehouse.table("export.customer_report").replace(in_order)
-    return report
+        stored = {kpi, f"mart.{kpi}"}.intersection(warehouse.table_names())
+        kpi = warehouse.read_table(*stored) if stored else _from_catalog(warehouse, kpi)
+    best = app_records(highest_balances(kpi, size), "rank_no", allow_pii=allow_pii)
+    fetched = best.withColumn("line", json_record()).toArrow().sort_by("rank_no")
+    warehouse.export_lines("customer_report", fetched["line"].to_pylist())
+    return warehouse.spark.createDataFrame(fetched.drop_columns("line"), best.schema)
+
+
+def json_record() -> Column:
+    """One of the `app_records` as a line of JSON."""
+    return F.to_json(F.struct("nome", "saldo", "categoria"), {"ignoreNullFields": "false"})
+
+
+def _from_catalog(warehouse: Warehouse, name: str) -> DataFrame:
+    is_bare_mart = name in MARTS and not warehouse.spark.catalog.tableExists(name)
+    return warehouse.spark.table(warehouse.catalog_name(f"mart.{name}") if is_bare_mart else name)
 
 
 def customer_report(
@@ -74,7 +89,7 @@ def customer_report(
 ) -> DataFrame:
     """Report the customers with the highest net balance as JSON, with masked names.
 
-    The figures come from the warehouse table ``kpi_table`` if one is named, else from the extract.
+    The figures come from the warehouse or catalog table ``kpi_table``, or else from the extract.
     """
     kpi = kpi_table or customer_holdings(Staging.of_extract(spark, data_dir))
     return publish_report(Warehouse.open(spark, warehouse_dir), kpi, size, personal_data_allowed())
@@ -83,11 +98,9 @@ def customer_report(
 def export_report(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Export every customer's masked name, balance and segment as JSON, and read it back."""
+    """Export every customer's masked name, balance and segment as JSON to ``export/customers``."""
     customers = with_balance_and_segment(customer_holdings(Staging.of_extract(spark, data_dir)))
-    export = Warehouse.open(spark, warehouse_dir).table("export.customers")
-    export.replace(app_records(customers))
-    return export.read()
+    return Warehouse.open(spark, warehouse_dir).export("customers", app_records(customers))
 
 
 def top_customers(spark: SparkSession, data_dir: str, size: int = REPORT_SIZE) -> DataFrame:

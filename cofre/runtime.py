@@ -51,7 +51,7 @@ class Scratch(AbstractContextManager):
 
     def release(self) -> None:
         """Remove the tables; DataFrames that read them no longer work."""
-        self._folder.remove_early()
+        self._folder.remove()
 
     def __exit__(self, *error) -> None:
         self.release()
@@ -75,6 +75,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(estimate)) <= settings.autoBroadcastJoinThreshold()
 
 
+def input_bytes(rows: DataFrame) -> int | None:
+    """The size of everything that the rows are computed from, if Spark's planner knows it."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    total = sum(int(str(leaves.apply(at).stats().sizeInBytes())) for at in range(leaves.size()))
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    return total if total < unknown else None
+
+
 @contextmanager
 def concurrently(spark: SparkSession) -> Iterator[Callable[..., Future]]:
     """Yield ``start(work, *args)``, which runs an independent Spark action beside the caller's.

@@ -1,13 +1,17 @@
-"""How each source table is loaded, and the settings of the bank's four tables."""
+"""How each source table is loaded and each model is tested, and the bank's own settings."""
 
 import tomllib
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import timedelta
 from pathlib import Path
 
 from cofre.sources.schemas import SCHEMAS
 
 LOAN_STATUSES = ("active", "paid", "defaulted")
+# The smallest and largest accepted loan amount.
+LOAN_AMOUNT_RANGE = (0, 1_000_000)
+CHECKS = ("unique", "not_null", "positive", "accepted_range", "accepted_values", "relationships")
 
 
 @dataclass(frozen=True)
@@ -16,9 +20,10 @@ class TableSpec:
 
     Attributes:
         name: The table's name at the source and in the landing and raw layers.
-        primary_key: The column that a merge matches rows on.
+        primary_key: The column that a merge matches rows on; a table without one is replaced.
         required_columns: Columns without which the load stops. Extra columns pass.
         date_columns: Columns converted to UTC timestamps, where present.
+        date_layouts: For some of them, the layouts of text other than ISO; see `parse_layout`.
         incremental: Take only rows whose ``timestamp_column`` is after the raw table's latest.
         timestamp_column: The column that tells new rows from old ones.
         lookback: How long before the raw table's latest time an incremental batch starts.
@@ -30,9 +35,10 @@ class TableSpec:
     """
 
     name: str
-    primary_key: str = "id"
+    primary_key: str | None = "id"
     required_columns: tuple[str, ...] = ()
     date_columns: tuple[str, ...] = ()
+    date_layouts: Mapping[str, Sequence[str]] = field(default_factory=dict, hash=False)
     incremental: bool = False
     timestamp_column: str | None = None
     lookback: timedelta = timedelta(0)
@@ -44,7 +50,7 @@ class TableSpec:
     @property
     def replaces(self) -> bool:
         """Whether a load discards what the raw table held."""
-        return self.merge_strategy == "replace"
+        return self.merge_strategy == "replace" or not self.primary_key
 
     @property
     def selects_new_rows(self) -> bool:
@@ -68,19 +74,96 @@ LOANS = _daily("loans", "created_at", business_rules=(f"status IN {LOAN_STATUSES
 INVESTMENTS = _daily("investments", "date_invested")
 CARD_TRANSACTIONS = _daily("card_transactions", "transaction_date")
 CARD_FEED = TableSpec("card_feed", date_columns=("transaction_date",))
+CARD_FEED_ARCHIVE = TableSpec(
+    CARD_FEED.name,
+    primary_key=None,
+    required_columns=tuple(SCHEMAS[CARD_FEED.name].names),
+    date_columns=("transaction_date", "changed_at"),
+    date_layouts={"transaction_date": ("%d/%m/%Y %H:%M", "%Y-%m")},
+)
 
 ACTIVITY_TABLES = (LOANS, INVESTMENTS, CARD_TRANSACTIONS)
 BANK_TABLES = (USERS, *ACTIVITY_TABLES)
 
 
+@dataclass(frozen=True)
+class DataTest:
+    """One of the `CHECKS` on one column of a model. Nulls fail only ``not_null``.
+
+    Attributes:
+        lowest, highest: The bounds of ``accepted_range``, which pass; either may be left out.
+        values: What ``accepted_values`` accepts.
+        target: The ``model.column`` in which ``relationships`` looks for every value.
+    """
+
+    model: str
+    column: str
+    check: str
+    lowest: float | None = None
+    highest: float | None = None
+    values: tuple = ()
+    target: str = ""
+
+    def __post_init__(self):
+        name = f"The test of {self.model}.{self.column}"
+        if self.check not in CHECKS:
+            raise ValueError(f"{name} has the unknown check {self.check}; use {', '.join(CHECKS)}")
+        needs = {
+            "accepted_range": ("lowest or highest", (self.lowest, self.highest) != (None, None)),
+            "accepted_values": ("values", self.values),
+            "relationships": ("a target of the form model.column", self.target.count(".") == 1),
+        }
+        setting, is_given = needs.get(self.check, (None, True))
+        if not is_given:
+            raise ValueError(f"{name} needs {setting}")
+
+
+USER_TESTS = (
+    DataTest("stg_users", "user_id", "unique"),
+    DataTest("stg_users", "user_id", "not_null"),
+    DataTest("stg_users", "email", "unique"),
+    DataTest("stg_users", "email", "not_null"),
+)
+LOAN_TESTS = (
+    DataTest("stg_loans", "loan_id", "unique"),
+    DataTest("stg_loans", "loan_id", "not_null"),
+    DataTest("stg_loans", "valor_emprestimo", "not_null"),
+    DataTest("stg_loans", "valor_emprestimo", "accepted_range", *LOAN_AMOUNT_RANGE),
+    DataTest("stg_loans", "valor_emprestimo", "positive"),
+)
+DAILY_TESTS = (*USER_TESTS, *LOAN_TESTS)
+WIDER_TESTS = (
+    DataTest("dim_clientes", "email", "unique"),
+    DataTest("stg_cards", "transaction_id", "unique"),
+    DataTest("stg_cards", "data_transacao", "not_null"),
+    DataTest("stg_loans", "valor_emprestimo", "accepted_range", *LOAN_AMOUNT_RANGE),
+    DataTest("stg_loans", "taxa_juros", "accepted_range", 0, 100),
+    DataTest("stg_investments", "valor_investido", "accepted_range", lowest=0),
+    DataTest("stg_cards", "valor_transacao", "accepted_range", highest=10_000),
+    DataTest("kpi_performance_geral", "total_divida_ativa", "accepted_range", lowest=0),
+    DataTest("fact_credito", "status", "accepted_values", values=LOAN_STATUSES),
+    DataTest("stg_cards", "user_id", "relationships", target="dim_clientes.user_id"),
+)
+
+
 def read_table_specs(path: str) -> tuple[TableSpec, ...]:
     """Settings from a TOML file with one ``[[tables]]`` entry per table, in load order.
 
     The keys are the attributes of `TableSpec`, with ``lookback_days`` for the lookback.
     """
-    specs = []
-    for entry in tomllib.loads(Path(path).read_text(encoding="utf-8")).get("tables", []):
-        lookback = timedelta(days=entry.pop("lookback_days", 0))
-        lists = {key: tuple(value) for key, value in entry.items() if isinstance(value, list)}
-        specs.append(TableSpec(**entry | lists, lookback=lookback))
-    return tuple(specs)
+    return tuple(
+        TableSpec(lookback=timedelta(days=entry.pop("lookback_days", 0)), **entry)
+        for entry in _entries(path, "tables")
+    )
+
+
+def read_data_tests(path: str) -> tuple[DataTest, ...]:
+    """Tests from a TOML file whose ``[[tests]]`` entries have the attributes of `DataTest`."""
+    return tuple(DataTest(**entry) for entry in _entries(path, "tests"))
+
+
+def _entries(path: str, section: str) -> list[dict]:
+    return [
+        {key: tuple(value) if isinstance(value, list) else value for key, value in entry.items()}
+        for entry in tomllib.loads(Path(path).read_text(encoding="utf-8")).get(section, [])
+    ]

@@ -1,4 +1,8 @@
-"""Bursts of card payments by one account in quick succession."""
+"""Bursts of card payments by one account in quick succession.
+
+The stream stores each account's sessions day by day, in a folder per date. A micro-batch therefore
+reads and rewrites only the dates of its own payments, however late some of them are.
+"""
 
 from datetime import timedelta
 from functools import partial
@@ -7,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cofre.functions.money import money_sum
-from cofre.functions.times import shift, time_slot
+from cofre.functions.times import shift, time_slot, utc_date
 from cofre.operators.frames import union_all
 from cofre.plans.marts.staging import staged
+from cofre.runtime import Scratch
 from cofre.sources.extract import Extract
 from cofre.streaming.runner import CATCH_UP, Pace, run_stream
 from cofre.warehouse import MicroBatch, Table, Warehouse
@@ -17,14 +22,17 @@ from cofre.warehouse import MicroBatch, Table, Warehouse
 SESSION_GAP = timedelta(minutes=10)
 BURST_SIZE = 5
 
+_ACCOUNT_DAY = ["user_id", "day"]
+
 
 def payment_spans(cards: DataFrame) -> DataFrame:
     """An account's payments summed per time slot as long as the gap, hence within one session.
 
-    However many payments an account makes, its number of spans is limited by the calendar.
+    However many payments an account makes, its number of spans per ``day`` is limited by the clock.
     """
     time = F.col("data_transacao")
-    spans = cards.groupBy("user_id", time_slot(time, SESSION_GAP).alias("slot")).agg(
+    slot = time_slot(time, SESSION_GAP).alias("slot")
+    spans = cards.groupBy("user_id", utc_date(time).alias("day"), slot).agg(
         F.min(time).alias("first_at"),
         F.max(time).alias("last_at"),
         F.count("*").alias("transactions"),
@@ -33,15 +41,15 @@ def payment_spans(cards: DataFrame) -> DataFrame:
     return spans.drop("slot")
 
 
-def unite_spans(spans: DataFrame) -> DataFrame:
-    """Sessions: an account's spans joined wherever they overlap or lie within the gap."""
-    in_order = Window.partitionBy("user_id").orderBy("first_at")
+def unite_spans(spans: DataFrame, keys: list[str]) -> DataFrame:
+    """Sessions: the spans of equal keys, joined wherever they overlap or lie within the gap."""
+    in_order = Window.partitionBy(*keys).orderBy("first_at")
     reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     follows_silence = F.col("first_at") > shift(reached, SESSION_GAP)
     return (
         spans.withColumn("follows_silence", follows_silence)
         .withColumn("session", F.count_if("follows_silence").over(in_order))
-        .groupBy("user_id", "session")
+        .groupBy(*keys, "session")
         .agg(
             F.min("first_at").alias("first_at"),
             F.max("last_at").alias("last_at"),
@@ -53,33 +61,27 @@ def unite_spans(spans: DataFrame) -> DataFrame:
 
 
 def extend_sessions(sessions: Table, cards: DataFrame, micro_batch: MicroBatch) -> None:
-    """Add payments to the stored sessions, rewriting only those that they can touch."""
+    """Add payments to the stored sessions of their accounts and days."""
     if sessions.has_applied(micro_batch):
         return
     if not sessions.exists():
-        sessions.replace(unite_spans(payment_spans(cards)), micro_batch)
+        sessions.replace(unite_spans(payment_spans(cards), _ACCOUNT_DAY), micro_batch)
         return
-    spans = sessions.stage(payment_spans(cards)).rows
-    touched = sessions.stage(_within_reach(sessions, spans))
-    united = unite_spans(union_all([touched.rows, spans]))
-    sessions.upsert(united, ["user_id", "first_at"], removing=touched, micro_batch=micro_batch)
-
-
-def _within_reach(sessions: Table, spans: DataFrame) -> DataFrame:
-    """The stored sessions that overlap, or lie within the gap of, their account's new period."""
-    reach = spans.groupBy("user_id").agg(
-        shift(F.min("first_at"), -SESSION_GAP).alias("reach_from"),
-        shift(F.max("last_at"), SESSION_GAP).alias("reach_to"),
-    )
-    # A condition on time alone reaches the scan, which then skips the files of older sessions.
-    earliest = spans.agg(shift(F.min("first_at"), -SESSION_GAP)).scalar()
-    return (
-        sessions.read(matching=reach.select("user_id"))
-        .where(F.col("last_at") >= earliest)
-        .join(reach, "user_id")
-        .where((F.col("last_at") >= F.col("reach_from")) & (F.col("first_at") <= F.col("reach_to")))
-        .select(spans.columns)
+    with Scratch(cards.sparkSession) as scratch:
+        spans = scratch.stash(payment_spans(cards))
+        on_these_days = F.col("day").isin([day for (day,) in spans[["day"]].distinct().collect()])
+        earlier = sessions.read_matching(spans.select(_ACCOUNT_DAY)).where(on_these_days)
+        united = unite_spans(union_all([earlier, spans]), _ACCOUNT_DAY)
+        sessions.prepare_upsert(united, _ACCOUNT_DAY, within=on_these_days).publish(micro_batch)
+
+
+def whole_sessions(daily: DataFrame) -> DataFrame:
+    """Join up the sessions that were cut at midnight; only those near one are shuffled."""
+    near_midnight = (utc_date(shift("first_at", -SESSION_GAP)) < F.col("day")) | (
+        utc_date(shift("last_at", SESSION_GAP)) > F.col("day")
     )
+    joined = unite_spans(daily.where(near_midnight), ["user_id"])
+    return union_all([joined, daily.where(~near_midnight).drop("day")])
 
 
 def stream_card_bursts(
@@ -90,9 +92,9 @@ def stream_card_bursts(
     Shorter sessions are stored too, because a late payment may unite them into a burst.
     """
     warehouse, extract = Warehouse.open(spark, warehouse_dir), Extract(spark, data_dir)
-    sessions = warehouse.table("state.card_sessions")
+    sessions = warehouse.table("state.card_sessions", partition_by="day")
     cards = staged("card_transactions", extract.stream("card_transactions", pace.files_per_batch))
     dated = cards.dropna(subset=["user_id", "data_transacao"])
     payments = dated.select("user_id", "data_transacao", "valor_transacao")
     run_stream(warehouse, "card_bursts", payments, partial(extend_sessions, sessions), pace)
-    return sessions.read().where(F.col("transactions") >= BURST_SIZE)
+    return whole_sessions(sessions.read()).where(F.col("transactions") >= BURST_SIZE)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cofre.operators.changes import latest_messages
 from cofre.operators.frames import union_all
-from cofre.warehouse import Batch, MicroBatch, Table, Warehouse
+from cofre.warehouse import Batch, MicroBatch, Table, Warehouse, key_bounds
 
 
 class MessageLedger:
@@ -28,7 +28,7 @@ class MessageLedger:
             known = self._recent(deliveries)
             outdated = [latest["id"] == known["id"], latest["feed_seq"] <= known["feed_seq"]]
             latest = latest.join(known, outdated, "left_anti")
-        return self._table.stage(latest)
+        return self._table.stage(latest, key_bounds(latest, "id"))
 
     def first_deliveries(self, deliveries: DataFrame) -> Batch:
         """Each message once, unless it was taken in before."""
@@ -64,7 +64,7 @@ def add_to_totals(
     updated = summed(increments, key)
     if totals.exists():
         updated = totals.stage(updated).rows
-        affected = totals.read(matching=updated.select(*key))
+        affected = totals.read_matching(updated.select(*key))
         updated = summed(union_all([affected, updated]), key)
     batch = totals.stage(updated, {"emptied": F.count_if(F.col(count) == 0)})
     remaining = batch.rows.where(F.col(count) != 0) if batch.metrics["emptied"] else batch

@@ -14,7 +14,7 @@ from cofre.settings import CARD_FEED
 from cofre.sources.extract import Extract
 from cofre.streaming.ledger import MessageLedger, add_to_totals
 from cofre.streaming.runner import CATCH_UP, Pace, run_stream
-from cofre.warehouse import MicroBatch, Warehouse
+from cofre.warehouse import MicroBatch, Table, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -73,13 +73,12 @@ def stream_row_count_alerts(
 ) -> DataFrame:
     """Watch the card feed's daily volume with the row-count rule, not counting redeliveries.
 
-    A run warns once about each unusual day. Late messages may still clear it, most of all the
-    newest day, and the returned rows always reflect everything received.
+    An unusual day draws one warning, as soon as a later day shows that it is over; the days warned
+    about are kept in ``meta.card_feed_alerts``. The returned rows include the unfinished day.
     """
     warehouse, extract = Warehouse.open(spark, warehouse_dir), Extract(spark, data_dir)
-    volume = warehouse.table("meta.card_feed_volume")
+    volume, alerts = (warehouse.table(f"meta.card_feed_{name}") for name in ("volume", "alerts"))
     ledger = MessageLedger(warehouse, "row_count_alerts")
-    warned = set()
 
     def judged_days() -> DataFrame:
         days = fill_silent_days(volume.read(), "feed_date", "messages")
@@ -94,12 +93,20 @@ def stream_row_count_alerts(
         )
         add_to_totals(volume, increments, ["table_name", "feed_date"], "messages", micro_batch)
         ledger.record(messages)
-        for day in judged_days().where("is_anomaly").collect():
-            if day.feed_date not in warned:
-                warned.add(day.feed_date)
-                logger.warning("Unusual card feed volume on %s: %d messages after %d", *day[:3])
+        _warn_about_finished_days(judged_days(), alerts)
 
     feed = extract.stream(CARD_FEED.name, pace.files_per_batch)
     dated = feed.select("feed_seq", utc_date("changed_at").alias("feed_date"))
     run_stream(warehouse, "row_count_alerts", dated, apply, pace)
     return judged_days()
+
+
+def _warn_about_finished_days(days: DataFrame, alerts: Table) -> None:
+    is_over = F.col("feed_date") < days.agg(F.max("feed_date")).scalar()
+    unusual = days.where(F.col("is_anomaly") & is_over).select("feed_date", "messages", "last_count")
+    if alerts.exists():
+        unusual = unusual.join(alerts.read(), "feed_date", "left_anti")
+    new_days = sorted(unusual.collect())
+    for day in new_days:
+        logger.warning("Unusual card feed volume on %s: %d messages after %d", *day)
+    alerts.append(alerts.stage_records([day.asDict() for day in new_days], unusual.schema))

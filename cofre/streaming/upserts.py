@@ -13,6 +13,7 @@ from cofre.plans.ingestion.load_log import LOAD_LOG, LogEntry, append_metrics
 from cofre.plans.ingestion.loads import seed_raw
 from cofre.plans.marts.models import credit_facts, is_active
 from cofre.plans.marts.staging import Staging, staged
+from cofre.runtime import concurrently
 from cofre.settings import CARD_FEED, CARD_TRANSACTIONS
 from cofre.sources.extract import Extract
 from cofre.streaming.ledger import MessageLedger, add_to_totals, summed
@@ -39,12 +40,12 @@ def stream_card_ingest(
         started = time.monotonic()
         states = ledger.newest_states(coerce_timestamps(deliveries, CARD_FEED.date_columns))
         extracted = time.monotonic()
-        raw.upsert(states, ["id"])
-        quarantine.upsert(deliveries.where(F.isnull("id")).distinct(), ["feed_seq"])
-        if not log.has_applied(micro_batch):
-            seconds = extracted - started, time.monotonic() - started
-            entry = LogEntry(CARD_FEED.name, states.row_count, *seconds, datetime.now(UTC))
-            append_metrics(log, [entry], micro_batch)
+        with concurrently(spark) as start:
+            start(raw.upsert, states, ["id"])
+            quarantine.upsert(deliveries.where(F.isnull("id")).distinct(), ["feed_seq"])
+        seconds = extracted - started, time.monotonic() - started
+        entry = LogEntry(CARD_FEED.name, states.row_count, *seconds, datetime.now(UTC))
+        append_metrics(log, entry, micro_batch)
         ledger.record(states)
 
     run_stream(warehouse, "card_ingest", feed, apply, pace)
@@ -71,6 +72,7 @@ def stream_fact_credito(
         ledger.record(states)
 
     run_stream(warehouse, "fact_credito", feed, apply, pace)
+    warehouse.keep_catalog_current(facts.name)
     return facts.read()
 
 
@@ -92,7 +94,7 @@ def stream_active_debt(
 
     def apply(deliveries: DataFrame, micro_batch: MicroBatch) -> None:
         states = ledger.newest_states(deliveries)
-        before, after = book.read(matching=states.rows.select("id")), _owed(states.rows)
+        before, after = book.read_matching(states.rows.select("id")), _owed(states.rows)
         increments = union_all([_contributions(before, -1), _contributions(after, +1)])
         # The totals go first, because they need the book as it was before this micro-batch.
         add_to_totals(debt, increments, ["user_id"], "active_loans", micro_batch)

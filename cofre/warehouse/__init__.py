@@ -1,6 +1,6 @@
 """Named Parquet tables in layers, written so that a failed job never leaves one half done."""
 
 from cofre.warehouse.layers import Warehouse
-from cofre.warehouse.table import Batch, MicroBatch, Table
+from cofre.warehouse.table import Batch, Change, MicroBatch, Table, key_bounds
 
-__all__ = ["Batch", "MicroBatch", "Table", "Warehouse"]
+__all__ = ["Batch", "Change", "MicroBatch", "Table", "Warehouse", "key_bounds"]

@@ -1,13 +1,15 @@
-"""The warehouse: a folder of tables named ``layer.table``."""
+"""The warehouse: a folder of tables named ``layer.table``, and of exports at fixed paths."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cofre.folders import Folder, scratch_folder
 from cofre.runtime import concurrently
-from cofre.warehouse.table import Table
+from cofre.warehouse import catalog
+from cofre.warehouse.table import Table, write_folder
 
 
 class Warehouse:
@@ -16,24 +18,35 @@ class Warehouse:
     The jobs use these layers: ``landing`` (the latest batch of each source table), ``raw``
     (everything loaded so far), ``mart`` (models), ``meta`` (load log and test results),
     ``accepted`` and ``quarantine`` (rows that passed and failed tests), ``state`` (what streams
-    remember) and ``export`` (JSON for the app).
+    remember) and ``shared`` (copies without personal data).
+
+    In the session's catalog, a layer is the schema ``PREFIX_layer``.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, catalog_prefix: str = "bank"):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.files = Folder(spark, self.root)
+        self._catalog_prefix = catalog_prefix
+        self._made_here: dict[str, Folder] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, root: str | None) -> "Warehouse":
-        """The warehouse at ``root``, or an empty one that lasts as long as the application."""
-        return cls(spark, root or scratch_folder(spark, "warehouse").path)
+        """The warehouse at ``root``, or an empty one that lasts as long as the application.
+
+        In a catalog that outlasts it, the latter has the prefix ``trial``, so that it cannot take
+        over the names of a real warehouse.
+        """
+        if root:
+            return cls(spark, root)
+        is_in_memory = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+        return cls(spark, scratch_folder(spark, "warehouse").path, "bank" if is_in_memory else "trial")
 
-    def table(self, name: str) -> Table:
+    def table(self, name: str, partition_by: str | None = None) -> Table:
         """The table ``layer.table``, which need not exist yet."""
-        if not re.fullmatch(r"\w+\.\w+", name):
+        if not re.fullmatch(r"\w+\.\w+", name, re.ASCII):
             raise ValueError(f"A table name has the form layer.table, unlike {name!r}")
-        file_format = "json" if name.startswith("export.") else "parquet"
-        return Table(self.spark, self.root, name, file_format)
+        return Table(self, name, partition_by)
 
     def read_table(self, name: str) -> DataFrame:
         """The current rows of the table ``layer.table``."""
@@ -44,15 +57,17 @@ class Warehouse:
         return self.read_table(f"raw.{name}")
 
     def replace_together(self, contents: Mapping[str, DataFrame]) -> None:
-        """Replace several tables, publishing none of them until all are written."""
+        """Replace several tables in one step: all their pointers wait for the same switch file."""
         with concurrently(self.spark) as start:
-            writes = {name: start(self.table(name).stage, rows) for name, rows in contents.items()}
-        for name, write in writes.items():
-            self.table(name).replace(write.result())
+            changes = [start(self.table(n).prepare_replace, rows) for n, rows in contents.items()]
+        switch = f"switches/{uuid4().hex}"
+        for change in changes:
+            change.result().publish(switch=switch)
+        self.files.create_file(switch, b"")
 
     def table_names(self) -> list[str]:
         """The names of all tables."""
-        begun = Folder(self.spark, f"{self.root}/tables").find("*.*")
+        begun = (path.removeprefix("tables/") for path in self.files.find("tables/*.*"))
         return [name for name in begun if self.table(name).exists()]
 
     def create_views(self) -> None:
@@ -60,18 +75,82 @@ class Warehouse:
         for name in self.table_names():
             self.read_table(name).createOrReplaceTempView(name.replace(".", "_"))
 
+    def catalog_name(self, name: str) -> str:
+        """What ``layer.table`` is called in the catalog."""
+        return f"{self._catalog_prefix}_{name}"
+
+    def publish_in_catalog(self, name: str) -> None:
+        """Point the table's catalog name at its current rows, compacting them if they need it."""
+        table = self.table(name)
+        table.compact()
+        folder = Folder(self.spark, *table.paths())
+        catalog.point_table_at(self.spark, self.catalog_name(name), table.schema(), folder.uri())
+
+    def keep_catalog_current(self, *names: str) -> None:
+        """`publish_in_catalog` again those of the tables that were published there before."""
+        for name in filter(self._folder_in_catalog, names):
+            self.publish_in_catalog(name)
+
+    def export_path(self, name: str) -> str:
+        """The fixed folder in which other tools find the latest export of that name."""
+        return f"{self.root}/export/{name}"
+
+    def export(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write rows as JSON beside the last export, swap the two, and read the new one back."""
+        draft, fixed = self.new_folder(f"export.{name}"), f"export/{name}"
+        rows.write.json(f"{self.root}/{draft}", "append", ignoreNullFields=False)
+        if self.files.find(fixed):
+            self.files.move(fixed, f"superseded/{name}/{uuid4().hex}")
+        self.files.move(draft, fixed)
+        return self.spark.read.json(self.export_path(name), rows.schema)
+
+    def export_lines(self, name: str, lines: Sequence[str]) -> None:
+        """Write a short export over the last one, of which no copy remains."""
+        content = "".join(f"{line}\n" for line in lines).encode()
+        self.files.write_file(f"export/{name}/{name}.json", content)
+
     def stream_checkpoint(self, stream: str) -> str:
         """Where a stream keeps its progress: beside its tables, so that they stay in step."""
         return f"{self.root}/streams/{stream}"
 
+    def new_folder(self, table: str, prefix: str = "") -> str:
+        """Make a folder for one write, and give its path within the warehouse."""
+        path = f"data/{table}/{prefix}{uuid4().hex}"
+        self._made_here[path] = Folder(self.spark, f"{self.root}/{path}")
+        self._made_here[path].create_new()
+        return path
+
+    def files_in(self, folder: str) -> list[str]:
+        """The Parquet files of one write."""
+        return self.files.find(f"{folder}/*/*.parquet" if "=" in folder else f"{folder}/*.parquet")
+
     def unused_paths(self) -> list[str]:
-        """Old version files, and data folders that no table needs, for a retention job to remove.
+        """Old pointers and exports, and data that no table needs, for a retention job to remove.
 
         Writes in progress and versions still being read are among them. A path is safe to remove
         if it is listed twice, further apart than the longest job takes.
         """
-        tables = [self.table(name) for name in self.table_names()]
-        used = {path for table in tables for path in (table.version_file(), *table.folders())}
-        root = Folder(self.spark, self.root)
-        stored = (*root.find("data/*/*"), *root.find("tables/*/*.json"))
-        return [path for found in stored if (path := f"{self.root}/{found}") not in used]
+        return [f"{self.root}/{path}" for path in self._unused()]
+
+    def discard_own_leftovers(self) -> None:
+        """Remove the unused data that was written through this very object, and nothing else."""
+        for path in self._unused():
+            if folder := self._made_here.get(write_folder(path)):
+                folder.remove(f".{path.removeprefix(write_folder(path))}")
+
+    def _unused(self) -> list[str]:
+        names = self.table_names()
+        absolute = (p for t in map(self.table, names) for p in (t.pointer_file(), *t.paths()))
+        used = {path.removeprefix(f"{self.root}/") for path in absolute}
+        used |= set(filter(None, map(self._folder_in_catalog, names)))
+        partly_used = set(map(write_folder, used)) - used
+        stored = [*self.files.find("superseded/*/*"), *self.files.find("tables/*/*.json")]
+        for folder in self.files.find("data/*/*"):
+            stored += self.files_in(folder) if folder in partly_used else [folder]
+        return sorted(path for path in stored if path not in used)
+
+    def _folder_in_catalog(self, name: str) -> str | None:
+        """The folder of this warehouse that the table's catalog name points at, if any."""
+        location = catalog.location_of(self.spark, self.catalog_name(name)) or ""
+        folder = "/".join(location.split("/")[-3:])
+        return folder if folder.startswith("data/") and self.files.find(folder) else None

@@ -1,27 +1,30 @@
 """A table that is replaced, appended to or upserted in one step, on plain Parquet.
 
 Parquet has no ``MERGE``, and overwriting a folder destroys it if the job fails. So every write
-goes to a new folder, and a small JSON file that lists the table's folders is published last.
-An upsert writes only its batch and the keys that the batch replaces; readers drop the replaced
-rows with an anti join until the folders are compacted. Nothing is ever changed or deleted in
-place, and each table expects one writer at a time.
+goes to a new folder, and a small pointer to the table's paths is published last. An upsert pays
+for the merge once: it rewrites the files that hold one of its keys, with an anti join, and leaves
+all others alone. Reading is always a plain scan. Each table expects one writer at a time.
 """
 
+import io
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from typing import Any, NamedTuple
-from uuid import uuid4
+from functools import cached_property
+from typing import TYPE_CHECKING, Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from cofre.folders import Folder
-from cofre.operators.frames import union_all
+from cofre.runtime import fits_broadcast
 
-MAX_FOLDERS = 16
-MAX_REPLACED_SHARE = 0.25
+if TYPE_CHECKING:
+    from cofre.warehouse.layers import Warehouse
 
 
 class MicroBatch(NamedTuple):
@@ -35,94 +38,147 @@ class MicroBatch(NamedTuple):
 class Batch:
     """Rows that are written, but that no reader sees until a table publishes them."""
 
+    table: "Table"
     folder: str
-    rows: DataFrame
+    schema: T.StructType
     row_count: int
     metrics: dict[str, Any]
 
-
-class _Part(NamedTuple):
-    """A folder of rows, or of keys whose rows in all earlier parts no longer count."""
-
-    folder: str
-    row_count: int
-    removes: bool = False
+    @cached_property
+    def rows(self) -> DataFrame:
+        return self.table.scan(self.schema, [self.folder])
 
 
 @dataclass(frozen=True)
-class _Version:
+class Pointer:
+    """What a table consists of. Paths are folders or files, relative to the warehouse."""
+
     number: int = 0
     schema: dict | None = None
-    key: Sequence[str] = ()
-    parts: Sequence[_Part] = ()
+    paths: Sequence[str] = ()
     last_micro_batch: dict[str, int] = field(default_factory=dict)
+    receipt: dict | None = None
+    partition_by: str | None = None
 
     @property
     def file_name(self) -> str:
         return f"{self.number:010d}.json"
 
 
+@dataclass(frozen=True)
+class Change:
+    """A new state of a table that is fully written, and takes effect when it is published."""
+
+    table: "Table"
+    before: Pointer
+    schema: dict
+    paths: Sequence[str]
+    removed_rows: int = 0
+
+    def publish(
+        self,
+        micro_batch: MicroBatch | None = None,
+        receipt: dict | None = None,
+        switch: str | None = None,
+    ) -> None:
+        """Write the pointer, which fails if the table has changed in the meantime.
+
+        Args:
+            receipt: A small record that is stored in the same step; see `Table.receipt`.
+            switch: A file in the warehouse; until it exists, readers see the table as before.
+        """
+        after = Pointer(
+            self.before.number + 1,
+            self.schema,
+            self.paths,
+            self.before.last_micro_batch | dict([micro_batch] if micro_batch else []),
+            receipt or self.before.receipt,
+            self.table.partition_by,
+        )
+        stored = {"after": asdict(after)}
+        if switch:
+            stored |= {"switch": switch, "before": asdict(replace(self.before, number=after.number))}
+        self.table.pointers.create_file(after.file_name, json.dumps(stored).encode())
+
+
+def key_bounds(rows: DataFrame, key: str | None) -> dict[str, Column]:
+    """What to measure while staging a batch, so that an upsert can skip all keys outside it."""
+    if key in rows.columns and isinstance(rows.schema[key].dataType, T.IntegralType):
+        return {f"lowest {key}": F.min(key), f"highest {key}": F.max(key)}
+    return {}
+
+
 class Table:
-    """One table of a `Warehouse`."""
+    """One table of a `Warehouse`; with ``partition_by``, it has a folder per value of that column."""
 
-    def __init__(self, spark: SparkSession, root: str, name: str, file_format: str = "parquet"):
-        self.spark = spark
+    def __init__(self, warehouse: "Warehouse", name: str, partition_by: str | None = None):
+        self.spark = warehouse.spark
         self.name = name
-        self._root = root
-        self._format = file_format
-        self._versions = Folder(spark, f"{root}/tables/{name}")
+        self.pointers = Folder(self.spark, f"{warehouse.root}/tables/{name}")
+        self.partition_by = partition_by
+        self._warehouse = warehouse
 
     def exists(self) -> bool:
         """Whether anything was published under this name."""
-        return self._versions.last_name("*.json") is not None
+        return self._current().schema is not None
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The rows as they are now; later writes do not affect the returned DataFrame.
+    def read(self) -> DataFrame:
+        """The rows as they are now; later writes do not affect the returned DataFrame."""
+        pointer = self._published()
+        return self.scan(T.StructType.fromJson(pointer.schema), pointer.paths)
 
-        Args:
-            matching: Keep only the rows that agree with one of these in all of their columns.
-                Unlike a join afterwards, this comes before replaced rows are dropped, so looking
-                up a few keys never shuffles the table.
-        """
-        version = self._published()
-        return self._resolve(version, version.parts, matching)
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that agree with one of the keys in all of its columns."""
+        rows = self.read()
+        return rows.join(keys, keys.columns, "left_semi").select(rows.columns)
 
     def schema(self) -> T.StructType:
         """The table's columns, without opening its files."""
         return T.StructType.fromJson(self._published().schema)
 
-    def folders(self) -> list[str]:
-        """The folders that make up the table; just one after `replace` or `compact`."""
-        return [f"{self._root}/{part.folder}" for part in self._current().parts]
+    def paths(self) -> list[str]:
+        """The folders and files that hold the rows; just one folder after `replace` or `compact`."""
+        return [f"{self._warehouse.root}/{path}" for path in self._current().paths]
 
-    def version_file(self) -> str:
-        """The file that lists those folders."""
-        return f"{self._versions.path}/{self._current().file_name}"
+    def pointer_file(self) -> str:
+        """The file that lists those paths."""
+        return f"{self.pointers.path}/{self._current().file_name}"
 
     def has_applied(self, micro_batch: MicroBatch) -> bool:
         """Whether a write for this micro-batch, or a later one of its stream, was published."""
         return self._current().last_micro_batch.get(micro_batch.stream, -1) >= micro_batch.number
 
+    def receipt(self) -> dict | None:
+        """The last receipt that was published, from which a retry can finish what was to follow."""
+        return self._current().receipt
+
     def stage(self, rows: DataFrame, metrics: Mapping[str, Column] | None = None) -> Batch:
         """Write the rows without publishing them, computing the given aggregates on the way."""
-        folder = f"data/{self.name}/{uuid4().hex}"
+        # Spark finds partitions across several writes only if each write is a partition too.
+        folder = self._warehouse.new_folder(self.name, "write=" if self.partition_by else "")
         observation = Observation()
         named = [metric.alias(name) for name, metric in (metrics or {}).items()]
-        observed = rows.observe(observation, F.count("*").alias("row_count"), *named)
-        writer = observed.write.format(self._format).option("ignoreNullFields", "false")
-        writer.save(f"{self._root}/{folder}")
+        gathered = rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+        observed = gathered.observe(observation, F.count("*").alias("row_count"), *named)
+        observed.write.parquet(f"{self._warehouse.root}/{folder}", "append", self.partition_by)
         values = observation.get
-        return Batch(folder, self._scan(rows.schema, [folder]), values.pop("row_count"), values)
+        return Batch(self, folder, rows.schema, values.pop("row_count"), values)
+
+    def stage_records(self, records: Sequence[Mapping], schema: T.StructType) -> Batch:
+        """Like `stage` for a few rows that are at hand, which are not worth a Spark job."""
+        folder, content = self._warehouse.new_folder(self.name), io.BytesIO()
+        pq.write_table(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), content)
+        self._warehouse.files.write_file(f"{folder}/part-00000.parquet", content.getvalue())
+        return Batch(self, folder, schema, len(records), {})
 
     def replace(self, rows: DataFrame | Batch, micro_batch: MicroBatch | None = None) -> None:
         """Make these rows, with their schema, the whole table."""
-        batch = self._staged(rows)
-        version = replace(self._current(), schema=None, key=(), parts=())
-        self._publish(version, batch, None, micro_batch)
+        self.prepare_replace(rows).publish(micro_batch)
 
     def append(self, rows: DataFrame | Batch, micro_batch: MicroBatch | None = None) -> None:
         """Add rows, creating the table on first use. Columns that it lacks are ignored."""
-        self._publish(self._current(), self._staged(rows), None, micro_batch)
+        before = self._current()
+        self._adding(before, before.paths, self._staged(rows)).publish(micro_batch)
 
     def upsert(
         self,
@@ -131,124 +187,109 @@ class Table:
         removing: DataFrame | Batch | None = None,
         micro_batch: MicroBatch | None = None,
     ) -> None:
-        """Remove the stored rows whose key occurs in ``removing``, then add ``rows``.
+        """`prepare_upsert` and publish."""
+        self.prepare_upsert(rows, key, removing).publish(micro_batch)
 
-        By default the keys are those of ``rows``. Fewer keys, where the rest are known to be new,
-        make reads cheaper; further keys are deletions. A null in the first key column matches
-        nothing, while in the other key columns null is a value like any other.
-        """
-        version = self._current()
-        if version.key and list(version.key) != list(key):
-            raise ValueError(f"Table {self.name} is keyed by {version.key}, not {key}")
+    def compact(self) -> None:
+        """Rewrite the table as one folder, which gathers the small files of many writes."""
+        pointer = self._published()
+        if pointer.paths != [write_folder(pointer.paths[0])]:
+            Table(self._warehouse, self.name, pointer.partition_by).replace(self.read())
+
+    def prepare_replace(self, rows: DataFrame | Batch) -> Change:
+        """Write what `replace` would publish."""
         batch = self._staged(rows)
-        removed = batch if removing is None else self._staged(removing)
-        self._publish(replace(version, key=key), batch, removed, micro_batch)
+        return Change(self, self._current(), batch.schema.jsonValue(), [batch.folder])
 
-    def compact(self) -> None:
-        """Rewrite the table as one folder now, so that reading it is a plain scan again."""
-        version = self._published()
-        if len(version.parts) > 1:
-            parts = self._compacted(version, start=0)
-            self._store(replace(version, number=version.number + 1, parts=parts))
-
-    def _staged(self, rows: DataFrame | Batch) -> Batch:
-        return rows if isinstance(rows, Batch) else self.stage(rows)
-
-    def _published(self) -> _Version:
-        version = self._current()
-        if version.number == 0:
-            raise LookupError(f"Table {self.name} does not exist in {self._root}")
-        return version
-
-    def _current(self) -> _Version:
-        name = self._versions.last_name("*.json")
-        if name is None:
-            return _Version()
-        stored = json.loads(self._versions.read_text(name))
-        return _Version(**stored | {"parts": [_Part(*part) for part in stored["parts"]]})
+    def prepare_upsert(
+        self,
+        rows: DataFrame | Batch,
+        key: Sequence[str],
+        removing: DataFrame | Batch | None = None,
+        within: Column | None = None,
+    ) -> Change:
+        """Write a change that removes the rows whose key occurs in ``removing``, and adds ``rows``.
 
-    def _publish(
-        self, version: _Version, added: Batch, removed: Batch | None, micro_batch: MicroBatch | None
-    ) -> None:
-        schema = version.schema or added.rows.schema.jsonValue()
-        self._check_types(T.StructType.fromJson(schema), added.rows.schema)
-        parts = list(version.parts)
-        if parts and removed and removed.row_count:
-            parts.append(_Part(removed.folder, removed.row_count, removes=True))
-        progress = version.last_micro_batch | dict([micro_batch] if micro_batch else [])
-        version = _Version(version.number + 1, schema, version.key, parts, progress)
-        parts = self._compacted(version, _compaction_start(parts))
-        if added.row_count or not parts:
-            parts.append(_Part(added.folder, added.row_count))
-        self._store(replace(version, parts=parts))
-
-    def _store(self, version: _Version) -> None:
-        self._versions.create_file(version.file_name, json.dumps(asdict(version)).encode())
-
-    def _check_types(self, stored: T.StructType, offered: T.StructType) -> None:
-        types = {column.name: column.dataType for column in offered}
-        wrong = [c.simpleString() for c in stored if types.get(c.name) != c.dataType]
-        if wrong:
+        By default the keys are those of ``rows``; further keys are deletions. A null in the first
+        key column matches nothing, while in the other key columns null is a value like any other.
+        A batch of new keys rewrites nothing.
+
+        Args:
+            within: A condition that all rows to be removed meet, so that others need not be read.
+        """
+        before, batch = self._current(), self._staged(rows, key[0])
+        removed = batch if removing is None else self._staged(removing, key[0])
+        if before.schema is None or not removed.row_count:
+            return self._adding(before, before.paths, batch)
+        schema = T.StructType.fromJson(before.schema)
+        stored = self.scan(schema, before.paths)
+        touched = _files_holding(stored if within is None else stored.where(within), removed, key)
+        paths = list(self._without(before.paths, touched))
+        if touched:
+            survivors = _join_keys(self.scan(schema, list(touched)), removed, key, "left_anti")
+            # A join that shuffles would scatter each file's range of keys over all new files.
+            rewritten = self.stage(survivors if fits_broadcast(removed.rows) else survivors.sort(*key))
+            paths += [rewritten.folder] if rewritten.row_count else []
+        return replace(self._adding(before, paths, batch), removed_rows=sum(touched.values()))
+
+    def scan(self, schema: T.StructType, paths: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's paths."""
+        root, reader = self._warehouse.root, self.spark.read.schema(schema)
+        absolute = [f"{root}/{path}" for path in paths]
+        if "/write=" not in paths[0]:
+            return reader.parquet(*absolute)
+        return reader.option("basePath", f"{root}/data/{self.name}").parquet(*absolute)[schema.names]
+
+    def _staged(self, rows: DataFrame | Batch, key: str | None = None) -> Batch:
+        return rows if isinstance(rows, Batch) else self.stage(rows, key_bounds(rows, key))
+
+    def _published(self) -> Pointer:
+        pointer = self._current()
+        if pointer.schema is None:
+            raise LookupError(f"Table {self.name} does not exist in {self._warehouse.root}")
+        return pointer
+
+    def _current(self) -> Pointer:
+        name = self.pointers.last_name("*.json")
+        if name is None:
+            return Pointer()
+        stored = json.loads(self.pointers.read_text(name))
+        is_waiting = "switch" in stored and not self._warehouse.files.find(stored["switch"])
+        return Pointer(**stored["before" if is_waiting else "after"])
+
+    def _adding(self, before: Pointer, paths: Sequence[str], batch: Batch) -> Change:
+        schema = before.schema or batch.schema.jsonValue()
+        types = {column.name: column.dataType for column in batch.schema}
+        columns = T.StructType.fromJson(schema)
+        if wrong := [c.simpleString() for c in columns if types.get(c.name) != c.dataType]:
             raise ValueError(f"Rows for table {self.name} lack the columns {', '.join(wrong)}")
+        added = [batch.folder] if batch.row_count or not paths else []
+        return Change(self, before, schema, [*paths, *added])
+
+    def _without(self, paths: Sequence[str], files: Mapping[str, int]) -> Iterator[str]:
+        """The paths less some files; a folder that loses one is listed by its other files."""
+        folders = {write_folder(file) for file in files}
+        for path in paths:
+            held = self._warehouse.files_in(path) if path in folders else [path]
+            yield from (file for file in held if file not in files)
+
+
+def write_folder(path: str) -> str:
+    """The folder ``data/TABLE/WRITE`` that a path lies in."""
+    return "/".join(path.split("/")[:3])
+
+
+def _files_holding(stored: DataFrame, keys: Batch, key: Sequence[str]) -> dict[str, int]:
+    """How many of the keys' rows each file holds, from the key columns within `key_bounds`."""
+    lowest, highest = (keys.metrics.get(f"{end} {key[0]}") for end in ("lowest", "highest"))
+    if lowest is not None:
+        stored = stored.where(F.col(key[0]).between(lowest, highest))
+    located = stored.select(*key, F.col("_metadata.file_path").alias("_file"))
+    counts = _join_keys(located, keys, key, "left_semi").groupBy("_file").count().collect()
+    return {f"data/{file.rpartition('/data/')[2]}": count for file, count in counts}
 
-    def _scan(self, schema: T.StructType, folders: list[str]) -> DataFrame:
-        paths = [f"{self._root}/{folder}" for folder in folders]
-        return self.spark.read.format(self._format).schema(schema).load(paths)
-
-    def _numbered(self, version: _Version, parts: Sequence[_Part], removes: bool) -> DataFrame:
-        """The rows, or the removed keys, of the parts, each with the place of its part."""
-        schema = T.StructType.fromJson(version.schema)
-        if removes:
-            schema = T.StructType([schema[column] for column in version.key])
-        return union_all(
-            self._scan(schema, [part.folder]).withColumn("_part", F.lit(place))
-            for place, part in enumerate(parts)
-            if part.removes == removes
-        )
 
-    def _resolve(
-        self, version: _Version, parts: Sequence[_Part], matching: DataFrame | None = None
-    ) -> DataFrame:
-        """The rows of the parts, less those that a later part removes."""
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            if matching is None:
-                return rows
-            return rows.join(matching, matching.columns, "left_semi").select(rows.columns)
-
-        row_folders = [part.folder for part in parts if not part.removes]
-        if len(row_folders) in (0, len(parts)):
-            return wanted(self._scan(T.StructType.fromJson(version.schema), row_folders))
-        rows = wanted(self._numbered(version, parts, removes=False))
-        keys = self._numbered(version, parts, removes=True)
-        first, *others = version.key
-        matches = [rows[first] == keys[first], *(rows[c].eqNullSafe(keys[c]) for c in others)]
-        return rows.join(keys, [*matches, rows["_part"] < keys["_part"]], "left_anti").drop("_part")
-
-    def _compacted(self, version: _Version, start: int) -> list[_Part]:
-        """The version's parts, with those from ``start`` on rewritten as one."""
-        kept, merged = list(version.parts[:start]), version.parts[start:]
-        if not merged:
-            return kept
-        if kept and any(part.removes for part in merged):
-            keys = self._numbered(version, merged, removes=True).drop("_part").distinct()
-            removed = self.stage(keys)
-            kept.append(_Part(removed.folder, removed.row_count, removes=True))
-        rows = self.stage(self._resolve(version, merged))
-        return [*kept, _Part(rows.folder, rows.row_count)]
-
-
-def _compaction_start(parts: Sequence[_Part]) -> int:
-    """The place from which parts are to be merged; ``len(parts)`` if none are.
-
-    The whole table is rewritten only once a good share of it is replaced. Otherwise a part is
-    rewritten only together with newer parts that outweigh it, so each row is copied rarely.
-    """
-    stored = sum(part.row_count for part in parts if not part.removes)
-    if sum(part.row_count for part in parts if part.removes) > stored * MAX_REPLACED_SHARE:
-        return 0
-    if len(parts) <= MAX_FOLDERS:
-        return len(parts)
-    sizes = [part.row_count for part in parts]
-    outweighed = (at for at in range(MAX_FOLDERS // 2) if sizes[at] <= sum(sizes[at + 1 :]))
-    return next(outweighed, MAX_FOLDERS // 2)
+def _join_keys(rows: DataFrame, keys: Batch, key: Sequence[str], how: str) -> DataFrame:
+    first, *others = key
+    matches = [F.col(first) == F.col(f"_{first}"), *(F.equal_null(c, f"_{c}") for c in others)]
+    return rows.join(keys.rows.select([F.col(c).alias(f"_{c}") for c in key]), matches, how)

@@ -1,22 +1,23 @@
 """Helpers for building small inputs and comparing results."""
 
+import itertools
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from decimal import Decimal
-from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from cofre.folders import Folder
 from cofre.jobs import Job, equivalent_sql
 from cofre.sources.schemas import SCHEMAS
 
@@ -112,9 +113,41 @@ def assert_matches_sql(result: DataFrame, job: Job, data_dir: str | Path) -> Non
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
-    with redirect_stdout(StringIO()) as text:
-        result.explain("formatted")
-    return text.getvalue()
+    explain = result.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(result._jdf.queryExecution(), "formatted")
+
+
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Collect the physical plan of everything that is written to files during a block."""
+    plans = []
+
+    def recording(write):
+        def record_and_write(writer: DataFrameWriter, *arguments, **options):
+            plans.append(plan_of(writer._df))
+            return write(writer, *arguments, **options)
+
+        return record_and_write
+
+    with pytest.MonkeyPatch.context() as patch:
+        for file_format in ("parquet", "json"):
+            patch.setattr(DataFrameWriter, file_format, recording(getattr(DataFrameWriter, file_format)))
+        yield plans
+
+
+@contextmanager
+def failing_pointer_write(number: int) -> Iterator[None]:
+    """Make one write of a pointer or switch file fail during a block, counting from 0."""
+    create_file, writes = Folder.create_file, itertools.count()
+
+    def create_or_fail(folder: Folder, name: str, content: bytes) -> None:
+        if next(writes) == number:
+            raise OSError("made-up crash")
+        create_file(folder, name, content)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Folder, "create_file", create_or_fail)
+        yield
 
 
 def largest_task_share(result: DataFrame) -> float:

@@ -10,6 +10,7 @@ from cofre import cli
 from cofre.jobs import all_jobs
 from cofre.plans.daily import refresh
 from cofre.plans.ingestion.loader import LoadError
+from cofre.plans.marts.build import build_marts
 from cofre.plans.reports.balances import customer_report, export_report, top_customers
 from cofre.sources.extract import Extract
 from tests.support import plan_of, rows_of, utc, write_extract
@@ -69,7 +70,7 @@ def run(spark, warehouse, monkeypatch):
 
 
 def exported(warehouse, name: str) -> list[dict]:
-    (folder,) = warehouse.table(f"export.{name}").folders()
+    folder = f"{warehouse.root}/export/{name}"
     text = "".join(file.read_text("utf-8") for file in sorted(Path(folder).glob("*.json")))
     return [json.loads(line, parse_float=Decimal) for line in text.splitlines()]
 
@@ -80,7 +81,8 @@ def test_a_run_publishes_every_layer_and_a_second_one_changes_nothing(spark, war
         assert [load.rows_extracted for load in outcome.loads] == expected_batches
         assert outcome.quality.passed
         assert rows_of(warehouse.read_table("mart.kpi_performance_geral")) == KPIS
-    assert rows_of(spark.sql("SELECT loan_id FROM fact_credito WHERE is_inadimplente")) == [(2,)]
+    defaults = "SELECT loan_id FROM bank_mart.fact_credito WHERE is_inadimplente"
+    assert rows_of(spark.newSession().sql(defaults)) == [(2,)]
     assert spark.table("stg_investments").dtypes[-1] == ("data_investimento", "timestamp")
     assert set(warehouse.table_names()) == {
         *(f"{layer}.{table}" for layer in ("landing", "raw") for table in BANK),
@@ -101,6 +103,23 @@ def test_only_the_exact_switch_unmasks_the_report(spark, bank, monkeypatch, swit
     assert rows_of(customer_report(spark, bank, size=1)) == [(1, name, 15000, "Varejo")]
 
 
+def test_no_unmasked_name_survives_a_masked_report(spark, warehouse, bank, monkeypatch):
+    for switch, name in (("true", "Maria Souza"), ("", "Maria S.")):
+        monkeypatch.setenv("ALLOW_PII", switch)
+        customer_report(spark, bank, warehouse.root)
+        assert spark.read.json(warehouse.export_path("customer_report")).first().nome == name
+    files = [file for file in Path(warehouse.root).rglob("*") if file.is_file()]
+    assert not [file for file in files if b"Souza" in file.read_bytes()]
+
+
+def test_the_report_takes_any_catalog_name(spark, bank):
+    build_marts(spark, bank)
+    spark.table("bank_mart.kpi_performance_geral").createOrReplaceTempView("some_view")
+    for name in ("bank_mart.kpi_performance_geral", "kpi_performance_geral", "some_view"):
+        report = customer_report(spark, "no extract", kpi_table=name, size=1)
+        assert rows_of(report) == [(1, "Maria S.", 15000, "Varejo")]
+
+
 def test_ties_go_to_the_lower_id_and_nothing_is_sorted_whole(spark, tmp_path):
     users = [(key, f"user {key}", None, None) for key in range(9, 0, -1)]
     investments = [(1, 8, "CDB", 50000, NOW), (2, 9, "CDB", 50000.01, NOW)]
@@ -131,15 +150,19 @@ def test_the_stages_run_as_separate_commands(warehouse, bank, run, capsys):
     assert exported(warehouse, "customer_report") == REPORT
     assert run("sql", "SELECT sum(total_investido) FROM mart_kpi_performance_geral") == 0
     assert "16500.00" in capsys.readouterr().out
+    assert run("test", "--tests", str(example.with_name("tests.toml"))) == 0
+    assert "relationships" in capsys.readouterr().out
+    assert run("publish") == 0
+    assert warehouse.spark.newSession().table("bank_mart.stg_cards").count() == 4
 
 
 def test_compacting_a_table_frees_its_earlier_folders(warehouse, bank, run, capsys):
     log = warehouse.table("meta.ingestion_metrics")
     for _ in range(2):
         run("ingest", "--data", bank)
-    earlier = log.folders()
+    earlier = log.paths()
     assert run("compact", log.name) == 0
-    assert capsys.readouterr().out.splitlines() == log.folders()
+    assert capsys.readouterr().out.splitlines() == log.paths()
     assert run("unused") == 0
     assert set(earlier) < set(capsys.readouterr().out.splitlines())
     assert log.read().count() == 2 * len(BANK)

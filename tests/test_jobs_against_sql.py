@@ -5,10 +5,12 @@ from pyspark.sql import SparkSession
 
 from cofre.jobs import Job, all_jobs, equivalent_sql
 from cofre.runtime import concurrently
-from tests.support import NO_BROADCAST, assert_matches_sql, plan_of
+from tests.support import NO_BROADCAST, assert_matches_sql, plan_of, written_plans
 
 JOBS = [job for job in all_jobs().values() if equivalent_sql(job)]
 UNSCALABLE_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas")
+# These read back what they publish under fixed names, in a catalog that all sessions share.
+ONE_AT_A_TIME = ("build_marts", "publish_catalog")
 
 
 @pytest.fixture(scope="module")
@@ -24,15 +26,19 @@ def cases(spark, sample_data, awkward_extract, empty_extract) -> dict[str, Spark
     return sessions
 
 
-def check(job: Job, session: SparkSession, data_dir: str) -> None:
+def check(job: Job, session: SparkSession, data_dir: str) -> str:
     result = job(session, data_dir)
     assert_matches_sql(result, job, data_dir)
-    plan = plan_of(result)
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    return plan_of(result)
 
 
 @pytest.mark.parametrize("job", JOBS)
 def test_on_sample_awkward_and_empty_extracts(spark, cases, job):
-    with concurrently(spark) as start:
+    runs = []
+    with written_plans() as plans, concurrently(spark) as start:
         for data_dir, session in cases.items():
-            start(check, job, session, data_dir)
+            runs.append(start(check, job, session, data_dir))
+            if job.__name__ in ONE_AT_A_TIME:
+                runs[-1].result()
+    all_plans = "".join([*plans, *(run.result() for run in runs)])
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in all_plans]

@@ -1,19 +1,22 @@
 """Loading source tables: selection, strategies, logging, warnings, failure and retry."""
 
+import json
+import logging
 from dataclasses import replace
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 
 from cofre.operators.checks import MissingColumnsError
 from cofre.operators.timestamps import incremental_filter
 from cofre.operators.volume import is_unusual
+from cofre.plans.ingestion.health import load_health, runs_in_log
 from cofre.plans.ingestion.load_log import LOAD_LOG, row_count_anomalies
 from cofre.plans.ingestion.loader import LoadError, ingest
 from cofre.plans.ingestion.loads import attempt_load
 from cofre.settings import LOANS, USERS, TableSpec
 from cofre.sources.extract import Extract
-from tests.support import frame, plan_of, rows_of, utc, write_extract
+from tests.support import failing_pointer_write, frame, plan_of, rows_of, utc, write_extract
 
 EVENTS = TableSpec(
     "events",
@@ -97,6 +100,57 @@ def test_every_load_is_logged_with_the_clocks_time(spark, warehouse):
     ]
 
 
+@pytest.mark.parametrize("write", range(6))
+def test_every_completed_load_is_logged_once_wherever_the_run_stops(spark, warehouse, write):
+    """Each of the two tables writes three pointers: landing, raw and log."""
+    source = frame(spark, "id long, note string, at string", FIRST)
+    specs = [replace(EVENTS, name=name) for name in "ab"]
+    with failing_pointer_write(write), pytest.raises(LoadError, match="made-up crash"):
+        ingest(warehouse, lambda _: source, specs)
+    ingest(warehouse, lambda _: source, specs)
+    loaded_twice = [(name, 0) for name, raw_write in (("a", 1), ("b", 4)) if raw_write < write]
+    log = warehouse.read_table(LOAD_LOG).select("table_name", "rows_extracted")
+    assert rows_of(log) == sorted([("a", 3), ("b", 3), *loaded_twice])
+
+
+def test_each_load_logs_its_figures_as_one_json_line(spark, warehouse, load, caplog):
+    with caplog.at_level(logging.INFO, "cofre"):
+        load(FIRST)
+    (line,) = caplog.messages
+    assert json.loads(line.removeprefix("metrics="))["rows_extracted"] == 3
+    log = warehouse.read_table(LOAD_LOG)
+    assert rows_of(runs_in_log(frame(spark, "value string", [(line,)]))[log.columns]) == rows_of(log)
+
+
+def test_load_health_skips_noise_and_merges_repeated_lines(spark):
+    def line(time: str | None, rows: int | None, seconds: float | None) -> str:
+        figures = {"rows_extracted": rows, "extraction_time_sec": None, "load_time_sec": seconds}
+        return f"INFO metrics={json.dumps({'table': 'a', **figures, 'timestamp': time})}"
+
+    lines = [line("2025-01-30", 5, None), line("2025-01-30", 0, 1.0), line("2025-03-03", 0, 3.0)]
+    # Made-up noise: another message, an undated run, and two lines that are not valid JSON.
+    noise = ["INFO started", line(None, 9, 9), line("2025-01-01", 9, float("nan")), lines[0][:-1] + ",}"]
+    assert rows_of(load_health(frame(spark, "value string", zip(lines + noise)))) == [
+        ("a", date(2025, 1, 1), 1, 0, 5, 1, None, 1.0, 1.0),
+        ("a", date(2025, 3, 1), 1, 1, 0, 2, None, 3.0, 3.0),
+    ]
+
+
+def test_further_date_layouts_count_only_where_the_settings_name_them(warehouse, load):
+    texts = [" 03/04/2025 08:40 ", "2025-02", "2025-01-05", "31/02/2025 08:40", "3/04/2025 08:40"]
+    rows = [(key, "", text) for key, text in enumerate([*texts, "03/04/2025 24:00", "0000-01"])]
+
+    def times(**changes) -> list:
+        load(rows, primary_key=None, **changes)
+        return [at for *_, at in rows_of(warehouse.read_raw("events"))]
+
+    assert times() == [None, None, utc("2025-01-05"), *[None] * 4]
+    readable = [utc("2025-04-03 08:40"), utc("2025-02-01"), utc("2025-01-05")]
+    assert times(date_layouts={"at": ["%d/%m/%Y %H:%M", "%Y-%m"]}) == [*readable, *[None] * 4]
+    with pytest.raises(LoadError, match="layout"):
+        times(date_layouts={"at": ["%d %b %Y"]})
+
+
 def test_undated_rows_unusual_sizes_and_broken_rules_warn_without_failing(load, caplog):
     load(FIRST, business_rules=("note <> 'new'",))
     assert not caplog.messages

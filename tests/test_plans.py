@@ -5,6 +5,7 @@ from datetime import timedelta
 
 import pytest
 
+from cofre.operators.skew import planning_sample
 from cofre.plans.audits.integrity import orphan_activity
 from cofre.plans.cards.irregularities import duplicate_card_charges
 from cofre.plans.cards.spend import rolling_card_spend, top_spenders_by_category
@@ -82,5 +83,15 @@ def test_selective_conditions_reach_the_scan(spark, awkward_extract, job, condit
     assert condition in "".join(pushed)
 
 
+def test_rolling_spend_scans_the_cards_three_times(spark, lopsided_extract, monkeypatch):
+    """Once for a sample that needs no count, once for the slices' sums and once for the rows."""
+    cards = Staging.of_extract(spark, lopsided_extract).cards
+    monkeypatch.setattr(type(cards), "count", lambda _: pytest.fail("The rows were counted"))
+    sample, result = planning_sample(cards), rolling_card_spend(spark, lopsided_extract)
+    assert [plan_of(rows).count("ReadSchema") for rows in (sample, result)] == [1, 2]
+    ids = sample.toArrow()["transaction_id"].to_numpy()
+    assert len(ids) == 256 and 2500 < ids.mean() < 3500
+
+
 def test_top_spenders_are_cut_to_size_before_the_rankings_shuffle(spark, awkward_extract):
     assert "row_number(), 5, Partial" in plan_of(top_spenders_by_category(spark, awkward_extract))

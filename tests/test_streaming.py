@@ -3,6 +3,8 @@
 import itertools
 import os
 import random
+import re
+import threading
 import time
 from contextlib import suppress
 from pathlib import Path
@@ -21,7 +23,7 @@ from cofre.streaming.runner import Pace
 from cofre.streaming.totals import stream_daily_card_spend, stream_kpi_totals
 from cofre.streaming.upserts import stream_active_debt, stream_card_ingest, stream_fact_credito
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, rows_of, utc, write_extract, write_rows
+from tests.support import assert_matches_sql, rows_of, utc, write_extract, write_rows, written_plans
 
 STREAMED_TABLES = {
     stream_card_ingest: ["card_feed"],
@@ -55,13 +57,14 @@ class Deliveries:
 
 def crash_after_publishing_each_table(monkeypatch, run) -> int:
     """Rerun a stream until it finishes, failing it once right after each table's first write."""
-    create_file, crashed = Folder.create_file, set()
+    create_file, crashed, one_at_a_time = Folder.create_file, set(), threading.Lock()
 
-    def create_and_crash(folder: Folder, name: str, text: str) -> None:
-        create_file(folder, name, text)
-        if folder.path not in crashed:
-            crashed.add(folder.path)
-            raise OSError("made-up crash")
+    def create_and_crash(folder: Folder, name: str, content: bytes) -> None:
+        create_file(folder, name, content)
+        with one_at_a_time:
+            if folder.path not in crashed and len(crashed) == attempt:
+                crashed.add(folder.path)
+                raise OSError("made-up crash")
 
     with monkeypatch.context() as patch:
         patch.setattr(Folder, "create_file", create_and_crash)
@@ -105,6 +108,25 @@ def test_a_late_payment_unites_two_sessions_into_a_burst(spark, warehouse, tmp_p
     assert bursts_after("late.parquet", [15]) == [burst]
 
 
+def test_a_batch_reads_and_rewrites_only_its_own_days_and_bursts_span_midnight(
+    spark, warehouse, tmp_path
+):
+    def bursts_after(name: str, times: list[str]) -> list[tuple]:
+        payments = [(key, 7, 1, None, f"2024-01-{time}") for key, time in enumerate(times)]
+        write_rows(tmp_path / "card_transactions.parquet" / name, "card_transactions", payments)
+        return rows_of(stream_card_bursts(spark, str(tmp_path), warehouse.root))
+
+    assert bursts_after("early.parquet", ["01 12:00", *["02 23:55"] * 3, "03 00:15"]) == []
+    before = sorted(warehouse.read_table("state.card_sessions").inputFiles())
+    with written_plans() as plans:
+        bursts = bursts_after("late.parquet", ["03 00:05"])
+    assert bursts == [(7, utc("2024-01-02 23:55"), utc("2024-01-03 00:15"), 5, 5)]
+    filters = re.findall(r"PartitionFilters: (.*)", "".join(plans))
+    assert any("= 2024-01-03" in condition for condition in filters)
+    after = warehouse.read_table("state.card_sessions").inputFiles()
+    assert [file in after for file in before] == [True, True, False]
+
+
 def test_a_borrower_disappears_with_their_last_active_loan(spark, warehouse, tmp_path):
     write_rows(tmp_path / "loans.parquet", "loans", [(1, 7, 100, "active", 1, None)])
 
@@ -126,6 +148,23 @@ def test_an_unusual_day_draws_one_warning_and_the_stream_goes_on(spark, tmp_path
     assert caplog.messages == ["Unusual card feed volume on 2025-01-02: 1 messages after 2"]
 
 
+def test_a_steady_feed_cut_midday_draws_no_warning_and_a_restart_repeats_none(
+    spark, warehouse, tmp_path, caplog
+):
+    numbers = itertools.count()
+
+    def warnings_after(name: str, days: list[int]) -> list[str]:
+        messages = [(next(numbers), *[None] * 5, f"2025-01-0{day}") for day in days]
+        write_rows(tmp_path / "card_feed.parquet" / f"{name}.parquet", "card_feed", messages)
+        stream_row_count_alerts(spark, str(tmp_path), warehouse.root)
+        return caplog.messages
+
+    assert warnings_after("a", [1, 1, 1, 1, 2]) == []
+    expected = ["Unusual card feed volume on 2025-01-03: 2 messages after 4"]
+    assert warnings_after("b", [2, 2, 2, 3, 3, 4]) == expected
+    assert warnings_after("c", [4, 5]) == expected
+
+
 def test_a_polling_stream_takes_in_files_as_they_arrive_whatever_their_date(
     spark, warehouse, tmp_path
 ):

@@ -1,4 +1,4 @@
-"""Tables are published whole, upserted cheaply and compacted without changing their rows."""
+"""Tables are published whole, merged when they are written, and read by plain scans."""
 
 import random
 from pathlib import Path
@@ -11,8 +11,15 @@ from pyspark.sql import functions as F
 from cofre.folders import Folder, scratch_folder
 from cofre.runtime import Scratch
 from cofre.warehouse import MicroBatch, Warehouse
-from cofre.warehouse import table as table_module
-from tests.support import frame, rows_of, sort_rows
+from tests.support import (
+    NO_BROADCAST,
+    failing_pointer_write,
+    frame,
+    plan_of,
+    rows_of,
+    settings,
+    sort_rows,
+)
 
 PAIRS = "id long, value string"
 
@@ -33,7 +40,7 @@ def test_a_table_exists_once_it_is_published(spark, warehouse):
 def test_replacing_changes_rows_and_schema_but_not_what_earlier_readers_see(spark, warehouse):
     table = warehouse.table("mart.things")
     table.replace(frame(spark, PAIRS, [(1, "a")]))
-    earlier, earlier_paths = table.read(), [*table.folders(), table.version_file()]
+    earlier, earlier_paths = table.read(), [*table.paths(), table.pointer_file()]
     table.replace(frame(spark, "other int", []))
     assert (table.read().columns, rows_of(table.read())) == (["other"], [])
     assert rows_of(earlier) == [(1, "a")]
@@ -49,25 +56,78 @@ def test_a_write_that_fails_midway_changes_no_table(spark, warehouse):
     assert [warehouse.read_table(name).count() for name in warehouse.table_names()] == [2, 2]
 
 
-def test_a_small_upsert_leaves_the_stored_files_alone_until_compaction(spark, warehouse):
+@pytest.mark.parametrize("write", range(3))
+def test_tables_that_are_replaced_together_change_in_one_step(spark, warehouse, write):
+    def replace_both(rows: int) -> None:
+        warehouse.replace_together({"mart.one": spark.range(rows), "mart.other": spark.range(rows)})
+
+    def counts() -> list[int]:
+        return [warehouse.read_table(name).count() for name in warehouse.table_names()]
+
+    for before, rows in (([], 2), ([2, 2], 5)):
+        with failing_pointer_write(write), pytest.raises(OSError, match="made-up crash"):
+            replace_both(9)
+        assert counts() == before
+        replace_both(rows)
+        assert counts() == [rows, rows]
+
+
+@pytest.fixture
+def ranged(spark, warehouse):
+    """A table of the keys 0 to 99, in four files of consecutive keys."""
     table = warehouse.table("raw.things")
-    table.replace(frame(spark, PAIRS, [(key, "old") for key in range(100)]))
-    (base,) = table.folders()
-    table.upsert(frame(spark, PAIRS, [(0, "new"), (100, "new")]), ["id"])
-    assert table.folders()[0] == base
-    assert rows_of(table.read().groupBy("value").count()) == [("new", 2), ("old", 99)]
-
-    upserted = rows_of(table.read())
-    table.compact()
-    (compacted,) = table.folders()
+    table.replace(spark.range(0, 100, numPartitions=4).selectExpr("id", "'old' AS value"))
+    return table
+
+
+def test_an_upsert_rewrites_only_the_files_with_its_keys_and_reads_as_a_plain_scan(spark, ranged):
+    first, *others = sorted(ranged.read().inputFiles())
+    with settings(spark, NO_BROADCAST):
+        ranged.upsert(frame(spark, PAIRS, [(3, "new"), (100, "new")]), ["id"])
+        plan = plan_of(ranged.read())
+    assert not [operator for operator in ("Join", "Exchange", "Filter") if operator in plan]
+    assert set(ranged.read().inputFiles()) & {first, *others} == set(others)
+    values = spark.read.parquet(*ranged.paths()).groupBy("value").count()
+    assert rows_of(values) == [("new", 2), ("old", 99)]
+
+
+def test_new_keys_are_only_appended(spark, ranged):
+    before = ranged.paths()
+    ranged.upsert(frame(spark, PAIRS, [(-1, "new"), (100, "new")]), ["id"])
+    assert ranged.paths()[:-1] == before
+
+
+def test_replaced_files_are_listed_and_only_their_writer_removes_them(spark, warehouse, ranged):
+    replaced = Path(min(ranged.read().inputFiles()).removeprefix("file:"))
+    ranged.upsert(frame(spark, PAIRS, [(3, "new")]), ["id"])
+    upserted = rows_of(ranged.read())
+    assert [path for path in warehouse.unused_paths() if "/data/" in path] == [str(replaced)]
+    Warehouse(spark, warehouse.root).discard_own_leftovers()
+    assert replaced.exists()
+    warehouse.discard_own_leftovers()
+    assert not replaced.exists()
+
+    ranged.compact()
+    (compacted,) = ranged.paths()
     assert rows_of(spark.read.parquet(compacted)) == upserted
 
 
-def test_replacing_most_rows_leaves_nothing_for_readers_to_filter(spark, warehouse):
-    table = warehouse.table("raw.things")
-    table.replace(frame(spark, PAIRS, [(key, "old") for key in range(10)]))
-    table.upsert(frame(spark, PAIRS, [(key, "new") for key in range(1, 10)]), ["id"])
-    assert rows_of(spark.read.parquet(*table.folders())) == rows_of(table.read())
+def test_a_change_is_refused_if_the_table_has_moved_on(spark, ranged):
+    change = ranged.prepare_upsert(frame(spark, PAIRS, [(3, "lost")]), ["id"])
+    ranged.append(frame(spark, PAIRS, [(100, "kept")]))
+    with pytest.raises(FileExistsError):
+        change.publish()
+
+
+def test_the_folder_behind_a_catalog_name_stays_in_use(spark, warehouse, ranged):
+    warehouse.publish_in_catalog(ranged.name)
+    (published,) = ranged.paths()
+    ranged.replace(spark.range(3))
+    assert published not in warehouse.unused_paths()
+    assert spark.table("bank_raw.things").count() == 100
+    warehouse.keep_catalog_current(ranged.name)
+    assert published in warehouse.unused_paths()
+    assert rows_of(spark.newSession().table("bank_raw.things")) == [(0,), (1,), (2,)]
 
 
 def test_nulls_match_in_all_key_columns_but_the_first(spark, warehouse):
@@ -77,8 +137,7 @@ def test_nulls_match_in_all_key_columns_but_the_first(spark, warehouse):
     assert rows_of(table.read()) == [(None, "a", 1), (None, "a", 2), (1, None, 2)]
 
 
-def test_many_writes_with_compactions_agree_with_a_list(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_FOLDERS", 6)
+def test_many_upserts_and_deletions_agree_with_a_list(spark, warehouse):
     chance, table = random.Random(11), warehouse.table("raw.things")
     expected = [(key, "start") for key in range(60)]
     table.replace(frame(spark, PAIRS, expected))
@@ -89,17 +148,16 @@ def test_many_writes_with_compactions_agree_with_a_list(spark, warehouse, monkey
         table.upsert(frame(spark, PAIRS, added), ["id"], removing=keys)
         expected = [row for row in expected if row[0] not in removed] + added
         assert rows_of(table.read()) == sort_rows(expected)
-        assert len(table.folders()) <= 7
 
 
-def test_rows_of_other_types_or_another_key_are_refused(spark, warehouse):
+def test_rows_of_other_types_are_refused_and_any_column_can_be_the_key(spark, warehouse):
     table = warehouse.table("raw.things")
     table.upsert(frame(spark, PAIRS, [(1, "a")]), ["id"])
     with pytest.raises(ValueError, match="value:string"):
         table.append(frame(spark, "id long, value int", [(2, 2)]))
-    with pytest.raises(ValueError, match="keyed by"):
-        table.upsert(frame(spark, PAIRS, [(2, "a")]), ["value"])
     assert rows_of(table.read()) == [(1, "a")]
+    table.upsert(frame(spark, PAIRS, [(2, "a")]), ["value"])
+    assert rows_of(table.read()) == [(2, "a")]
 
 
 def test_a_table_remembers_the_progress_of_each_stream(spark, warehouse):
@@ -136,7 +194,7 @@ def test_released_tables_are_removed_and_no_other_folder_can_be(spark, tmp_path)
         assert file.exists()
     assert not file.exists()
     with pytest.raises(PermissionError):
-        Folder(spark, str(tmp_path)).remove_early()
+        Folder(spark, str(tmp_path)).remove()
 
 
 def test_a_cluster_must_name_its_shared_folder():
