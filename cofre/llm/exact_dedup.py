@@ -43,7 +43,9 @@ class DigestIndex:
             files.create_file(_LAYOUT_FILE, json.dumps(layout).encode())
         self.spark = spark
         self.buckets = json.loads(files.read_text(_LAYOUT_FILE))["buckets"]
-        location = Folder(spark, f"{files.path}/digests").create()
+        digests = Folder(spark, f"{files.path}/digests")
+        digests.create()
+        location = digests.uri()
         # Spark uses buckets only for tables in its catalog.
         self.table = f"digest_index_{sha256(location.encode()).hexdigest()[:16]}"
         quoted = location.replace("\\", "\\\\").replace("'", "\\'")
