@@ -5,6 +5,14 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Part of the name of every folder that this run makes, by which it knows what it may remove.
+THIS_RUN = uuid4().hex[:16]
+
+
+def own_name() -> str:
+    """A name that no other folder has, and that marks its folder as made by this run."""
+    return f"{THIS_RUN}-{uuid4().hex[:16]}"
+
 
 class Folder:
     """The few file operations that PySpark has no API for, through Hadoop's file system."""
@@ -15,7 +23,6 @@ class Folder:
         self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._location = self._new_path(path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._made_here = False
 
     def uri(self) -> str:
         """The absolute path with its scheme."""
@@ -25,20 +32,18 @@ class Folder:
         """Create the folder unless it exists."""
         self._files.mkdirs(self._location)
 
-    def create_new(self, until_exit: bool = False) -> None:
-        """Create the folder, which must be new, perhaps to be removed when the application ends."""
-        if self._files.exists(self._location):
-            raise FileExistsError(self.path)
-        self.create()
-        self._made_here = True
-        if until_exit:
-            self._files.deleteOnExit(self._location)
-
-    def remove(self, name: str = ".") -> None:
-        """Remove a folder that `create_new` made, or something in it; any other one is refused."""
-        if not self._made_here:
-            raise PermissionError(f"{self.path} was not made by this run")
-        self._files.delete(self._inside(name), True)
+    def remove(self, name: str = ".", at_exit: bool = False) -> None:
+        """Remove the folder or something in it, now or when the application ends.
+
+        Raises:
+            PermissionError: It does not lie in a folder that has an `own_name`.
+        """
+        if THIS_RUN not in f"{self.path}/{name}":
+            raise PermissionError(f"{self.path}/{name} was not made by this run")
+        if at_exit:
+            self._files.deleteOnExit(self._inside(name))
+        else:
+            self._files.delete(self._inside(name), True)
 
     def find(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, relative to the folder."""
@@ -98,6 +103,7 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         shared = tempfile.gettempdir()
-    folder = Folder(spark, f"{shared.rstrip('/')}/cofre-{label}-{uuid4().hex}")
-    folder.create_new(until_exit=True)
+    folder = Folder(spark, f"{shared.rstrip('/')}/cofre-{label}-{own_name()}")
+    folder.create()
+    folder.remove(at_exit=True)
     return folder

@@ -73,7 +73,7 @@ def parse_layout(text: Column, layout: str) -> Column:
     """
     fields = re.findall("%(.?)", layout)
     if "Y" not in fields or len(set(fields) & _LAYOUT_FIELDS.keys()) < len(fields):
-        raise ValueError(f"The date layout {layout!r} needs %Y and may have %m %d %H %M %S once each")
+        raise ValueError(f"The layout {layout!r} needs %Y and may have %m %d %H %M %S, once each")
     pattern, parts = rf"\A{re.escape(layout)}\z", dict(_LAYOUT_FIELDS)
     for name in fields:
         pattern = pattern.replace(f"%{name}", f"(?<{name}>[0-9]{{{len(parts[name])}}})")

@@ -25,7 +25,8 @@ def planning_sample(rows: DataFrame) -> DataFrame:
     size = min(shuffle_partitions(rows.sparkSession) * SAMPLES_PER_PARTITION, MAX_SAMPLE_ROWS)
     stored = input_bytes(rows)
     fewest_rows = rows.count() if stored is None else stored / WIDEST_ROW_BYTES
-    return rows.sample(fraction=size / max(fewest_rows, size), seed=0).orderBy(F.rand(1)).limit(size)
+    plenty = rows.sample(fraction=size / max(fewest_rows, size), seed=0)
+    return plenty.orderBy(F.rand(seed=2**40)).limit(size)
 
 
 def lookup(

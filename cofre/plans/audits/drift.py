@@ -64,7 +64,8 @@ def weekday_volume_anomalies(
     """
     runs = rows_per_run(Extract(spark, data_dir), specs)
     last_run = F.lit(as_of) if as_of else runs.agg(F.max("run_date")).scalar()
-    runs = fill_silent_days(runs.where(F.col("run_date") <= last_run), "run_date", "row_count", last_run)
+    runs = runs.where(F.col("run_date") <= last_run)
+    runs = fill_silent_days(runs, "run_date", "row_count", last_run)
     weekday = Window.partitionBy("table_name", F.dayofweek("run_date")).orderBy("run_date")
     earlier = F.collect_list("row_count").over(weekday.rowsBetween(-USUAL_WEEKS, -1))
     lower_median = F.get("earlier", ((F.size("earlier") - 1) / 2).cast("int"))

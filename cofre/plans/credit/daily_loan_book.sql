@@ -7,7 +7,8 @@ closes AS (
     SELECT book_date, back, id, status, amount
     FROM dates, (VALUES (0), (1)) days (back), states
     WHERE day <= book_date - back
-    QUALIFY row_number() OVER (PARTITION BY book_date, back, id ORDER BY feed_seq DESC NULLS LAST) = 1
+    QUALIFY
+        row_number() OVER (PARTITION BY book_date, back, id ORDER BY feed_seq DESC NULLS LAST) = 1
 ),
 held AS (
     SELECT book_date, status, id, bool_or(back = 0) AS now, bool_or(back = 1) AS before,

@@ -26,7 +26,8 @@ def sparse_vector(size: int, indices: Column, values: Column) -> Column:
     """
     fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
     stored = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
-    return F.from_json(F.to_json(F.struct(stored)), StructType().add("vector", VectorUDT()))["vector"]
+    record = StructType().add("vector", VectorUDT())
+    return F.from_json(F.to_json(F.struct(stored)), record)["vector"]
 
 
 def fit_linear_score(

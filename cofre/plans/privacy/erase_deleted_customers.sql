@@ -5,12 +5,14 @@ WITH stored (table_name, user_id, amount) AS (
     UNION ALL SELECT 'card_transactions', user_id, amount FROM card_transactions_prior
     UNION ALL SELECT 'kpi_performance_geral', u.id,
         (SELECT coalesce(sum(amount), 0) FROM investments_prior WHERE user_id = u.id)
-        + (SELECT coalesce(sum(amount), 0) FROM loans_prior WHERE user_id = u.id AND status = 'active')
+        + (SELECT coalesce(sum(amount), 0) FROM loans_prior
+           WHERE user_id = u.id AND status = 'active')
         + (SELECT coalesce(sum(amount), 0) FROM card_transactions_prior WHERE user_id = u.id)
     FROM users_prior u
 ),
 marked AS (
-    SELECT *, coalesce(user_id IN (SELECT id FROM users_prior EXCEPT SELECT id FROM users), false) AS erased
+    SELECT stored.*, id IS NOT NULL AS erased
+    FROM stored LEFT JOIN (SELECT id FROM users_prior EXCEPT SELECT id FROM users) ON id = user_id
     FROM stored
 )
 SELECT

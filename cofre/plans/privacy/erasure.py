@@ -38,7 +38,7 @@ def erase_missing_customers(warehouse: Warehouse, source_users: DataFrame) -> di
         For each table, the number of rows that were deleted or unlinked.
     """
     users = warehouse.table("raw.users")
-    gone = users.read().join(source_users, "id", "left_anti").select("id", F.col("id").alias("user_id"))
+    gone = users.read().join(source_users, "id", "left_anti").selectExpr("id", "id AS user_id")
     erased = users.stage(gone, key_bounds(gone, "id") | key_bounds(gone, "user_id"))
     tables = (warehouse.table(name) for name in (*_LANDING, *_REPORTED) if name != users.name)
     with concurrently(warehouse.spark) as start:
@@ -47,8 +47,8 @@ def erase_missing_customers(warehouse: Warehouse, source_users: DataFrame) -> di
     counts[users.name] = _erase(users, erased)
     warehouse.keep_catalog_current(*counts)
     warehouse.discard_own_leftovers()
-    if older := [p for p in warehouse.unused_paths() if not p.startswith(f"{warehouse.root}/tables/")]:
-        logger.warning("%d unused paths of earlier runs may still hold erased customers", len(older))
+    if older := sum(not path.endswith(".json") for path in warehouse.unused_paths()):
+        logger.warning("%d unused paths of earlier runs may still hold erased customers", older)
     return counts
 
 
@@ -83,9 +83,8 @@ def erase_deleted_customers(
     warehouse, extract = Warehouse.open(spark, warehouse_dir), Extract(spark, data_dir)
     seed_raw(warehouse, extract.prior.table, BANK_TABLES)
     staging, stored = Staging(warehouse.read_raw), warehouse.table_names()
-    warehouse.replace_together(
-        {f"mart.{mart}": build(staging) for mart, build in MARTS.items() if f"mart.{mart}" not in stored}
-    )
+    missing = (mart for mart in MARTS if f"mart.{mart}" not in stored)
+    warehouse.replace_together({f"mart.{mart}": MARTS[mart](staging) for mart in missing})
     counts = erase_missing_customers(warehouse, extract.table("users"))
 
     def summary(name: str) -> DataFrame:

@@ -14,7 +14,11 @@ from cofre.settings import ACTIVITY_TABLES
 from cofre.sources.extract import Extract, Source
 from cofre.warehouse import Warehouse
 
-_COUNTS = {"loans": "loan_count", "investments": "investment_count", "card_transactions": "card_count"}
+_COUNTS = {
+    "loans": "loan_count",
+    "investments": "investment_count",
+    "card_transactions": "card_count",
+}
 
 
 def pseudonym(customer_id: str, secret: str) -> Column:
@@ -63,8 +67,8 @@ def pseudonymized_copy(
         .agg(F.max("name").alias("nome"), *counts, money_sum("amount").alias("amount_total"))
     )
     ids = by_customer(extract.table).select("user_id").distinct()
-    linked = ids.withColumn("pseudonym", pseudonym("user_id", secret)).join(copied, "pseudonym", "left")
-    return linked.select(
+    linked = ids.withColumn("pseudonym", pseudonym("user_id", secret))
+    return linked.join(copied, "pseudonym", "left").select(
         "user_id",
         "pseudonym",
         "nome",

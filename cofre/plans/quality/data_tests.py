@@ -77,7 +77,7 @@ def _check_names(models: Mapping[str, DataFrame], tests: Sequence[DataTest]) ->
     targets = (test.target.split(".") for test in tests if test.target)
     for model, column in (*((test.model, test.column) for test in tests), *targets):
         if model not in models:
-            raise ValueError(f"A data test names the unknown model {model}; use {', '.join(models)}")
+            raise ValueError(f"A test names the unknown model {model}; use {', '.join(models)}")
         checks.check_required_columns(models[model], [column], model)
 
 

@@ -28,7 +28,7 @@ WITH results (model, column_name, check_name, tested_rows, failures) AS (
     UNION ALL
     SELECT 'kpi_performance_geral', 'total_divida_ativa', 'accepted_range', count(*),
         count(*) FILTER (id IN (
-            SELECT user_id FROM loans WHERE status = 'active' GROUP BY user_id HAVING sum(amount) < 0
+            SELECT user_id FROM loans WHERE status = 'active' GROUP BY ALL HAVING sum(amount) < 0
         ))
     FROM users
     UNION ALL

@@ -103,7 +103,7 @@ def stream_row_count_alerts(
 
 def _warn_about_finished_days(days: DataFrame, alerts: Table) -> None:
     is_over = F.col("feed_date") < days.agg(F.max("feed_date")).scalar()
-    unusual = days.where(F.col("is_anomaly") & is_over).select("feed_date", "messages", "last_count")
+    unusual = days.where(F.col("is_anomaly") & is_over)["feed_date", "messages", "last_count"]
     if alerts.exists():
         unusual = unusual.join(alerts.read(), "feed_date", "left_anti")
     new_days = sorted(unusual.collect())

@@ -6,7 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cofre.folders import Folder, scratch_folder
+from cofre.folders import THIS_RUN, Folder, own_name, scratch_folder
 from cofre.runtime import concurrently
 from cofre.warehouse import catalog
 from cofre.warehouse.table import Table, write_folder
@@ -28,7 +28,6 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.files = Folder(spark, self.root)
         self._catalog_prefix = catalog_prefix
-        self._made_here: dict[str, Folder] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, root: str | None) -> "Warehouse":
@@ -40,7 +39,8 @@ class Warehouse:
         if root:
             return cls(spark, root)
         is_in_memory = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
-        return cls(spark, scratch_folder(spark, "warehouse").path, "bank" if is_in_memory else "trial")
+        prefix = "bank" if is_in_memory else "trial"
+        return cls(spark, scratch_folder(spark, "warehouse").path, prefix)
 
     def table(self, name: str, partition_by: str | None = None) -> Table:
         """The table ``layer.table``, which need not exist yet."""
@@ -96,12 +96,20 @@ class Warehouse:
         return f"{self.root}/export/{name}"
 
     def export(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write rows as JSON beside the last export, swap the two, and read the new one back."""
-        draft, fixed = self.new_folder(f"export.{name}"), f"export/{name}"
-        rows.write.json(f"{self.root}/{draft}", "append", ignoreNullFields=False)
+        """Write rows as JSON beside the last export, swap the two, and read the new one back.
+
+        The last export is removed if this run wrote it, and otherwise joins the `unused_paths`.
+        """
+        draft, fixed = f"data/export.{name}/{own_name()}", f"export/{name}"
+        rows.write.json(f"{self.root}/{draft}", ignoreNullFields=False)
+        self.files.write_file(f"{draft}/_{THIS_RUN}", b"")
+        is_own = bool(self.files.find(f"{fixed}/_{THIS_RUN}"))
+        aside = f"superseded/{name}/{own_name() if is_own else uuid4().hex}"
         if self.files.find(fixed):
-            self.files.move(fixed, f"superseded/{name}/{uuid4().hex}")
+            self.files.move(fixed, aside)
         self.files.move(draft, fixed)
+        if is_own:
+            self.files.remove(aside)
         return self.spark.read.json(self.export_path(name), rows.schema)
 
     def export_lines(self, name: str, lines: Sequence[str]) -> None:
@@ -113,13 +121,6 @@ class Warehouse:
         """Where a stream keeps its progress: beside its tables, so that they stay in step."""
         return f"{self.root}/streams/{stream}"
 
-    def new_folder(self, table: str, prefix: str = "") -> str:
-        """Make a folder for one write, and give its path within the warehouse."""
-        path = f"data/{table}/{prefix}{uuid4().hex}"
-        self._made_here[path] = Folder(self.spark, f"{self.root}/{path}")
-        self._made_here[path].create_new()
-        return path
-
     def files_in(self, folder: str) -> list[str]:
         """The Parquet files of one write."""
         return self.files.find(f"{folder}/*/*.parquet" if "=" in folder else f"{folder}/*.parquet")
@@ -133,10 +134,10 @@ class Warehouse:
         return [f"{self.root}/{path}" for path in self._unused()]
 
     def discard_own_leftovers(self) -> None:
-        """Remove the unused data that was written through this very object, and nothing else."""
+        """Remove the unused data that this run wrote, and nothing else."""
         for path in self._unused():
-            if folder := self._made_here.get(write_folder(path)):
-                folder.remove(f".{path.removeprefix(write_folder(path))}")
+            if THIS_RUN in path:
+                self.files.remove(path)
 
     def _unused(self) -> list[str]:
         names = self.table_names()

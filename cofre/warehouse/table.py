@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from cofre.folders import Folder
+from cofre.folders import Folder, own_name
 from cofre.runtime import fits_broadcast
 
 if TYPE_CHECKING:
@@ -97,7 +97,7 @@ class Change:
         )
         stored = {"after": asdict(after)}
         if switch:
-            stored |= {"switch": switch, "before": asdict(replace(self.before, number=after.number))}
+            stored |= {"switch": switch, "before": asdict(self.before) | {"number": after.number}}
         self.table.pointers.create_file(after.file_name, json.dumps(stored).encode())
 
 
@@ -109,7 +109,7 @@ def key_bounds(rows: DataFrame, key: str | None) -> dict[str, Column]:
 
 
 class Table:
-    """One table of a `Warehouse`; with ``partition_by``, it has a folder per value of that column."""
+    """One table of a `Warehouse`; with ``partition_by``, it has a folder per value of a column."""
 
     def __init__(self, warehouse: "Warehouse", name: str, partition_by: str | None = None):
         self.spark = warehouse.spark
@@ -137,7 +137,7 @@ class Table:
         return T.StructType.fromJson(self._published().schema)
 
     def paths(self) -> list[str]:
-        """The folders and files that hold the rows; just one folder after `replace` or `compact`."""
+        """The folders and files that hold the rows; one folder after `replace` or `compact`."""
         return [f"{self._warehouse.root}/{path}" for path in self._current().paths]
 
     def pointer_file(self) -> str:
@@ -155,18 +155,18 @@ class Table:
     def stage(self, rows: DataFrame, metrics: Mapping[str, Column] | None = None) -> Batch:
         """Write the rows without publishing them, computing the given aggregates on the way."""
         # Spark finds partitions across several writes only if each write is a partition too.
-        folder = self._warehouse.new_folder(self.name, "write=" if self.partition_by else "")
+        folder = f"data/{self.name}/{'write=' if self.partition_by else ''}{own_name()}"
         observation = Observation()
         named = [metric.alias(name) for name, metric in (metrics or {}).items()]
         gathered = rows.hint("rebalance", self.partition_by) if self.partition_by else rows
         observed = gathered.observe(observation, F.count("*").alias("row_count"), *named)
-        observed.write.parquet(f"{self._warehouse.root}/{folder}", "append", self.partition_by)
+        observed.write.parquet(f"{self._warehouse.root}/{folder}", partitionBy=self.partition_by)
         values = observation.get
         return Batch(self, folder, rows.schema, values.pop("row_count"), values)
 
     def stage_records(self, records: Sequence[Mapping], schema: T.StructType) -> Batch:
         """Like `stage` for a few rows that are at hand, which are not worth a Spark job."""
-        folder, content = self._warehouse.new_folder(self.name), io.BytesIO()
+        folder, content = f"data/{self.name}/{own_name()}", io.BytesIO()
         pq.write_table(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), content)
         self._warehouse.files.write_file(f"{folder}/part-00000.parquet", content.getvalue())
         return Batch(self, folder, schema, len(records), {})
@@ -228,7 +228,8 @@ class Table:
         if touched:
             survivors = _join_keys(self.scan(schema, list(touched)), removed, key, "left_anti")
             # A join that shuffles would scatter each file's range of keys over all new files.
-            rewritten = self.stage(survivors if fits_broadcast(removed.rows) else survivors.sort(*key))
+            keeps_order = fits_broadcast(removed.rows.select(*key))
+            rewritten = self.stage(survivors if keeps_order else survivors.sort(*key))
             paths += [rewritten.folder] if rewritten.row_count else []
         return replace(self._adding(before, paths, batch), removed_rows=sum(touched.values()))
 
@@ -236,9 +237,9 @@ class Table:
         """The rows in some of the table's paths."""
         root, reader = self._warehouse.root, self.spark.read.schema(schema)
         absolute = [f"{root}/{path}" for path in paths]
-        if "/write=" not in paths[0]:
-            return reader.parquet(*absolute)
-        return reader.option("basePath", f"{root}/data/{self.name}").parquet(*absolute)[schema.names]
+        if "/write=" in paths[0]:
+            reader = reader.option("basePath", f"{root}/data/{self.name}")
+        return reader.parquet(*absolute).select(schema.names)
 
     def _staged(self, rows: DataFrame | Batch, key: str | None = None) -> Batch:
         return rows if isinstance(rows, Batch) else self.stage(rows, key_bounds(rows, key))

@@ -130,8 +130,8 @@ def written_plans() -> Iterator[list[str]]:
         return record_and_write
 
     with pytest.MonkeyPatch.context() as patch:
-        for file_format in ("parquet", "json"):
-            patch.setattr(DataFrameWriter, file_format, recording(getattr(DataFrameWriter, file_format)))
+        for name in ("parquet", "json"):
+            patch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
         yield plans
 
 
@@ -150,6 +150,15 @@ def failing_pointer_write(number: int) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def another_run() -> Iterator[None]:
+    """Act as a different run of the application for the duration of a block."""
+    with pytest.MonkeyPatch.context() as patch:
+        for module in ("cofre.folders", "cofre.warehouse.layers"):
+            patch.setattr(f"{module}.THIS_RUN", "anotherrun")
+        yield
+
+
 def largest_task_share(result: DataFrame) -> float:
     """The share of a result's rows that its fullest task produces."""
     tasks = Counter(result.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())

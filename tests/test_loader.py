@@ -119,7 +119,8 @@ def test_each_load_logs_its_figures_as_one_json_line(spark, warehouse, load, cap
     (line,) = caplog.messages
     assert json.loads(line.removeprefix("metrics="))["rows_extracted"] == 3
     log = warehouse.read_table(LOAD_LOG)
-    assert rows_of(runs_in_log(frame(spark, "value string", [(line,)]))[log.columns]) == rows_of(log)
+    recovered = runs_in_log(frame(spark, "value string", [(line,)]))
+    assert rows_of(recovered.select(log.columns)) == rows_of(log)
 
 
 def test_load_health_skips_noise_and_merges_repeated_lines(spark):
@@ -129,7 +130,8 @@ def test_load_health_skips_noise_and_merges_repeated_lines(spark):
 
     lines = [line("2025-01-30", 5, None), line("2025-01-30", 0, 1.0), line("2025-03-03", 0, 3.0)]
     # Made-up noise: another message, an undated run, and two lines that are not valid JSON.
-    noise = ["INFO started", line(None, 9, 9), line("2025-01-01", 9, float("nan")), lines[0][:-1] + ",}"]
+    noise = ["INFO started", line(None, 9, 9), line("2025-01-01", 9, float("nan"))]
+    noise += [line("2025-01-02", 9, 9).replace("}", ",}")]
     assert rows_of(load_health(frame(spark, "value string", zip(lines + noise)))) == [
         ("a", date(2025, 1, 1), 1, 0, 5, 1, None, 1.0, 1.0),
         ("a", date(2025, 3, 1), 1, 1, 0, 2, None, 3.0, 3.0),

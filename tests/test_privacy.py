@@ -16,7 +16,7 @@ from cofre.plans.marts.staging import Staging
 from cofre.plans.privacy.erasure import erase_deleted_customers
 from cofre.plans.privacy.pseudonyms import pseudonymized_copy
 from cofre.sources.extract import Extract
-from tests.support import failing_pointer_write, rows_of, write_extract
+from tests.support import another_run, failing_pointer_write, rows_of, write_extract
 
 LEAVER = 987_654_321
 USERS = [(1, "Ana Stays", "ana@example.com", None), (LEAVER, "Bia Leaves", "bia@example.com", None)]
@@ -31,7 +31,8 @@ def one_customer_left(tmp_path_factory) -> str:
 
 
 def files_holding(warehouse, *texts: str) -> list[Path]:
-    contents = {f: str(pq.read_table(f).to_pylist()) for f in Path(warehouse.root).rglob("*.parquet")}
+    files = Path(warehouse.root).rglob("*.parquet")
+    contents = {file: str(pq.read_table(file).to_pylist()) for file in files}
     assert contents
     return [file for file, content in contents.items() if any(text in content for text in texts)]
 
@@ -51,11 +52,12 @@ def test_no_file_of_the_run_still_holds_an_erased_customer(spark, warehouse, one
 def test_a_retry_finishes_an_erasure_and_older_copies_are_left_to_retention(
     spark, warehouse, one_customer_left, caplog
 ):
-    refresh(warehouse, Extract(spark, one_customer_left).prior.as_delivered)
+    with another_run():
+        refresh(warehouse, Extract(spark, one_customer_left).prior.as_delivered)
     with failing_pointer_write(4), pytest.raises(OSError, match="made-up crash"):
         erase_deleted_customers(spark, one_customer_left, warehouse.root)
     erase_deleted_customers(spark, one_customer_left, warehouse.root)
-    facts = spark.table("bank_mart.fact_credito").select("user_id", "nome_completo", "valor_emprestimo")
+    facts = spark.table("bank_mart.fact_credito")["user_id", "nome_completo", "valor_emprestimo"]
     assert rows_of(facts) == [(None, None, 20), (1, "Ana Stays", 10)]
     assert "may still hold erased customers" in caplog.text
     unused = tuple(warehouse.unused_paths())

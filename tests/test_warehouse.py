@@ -13,6 +13,7 @@ from cofre.runtime import Scratch
 from cofre.warehouse import MicroBatch, Warehouse
 from tests.support import (
     NO_BROADCAST,
+    another_run,
     failing_pointer_write,
     frame,
     plan_of,
@@ -102,7 +103,8 @@ def test_replaced_files_are_listed_and_only_their_writer_removes_them(spark, war
     ranged.upsert(frame(spark, PAIRS, [(3, "new")]), ["id"])
     upserted = rows_of(ranged.read())
     assert [path for path in warehouse.unused_paths() if "/data/" in path] == [str(replaced)]
-    Warehouse(spark, warehouse.root).discard_own_leftovers()
+    with another_run():
+        warehouse.discard_own_leftovers()
     assert replaced.exists()
     warehouse.discard_own_leftovers()
     assert not replaced.exists()
@@ -112,6 +114,15 @@ def test_replaced_files_are_listed_and_only_their_writer_removes_them(spark, war
     assert rows_of(spark.read.parquet(compacted)) == upserted
 
 
+def test_an_export_removes_its_forerunner_only_if_this_run_wrote_it(spark, warehouse):
+    with another_run():
+        warehouse.export("things", spark.range(1))
+    for rows in (2, 3):
+        warehouse.export("things", spark.range(rows))
+        assert spark.read.json(f"{warehouse.root}/export/things").count() == rows
+        assert spark.read.json(warehouse.unused_paths()).count() == 1
+
+
 def test_a_change_is_refused_if_the_table_has_moved_on(spark, ranged):
     change = ranged.prepare_upsert(frame(spark, PAIRS, [(3, "lost")]), ["id"])
     ranged.append(frame(spark, PAIRS, [(100, "kept")]))

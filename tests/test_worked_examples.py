@@ -45,7 +45,11 @@ def test_application_features_end_just_before_the_application(spark, tmp_path):
             (3, 7, 1, None, 1, "2024-01-01"),
             (4, None, 1, None, 1, applied),
         ],
-        investments=[(1, 7, "", 10, "2024-03-31"), (2, 7, "", 20, "2024-04-01"), (3, 7, "", 40, None)],
+        investments=[
+            (1, 7, "CDB", 10, "2024-03-31"),
+            (2, 7, "CDB", 20, "2024-04-01"),
+            (3, 7, "CDB", 40, None),
+        ],
         card_transactions=[
             (1, 7, 1, None, "2024-01-02 11:59:59.999999"),
             (2, 7, 2, None, "2024-01-02 12:00"),
@@ -119,7 +123,10 @@ def test_the_loan_book_follows_sequence_numbers_and_ignores_passing_statuses(spa
     data_dir = write_extract(
         tmp_path,
         loans=[(1, 1, 10, "active", 1, None)],
-        loan_feed=[(n, key, 1, a, s, 1, None, f"2025-01-0{day}") for n, key, a, s, day in messages * 2],
+        loan_feed=[
+            (number, key, 1, amount, status, 1, None, f"2025-01-0{day}")
+            for number, key, amount, status, day in messages * 2
+        ],
     )
     assert [(day.day, *rest) for day, *rest in rows_of(daily_loan_book(spark, data_dir))] == [
         (1, "active", 1, 15, 0, 0),
