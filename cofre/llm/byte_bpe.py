@@ -66,7 +66,8 @@ def decode(encoded: DataFrame, ranks: str = DEFAULT_RANKS) -> DataFrame:
             lengths = batch["ids"].value_lengths().fill_null(0).to_numpy()
             for run in size_slices(lengths, DECODING_BATCH_IDS):
                 each = np.split(batch["ids"][run].flatten().to_numpy(), lengths[run].cumsum()[:-1])
-                yield batch[run].append_column("decoded", pa.array(map(bytes_of, each), pa.binary()))
+                decoded = pa.array(map(bytes_of, each), pa.binary())
+                yield batch[run].append_column("decoded", decoded)
 
     columns = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
     return columns.mapInArrow(decode_batches, "doc_id long, ids array<int>, decoded binary")
@@ -76,7 +77,7 @@ def decode(encoded: DataFrame, ranks: str = DEFAULT_RANKS) -> DataFrame:
 def _load_encoding(file: VocabularyFile) -> tiktoken.Encoding:
     lines = map(bytes.split, filter(None, file.content.splitlines()))
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding("local", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, ranks: str = DEFAULT_RANKS) -> DataFrame:

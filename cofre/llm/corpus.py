@@ -36,7 +36,9 @@ def unboxed(rows: DataFrame) -> DataFrame:
     return rows.select("doc.*")
 
 
-def keep_listed(docs: DataFrame, keepers: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
+def keep_listed(
+    docs: DataFrame, keepers: DataFrame, digest: Callable[[Column], Column]
+) -> DataFrame:
     """One row for each ``doc_id`` and ``digest`` of the text that is listed in ``keepers``.
 
     Rows that agree in both are one document, and any one of them stays. They are merged before the

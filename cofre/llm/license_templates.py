@@ -67,7 +67,7 @@ COMMON_TEMPLATES = (
     Template("Apache-2.0", _APACHE),
     Template("Apache-2.0", "Apache License, Version 2.0"),
     Template("MPL-2.0", _MPL),
-    Template("Unlicense", "This is free and unencumbered software released into the public domain."),
+    Template("Unlicense", "This is free and unencumbered software released into the public domain"),
     Template("CC0-1.0", "CC0 1.0 Universal"),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     *(

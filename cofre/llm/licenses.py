@@ -112,7 +112,7 @@ def _shingles(texts: DataFrame) -> DataFrame:
     """Exchange the ``text`` for one row per ``shingle``, with the ``place`` of its first word."""
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
     steps = [f"word_{step}" for step in range(SHINGLE_WORDS)]
-    shifted = (F.slice("words", at, F.size("words")).alias(step) for at, step in enumerate(steps, 1))
+    shifted = (F.slice("words", n, F.size("words")).alias(step) for n, step in enumerate(steps, 1))
     others = [name for name in texts.columns if name != "text"]
     runs = texts.withColumn("words", words).select(
         *others, F.posexplode(F.arrays_zip(*shifted)).alias("place", "run")

@@ -48,7 +48,7 @@ def predict(features: Features, weights: np.ndarray) -> np.ndarray:
 
 
 def fit(features: Features, labels: np.ndarray, used: np.ndarray, penalty: float) -> np.ndarray:
-    """The weights that minimise the ``used`` rows' log loss plus a ridge penalty, by Newton steps."""
+    """Minimise the ``used`` rows' log loss plus a ridge penalty, by Newton steps."""
 
     def loss(weights: np.ndarray) -> float:
         scores = features.times(weights)
@@ -72,7 +72,7 @@ def fit(features: Features, labels: np.ndarray, used: np.ndarray, penalty: float
 
 
 def _solve(multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
-    """Roughly the vector that a positive definite matrix maps to ``target``, by conjugate gradients."""
+    """Roughly solve a positive definite system of equations, by conjugate gradients."""
     solution, residual, direction = np.zeros_like(target), target, target
     for _ in range(_GRADIENT_STEPS):
         image, size = multiply(direction), residual @ residual

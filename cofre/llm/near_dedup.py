@@ -87,8 +87,8 @@ def _sketched_nodes(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _bucket_members(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     """Each ``bucket`` with its smallest node as ``pivot``, once for every other ``node`` in it."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    pivots = scratch.stash(buckets.where(F.col("size") > 1).drop("size"))
+    buckets = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
+    pivots = scratch.stash(buckets.where(F.col("n") > 1).drop("n"))
     return entries.join(pivots, "bucket").where(F.col("node") != F.col("pivot"))
 
 
@@ -192,4 +192,5 @@ def _named_components(nodes: DataFrame, roots: DataFrame, scratch: Scratch) -> D
 
 def near_duplicates(spark: SparkSession, data_dir: str, shingle_words: int = 2) -> DataFrame:
     """Give every document its group of near copies, of which only the first is worth keeping."""
-    return group_near_duplicates(read_table(spark, data_dir, "documents"), Similarity(shingle_words))
+    docs = read_table(spark, data_dir, "documents")
+    return group_near_duplicates(docs, Similarity(shingle_words))

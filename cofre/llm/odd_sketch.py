@@ -55,7 +55,7 @@ class Similarity:
         return math.ceil(bits / 2 * (1 - slope) + SKETCH_TOLERANCE * math.sqrt(sampling + folding))
 
     def summarise(self, texts: pa.Array) -> dict[str, pa.Array]:
-        """Each text's ``n_shingles``, odd ``sketch`` and ``buckets``; an empty set has no bucket."""
+        """Each text's ``n_shingles``, odd ``sketch`` and ``buckets``, none for an empty set."""
         words = Words.of(pc.ascii_lower(texts))
         sets = words.window_sets(self.shingle_words, words.window_hashes(self.shingle_words))
         sizes = np.array([len(shingles) for shingles in sets])
@@ -78,11 +78,14 @@ class Similarity:
     def merge_groups(
         self, groups: np.ndarray, sketches: np.ndarray, texts: pa.Array
     ) -> Iterator[tuple[int, int]]:
-        """Compare texts of different groups, and yield just enough pairs to connect linked groups."""
+        """Compare texts of different groups, and yield just enough pairs to join linked groups."""
         groups, sketches = groups.copy(), sketches.view(np.uint64).reshape(len(groups), -1)
         sets, limit = _ExactSets(texts, self), self.max_sketch_distance
+        shareable = sets.shareable()
         for row in range(len(groups)):
             others = row + np.flatnonzero(groups[row:] != groups[row])
+            at_most = np.minimum(shareable[row], shareable[others])
+            others = others[sets.suffices(at_most, row, others)]
             likely = others[np.bitwise_count(sketches[others] ^ sketches[row]).sum(axis=1) <= limit]
             if len(likely):
                 linked = np.unique(groups[likely[sets.links(row, likely)]])
@@ -110,20 +113,34 @@ class Similarity:
 
 
 class _ExactSets:
-    """The shingle sets of some texts, numbered rather than hashed, so that nothing can collide."""
+    """The shingle sets of texts with words, numbered rather than hashed, so that none collide."""
 
     def __init__(self, texts: pa.Array, similarity: Similarity):
         words = Words.of(pc.ascii_lower(texts))
         numbers = words.window_ids(similarity.shingle_words)
         self._sets = words.window_sets(similarity.shingle_words, numbers)
+        self._sizes = np.array([len(shingles) for shingles in self._sets])
         self._marked = np.zeros(len(numbers), bool)
         self._min_percent = similarity.min_percent
 
     def links(self, row: int, others: Sequence[int]) -> np.ndarray:
-        """Whether one text, which must have words, is similar enough to each of the others."""
-        own, theirs = self._sets[row], [self._sets[other] for other in others]
-        ends = offsets_of([len(shingles) for shingles in theirs])
-        self._marked[own] = True
-        shared = np.add.reduceat(self._marked[np.concatenate(theirs)], ends[:-1], dtype=np.int64)
-        self._marked[own] = False
-        return 100 * shared >= self._min_percent * (len(own) + np.diff(ends) - shared)
+        """Whether one text is similar enough to each of the others."""
+        self._marked[self._sets[row]] = True
+        shared = self._count(self._marked, others)
+        self._marked[self._sets[row]] = False
+        return self.suffices(shared, row, others)
+
+    def suffices(self, shared: np.ndarray, row: int, others: Sequence[int]) -> np.ndarray:
+        """Whether sharing so many shingles with each of the others makes a link."""
+        return 100 * shared >= self._min_percent * (self._sizes[row] + self._sizes[others] - shared)
+
+    def shareable(self) -> np.ndarray:
+        """How many of each text's shingles any other has, which bounds what it can share.
+
+        This settles texts that are alike only in their boilerplate without comparing them.
+        """
+        return self._count(np.bincount(np.concatenate(self._sets)) > 1, range(len(self._sets)))
+
+    def _count(self, flags: np.ndarray, rows: Sequence[int]) -> np.ndarray:
+        shingles = np.concatenate([self._sets[row] for row in rows])
+        return np.add.reduceat(flags[shingles], offsets_of(self._sizes[rows])[:-1], dtype=np.int64)

@@ -102,7 +102,8 @@ def pack(
     complaint = F.raise_error(f"A piece's length must lie between 1 and {capacity}")
     checked = F.when(length.between(1, capacity), length).otherwise(complaint)
     loose = numbered.select("row", checked.alias("length"), F.col("row").alias("sequence_id"))
-    placed = _place(loose.where(F.col("length") < capacity), capacity, partition_size, max_exchanges)
+    short = loose.where(F.col("length") < capacity)
+    placed = _place(short, capacity, partition_size, max_exchanges)
     return numbered.join(placed, "row", "left").select(
         "doc.*",
         F.coalesce("sequence_id", "row").alias("sequence_id"),
@@ -127,7 +128,9 @@ def _place(loose: DataFrame, capacity: int, partition_size: int, max_exchanges:
             )
         )
         count, partners, saved = placed.agg(
-            F.count_if(is_loose), F.count_distinct(F.when(is_loose, F.col("partition"))), F.max("saved")
+            F.count_if(is_loose),
+            F.count_distinct(F.when(is_loose, F.col("partition"))),
+            F.max("saved"),
         ).first()
         loose = placed.where(is_loose)
         settled.append(placed.where(~is_loose))

@@ -44,7 +44,7 @@ def _preferences(shard: str, slots: int) -> Iterator[int]:
     return ((first + turn * step) % slots for turn in range(slots))
 
 
-def lookup_table(spark: SparkSession, shards: Sequence[str], slots: int = DEFAULT_SLOTS) -> DataFrame:
+def lookup_table(spark: SparkSession, shards: Sequence[str], slots: int) -> DataFrame:
     """`fill_slots` as rows of ``slot`` and ``shard``, which Spark unpacks from two literals."""
     numbers = {shard: number for number, shard in enumerate(shards)}
     owners = ",".join(str(numbers[shard]) for shard in fill_slots(shards, slots))

@@ -1,4 +1,4 @@
-"""The terms by which texts are classified: words, and the beginnings that families of words share."""
+"""The terms by which texts are classified: words, and the beginnings that word families share."""
 
 from typing import NamedTuple
 
@@ -13,7 +13,7 @@ PREFIX_LENGTHS = (4, 5, 6, 7)
 
 
 class TermCounts(NamedTuple):
-    """How often each term occurs in each text, as the entries of a sparse matrix ordered by text."""
+    """How often each term occurs in each text, as sparse matrix entries in the order of texts."""
 
     terms: pa.Array
     rows: np.ndarray

@@ -46,7 +46,7 @@ class VocabularyFile:
 
     @classmethod
     def read(cls, path: str) -> "VocabularyFile":
-        """Read a file; a relative path starts at the folder in ``TOKENIZER_DIR``, if that is set."""
+        """Read a file; a relative path starts at the folder ``TOKENIZER_DIR``, if that is set."""
         file = Path(os.environ.get("TOKENIZER_DIR", ""), path)
         return cls(file.suffix, file.read_bytes())
 
@@ -170,7 +170,8 @@ def _is_plain_byte_level(settings: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and all(
-            re.fullmatch(r"<[\w|/]+>", added["content"]) and not (added["lstrip"] or added["rstrip"])
+            re.fullmatch(r"<[\w|/]+>", added["content"])
+            and not (added["lstrip"] or added["rstrip"])
             for added in settings["added_tokens"]
         )
     )

@@ -70,8 +70,8 @@ class ClassifierChain:
 def categories_from_flag(flag: str = "toxic") -> dict[str, Column]:
     """Category labels for data that only says whether a text is toxic.
 
-    Toxic texts are sorted by `CATEGORY_CUES`, those without a cue are ``other``, and the flag itself
-    comes last, so that it can draw on all categories.
+    Toxic texts are sorted by `CATEGORY_CUES`, those without a cue are ``other``, and the flag
+    itself comes last, so that it can draw on all categories.
     """
     toxic = F.col(flag).cast("boolean")
     cued = {
@@ -211,7 +211,7 @@ def _choose_terms(examples: DataFrame, training: Training) -> list[set[str]]:
         .where(F.col("rank") <= training.max_terms)
         .collect()
     )
-    return [{row.term for row in best if row.held_out == fold} for fold in range(training.folds + 1)]
+    return [{row.term for row in best if row.held_out == n} for n in range(training.folds + 1)]
 
 
 def _g_statistic(toxic: Column, clean: Column, all_toxic: int, all_clean: int) -> Column:

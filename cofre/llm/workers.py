@@ -12,10 +12,9 @@ import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
-from cofre.folders import scratch_folder
+from cofre.folders import own_name, scratch_folder
 
 BATCH_BYTES = 2**21
-_ARCHIVE = "cofre-workers.zip"
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -33,9 +32,9 @@ def _ship_once(context: SparkContext) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    folder = scratch_folder(SparkSession.active(), "code")
-    folder.create_file(_ARCHIVE, content.getvalue())
-    context.addPyFile(f"{folder.path}/{_ARCHIVE}")
+    folder, name = scratch_folder(SparkSession.active(), "code"), f"cofre-{own_name()}.zip"
+    folder.write_file(name, content.getvalue())
+    context.addPyFile(f"{folder.path}/{name}")
 
 
 def byte_slices(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[slice]:

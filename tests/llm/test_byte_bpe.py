@@ -24,7 +24,7 @@ from tests.support import frame, rows_of
 def library(name: str = DEFAULT_RANKS) -> tiktoken.Encoding:
     lines = map(bytes.split, Path(tokenizer_path(name)).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.mark.parametrize(
@@ -34,7 +34,8 @@ def test_sections_encode_like_whole_texts_and_decode_exactly(spark, ranks, secti
     texts, whole = [*ODD_TEXTS, prose(1, 20_000)], library(ranks)
     result = decode(encode(documents(spark, texts), ranks, section_chars), ranks)
     texts = [text or "" for text in texts]
-    assert rows_of(result) == [(i, whole.encode_ordinary(t), t.encode()) for i, t in enumerate(texts)]
+    expected = [(at, whole.encode_ordinary(text), text.encode()) for at, text in enumerate(texts)]
+    assert rows_of(result) == expected
 
 
 def test_sections_end_with_a_word():

@@ -19,7 +19,8 @@ def trained(example) -> list[str]:
 
 
 def test_each_of_three_speakers_becomes_the_assistant(spark):
-    said = [("system", "Be brief."), ("ana", "Key? 🙂"), ("bo", "Mine."), ("cy", "No."), ("ana", "Ok")]
+    said = [("system", "Be brief."), ("ana", "Key? 🙂"), ("bo", "Mine."), ("cy", "No.")]
+    said += [("ana", "Ok")]
     turns = frame(spark, TURN, reversed([(1, number, *turn) for number, turn in enumerate(said)]))
     result = rotate_perspectives(with_clashing_columns(turns))
     assert plan_of(result).count("hashpartitioning") == 1
@@ -80,6 +81,6 @@ def test_the_job_trains_on_every_turn_of_a_sample_once(spark, sample_data):
     assert sorted(learned) == sorted(spoken)
     decode = tokenizers.Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json")).decode
     for example in examples:
-        masked = [i for i, counts in zip(example.input_ids, example.loss_mask, strict=True) if counts]
+        masked = [i for i, on in zip(example.input_ids, example.loss_mask, strict=True) if on]
         assert decode(example.input_ids) == example.text
         assert decode(masked) == "".join(f"{text}<|im_end|>" for text in trained(example))

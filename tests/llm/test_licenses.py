@@ -29,7 +29,7 @@ def test_each_common_wording_shows_its_own_license_and_no_similar_one(spark):
     comments = [template.text.upper().replace(" ", "\n * ") for template in COMMON_TEMPLATES]
     texts = [f"{prose(n, 7 * n)} {comment} {prose(n, 40)}" for n, comment in enumerate(comments)]
     found = scan_licenses(documents(spark, texts)).select("doc_id", "licenses")
-    assert rows_of(found) == [(n, [template.license]) for n, template in enumerate(COMMON_TEMPLATES)]
+    assert rows_of(found) == [(n, [name]) for n, (name, _) in enumerate(COMMON_TEMPLATES)]
 
 
 def test_containment_equals_brute_force_at_any_offset_and_degree_of_editing(spark):
@@ -42,9 +42,10 @@ def test_containment_equals_brute_force_at_any_offset_and_degree_of_editing(spar
     expected = []
     for doc_id, text in enumerate(texts):
         for name, wording in templates:
-            shared, size = len(shingles_of(wording, 3) & shingles_of(text, 3)), len(shingles_of(wording, 3))
+            wanted = shingles_of(wording, 3)
+            shared, size = len(wanted & shingles_of(text, 3)), len(wanted)
             expected += [(doc_id, name, shared / size)] * (100 * shared >= 80 * size)
-    matches = scan_licenses(documents(spark, texts), templates).selectExpr("doc_id", "inline(matches)")
+    matches = scan_licenses(documents(spark, texts), templates).selectExpr("*", "inline(matches)")
     assert rows_of(matches["doc_id", "license", "containment"]) == expected
     assert 60 < len(expected) < 140
 
@@ -54,7 +55,8 @@ def test_scattered_fragments_are_no_match_but_the_end_of_a_long_text_is(spark):
     fragments = [" ".join(wording[start : start + 6]) for start in range(0, 40, 4)]
     texts = [f" {prose(2, 200)} ".join(fragments), f"{prose(3, 200_000)} {prose(1, 40)}"]
     found = scan_licenses(documents(spark, texts), [Template("L", prose(1, 40))])
-    assert rows_of(found.selectExpr("doc_id", "inline(matches)")) == [(1, 200_000, 200_039, "L", 1.0)]
+    matches = found.selectExpr("doc_id", "inline(matches)")
+    assert rows_of(matches) == [(1, 200_000, 200_039, "L", 1.0)]
 
 
 def test_bands_make_even_the_least_similar_match_collide(spark):
@@ -67,7 +69,8 @@ def test_odd_texts_repeated_rows_clashing_columns_and_no_rows(spark):
     found = scan_licenses(with_clashing_columns(frame(spark, DOCUMENT, rows)))["doc_id", "licenses"]
     result = rows_of(found)
     assert len(result) == len(rows)
-    assert [row for row in result if row[1]] == [*[(None, list(NOTICES.values()))] * 2, (0, ["MIT"])]
+    all_five = (None, list(NOTICES.values()))
+    assert [row for row in result if row[1]] == [all_five, all_five, (0, ["MIT"])]
     assert rows_of(scan_licenses(documents(spark, []))) == []
 
 

@@ -24,7 +24,7 @@ def numbered_words(start: int, stop: int) -> str:
     return " ".join(f"w{number}" for number in range(start, stop))
 
 
-def test_the_job_matches_brute_force_on_sample_odd_and_borderline_texts(spark, sample_data, tmp_path):
+def test_the_job_matches_brute_force_on_a_sample_with_planted_texts(spark, sample_data, tmp_path):
     at_80_percent = [numbered_words(0, 101), numbered_words(0, 81)]
     just_below = [numbered_words(200, 301), numbered_words(200, 280)]
     chain = [numbered_words(start, start + 100) for start in range(1_100, 1_000, -10)]
@@ -39,11 +39,11 @@ def test_the_job_matches_brute_force_on_sample_odd_and_borderline_texts(spark, s
 
 
 def test_links_that_no_pivot_has_are_found_across_blocks(spark, monkeypatch):
-    """Texts that share most of their words fill the buckets, but are linked only with their twin."""
+    """Texts with much in common fill the buckets, but each is linked only with its twin."""
     monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", 16)
     common = numbered_words(0, 100)
     own = [numbered_words(1_000 * n, 1_000 * n + 14) for n in range(1, 41)]
-    twins = [f"{common} {words} {prose(2 * n + t, 13)}" for n, words in enumerate(own) for t in (0, 1)]
+    twins = [f"{common} {own[seed // 2]} {prose(seed, 13)}" for seed in range(2 * len(own))]
     crowd = [edited(prose(7, 100), seed, seed % 9) for seed in range(150)]
     texts = [common, *twins, *crowd]
     few_bands = Similarity(shingle_words=2, bands=12, rows_per_band=1)
@@ -69,13 +69,15 @@ def test_no_documents(spark):
 @pytest.mark.parametrize(("shared", "passing_share"), [(160, 1), (190, 1), (110, 0)])
 def test_sketches_estimate_similarity_and_reject_only_distant_pairs(shared, passing_share):
     similarity, pairs = Similarity(shingle_words=1), 300
-    texts = [numbered_words(n * 200, n * 200 + size) for size in (200, shared) for n in range(pairs)]
+    starts = range(0, 200 * pairs, 200)
+    texts = [numbered_words(start, start + size) for size in (200, shared) for start in starts]
     sketches = similarity.summarise(pa.array(texts))["sketch"].flatten().to_numpy().view(np.uint64)
     distances = np.bitwise_count(np.bitwise_xor(*sketches.reshape(2, pairs, -1))).sum(axis=1)
     bits = similarity.sketch_bits
     estimates = 1 + bits / (4 * similarity.samples) * np.log(1 - 2 * distances / bits)
     assert estimates.mean() == pytest.approx(shared / 200, abs=0.01)
-    assert np.mean(distances <= similarity.max_sketch_distance) == pytest.approx(passing_share, abs=0.02)
+    passing = np.mean(distances <= similarity.max_sketch_distance)
+    assert passing == pytest.approx(passing_share, abs=0.02)
     assert passing_share == 0 or distances.max() <= similarity.max_sketch_distance
 
 

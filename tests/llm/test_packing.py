@@ -34,7 +34,8 @@ def fewest_bins(lengths: list[int], capacity: int, loads: tuple[int, ...] = ())
 
 
 def assert_gapless(packed, capacity: int) -> None:
-    for _, pieces in groupby(rows_of(packed["sequence_id", "offset", "length"]), lambda row: row[0]):
+    placed = rows_of(packed["sequence_id", "offset", "length"])
+    for _, pieces in groupby(placed, lambda row: row[0]):
         end = 0
         for _, offset, length in pieces:
             assert offset == end
@@ -47,7 +48,7 @@ def assert_gapless(packed, capacity: int) -> None:
 def test_the_optimum_lies_between_the_bound_and_best_fit(lengths, capacity):
     openers, _ = best_fit_decreasing(np.array(lengths, int), capacity)
     bound = lower_bound(*np.unique(np.array(lengths, int), return_counts=True), capacity)
-    assert -(-sum(lengths) // capacity) <= bound <= fewest_bins(lengths, capacity) <= len(set(openers))
+    assert sum(lengths) / capacity <= bound <= fewest_bins(lengths, capacity) <= len(set(openers))
 
 
 def test_bounds_see_what_the_total_length_cannot():
@@ -64,7 +65,7 @@ def test_sequences_give_back_every_document(spark):
     texts = [*ODD_TEXTS, *(" a" * count for count in (14, 15, 16, 31, 32)), prose(1, 10_000)]
     packed = pack(cut_into_pieces(documents(spark, texts), capacity=16), capacity=16)
     assert_gapless(packed, 16)
-    sequences = {row[0]: np.frombuffer(row[1], "<u4") for row in rows_of(assemble_sequences(packed))}
+    sequences = {n: np.frombuffer(ids, "<u4") for n, ids, *_ in rows_of(assemble_sequences(packed))}
     restored = [[] for _ in texts]
     for doc_id, piece, start, length, _, sequence, offset, _ in rows_of(packed):
         assert start == len(restored[doc_id]) and (piece == 0 or length == 16)

@@ -36,7 +36,8 @@ def test_planted_documents_go_at_their_own_stage(spark, tmp_path, monkeypatch):
 
         return watch
 
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [(n, watched(s)) for n, s in corpus_pipeline.STAGES])
+    stages = [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
     packed = corpus_pipeline.run(spark, folder)
     assert all(columns == inputs[0][0] for columns, _ in inputs)
     assert [ids for _, ids in inputs[1:]] == [

@@ -39,9 +39,9 @@ def test_odd_long_and_borderline_texts_are_measured_exactly(spark):
     half_repeated = [f"{prose(3, 25)} {prose(4, unique)} {prose(3, 25)}" for unique in (49, 50)]
     texts = [*ODD_TEXTS, prose(1, 49), prose(1, 50), *half_repeated, "a a a a", prose(5, 400_000)]
     result = assess_quality(frame(spark, PAGE, [(i, text, None) for i, text in enumerate(texts)]))
-    expected = [(i, *expected_base(text), not expected_base(text)[-1]) for i, text in enumerate(texts)]
+    expected = [(i, *base, not base[-1]) for i, base in enumerate(map(expected_base, texts))]
     assert rows_of(result.select("doc_id", *MEASURES, "base_failed", "kept")) == expected
-    assert [row[-1] for row in expected[len(ODD_TEXTS) :]] == [False, True, False, True, False, True]
+    assert [kept for *_, kept in expected[len(ODD_TEXTS) :]] == [False, True] * 3
 
 
 def test_a_bad_host_loses_its_good_pages_but_a_small_one_is_spared(web):

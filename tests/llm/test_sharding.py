@@ -24,7 +24,8 @@ def test_removing_a_shard_moves_little_besides_its_own_slots():
 
 
 @pytest.mark.parametrize(
-    ("shards", "slots"), [(SHARDS, 1_000), (SHARDS, 7), ([], 7), (["a", "a"], 7), (["a"], 2**31 - 1)]
+    ("shards", "slots"),
+    [(SHARDS, 1_000), (SHARDS, 7), ([], 7), (["a", "a"], 7), (["a"], 2**31 - 1)],
 )
 def test_unusable_tables_are_refused(shards, slots):
     with pytest.raises(ValueError):

@@ -87,7 +87,8 @@ def test_without_toxic_examples_nothing_is_flagged(spark, labels):
 
 
 def test_held_out_accuracy_on_a_sample(spark, sample_data):
-    docs, labels = (read_table(spark, str(sample_data / "sf0.1"), n) for n in ("documents", "labels"))
+    data_dir = str(sample_data / "sf0.1")
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     held_out = F.col("doc_id") % 4 == 0
     fitted = fit_chain(docs, labels.where(~held_out), categories_from_flag())
     judged = score_toxicity(docs.where(held_out), fitted).join(labels, "doc_id")
@@ -97,4 +98,5 @@ def test_held_out_accuracy_on_a_sample(spark, sample_data):
 
 def test_the_job_scores_every_document(spark, sample_data):
     scores = toxicity_scores(spark, str(sample_data / "sf0.001"))
-    assert rows_of(scores.agg(F.count_distinct("doc_id"), F.count_if("is_toxic") > 5)) == [(200, True)]
+    scored, flagged = scores.agg(F.count_distinct("doc_id"), F.count_if("is_toxic")).first()
+    assert scored == 200 and 5 < flagged < 40
