@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cofre.folders import Folder, scratch_folder
 from cofre.llm.corpus import id_and_text, keep_listed, read_table
-from cofre.runtime import shuffle_partitions, stash
+from cofre.runtime import Scratch, shuffle_partitions, stash
 
 _LAYOUT_FILE = "layout.json"
 
@@ -62,7 +62,7 @@ class DigestIndex:
 
     def unseen(self, groups: DataFrame) -> DataFrame:
         """The rows whose ``digest`` is not in the index, partitioned like its buckets."""
-        return self._merge_join(groups, "left_anti")
+        return groups.join(self.entries().hint("merge"), "digest", "left_anti")
 
     def add(self, docs: DataFrame) -> DataFrame:
         """Append a batch's new texts, and give each of its rows a verdict.
@@ -76,18 +76,18 @@ class DigestIndex:
             ``doc_id``; ``keep_id``, the document that stays; ``group_size``, the batch's rows with
             that text; ``kept``; and the ``digest``.
         """
-        members = stash(id_and_text(docs).select("doc_id", text_digest(F.col("text")).alias("digest")))
-        copies = members.groupBy("digest")
-        firsts = copies.agg(F.min("doc_id").alias("keep_id"))
-        self.unseen(firsts).write.insertInto(self.table)
-        # Stored, the groups are a plain join input, so Spark can split a hot digest's partition.
-        groups = stash(self._merge_join(copies.agg(F.count("*").alias("group_size")), "inner"))
+        digest = text_digest(F.col("text")).alias("digest")
+        members = stash(id_and_text(docs).select("doc_id", digest))
+        # Storing the groups keeps the optimizer from moving the anti join ahead of the aggregation,
+        # and lets Spark split a hot digest's partition when they are joined back.
+        with Scratch(self.spark) as scratch:
+            summary = F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+            groups = scratch.stash(members.groupBy("digest").agg(*summary))
+            self.unseen(groups.drop("group_size")).write.insertInto(self.table)
+            settled = stash(groups.drop("keep_id").join(self.entries().hint("merge"), "digest"))
+        verdicts = members.join(settled, "digest")
         kept = F.equal_null("doc_id", "keep_id").alias("kept")
-        return members.join(groups, "digest").select("doc_id", "keep_id", "group_size", kept, "digest")
-
-    def _merge_join(self, groups: DataFrame, how: str) -> DataFrame:
-        bucketed = groups.repartition(self.buckets, "digest")
-        return bucketed.join(self.entries().hint("merge"), "digest", how)
+        return verdicts.select("doc_id", "keep_id", "group_size", kept, "digest")
 
 
 def drop_exact_duplicates(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
