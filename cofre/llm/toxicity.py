@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cofre.llm.corpus import boxed, id_and_text, read_table, unboxed, whole_text
@@ -39,7 +39,7 @@ class Training:
     Attributes:
         max_rows: The bound on the sample of labelled documents. Only their counts of the chosen
             terms leave the executors, so it also bounds the application's memory.
-        max_terms: The most terms that a model may use.
+        max_terms: The most terms that the models of the folds may use, on average.
         min_evidence: The G statistic that a term needs; one in 4,000 reaches 12 by chance.
         penalty: The strength of the ridge penalty.
     """
@@ -203,12 +203,11 @@ def _choose_terms(examples: DataFrame, training: Training) -> list[set[str]]:
         )
 
     by_fold = F.posexplode(F.array(*map(evidence, range(training.folds + 1))))
-    rank = F.row_number().over(Window.partitionBy("held_out").orderBy(F.desc("evidence"), "term"))
     best = (
         frequencies.select("term", by_fold.alias("held_out", "evidence"))
         .where(F.col("evidence") >= training.min_evidence)
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= training.max_terms)
+        .orderBy(F.desc("evidence"), "term", "held_out")
+        .limit(training.max_terms * (training.folds + 1))
         .collect()
     )
     return [{row.term for row in best if row.held_out == n} for n in range(training.folds + 1)]
