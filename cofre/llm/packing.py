@@ -16,12 +16,7 @@ from pyspark.sql import functions as F
 
 from cofre.llm.bin_packing import best_fit_decreasing, lower_bound
 from cofre.llm.corpus import boxed, id_and_text, read_table
-from cofre.llm.tokenizer import (
-    DEFAULT_TOKENIZER,
-    ENCODING_BATCH_BYTES,
-    VocabularyFile,
-    load_tokenizer,
-)
+from cofre.llm.tokenizer import DEFAULT_TOKENIZER, VocabularyFile, load_tokenizer
 from cofre.llm.workers import balanced_batches, expand, offsets_of, ship_library
 from cofre.operators.frames import union_all
 from cofre.runtime import stash
@@ -57,7 +52,7 @@ def cut_into_pieces(
     ship_library(docs.sparkSession)
 
     def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in balanced_batches(batches, ENCODING_BATCH_BYTES):
+        for batch in balanced_batches(batches):
             ids, counts = load_tokenizer(file).ids(batch["text"])
             ids = np.insert(ids, counts.cumsum(), end_id).astype("<u4")
             owners, piece = expand(counts // capacity + 1)

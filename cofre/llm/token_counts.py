@@ -6,17 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cofre.llm.corpus import read_table, whole_text
-from cofre.llm.tokenizer import (
-    DEFAULT_TOKENIZER,
-    ENCODING_BATCH_BYTES,
-    VocabularyFile,
-    load_tokenizer,
-)
-from cofre.llm.workers import byte_slices, ship_library
+from cofre.llm.tokenizer import DEFAULT_TOKENIZER, VocabularyFile, load_tokenizer
+from cofre.llm.workers import BATCH_BYTES, byte_slices, ship_library
 
 
 def count_tokens(
-    docs: DataFrame, tokenizer: str = DEFAULT_TOKENIZER, batch_bytes: int = ENCODING_BATCH_BYTES
+    docs: DataFrame, tokenizer: str = DEFAULT_TOKENIZER, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Add ``n_tokens``, the number of ids that the tokenizer's library gives for the whole text.
 

@@ -19,12 +19,11 @@ import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
-from cofre.llm.workers import byte_slices, offsets_of
+from cofre.llm.workers import BATCH_BYTES, byte_slices, offsets_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 SECTION_CHARS = 2**16
-ENCODING_BATCH_BYTES = 2**23
-REMEMBERED_BYTES = 2**22
+REMEMBERED_BYTES = 2**21
 
 # The end of a word that a space or a line feed follows.
 _WORD_END = re.compile(r"(?<=\S)[ \n]")
@@ -112,7 +111,7 @@ class BatchTokenizer:
 
     def _looked_up(self, chunks: pa.Array) -> Iterator[tuple[pa.Array, pa.Array]]:
         """For batches of equal bytes, a table of id lists and the place of each chunk in it."""
-        for run in byte_slices(chunks, ENCODING_BATCH_BYTES):
+        for run in byte_slices(chunks, BATCH_BYTES):
             known = len(self._known)
             coded = pa.concat_arrays([self._known, chunks[run]]).dictionary_encode()
             ids = pa.concat_arrays([self._known_ids, *self._encoded(coded.dictionary[known:])])

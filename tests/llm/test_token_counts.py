@@ -58,7 +58,7 @@ def test_odd_and_long_texts_count_as_in_the_library(spark, file_and_library):
 
 
 def test_a_text_may_span_batches_and_overflow_the_remembered_words(monkeypatch):
-    monkeypatch.setattr(tokenizer, "ENCODING_BATCH_BYTES", 500)
+    monkeypatch.setattr(tokenizer, "BATCH_BYTES", 500)
     monkeypatch.setattr(tokenizer, "REMEMBERED_BYTES", 300)
     texts = [prose(seed, 400) for seed in range(3)]
     lengths = load_tokenizer(VocabularyFile.read(FILES[0])).lengths(pa.array(texts)[1:])
