@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from cofre.runtime import fits_broadcast, input_bytes, shuffle_partitions
 
-SAMPLES_PER_PARTITION = 32
+# Slices are hashed to partitions, so it takes many per partition for their sizes to even out.
+SAMPLES_PER_PARTITION = 64
 MAX_SAMPLE_ROWS = 200_000
 # Rows that take more than this on disk get a smaller sample, and so fewer and larger slices.
 WIDEST_ROW_BYTES = 128

@@ -90,7 +90,7 @@ def test_rolling_spend_scans_the_cards_three_times(spark, lopsided_extract, monk
     sample, result = planning_sample(cards), rolling_card_spend(spark, lopsided_extract)
     assert [plan_of(rows).count("ReadSchema") for rows in (sample, result)] == [1, 2]
     ids = sample.toArrow()["transaction_id"].to_numpy()
-    assert len(ids) == 256 and 2500 < ids.mean() < 3500
+    assert len(ids) == 512 and 2500 < ids.mean() < 3500
 
 
 def test_top_spenders_are_cut_to_size_before_the_rankings_shuffle(spark, awkward_extract):
