@@ -32,7 +32,8 @@ class QualityRules:
     poem, and count only against its host.
 
     Attributes:
-        max_host_failure_rate: A host is rejected if its shrunk failure rate is above this.
+        min_relative_pass_rate: A host is rejected if its shrunk share of sound documents is less
+            than this much of the corpus's share. Hosts that are all alike are thus all kept.
         prior_docs: The least and the greatest number of documents that the prior may weigh as.
     """
 
@@ -41,7 +42,7 @@ class QualityRules:
     max_symbols_per_100_words: int = 10
     max_dup_lines_per_100_words: int = 5
     mean_word_length: tuple[int, int] = (3, 10)
-    max_host_failure_rate: float = 0.5
+    min_relative_pass_rate: float = 0.5
     prior_docs: tuple[float, float] = (2.0, 1000.0)
 
     def base_failed(self) -> Column:
@@ -114,9 +115,8 @@ def judge_hosts(measured: DataFrame, rules: QualityRules) -> DataFrame:
     )
     mean, weight = _beta_prior(hosts, *rules.prior_docs)
     rate = (F.col("host_failures") + mean * weight) / (F.col("host_docs") + weight)
-    return hosts.withColumns(
-        {"host_failure_rate": rate, "host_rejected": rate > rules.max_host_failure_rate}
-    )
+    rejected = 1 - rate < rules.min_relative_pass_rate * (1 - mean)
+    return hosts.withColumns({"host_failure_rate": rate, "host_rejected": rejected})
 
 
 def host_of(source: Column) -> Column:

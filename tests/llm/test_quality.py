@@ -75,6 +75,11 @@ def test_no_host_or_a_single_one(spark, count):
     assert rows_of(assess_quality(docs).select("doc_id", "kept")) == [(None, True)] * count
 
 
+def test_sound_documents_stay_when_all_hosts_are_equally_poor(spark):
+    pages = [(n, prose(n, 60 if n < 10 else 5), f"host{n % 2}") for n in range(100)]
+    assert rows_of(drop_low_quality(frame(spark, PAGE, pages))) == pages[:10]
+
+
 def test_hosts_are_read_from_urls_and_names(spark):
     sources = ["HTTPS://user@WWW.Example.org:8080/a?b", "example.org/x", "src7", " ", None]
     rows = frame(spark, "n long, source string", enumerate(sources))
