@@ -220,9 +220,9 @@ def _is_letter(content: np.ndarray) -> np.ndarray:
 
 @lru_cache(maxsize=1)
 def _ends_white_space() -> np.ndarray:
-    """For any two bytes, whether a white-space character may end in them."""
+    """For any two bytes, whether white space, or SentencePiece's sign for it, may end in them."""
     table = np.zeros((256, 256), bool)
-    for character in filter(str.isspace, map(chr, range(_LAST_WHITE_SPACE + 1))):
+    for character in ("▁", *filter(str.isspace, map(chr, range(_LAST_WHITE_SPACE + 1)))):
         *leading, last = character.encode()
         table[leading[-1] if leading else slice(None), last] = True
     return table
