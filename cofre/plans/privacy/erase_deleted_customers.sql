@@ -13,7 +13,6 @@ WITH stored (table_name, user_id, amount) AS (
 marked AS (
     SELECT stored.*, id IS NOT NULL AS erased
     FROM stored LEFT JOIN (SELECT id FROM users_prior EXCEPT SELECT id FROM users) ON id = user_id
-    FROM stored
 )
 SELECT
     table_name,
