@@ -6,6 +6,7 @@ are new, and these are appended. The index is never shuffled or rewritten, howev
 """
 
 import json
+from contextlib import closing, nullcontext
 from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,6 +56,10 @@ class DigestIndex:
             f"LOCATION '{quoted}'"
         )
 
+    def close(self) -> None:
+        """Take the index out of the session's catalog; its folder stays as it is."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
+
     def entries(self) -> DataFrame:
         """The index as it is now."""
         self.spark.catalog.refreshTable(self.table)
@@ -92,11 +97,12 @@ class DigestIndex:
 
 def drop_exact_duplicates(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
     """One row for each text that `DigestIndex.add` keeps, by default against an empty index."""
-    verdicts = (index or DigestIndex(docs.sparkSession)).add(docs)
-    return keep_listed(docs, verdicts.where("kept"), text_digest)
+    with nullcontext(index) if index else closing(DigestIndex(docs.sparkSession)) as used:
+        return keep_listed(docs, used.add(docs).where("kept"), text_digest)
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Tell for every document which copy of its text stays, also across runs on ``index_dir``."""
-    verdicts = DigestIndex(spark, index_dir).add(read_table(spark, data_dir, "documents"))
+    with closing(DigestIndex(spark, index_dir)) as index:
+        verdicts = index.add(read_table(spark, data_dir, "documents"))
     return verdicts.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")

@@ -39,7 +39,8 @@ def test_the_job_matches_its_sql_on_sample_odd_and_long_texts(spark, sample_data
 def test_later_batches_are_judged_by_the_stored_index_and_can_be_repeated(spark, tmp_path):
     index = DigestIndex(spark, str(tmp_path), buckets=4)
     assert verdicts(index, [(5, "a b"), (7, "a  b")]) == [(5, 5, 2, True), (7, 5, 2, False)]
-    spark.sql(f"DROP TABLE {index.table}")
+    index.close()
+    assert not spark.catalog.tableExists(index.table)
     reopened = DigestIndex(spark, str(tmp_path))
     assert reopened.buckets == 4
     for _ in range(2):
