@@ -1,6 +1,7 @@
 """Byte-level BPE with the tiktoken library and a local rank file."""
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -11,15 +12,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cofre.llm.corpus import id_and_text, read_table
-from cofre.llm.tokenizer import SECTION_CHARS, VocabularyFile, sections
+from cofre.llm.tokenizer import VocabularyFile
 from cofre.llm.workers import balanced_batches, offsets_of, ship_library, size_slices
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
-# The pattern whose matches are encoded one by one. No match runs from a word into the white space
-# after it, which is what makes the cuts of `sections` safe.
+# The pattern whose matches are encoded one by one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SECTION_CHARS = 2**16
 DECODING_BATCH_IDS = 2**19
 
+# White space as the pattern knows it; Python also counts four control characters.
+_SPACE = r"[^\S\x1c-\x1f]"
+# A match of the pattern always begins at the first and at the last white space between two words.
+_SAFE_CUT = re.compile(rf"(?<!{_SPACE}){_SPACE}|{_SPACE}(?!{_SPACE}|\Z)")
+# Matches nothing new, but spares the library from backtracking through a huge run of white space.
+_TRAILING_SPACE = r"\s++$"
+
+
+def sections(text: str, size: int = SECTION_CHARS) -> Iterator[str]:
+    """Cut a text at the first safe boundary after every ``size`` characters."""
+    start = 0
+    while cut := _SAFE_CUT.search(text, start + size):
+        yield text[start : cut.start()]
+        start = cut.start()
+    yield text[start:]
+
 
 def encode(
     docs: DataFrame, ranks: str = DEFAULT_RANKS, section_chars: int = SECTION_CHARS
@@ -77,7 +94,8 @@ def decode(encoded: DataFrame, ranks: str = DEFAULT_RANKS) -> DataFrame:
 def _load_encoding(file: VocabularyFile) -> tiktoken.Encoding:
     lines = map(bytes.split, filter(None, file.content.splitlines()))
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    pattern = SPLIT_PATTERN.replace(r"|\s+", rf"|{_TRAILING_SPACE}|\s+", 1)
+    return tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, ranks: str = DEFAULT_RANKS) -> DataFrame:

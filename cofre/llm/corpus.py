@@ -1,8 +1,8 @@
 """The corpus tables, and the conventions that all operators on documents share.
 
-A document is a row with ``doc_id`` and ``text``. A null text counts as empty, and neither column
-has to be unique. Reports read only the columns that they name; filters return their input's
-columns untouched, whatever those are called.
+A document is a row with an integer ``doc_id`` and a ``text``. A null text counts as empty, and
+neither column has to be unique. Reports read only the columns that they name; filters return their
+input's columns untouched, whatever those are called.
 """
 
 from collections.abc import Callable

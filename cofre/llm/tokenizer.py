@@ -22,11 +22,10 @@ import tokenizers
 from cofre.llm.workers import BATCH_BYTES, byte_slices, offsets_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-SECTION_CHARS = 2**16
 REMEMBERED_BYTES = 2**21
 
-# The end of a word that a space or a line feed follows.
-_WORD_END = re.compile(r"(?<=\S)[ \n]")
+# The libraries return Python objects of some hundred bytes per token.
+_BYTES_PER_CALL = 2**16
 _LAST_WHITE_SPACE = 0x3000
 # What the byte-level splitter is sure to leave in one piece, and marks that are sure to end it.
 _PLAIN_WORD = re.compile(" ?[A-Za-z]+")
@@ -50,15 +49,6 @@ class VocabularyFile:
         return cls(file.suffix, file.read_bytes())
 
 
-def sections(text: str, size: int = SECTION_CHARS) -> Iterator[str]:
-    """Cut a text at the first word end after every ``size`` characters; never inside a word."""
-    start = 0
-    while cut := _WORD_END.search(text, start + size):
-        yield text[start : cut.start()]
-        start = cut.start()
-    yield text[start:]
-
-
 class BatchTokenizer:
     """Gives the ids that the library gives for each whole text, without added special tokens.
 
@@ -121,7 +111,7 @@ class BatchTokenizer:
             yield ids, coded.indices[known:]
 
     def _encoded(self, chunks: pa.Array) -> Iterator[pa.Array]:
-        for run in byte_slices(chunks, SECTION_CHARS):
+        for run in byte_slices(chunks, _BYTES_PER_CALL):
             spellings = chunks[run].to_numpy(zero_copy_only=False).tolist()
             yield pa.array(self._encode(spellings), self._known_ids.type)
 

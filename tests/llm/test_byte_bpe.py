@@ -5,10 +5,19 @@ from hashlib import sha256
 from pathlib import Path
 
 import pytest
+import regex
 import tiktoken
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from cofre.llm.byte_bpe import DEFAULT_RANKS, SPLIT_PATTERN, bpe_round_trip, decode, encode
-from cofre.llm.tokenizer import sections
+from cofre.llm.byte_bpe import (
+    DEFAULT_RANKS,
+    SPLIT_PATTERN,
+    bpe_round_trip,
+    decode,
+    encode,
+    sections,
+)
 from tests.llm.support import (
     DOCUMENT,
     ODD_TEXTS,
@@ -38,9 +47,17 @@ def test_sections_encode_like_whole_texts_and_decode_exactly(spark, ranks, secti
     assert rows_of(result) == expected
 
 
-def test_sections_end_with_a_word():
-    assert list(sections("one  two\n\nthree", 2)) == ["one", "  two", "\n\nthree"]
-    assert list(sections("unbroken", 2)) == ["unbroken"]
+@settings(max_examples=2_000, deadline=None, database=None, derandomize=True)
+@given(st.text(" \n\t 　\x1c\x85's1.é", max_size=14), st.integers(1, 3))
+def test_sections_keep_the_matches_of_the_split_pattern(text, size):
+    matches = [m for section in sections(text, size) for m in regex.findall(SPLIT_PATTERN, section)]
+    assert matches == regex.findall(SPLIT_PATTERN, text)
+
+
+def test_millions_of_spaces_or_letters_in_a_row_survive_the_round_trip(spark):
+    texts = ["a" + " " * 2_000_000 + "b", "\t" * 2_000_000, "x" * 1_000_000]
+    decoded = decode(encode(documents(spark, texts))).drop("ids")
+    assert rows_of(decoded) == [(at, text.encode()) for at, text in enumerate(texts)]
 
 
 def test_ids_that_end_inside_a_character_decode_to_raw_bytes(spark):
