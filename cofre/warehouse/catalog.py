@@ -1,5 +1,7 @@
 """Entries in the session's catalog, by which other tools find tables without this library."""
 
+from itertools import takewhile
+
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
@@ -10,18 +12,18 @@ def point_table_at(spark: SparkSession, name: str, schema: T.StructType, uri: st
     An entry with the same columns changes its location in one step. The catalog never owns the
     files, and a table that it does own is refused rather than replaced.
     """
-    location = "'{}'".format(uri.replace("\\", "\\\\").replace("'", "\\'"))
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} exists in the catalog and is not an external table")
-        columns = {column.name: column.dataType for column in spark.catalog.listColumns(name)}
-        if list(columns.items()) == [(c.name, c.dataType.simpleString()) for c in schema]:
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-            return
+    location = sql_string(uri)
+    columns, details = _describe(spark, name)
+    if details and details["Type"] != "EXTERNAL":
+        raise ValueError(f"{name} exists in the catalog and is not an external table")
+    if columns == [(column.name, column.dataType.simpleString()) for column in schema]:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+        return
+    if details:
         spark.sql(f"DROP TABLE {name}")
     _create_schema_of(spark, name)
-    columns = schema.toNullable().toDDL()
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION {location}")
+    fields = schema.toNullable().toDDL()
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({fields}) USING parquet LOCATION {location}")
 
 
 def create_view(spark: SparkSession, name: str, query: str) -> None:
@@ -37,10 +39,21 @@ def kind_of(spark: SparkSession, name: str) -> str:
 
 def location_of(spark: SparkSession, name: str) -> str | None:
     """The folder of a catalog table, if there is such a table."""
-    if not spark.catalog.tableExists(name):
-        return None
-    details = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
-    return next((row.data_type for row in reversed(details) if row.col_name == "Location"), None)
+    return _describe(spark, name)[1].get("Location")
+
+
+def sql_string(text: str) -> str:
+    """Text as a SQL literal."""
+    return "'{}'".format(text.replace("\\", "\\\\").replace("'", "\\'"))
+
+
+def _describe(spark: SparkSession, name: str) -> tuple[list[tuple[str, str]], dict[str, str]]:
+    """An entry's columns with their types, and its other details; both empty if there is none."""
+    exists = spark.catalog.tableExists(name)
+    lines = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect() if exists else []
+    pairs = [(line.col_name, line.data_type) for line in lines]
+    columns = list(takewhile(any, pairs))
+    return columns, dict(pairs[len(columns) :])
 
 
 def _create_schema_of(spark: SparkSession, name: str) -> None:
