@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cofre.folders import Folder, scratch_folder
 from cofre.llm.corpus import id_and_text, keep_listed, read_table
 from cofre.runtime import Scratch, shuffle_partitions, stash
+from cofre.warehouse.catalog import sql_string
 
 _LAYOUT_FILE = "layout.json"
 
@@ -49,11 +50,10 @@ class DigestIndex:
         location = digests.uri()
         # Spark uses buckets only for tables in its catalog.
         self.table = f"digest_index_{sha256(location.encode()).hexdigest()[:16]}"
-        quoted = location.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.table} (digest binary, keep_id long) USING parquet "
             f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS "
-            f"LOCATION '{quoted}'"
+            f"LOCATION {sql_string(location)}"
         )
 
     def close(self) -> None:
