@@ -43,10 +43,10 @@ def scan_licenses(
 
     Words are runs of letters and digits in any case. A match has the ``license``, the share of the
     template's shingles that are present (``containment``), and the ``first_word`` and ``last_word``
-    of the passage, from 0. A template is reported once, where it matches best, and at the earliest
-    such place. Of different licenses that match the same passage the best one stands, or all that
-    tie. A null or empty text has no match, repeated rows each get their result, and other columns
-    are ignored.
+    of the passage, from 0. A template is reported once: where it matches best, then most tightly,
+    then first. Of different licenses that match the same passage the best one stands, or all that
+    tie. Texts of any length are scanned whole, a null or empty one has no match, repeated rows each
+    get their result, no rows give no rows, and other columns are ignored.
 
     Args:
         templates: Wordings of three words or more; shorter ones match nothing.
@@ -190,7 +190,7 @@ def _best_matches(verified: DataFrame) -> DataFrame:
         return is_rival & (merit(rival) > merit(match))
 
     match = F.struct("first_word", "last_word", "license", "containment")
-    best = F.min_by(match, F.struct(-F.col("containment"), "first_word", "last_word"))
+    best = F.min_by(match, F.struct(-F.col("containment"), span(match), "first_word"))
     per_template = verified.groupBy(*_DOCUMENT, "template").agg(best.alias("match"))
     found = per_template.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set("match")).alias("all"))
     standing = F.filter("all", lambda match: ~F.exists("all", lambda rival: outdoes(rival, match)))
