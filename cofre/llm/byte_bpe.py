@@ -45,7 +45,7 @@ def encode(
 
     Strings that look like special tokens are ordinary text. A text of over ``section_chars``
     characters is encoded in sections, with the same result. A null or empty text has no ids, and
-    repeated rows stay repeated. Nothing is shuffled.
+    repeated rows stay repeated. No rows give no rows, and nothing is shuffled.
     """
     file = VocabularyFile.read(ranks)
     ship_library(docs.sparkSession)

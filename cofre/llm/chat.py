@@ -45,7 +45,8 @@ def rotate_perspectives(
     speaker, who is named ``unknown``; a part with no other speaker is rendered once, with a null
     perspective. A null text is empty, and ``<|`` in a text becomes ``< |`` so that it cannot forge
     a turn. Null turns come first, tied turns go by speaker and then by a hash of the text, repeated
-    rows count once, and null ``conv_id`` is one conversation. Other columns are ignored.
+    rows count once, and null ``conv_id`` is one conversation. No rows give no rows, and other
+    columns are ignored.
 
     Args:
         turns: Rows of ``conv_id``, ``turn``, ``text`` and the ``speaker`` column.

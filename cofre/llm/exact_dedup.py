@@ -73,9 +73,10 @@ class DigestIndex:
         """Append a batch's new texts, and give each of its rows a verdict.
 
         A text belongs to the first batch that has it, and there to the smallest ``doc_id``; a null
-        id loses to any other. Null texts count as empty. Adding a batch again, after a failure or
-        not, appends only what is missing and gives the same verdicts. Rows that agree in id and
-        text share their verdict. Other columns are ignored.
+        id loses to any other. Texts of any length are digested whole, and null counts as empty.
+        Adding a batch again, after a failure or not, appends only what is missing and gives the
+        same verdicts. Rows that agree in id and text share their verdict, an empty batch changes
+        nothing, and other columns are ignored.
 
         Returns:
             ``doc_id``; ``keep_id``, the document that stays; ``group_size``, the batch's rows with

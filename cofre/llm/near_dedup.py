@@ -34,9 +34,10 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     """For every row, its ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
     The component is named after the smallest ``doc_id`` that links lead to, and that document is
-    kept; a null id loses to any other. A text with fewer words than a shingle has one shingle. A
-    null, empty or blank text has none and is linked with nothing. Rows that repeat an id are each
-    judged by their own text. Other columns are ignored.
+    kept; a null id loses to any other. Texts of any length are compared whole, and a pair exactly
+    at the threshold is linked. A text with fewer words than a shingle has one shingle. A null,
+    empty or blank text has none and is linked with nothing. Rows that repeat an id are each judged
+    by their own text, no rows give no rows, and other columns are ignored.
     """
     return _verdicts(docs, similarity).select("doc_id", "n_shingles", "component_id", "kept")
 

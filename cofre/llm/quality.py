@@ -67,9 +67,10 @@ def assess_quality(
 ) -> DataFrame:
     """For every row, its ``doc_id``, `MEASURES`, broken rules, host verdict and whether it is kept.
 
-    A null or empty text measures 0 and fails. A row without a host is judged by the base rules
-    alone. Repeated rows each get a result and each count for their host; a rate that ties with the
-    threshold passes. Other columns are ignored.
+    Texts of any length are measured whole; a null or empty one measures 0 and fails. A row without
+    a host is judged by the base rules alone. Repeated rows each get a result and each count for
+    their host, and a rate that ties with the threshold passes. No rows give no rows, and other
+    columns are ignored.
 
     Args:
         source: The column that holds a URL or the name of a host.

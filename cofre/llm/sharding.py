@@ -61,7 +61,8 @@ def assign_shards(
     """Add each row's ``slot`` and ``shard``, by one hash and one lookup and without a shuffle.
 
     Keys are hashed as text, so widening an id's type moves nothing. Rows with equal keys, null ones
-    too, go to the same shard. Columns that are already called ``slot`` or ``shard`` are replaced.
+    too, go to the same shard, and no rows give no rows. All other columns pass untouched, except
+    that those already called ``slot`` or ``shard`` are replaced.
     """
     key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
     slotted = rows.withColumn("slot", F.pmod(key_hash, F.lit(slots)).cast("int")).drop("shard")

@@ -17,8 +17,8 @@ def count_tokens(
 
     No begin or end token is added and nothing is truncated. Texts are cut at safe boundaries and
     encoded in batches of equal bytes, so a long text is spread over several batches; nothing is
-    shuffled. A null or empty text has 0 tokens, every row is counted on its own, and a column that
-    is already called ``n_tokens`` is replaced.
+    shuffled. A null or empty text has 0 tokens, repeated rows are each counted, no rows give no
+    rows, and a column that is already called ``n_tokens`` is replaced.
 
     Args:
         tokenizer: A ``tokenizers`` file (``.json``) or a SentencePiece file (``.model``).

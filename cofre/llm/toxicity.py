@@ -123,7 +123,7 @@ def score_toxicity(docs: DataFrame, chain: ClassifierChain, threshold: float = 0
 
     The toxicity is the greatest probability of any category, over the whole text, and must exceed
     the threshold. A null, empty or blank text scores 0. Every row is scored on its own, without a
-    shuffle, and other columns are ignored.
+    shuffle, so repeated rows stay repeated and no rows give no rows. Other columns are ignored.
     """
     each = (F.col("chances")[at].alias(f"p_{name}") for at, name in enumerate(chain.weights))
     return _scored(docs, chain, threshold).select("doc.doc_id", "is_toxic", "toxicity", *each)

@@ -3,6 +3,8 @@
 The abusive word here is made up for the tests.
 """
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.support import ODD_TEXTS, edited, library_ids, prose, with_clashing_columns
 from tests.support import frame, rows_of
@@ -50,5 +52,23 @@ def test_planted_documents_go_at_their_own_stage(spark, tmp_path, monkeypatch):
     assert rows_of(packed.groupBy("doc_id").sum("length")) == list(zip(clean, lengths))
 
 
+@pytest.mark.parametrize(
+    ("stage", "expected"),
+    [
+        ("quality_rules", [None, 4, 4]),
+        ("toxicity", [None, 1, 2, 3, 4, 4]),
+        ("exact_dedup", [None, 1, 3, 4]),
+        ("near_dedup", [None, 1, 2, 3, 4]),
+        ("packing", [None, 1, 2, 3, 4, 4]),
+    ],
+)
+def test_each_stage_by_itself_takes_nulls_blanks_and_repeats(spark, tmp_path, stage, expected):
+    pages = [(None, prose(1, 60), "a"), (1, None, None), (2, "", "a"), (3, " ", "")]
+    folder = write_tables(spark, tmp_path, [*pages, *[(4, prose(2, 60), None)] * 2], [(None, None)])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, folder)
+    assert [doc_id for (doc_id,) in rows_of(result.select("doc_id"))] == expected
+
+
 def test_empty_tables_give_no_sequences(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], []))) == []
