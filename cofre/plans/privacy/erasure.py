@@ -33,6 +33,7 @@ def erase_missing_customers(warehouse: Warehouse, source_users: DataFrame) -> di
     Only files that hold such a customer are rewritten. The raw customers go last, so a retry still
     finds whom to erase. Superseded files of this run are removed; the library removes no others,
     so it warns about them, and the erasure is complete once the retention job has run.
+    Histories, quarantines and the state of streams are not covered.
 
     Returns:
         For each table, the number of rows that were deleted or unlinked.
@@ -46,7 +47,7 @@ def erase_missing_customers(warehouse: Warehouse, source_users: DataFrame) -> di
     counts = {name: erasure.result() for name, erasure in erasures.items()}
     counts[users.name] = _erase(users, erased)
     warehouse.keep_catalog_current(*counts)
-    warehouse.discard_own_leftovers()
+    warehouse.discard_own_leftovers(*counts)
     if older := sum(not path.endswith(".json") for path in warehouse.unused_paths()):
         logger.warning("%d unused paths of earlier runs may still hold erased customers", older)
     return counts

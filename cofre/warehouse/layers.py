@@ -133,10 +133,10 @@ class Warehouse:
         """
         return [f"{self.root}/{path}" for path in self._unused()]
 
-    def discard_own_leftovers(self) -> None:
-        """Remove the unused data that this run wrote, and nothing else."""
+    def discard_own_leftovers(self, *names: str) -> None:
+        """Remove the unused data that this run wrote for these tables, which must be at rest."""
         for path in self._unused():
-            if THIS_RUN in path:
+            if THIS_RUN in path and path.split("/")[1] in names:
                 self.files.remove(path)
 
     def _unused(self) -> list[str]:

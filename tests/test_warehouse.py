@@ -104,9 +104,9 @@ def test_replaced_files_are_listed_and_only_their_writer_removes_them(spark, war
     upserted = rows_of(ranged.read())
     assert [path for path in warehouse.unused_paths() if "/data/" in path] == [str(replaced)]
     with another_run():
-        warehouse.discard_own_leftovers()
+        warehouse.discard_own_leftovers(ranged.name)
     assert replaced.exists()
-    warehouse.discard_own_leftovers()
+    warehouse.discard_own_leftovers(ranged.name)
     assert not replaced.exists()
 
     ranged.compact()
