@@ -76,8 +76,6 @@ def _with_parts(turns: DataFrame, part_chars: int) -> DataFrame:
     sizes = turns.select("conv_id", *_ORDER, size.alias("size"))
     totals = sizes.groupBy("conv_id").agg(F.sum("size").alias("total"))
     too_long = stash(totals.where(F.col("total") > part_chars))
-    if too_long.isEmpty():
-        return turns.withColumn("part", F.lit(0).cast("long"))
     long_turns = stash(join_null_safe(sizes, too_long, ["conv_id"], "left_semi").distinct())
     summed = OrderedGroups.of(long_turns, ["conv_id"], _ORDER).measure(stop=RunningSum("size"))
     part = F.expr(f"(stop - size) div {part_chars}").alias("part")

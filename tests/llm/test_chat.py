@@ -23,7 +23,6 @@ def test_each_of_three_speakers_becomes_the_assistant(spark):
     said += [("ana", "Ok")]
     turns = frame(spark, TURN, reversed([(1, number, *turn) for number, turn in enumerate(said)]))
     result = rotate_perspectives(with_clashing_columns(turns))
-    assert plan_of(result).count("hashpartitioning") == 1
     views = {row.perspective: row for row in result.collect()}
     assert {name: trained(view) for name, view in views.items()} == {
         "ana": ["Key? 🙂", "Ok"],
@@ -75,7 +74,9 @@ def test_no_turns(spark):
 
 def test_the_job_trains_on_every_turn_of_a_sample_once(spark, sample_data):
     turns = pq.read_table(sample_data / "sf0.001" / "conversations.parquet").to_pylist()
-    examples = chat_perspectives(spark, str(sample_data / "sf0.001")).collect()
+    result = chat_perspectives(spark, str(sample_data / "sf0.001"))
+    assert plan_of(result).count("hashpartitioning") == 1
+    examples = result.collect()
     learned = [(e.conv_id, e.perspective, text) for e in examples for text in trained(e)]
     spoken = [(t["conv_id"], t["role"], t["text"]) for t in turns if t["role"] != "system"]
     assert sorted(learned) == sorted(spoken)
