@@ -7,11 +7,13 @@ pairs of a bucket are never listed:
    fetched, on the full sets. That is linear work, and joins nearly all of a group of any size.
 2. Buckets that still hold several groups are settled exhaustively. Their texts are dealt into
    blocks of bounded size, and a task compares two blocks, skipping what is already connected.
+   Where that would take many blocks, the bounds of `boilerplate` first settle all that they can.
 
 So every link inside any bucket takes effect, and no bucket is capped.
 """
 
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +21,22 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cofre.llm.boilerplate import Crowd
 from cofre.llm.corpus import id_and_text, keep_listed, read_table
 from cofre.llm.odd_sketch import Similarity
 from cofre.llm.workers import BATCH_BYTES, balanced_batches, ship_library, size_slices
 from cofre.operators.components import connected_components
+from cofre.operators.frames import union_all
 from cofre.operators.skew import join_null_safe
 from cofre.runtime import Scratch, stash
 
 BLOCK_BYTES = 2**20
 BLOCK_TEXTS = 512
+# Beyond this many blocks, counting shingles moves less data than copying texts to all tiles does.
+CROWDED_BLOCKS = 12
+
+# A guest must meet everyone, whereas texts of another role need not meet their own kind.
+_ROLES = _GUEST, _HOST, _DISTINCTIVE = range(3)
 
 
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -149,29 +158,60 @@ def _remaining_links(
     buckets = members.groupBy("bucket", "root").count().groupBy("bucket")
     mixed = scratch.stash(buckets.agg(host, F.count("*").alias("groups")).where("groups > 1"))
     meeting = members.join(mixed, "bucket").select("host", "node", "root").distinct()
-    tiles = _deal_into_tiles(scratch.stash(meeting.join(candidates, "node")), scratch)
-    return tiles.groupBy("host", "low", "high").applyInArrow(compare_blocks, "node long, root long")
-
-
-def _deal_into_tiles(meeting: DataFrame, scratch: Scratch) -> DataFrame:
-    """Copy texts to pairs of blocks ``(low, high)``, so that each guest meets everyone once.
-
-    The host's own blocks never meet each other, which spares a large group all work within itself.
+    share = F.least(F.octet_length("text") / BLOCK_BYTES + 1 / BLOCK_TEXTS, F.lit(1)).alias("share")
+    role = F.when(F.col("root") == F.col("host"), _HOST).otherwise(_GUEST)
+    sized = meeting.join(candidates.select("node", share), "node")
+    seats, links = scratch.stash(sized.withColumn("role", role)), []
+    guests = seats.where(F.col("role") == _GUEST).groupBy("host")
+    crowded = guests.agg(F.sum("share").alias("blocks")).where(F.col("blocks") > CROWDED_BLOCKS)
+    if not crowded.isEmpty():
+        seats, pairs = _thin_out(seats, scratch.stash(crowded), candidates, similarity, scratch)
+        links.append(_pivot_links(pairs, candidates, similarity).toDF("node", "root"))
+    tiles = _deal_into_tiles(seats, candidates, scratch).groupBy("host", "low", "high")
+    return union_all([*links, tiles.applyInArrow(compare_blocks, "node long, root long")])
+
+
+def _thin_out(
+    seats: DataFrame,
+    crowded: DataFrame,
+    candidates: DataFrame,
+    similarity: Similarity,
+    scratch: Scratch,
+) -> tuple[DataFrame, DataFrame]:
+    """Exchange most seats at the ``crowded`` hosts for the few pairs among them that may link."""
+    in_crowd = seats.join(crowded, "host", "left_semi")
+    texts = in_crowd.select("node", "root").distinct().join(candidates.drop("sketch"), "node")
+    crowd = Crowd(texts, similarity, scratch)
+    stands_apart = (F.col("role") == _GUEST) & F.col("is_distinctive")
+    role = F.when(stands_apart, _DISTINCTIVE).otherwise(F.col("role"))
+    staying = in_crowd.join(crowd.mostly_common(), "node").withColumn("role", role)
+    thinned = seats.join(crowded, "host", "left_anti").unionByName(staying.select(seats.columns))
+    return scratch.stash(thinned), crowd.likely_pairs()
+
+
+def _deal_into_tiles(seats: DataFrame, candidates: DataFrame, scratch: Scratch) -> DataFrame:
+    """Copy texts to pairs of blocks ``(low, high)``, so that all who must meet do so.
+
+    A host's blocks form a ring, role after role, and each text goes round it from the end of the
+    blocks that it can skip. That spares a large group all work within itself.
     """
-    is_guest = F.col("root") != F.col("host")
-    share = F.least(F.octet_length("text") / BLOCK_BYTES + 1 / BLOCK_TEXTS, F.lit(1))
-    sizes = meeting.groupBy("host").agg(
-        F.ceil(F.sum(F.when(is_guest, share))).alias("guest_blocks"),
-        F.ceil(F.sum(F.when(~is_guest, share))).alias("host_blocks"),
-    )
-    guests, hosts, lot = F.col("guest_blocks"), F.col("host_blocks"), F.xxhash64("node")
-    block = F.when(is_guest, F.pmod(lot, guests)).otherwise(guests + F.pmod(lot, hosts))
-    partners = F.sequence(F.lit(0), F.when(is_guest, guests + hosts).otherwise(guests) - 1)
-    copied = meeting.join(scratch.stash(sizes), "host").withColumn("partner", F.explode(partners))
-    return copied.where(block != F.col("partner")).select(
+    role, total = F.col("role"), F.col("total")
+    shares = (F.sum(F.when(role == each, F.col("share")).otherwise(0)) for each in _ROLES)
+    edges = [*accumulate(map(F.ceil, shares), initial=F.lit(0))]
+    rings = seats.groupBy("host").agg(F.array(*edges).alias("edges"), edges[-1].alias("total"))
+    start, stop = F.col("edges")[role], F.col("edges")[role + 1]
+    block = start + F.pmod(F.xxhash64("node"), stop - start)
+    # A tile also compares within each block, so only a lone block is paired with itself.
+    others = F.greatest(total - 1, F.lit(1))
+    first = F.when(role == _GUEST, block + 1).otherwise(stop)
+    last = F.when(role == _GUEST, block + others).otherwise(start + total - 1)
+    routes = seats.join(scratch.stash(rings), "host").where(first <= last)
+    copied = routes.join(candidates, "node").withColumn("step", F.explode(F.sequence(first, last)))
+    partner = F.col("step") % total
+    return copied.select(
         "host",
-        F.least(block, "partner").alias("low"),
-        F.greatest(block, "partner").alias("high"),
+        F.least(block, partner).alias("low"),
+        F.greatest(block, partner).alias("high"),
         "root",
         "sketch",
         "text",

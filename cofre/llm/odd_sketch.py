@@ -8,10 +8,12 @@ where they differ. That makes it most precise for high similarities, at a few bi
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
 
 from cofre.llm.words import Words, scramble
 from cofre.llm.workers import offsets_of
@@ -20,6 +22,8 @@ from cofre.llm.workers import offsets_of
 SKETCH_TOLERANCE = 5.5
 _SHINGLES_AT_ONCE = 256
 
+Count = TypeVar("Count", np.ndarray, Column)
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -54,10 +58,18 @@ class Similarity:
         folding = bits / 4 * (1 - (1 + 4 * flips / bits) * slope**2)
         return math.ceil(bits / 2 * (1 - slope) + SKETCH_TOLERANCE * math.sqrt(sampling + folding))
 
+    def suffices(self, shared: Count, size: Count, other_size: Count) -> Count:
+        """Whether two sets of these sizes are linked if they share so many shingles."""
+        return 100 * shared >= self.min_percent * (size + other_size - shared)
+
+    def hashed_sets(self, texts: pa.Array) -> list[np.ndarray]:
+        """The distinct 64-bit hashes of each text's shingles."""
+        words = Words.of(pc.ascii_lower(texts))
+        return words.window_sets(self.shingle_words, words.window_hashes(self.shingle_words))
+
     def summarise(self, texts: pa.Array) -> dict[str, pa.Array]:
         """Each text's ``n_shingles``, odd ``sketch`` and ``buckets``, none for an empty set."""
-        words = Words.of(pc.ascii_lower(texts))
-        sets = words.window_sets(self.shingle_words, words.window_hashes(self.shingle_words))
+        sets = self.hashed_sets(texts)
         sizes = np.array([len(shingles) for shingles in sets])
         samples = self._minhashes(sets)
         buckets = samples[sizes > 0].reshape(-1, self.rows_per_band).sum(axis=1).view(np.int64)
@@ -121,7 +133,7 @@ class _ExactSets:
         self._sets = words.window_sets(similarity.shingle_words, numbers)
         self._sizes = np.array([len(shingles) for shingles in self._sets])
         self._marked = np.zeros(len(numbers), bool)
-        self._min_percent = similarity.min_percent
+        self._similarity = similarity
 
     def links(self, row: int, others: Sequence[int]) -> np.ndarray:
         """Whether one text is similar enough to each of the others."""
@@ -132,7 +144,7 @@ class _ExactSets:
 
     def suffices(self, shared: np.ndarray, row: int, others: Sequence[int]) -> np.ndarray:
         """Whether sharing so many shingles with each of the others makes a link."""
-        return 100 * shared >= self._min_percent * (self._sizes[row] + self._sizes[others] - shared)
+        return self._similarity.suffices(shared, self._sizes[row], self._sizes[others])
 
     def shareable(self) -> np.ndarray:
         """How many of each text's shingles any other has, which bounds what it can share.

@@ -1,12 +1,16 @@
 """Near-duplicate groups equal those that comparing every pair gives."""
 
+import random
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from cofre.llm import near_dedup
+from cofre.llm import boilerplate, near_dedup
 from cofre.llm.near_dedup import drop_near_duplicates, group_near_duplicates, near_duplicates
 from cofre.llm.odd_sketch import Similarity
+from cofre.runtime import Scratch
 from tests.llm.support import (
     DOCUMENT,
     ODD_TEXTS,
@@ -52,6 +56,51 @@ def test_links_that_no_pivot_has_are_found_across_blocks(spark, monkeypatch):
     assert result == components_of(list(enumerate(texts)), 2)
 
 
+@pytest.mark.parametrize("rare_texts", [2, 16])
+def test_a_crowd_loses_no_link_through_rare_or_common_shingles(spark, monkeypatch, rare_texts):
+    """Pages of one template, filled with passages that few or many of the others have too."""
+    monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", 16)
+    monkeypatch.setattr(near_dedup, "CROWDED_BLOCKS", 2)
+    monkeypatch.setattr(boilerplate, "RARE_TEXTS", rare_texts)
+    chance = random.Random(rare_texts)
+    passages = [prose(seed, chance.randint(8, 24)) for seed in range(120)]
+    popularity = [1 + 40 // rank for rank in range(1, len(passages) + 1)]
+    fillings = (chance.sample(passages, 3, counts=popularity) for _ in range(250))
+    texts = [" ".join([numbered_words(0, 100), *filling]) for filling in fillings]
+    few_bands = Similarity(shingle_words=2, bands=12, rows_per_band=1)
+    with settings(spark, NO_BROADCAST):
+        result = rows_of(group_near_duplicates(documents(spark, texts), few_bands))
+    assert result == components_of(list(enumerate(texts)), 2)
+    assert 50 < sum(kept for *_, kept in result) < 240
+
+
+def test_pages_just_below_the_threshold_are_not_compared_each_with_each(spark):
+    template = numbered_words(0, 400)
+    pages = [f"{template} {prose(seed, 55 if seed < 200 else 150)}" for seed in range(300)]
+    texts = [*pages, f"{pages[7]} twin", f"{pages[250]} twin", template]
+    nodes = documents(spark, texts).selectExpr("doc_id AS node", "doc_id AS root", "text")
+    crowd = boilerplate.Crowd(nodes, Similarity(), Scratch(spark))
+    assert rows_of(crowd.likely_pairs()) == [(300, 7), (301, 250)]
+    distinctive = [(node, True) for node in [*range(200), 300]]
+    assert rows_of(crowd.mostly_common()) == [*distinctive, (302, False)]
+
+
+def test_tiles_bring_together_all_who_must_meet_and_copy_the_others_sparingly(spark):
+    guest, host, distinctive = near_dedup._ROLES
+    meetings = [[guest] * 2, [guest] * 9 + [host] * 9 + [distinctive] * 9, [distinctive] * 9]
+    meetings.append([host] + [distinctive] * 40)
+    seats = [(n, 100 * n + at, role) for n in range(4) for at, role in enumerate(meetings[n])]
+    seated = frame(spark, "host long, node long, role int", seats)
+    candidates = seated.selectExpr("node", "node AS sketch", "'' AS text")
+    seated = seated.selectExpr("*", "node AS root", "0.25D AS share")
+    copies = rows_of(near_dedup._deal_into_tiles(seated, candidates, Scratch(spark)))
+    tiles = {node: {copy[:3] for copy in copies if copy[3] == node} for _, node, _ in seats}
+    for (meeting, one, role), (other_meeting, other, other_role) in combinations(seats, 2):
+        if meeting == other_meeting and (role == guest or role != other_role):
+            assert tiles[one] & tiles[other]
+    assert not tiles[200] and {len(tiles[node]) for node in range(301, 341)} == {1}
+
+
 def test_the_filter_keeps_one_row_per_group_despite_null_and_repeated_ids(spark):
     one, other, third = (prose(seed, 200) for seed in range(3))
     rows = [(3, one), (3, one), (3, edited(one, 1, 1)), (None, one), (None, other), (None, other)]
