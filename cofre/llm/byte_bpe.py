@@ -11,7 +11,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cofre.llm.corpus import id_and_text, read_table
+from cofre.llm.corpus import id_and_text, read_documents
 from cofre.llm.tokenizer import VocabularyFile
 from cofre.llm.workers import balanced_batches, offsets_of, ship_library, size_slices
 
@@ -100,7 +100,7 @@ def _load_encoding(file: VocabularyFile) -> tiktoken.Encoding:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, ranks: str = DEFAULT_RANKS) -> DataFrame:
     """Encode and decode every document, and give digests by which both steps can be audited."""
-    decoded = decode(encode(read_table(spark, data_dir, "documents"), ranks), ranks)
+    decoded = decode(encode(read_documents(spark, data_dir), ranks), ranks)
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -10,12 +10,28 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cofre.runtime import input_bytes
+
+# The usual size of a Parquet row group, which is the least that one task can read.
+ROW_GROUP_BYTES = 2**27
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table in the file or directory ``NAME.parquet``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All of the folder's documents, for work that costs far more than reading them.
+
+    A table with so few row groups that half of the cores would stay idle is dealt out over all of
+    them. Any other table is read as it lies, without a shuffle.
+    """
+    docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    is_small = 2 * input_bytes(docs) <= cores * ROW_GROUP_BYTES
+    return docs.repartition(cores) if is_small and 2 * len(docs.inputFiles()) <= cores else docs
+
+
 def whole_text(column: str = "text") -> Column:
     """The text, with null as empty."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cofre.llm.corpus import id_and_text, read_table
+from cofre.llm.corpus import id_and_text, read_documents
 from cofre.llm.license_templates import COMMON_TEMPLATES, Template
 from cofre.operators.skew import join_null_safe
 from cofre.runtime import Scratch, stash
@@ -199,4 +199,4 @@ def _best_matches(verified: DataFrame) -> DataFrame:
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the licenses that each document carries, to decide what may be trained on."""
-    return scan_licenses(read_table(spark, data_dir, "documents"))
+    return scan_licenses(read_documents(spark, data_dir))

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cofre.llm.boilerplate import Crowd
-from cofre.llm.corpus import id_and_text, keep_listed, read_table
+from cofre.llm.corpus import id_and_text, keep_listed, read_documents
 from cofre.llm.odd_sketch import Similarity
 from cofre.llm.workers import BATCH_BYTES, balanced_batches, ship_library, size_slices
 from cofre.operators.components import connected_components
@@ -233,5 +233,5 @@ def _named_components(nodes: DataFrame, roots: DataFrame, scratch: Scratch) -> D
 
 def near_duplicates(spark: SparkSession, data_dir: str, shingle_words: int = 2) -> DataFrame:
     """Give every document its group of near copies, of which only the first is worth keeping."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     return group_near_duplicates(docs, Similarity(shingle_words))

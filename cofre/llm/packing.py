@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cofre.llm.bin_packing import best_fit_decreasing, lower_bound
-from cofre.llm.corpus import boxed, id_and_text, read_table
+from cofre.llm.corpus import boxed, id_and_text, read_documents
 from cofre.llm.tokenizer import DEFAULT_TOKENIZER, VocabularyFile, load_tokenizer
 from cofre.llm.workers import balanced_batches, expand, offsets_of, ship_library
 from cofre.operators.frames import union_all
@@ -185,4 +185,4 @@ def packing_manifest(docs: DataFrame, tokenizer: str = DEFAULT_TOKENIZER) -> Dat
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay out all documents in as few training sequences as best fit can."""
-    return packing_manifest(read_table(spark, data_dir, "documents"))
+    return packing_manifest(read_documents(spark, data_dir))

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cofre.llm.corpus import boxed, read_table, unboxed, whole_text
+from cofre.llm.corpus import boxed, read_documents, unboxed, whole_text
 from cofre.llm.words import Words, renumber
 from cofre.llm.workers import byte_slices, ship_library
 from cofre.runtime import stash
@@ -193,4 +193,4 @@ def _in_repeated_window(words: Words) -> np.ndarray:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and tell whether it and its host are good enough to train on."""
-    return assess_quality(read_table(spark, data_dir, "documents"))
+    return assess_quality(read_documents(spark, data_dir))

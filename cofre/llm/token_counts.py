@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cofre.llm.corpus import read_table, whole_text
+from cofre.llm.corpus import read_documents, whole_text
 from cofre.llm.tokenizer import DEFAULT_TOKENIZER, VocabularyFile, load_tokenizer
 from cofre.llm.workers import BATCH_BYTES, byte_slices, ship_library
 
@@ -40,7 +40,7 @@ def token_counts(
     spark: SparkSession, data_dir: str, tokenizer: str = DEFAULT_TOKENIZER, limit: int = 1024
 ) -> DataFrame:
     """Give each document's size in bytes and tokens, and whether it exceeds a context length."""
-    return count_tokens(read_table(spark, data_dir, "documents"), tokenizer).select(
+    return count_tokens(read_documents(spark, data_dir), tokenizer).select(
         "doc_id",
         F.octet_length(whole_text()).cast("long").alias("n_bytes"),
         "n_tokens",

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cofre.llm.corpus import boxed, id_and_text, read_table, unboxed, whole_text
+from cofre.llm.corpus import boxed, id_and_text, read_documents, read_table, unboxed, whole_text
 from cofre.llm.linear import Features, fit, predict
 from cofre.llm.terms import TermCounts, count_terms
 from cofre.llm.workers import balanced_batches, byte_slices, offsets_of, ship_library
@@ -262,4 +262,4 @@ def chain_from_tables(spark: SparkSession, folder: str) -> ClassifierChain:
 def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Learn from the labelled documents what is toxic, and score all documents."""
     chain = chain_from_tables(spark, data_dir)
-    return score_toxicity(read_table(spark, data_dir, "documents"), chain, threshold)
+    return score_toxicity(read_documents(spark, data_dir), chain, threshold)
