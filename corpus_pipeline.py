@@ -7,7 +7,7 @@ short texts go at the first stage, repeated rows at the third, and no documents
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cofre.llm.corpus import read_table
+from cofre.llm.corpus import read_documents
 from cofre.llm.exact_dedup import drop_exact_duplicates
 from cofre.llm.near_dedup import drop_near_duplicates
 from cofre.llm.packing import packing_manifest
@@ -56,7 +56,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each result is written as Parquet to the shared scratch folder and read from there, so a lost
     executor never repeats an earlier stage. It is released once the next result is written.
     """
-    docs, latest = read_table(spark, sf_dir, "documents"), Scratch(spark)
+    docs, latest = read_documents(spark, sf_dir), Scratch(spark)
     for _, stage in STAGES:
         with latest:
             latest = Scratch(spark)
