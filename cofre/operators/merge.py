Join each raw table once in a full merge

Symptom: ingest_full_merge read and shuffled every raw table twice, and ran the join that rewrites it twice over.
Evidence: One join looked for the files to rewrite and a second for their surviving rows, and the sort's sampling repeated the second. On 0.12 GB that made 29,717,165 rows read, 32 scans and 65 stages, with 200 MB of shuffle written and 330 MB read.
Fix: When the batch is the whole source and at least half the raw table's size, one join counts the updates, notes their files and stages the survivors; only those are sorted. Files without a match stay as they are, and smaller batches still search by key first.
Effect: at 1 GB of input CPU 692 -> 584 s, shuffle 2.08 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 2.72 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 705 -> 336 MB; at 6 GB of input CPU 2474 -> 1989 s, shuffle 12.46 -> 9.70 GB, spill 4.39 -> 1.26 GB, read 18.41 -> 16.47 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 1544 -> 705 MB; with hot keys, at 1 GB of input CPU 742 -> 593 s, shuffle 2.06 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.70 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 705 -> 336 MB.

@@ -12,11 +12,13 @@ class DuplicateKeyError(ValueError):
     """A batch holds several rows for one key, so the outcome of merging it is undefined."""
 
 
-def prepare_merge(target: Table, batch: Batch, key: str) -> Change:
+def prepare_merge(target: Table, batch: Batch, key: str, is_snapshot: bool = False) -> Change:
     """Validate a written batch, and rewrite the files that hold rows which it replaces.
 
     To find those, only the target's key column is read, and with `key_bounds` only within the
     batch's range of keys. For a batch of new serial keys, Parquet statistics skip the whole table.
+    A batch that ``is_snapshot`` of the whole source needs no such search beforehand; see
+    `Table.prepare_upsert`.
 
     Raises:
         MissingColumnsError: The batch lacks a column of the target.
@@ -29,7 +31,9 @@ def prepare_merge(target: Table, batch: Batch, key: str) -> Change:
         batch = target.stage(rows, key_bounds(rows, key))
     with concurrently(target.spark) as start:
         repeated = start(check_unique(batch.rows, key).first)
-        change = target.prepare_upsert(batch, [key])
+        # A snapshot waits for the check, because repeated keys would multiply its join's rows.
+        is_snapshot = is_snapshot and not repeated.result()
+        change = target.prepare_upsert(batch, [key], is_snapshot=is_snapshot)
     if repeated.result():
         raise DuplicateKeyError(f"The batch for {target.name} repeats {key} {repeated.result()[0]}")
     return change

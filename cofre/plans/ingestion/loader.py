@@ -162,7 +162,10 @@ def _prepare(warehouse: Warehouse, source: Source, spec: TableSpec) -> _Prepared
         source_rows, null_counts = _audit(source, rows, spec)
     warn_about_null_times(spec.name, null_counts)
 
-    change = prepare_merge(raw, batch, spec.primary_key) if merges else raw.prepare_replace(batch)
+    if merges:
+        change = prepare_merge(raw, batch, spec.primary_key, is_snapshot=cutoff is None)
+    else:
+        change = raw.prepare_replace(batch)
     return _PreparedLoad(
         spec, cutoff, source_rows, batch, change, extraction_seconds, time.monotonic() - started
     )

@@ -8,10 +8,11 @@ all others alone. Reading is always a plain scan. Each table expects one writer
 
 import io
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
 from typing import TYPE_CHECKING, Any, NamedTuple
+from zlib import crc32
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -21,7 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from cofre.folders import Folder, own_name
-from cofre.runtime import fits_broadcast
+from cofre.runtime import fits_broadcast, input_bytes
 
 if TYPE_CHECKING:
     from cofre.warehouse.layers import Warehouse
@@ -101,6 +102,14 @@ class Change:
         self.table.pointers.create_file(after.file_name, json.dumps(stored).encode())
 
 
+class _Matches(NamedTuple):
+    """The files that hold some keys, in how many rows, and their other rows if those were kept."""
+
+    files: set[str]
+    row_count: int
+    survivors: DataFrame | None = None
+
+
 def key_bounds(rows: DataFrame, key: str | None) -> dict[str, Column]:
     """What to measure while staging a batch, so that an upsert can skip all keys outside it."""
     if key in rows.columns and isinstance(rows.schema[key].dataType, T.IntegralType):
@@ -207,6 +216,7 @@ class Table:
         key: Sequence[str],
         removing: DataFrame | Batch | None = None,
         within: Column | None = None,
+        is_snapshot: bool = False,
     ) -> Change:
         """Write a change that removes the rows whose key occurs in ``removing``, and adds ``rows``.
 
@@ -216,6 +226,9 @@ class Table:
 
         Args:
             within: A condition that all rows to be removed meet, so that others need not be read.
+            is_snapshot: The keys are unique, and all that the table's source has, so few rows are
+                likely to survive. Unless the table is over twice their batch's size, one join
+                then finds both the files and the survivors. The outcome is the same either way.
         """
         before, batch = self._current(), self._staged(rows, key[0])
         removed = batch if removing is None else self._staged(removing, key[0])
@@ -223,15 +236,23 @@ class Table:
             return self._adding(before, before.paths, batch)
         schema = T.StructType.fromJson(before.schema)
         stored = self.scan(schema, before.paths)
-        touched = _files_holding(stored if within is None else stored.where(within), removed, key)
+        joins_once = is_snapshot and within is None and self._suits_one_join(stored, removed)
+        touched, removed_rows, survivors = _files_holding(
+            stored if within is None else stored.where(within),
+            removed,
+            key,
+            stage=self.stage if joins_once else None,
+        )
         paths = list(self._without(before.paths, touched))
         if touched:
-            survivors = _join_keys(self.scan(schema, list(touched)), removed, key, "left_anti")
+            if survivors is None:
+                held = self.scan(schema, sorted(touched))
+                survivors = _join_keys(held, removed, key, "left_anti")
             # A join that shuffles would scatter each file's range of keys over all new files.
             keeps_order = fits_broadcast(removed.rows.select(*key))
             rewritten = self.stage(survivors if keeps_order else survivors.sort(*key))
             paths += [rewritten.folder] if rewritten.row_count else []
-        return replace(self._adding(before, paths, batch), removed_rows=sum(touched.values()))
+        return replace(self._adding(before, paths, batch), removed_rows=removed_rows)
 
     def scan(self, schema: T.StructType, paths: Sequence[str]) -> DataFrame:
         """The rows in some of the table's paths."""
@@ -244,6 +265,10 @@ class Table:
     def _staged(self, rows: DataFrame | Batch, key: str | None = None) -> Batch:
         return rows if isinstance(rows, Batch) else self.stage(rows, key_bounds(rows, key))
 
+    def _suits_one_join(self, stored: DataFrame, keys: Batch) -> bool:
+        """A partitioned write shuffles after the join, where a retried task would count twice."""
+        return not self.partition_by and input_bytes(stored) <= 2 * input_bytes(keys.rows)
+
     def _published(self) -> Pointer:
         pointer = self._current()
         if pointer.schema is None:
@@ -267,7 +292,7 @@ class Table:
         added = [batch.folder] if batch.row_count or not paths else []
         return Change(self, before, schema, [*paths, *added])
 
-    def _without(self, paths: Sequence[str], files: Mapping[str, int]) -> Iterator[str]:
+    def _without(self, paths: Sequence[str], files: Collection[str]) -> Iterator[str]:
         """The paths less some files; a folder that loses one is listed by its other files."""
         folders = {write_folder(file) for file in files}
         for path in paths:
@@ -280,14 +305,55 @@ def write_folder(path: str) -> str:
     return "/".join(path.split("/")[:3])
 
 
-def _files_holding(stored: DataFrame, keys: Batch, key: Sequence[str]) -> dict[str, int]:
-    """How many of the keys' rows each file holds, from the key columns within `key_bounds`."""
+def _files_holding(
+    stored: DataFrame,
+    keys: Batch,
+    key: Sequence[str],
+    stage: Callable[[DataFrame], Batch] | None = None,
+) -> _Matches:
+    """Find the keys' rows, from the key columns within `key_bounds`.
+
+    With ``stage``, whole rows are joined instead, and those without a match are kept on the way.
+    """
+    if stage:
+        return _keeping_survivors(stored, keys, key, stage)
     lowest, highest = (keys.metrics.get(f"{end} {key[0]}") for end in ("lowest", "highest"))
     if lowest is not None:
         stored = stored.where(F.col(key[0]).between(lowest, highest))
     located = stored.select(*key, F.col("_metadata.file_path").alias("_file"))
-    counts = _join_keys(located, keys, key, "left_semi").groupBy("_file").count().collect()
-    return {f"data/{file.rpartition('/data/')[2]}": count for file, count in counts}
+    counts = dict(_join_keys(located, keys, key, "left_semi").groupBy("_file").count().collect())
+    return _Matches(set(map(_in_warehouse, counts)), sum(counts.values()))
+
+
+def _keeping_survivors(
+    stored: DataFrame, keys: Batch, key: Sequence[str], stage: Callable[[DataFrame], Batch]
+) -> _Matches:
+    """Stage the rows without a match, noting during that write where the others lie.
+
+    A row takes only a checksum of its file's name through the shuffle. Files that happen to share
+    one are rewritten together, which changes no row.
+    """
+    located = stored.withColumn("_file_checksum", F.crc32("_metadata.file_name"))
+    matched, seen = F.isnotnull(f"_{key[0]}"), Observation()
+    joined = _join_keys(located, keys, key, "left").observe(
+        seen,
+        F.collect_set(F.when(matched, F.col("_file_checksum"))).alias("files"),
+        F.count_if(matched).alias("rows"),
+    )
+    unmatched = stage(joined.where(~matched).select(located.columns)).rows
+
+    checksums = {file: crc32(file.rpartition("/")[2].encode()) for file in stored.inputFiles()}
+    untouched = set(checksums.values()) - set(seen.get["files"])
+    files = {_in_warehouse(file) for file in checksums if checksums[file] not in untouched}
+    survivors = unmatched.where(~F.col("_file_checksum").isin(untouched)).drop("_file_checksum")
+    if fits_broadcast(unmatched):
+        # So few rows make one small file, for which a sort needs no sample and no shuffle.
+        survivors = survivors.coalesce(1)
+    return _Matches(files, seen.get["rows"], survivors)
+
+
+def _in_warehouse(file: str) -> str:
+    return f"data/{file.rpartition('/data/')[2]}"
 
 
 def _join_keys(rows: DataFrame, keys: Batch, key: Sequence[str], how: str) -> DataFrame:

@@ -16,7 +16,17 @@ from cofre.plans.ingestion.loader import LoadError, ingest
 from cofre.plans.ingestion.loads import attempt_load
 from cofre.settings import LOANS, USERS, TableSpec
 from cofre.sources.extract import Extract
-from tests.support import failing_pointer_write, frame, plan_of, rows_of, utc, write_extract
+from tests.support import (
+    NO_BROADCAST,
+    failing_pointer_write,
+    frame,
+    plan_of,
+    rows_of,
+    settings,
+    utc,
+    write_extract,
+    written_plans,
+)
 
 EVENTS = TableSpec(
     "events",
@@ -73,6 +83,25 @@ def test_each_way_of_loading_takes_its_rows_and_is_safe_to_repeat(
         assert notes(warehouse) == expected
 
 
+def test_a_full_merge_joins_the_raw_table_once(spark, load, monkeypatch):
+    load(FIRST)
+    frames = type(spark.range(0))
+    collect = frames.collect
+
+    def record_and_collect(rows):
+        plans.append(plan_of(rows))
+        return collect(rows)
+
+    monkeypatch.setattr(frames, "collect", record_and_collect)
+    with settings(spark, NO_BROADCAST), written_plans() as plans:
+        result = load(SECOND, incremental=False)
+    assert (result.inserted, result.updated) == (4, 2)
+    joins = [plan for plan in plans if "Join" in plan]
+    assert len(joins) == 1
+    # A sort samples its input first, which would run the join again.
+    assert "rangepartitioning" not in joins[0]
+
+
 def test_an_incremental_load_reports_and_lands_only_its_batch(warehouse, load):
     load(FIRST)
     result = load(SECOND)

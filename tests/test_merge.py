@@ -3,8 +3,8 @@
 import pytest
 
 from cofre.operators.checks import MissingColumnsError
-from cofre.operators.merge import DuplicateKeyError, merge_upsert
-from tests.support import frame, rows_of
+from cofre.operators.merge import DuplicateKeyError, merge_upsert, prepare_merge
+from tests.support import NO_BROADCAST, frame, rows_of, settings, sort_rows, written_plans
 
 PAIRS = "id long, value string"
 STORED = [(None, "keyless"), (1, "one"), (2, "two")]
@@ -51,3 +51,63 @@ def test_a_rejected_batch_leaves_the_target_intact(spark, target, schema, rows,
     with pytest.raises(error):
         merge_upsert(target, frame(spark, schema, rows), "id")
     assert rows_of(target.read()) == STORED
+
+
+@pytest.mark.parametrize("joining", [{}, NO_BROADCAST], ids=["broadcast", "shuffled"])
+@pytest.mark.parametrize(
+    ("stored", "rows", "kept"),
+    [
+        (STORED * 2, [(1, None), (None, "a"), (None, "a")], [STORED[0], STORED[2]] * 2),
+        (STORED[1:], [(1, "a"), (2, "b")], []),
+        (STORED, [(3, "new")], STORED),
+        (STORED, [(None, "a")], STORED),
+        (STORED, [], STORED),
+        ([], STORED, []),
+    ],
+    ids=["repeated", "all_replaced", "all_new", "keyless", "empty_batch", "empty_target"],
+)
+def test_a_snapshot_merges_like_any_batch(spark, target, joining, stored, rows, kept):
+    batch = target.stage(frame(spark, PAIRS, rows))
+    for is_snapshot in (False, True):
+        target.replace(frame(spark, PAIRS, stored).coalesce(1))
+        with settings(spark, joining):
+            change = prepare_merge(target, batch, "id", is_snapshot)
+        change.publish()
+        assert change.removed_rows == len(stored) - len(kept)
+        in_files = spark.read.parquet(*target.paths(), mergeSchema=True)
+        assert rows_of(in_files) == sort_rows(kept + rows)
+
+
+def test_a_snapshot_leaves_the_files_without_its_keys_alone(spark, target):
+    untouched = set(target.read().inputFiles())
+    target.append(frame(spark, PAIRS, [(3, "kept"), (4, "old")]).coalesce(1))
+    before, rows = set(target.read().inputFiles()), [(key, "new") for key in range(4, 1000)]
+    prepare_merge(target, target.stage(frame(spark, PAIRS, rows)), "id", is_snapshot=True).publish()
+    assert before & set(target.read().inputFiles()) == untouched
+    assert rows_of(target.read()) == [*STORED, (3, "kept"), *rows]
+
+
+@pytest.mark.parametrize("joining", [{}, NO_BROADCAST], ids=["broadcast", "shuffled"])
+def test_a_snapshot_loses_no_rows_of_files_that_share_a_name(spark, target, joining):
+    for key in (3, 4):
+        target.append(target.stage_records([{"id": key, "value": "old"}], target.schema()))
+    rows = [(key, "new") for key in range(4, 1000)]
+    batch = target.stage(frame(spark, PAIRS, rows))
+    with settings(spark, joining):
+        prepare_merge(target, batch, "id", is_snapshot=True).publish()
+    assert rows_of(target.read()) == [*STORED, (3, "old"), *rows]
+
+
+def test_a_small_snapshot_does_not_copy_a_large_target(spark, target):
+    target.append(frame(spark, PAIRS, [(key, "old") for key in range(10, 2000)]))
+    batch = target.stage(frame(spark, PAIRS, [(3, "new")]))
+    with written_plans() as plans:
+        prepare_merge(target, batch, "id", is_snapshot=True)
+    assert plans == []
+
+
+def test_a_snapshot_that_repeats_a_key_is_rejected(spark, target):
+    batch = target.stage(frame(spark, PAIRS, STORED * 2))
+    with pytest.raises(DuplicateKeyError):
+        prepare_merge(target, batch, "id", is_snapshot=True)
+    assert rows_of(target.read()) == STORED
