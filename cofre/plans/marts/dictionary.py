@@ -32,13 +32,16 @@ def data_dictionary(spark: SparkSession, names: Iterable[str]) -> DataFrame:
 
     def describe(name: str) -> DataFrame:
         rows, kind = spark.table(name), catalog.kind_of(spark, name)
+        # With its columns named by position, a view that only renames a table has the same plan
+        # as that table, so Spark counts both in one scan.
+        numbered = rows.toDF(*(f"_{number}" for number, _ in enumerate(rows.columns, 1)))
         labels = ("schema_name", "relation_name", "column_name", "kind", "column_no")
         columns = (
             dict(zip(labels, map(F.lit, (*name.split("."), column, kind, number)), strict=True))
-            | {"row_count": F.count("*"), "null_count": F.count("*") - F.count(column)}
+            | {"row_count": F.count("*"), "null_count": F.count("*") - F.count(f"_{number}")}
             for number, column in enumerate(rows.columns, 1)
         )
-        return aggregate_to_rows(rows, columns)
+        return aggregate_to_rows(numbered, columns)
 
     return union_all(map(describe, names))
 
