@@ -61,16 +61,17 @@ def pseudonymized_copy(
         return union_all([activity(source), users]).where(F.isnotnull("user_id"))
 
     counts = (F.count_if(F.col("table_name") == t).alias(name) for t, name in _COUNTS.items())
+    # A pseudonym's digest is half as much to sort and shuffle as its text.
     copied = (
         by_customer(lambda table: warehouse.read_table(f"shared.{table}"))
-        .groupBy(F.col("user_id").alias("pseudonym"))
+        .groupBy(F.unhex("user_id").alias("digest"))
         .agg(F.max("name").alias("nome"), *counts, money_sum("amount").alias("amount_total"))
     )
     ids = by_customer(extract.table).select("user_id").distinct()
-    linked = ids.withColumn("pseudonym", pseudonym("user_id", secret))
-    return linked.join(copied, "pseudonym", "left").select(
+    linked = ids.withColumn("digest", F.unhex(pseudonym("user_id", secret)))
+    return linked.join(copied, "digest", "left").select(
         "user_id",
-        "pseudonym",
+        F.lower(F.hex("digest")).alias("pseudonym"),
         "nome",
         *(F.zeroifnull(name).alias(name) for name in _COUNTS.values()),
         money("amount_total").alias("amount_total"),

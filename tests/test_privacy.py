@@ -4,6 +4,7 @@ The people and secrets here are made up for the tests.
 """
 
 import hmac
+import re
 from hashlib import sha256
 from pathlib import Path
 
@@ -16,7 +17,15 @@ from cofre.plans.marts.staging import Staging
 from cofre.plans.privacy.erasure import erase_deleted_customers
 from cofre.plans.privacy.pseudonyms import pseudonymized_copy
 from cofre.sources.extract import Extract
-from tests.support import another_run, failing_pointer_write, rows_of, write_extract
+from tests.support import (
+    NO_BROADCAST,
+    another_run,
+    failing_pointer_write,
+    plan_of,
+    rows_of,
+    settings,
+    write_extract,
+)
 
 LEAVER = 987_654_321
 USERS = [(1, "Ana Stays", "ana@example.com", None), (LEAVER, "Bia Leaves", "bia@example.com", None)]
@@ -77,6 +86,30 @@ def test_the_shared_copy_keeps_totals_under_keyed_pseudonyms(spark, warehouse, t
     assert warehouse.read_table("shared.card_transactions").where("user_id IS NULL").count() == 1
 
 
+def test_verifying_a_copy_rereads_only_ids_and_shuffles_digests(spark, awkward_extract):
+    with settings(spark, NO_BROADCAST):
+        plan = plan_of(pseudonymized_copy(spark, awkward_extract, secret="made-up"))
+    assert len(re.findall(r"ReadSchema: struct<(?:user_)?id:bigint>", plan)) == 4
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", plan)
+    assert len(shuffled) == 3
+    assert "digest" in "".join(shuffled) and "pseudonym" not in "".join(shuffled)
+
+
+def test_a_shared_copy_counts_repeated_rows_and_skips_missing_ids(spark, warehouse, tmp_path):
+    users = [(1, "Ana Stays", None, None), (1, "Bia Leaves", None, None), (2, None, None, None)]
+    keyless = (None, "No Id", None, None)
+    data_dir = write_extract(tmp_path, users=[*users, keyless], card_transactions=CARDS * 2)
+    result = rows_of(pseudonymized_copy(spark, data_dir, warehouse.root, "made-up"))
+    assert [(user, *figures) for user, _, *figures in result] == [
+        (-1, None, 0, 0, 2, 0),
+        (1, "Bia L.", 0, 0, 0, 0),
+        (2, "", 0, 0, 0, 0),
+        (LEAVER, None, 0, 0, 2, 10),
+    ]
+    stored = rows_of(warehouse.read_table("shared.users").select("id"))
+    assert {text for (text,) in stored} == {None, result[1][1], result[2][1]}
+
+
 def test_a_shared_copy_needs_a_secret(spark, empty_extract, monkeypatch):
     monkeypatch.delenv("PSEUDONYM_SECRET", raising=False)
     with pytest.raises(ValueError, match="needs a secret"):
